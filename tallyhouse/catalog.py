@@ -1,7 +1,7 @@
 """Every table that the jobs read or write: its zone, name, columns and constraints.
 
 No schema is ever inferred. Timestamps carry no time zone, and money is decimal. Dollar values
-are doubles that hold whole cents; they are summed as decimals.
+are doubles that hold whole cents.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class TableSpec:
     """The declaration of one table, stored under `<root>/<zone>/<name>`."""
 
@@ -123,9 +123,11 @@ PROFILE_OVERLAPS = TableSpec(
     "quarantine", "quarantine_profile_overlaps", {**PROFILE_FIELDS, "next_effective_from": TIMESTAMP, **ISSUE}
 )
 ORPHAN_PROFILES = TableSpec("quarantine", "orphan_profiles", {**PROFILE_FIELDS, **ISSUE})
-REPEATED_FACT_ORDERS = TableSpec("quarantine", "repeated_fact_orders", {"order_id": "string", "row_count": "bigint"})
+REPEATED_FACT_ORDERS = TableSpec(
+    "quarantine", "repeated_fact_orders", {"order_id": "string", "row_count": "bigint"}, key=("order_id",)
+)
 REPEATED_DIMENSION_CUSTOMERS = TableSpec(
-    "quarantine", "repeated_dimension_customers", {"customer_id": "string", "row_count": "bigint"}
+    "quarantine", "repeated_dimension_customers", {"customer_id": "string", "row_count": "bigint"}, key=("customer_id",)
 )
 UNUSABLE_ORDER_CHANGES = TableSpec("quarantine", "unusable_order_changes", {**ORDER_RECORDS.columns, **ISSUE})
 UNUSABLE_CUSTOMER_CHANGES = TableSpec("quarantine", "unusable_customer_changes", {**CUSTOMER_RECORDS.columns, **ISSUE})

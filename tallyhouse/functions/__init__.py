@@ -1 +1 @@
-"""Column expressions for dates, money and text. All are built from Spark's own functions."""
+"""Column expressions for dates, money, text and JSON. All are built from Spark's own functions."""

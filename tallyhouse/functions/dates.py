@@ -53,7 +53,7 @@ def _read_as(text: str, date_format: str) -> str:
 
 def month_key(day: Column | str) -> Column:
     """The month of a date or timestamp as `yyyy_MM`, the form that names fact partitions."""
-    return F.date_format(_column(day).cast("date"), "yyyy_MM")
+    return F.concat(F.lpad(F.year(day), 4, "0"), F.lit("_"), F.lpad(F.month(day), 2, "0"))
 
 
 def month_number(day: Column | str) -> Column:
@@ -61,6 +61,11 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day) - 1
 
 
+def month_start(number: Column | str) -> Column:
+    """The first day of the month with the given `month_number`."""
+    return F.add_months(F.lit(date(1970, 1, 1)), _column(number) - 1970 * 12)
+
+
 def first_midnight_from(instant: Column | str) -> Column:
     """The first date whose 00:00 is at or after the instant."""
     day = _column(instant).cast("date")

@@ -1,4 +1,7 @@
-"""Reading, converting and summing money without losing cents."""
+"""Reading, converting and summing money without losing cents.
+
+Amounts in an order's own currency are decimals. Dollar values are doubles that hold whole cents.
+"""
 
 from __future__ import annotations
 
@@ -10,8 +13,8 @@ from tallyhouse.catalog import MONEY, MONEY_TOTAL
 PLAIN_NUMBER = r"^-?[0-9]+(?:\.[0-9]+)?\z"
 
 # Division in binary floating point can land a hair below an exact half cent (0.02 / 0.8).
-# Stretching the quotient by two units in the last place puts it back, and is too little to move
-# any other quotient of ordinary size across a rounding boundary.
+# Stretching the quotient by two units in the last place lifts it just above, and is too little to
+# move any other quotient of ordinary size across a half.
 _HALF_CENT_GUARD = 1 + 2.0**-51
 # From this many cents on, the guard could itself change a result.
 _GUARDED_CENTS = 1e13
@@ -23,32 +26,41 @@ def parse_plain_number(text: Column) -> Column:
 
 
 def parse_amount(column: str) -> Column:
-    """Read a typed amount such as ' 2,005.9', rounding halves away from zero; junk is null."""
+    """Read a typed amount such as ' 2,005.9' to the cent, halves away from zero; junk is null."""
     return parse_plain_number(F.replace(F.trim(column), F.lit(",")))
 
 
 def to_dollars(amount: str, rate: str) -> Column:
-    """Convert at a rate quoted per dollar, rounded to cents with halves away from zero.
+    """Convert at a rate quoted per dollar, to the cent with halves away from zero.
 
     Null if the amount is null or the rate is 0. Plain double arithmetic keeps this several
     times cheaper than a decimal division.
     """
     cents = f"try_divide(rint(double(`{amount}`) * 100), `{rate}`)"
     stretched = f"{cents} * if(abs({cents}) < {_GUARDED_CENTS!r}D, {_HALF_CENT_GUARD!r}D, 1D)"
-    # rint sends an exact half to the even neighbour, but a stretched half is no longer exact.
+    # Adding zero turns a negative zero into a plain one.
     return F.expr(f"rint({stretched}) / 100 + 0D")
 
 
-def as_cents(dollars: Column | str) -> Column:
-    """A double that holds whole cents, as the exact decimal that it stands for."""
-    return (F.col(dollars) if isinstance(dollars, str) else dollars).try_cast(MONEY_TOTAL)
-
-
 def sum_money(amount: Column | str) -> Column:
     """The exact sum of the non-null amounts, and 0 if there is none."""
     return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY_TOTAL)
 
 
 def sum_dollars(dollars: Column | str) -> Column:
-    """Sum dollar values as decimals, so that the total does not depend on the order of the rows."""
-    return sum_money(as_cents(dollars)).cast("double")
+    """The sum of the non-null dollar values, and 0 if there is none.
+
+    They are added as whole cents, which is exact in any order for as long as a double can hold
+    the total to the cent.
+    """
+    return F.coalesce(F.sum(cents(dollars)), F.lit(0.0)) / 100
+
+
+def cents(dollars: Column | str) -> Column:
+    """A dollar value as its whole number of cents."""
+    return F.rint((F.col(dollars) if isinstance(dollars, str) else dollars) * 100)
+
+
+def is_finite(number: Column | str) -> Column:
+    """Whether a double is neither NaN nor infinite; Spark orders NaN above infinity."""
+    return F.abs(number) < float("inf")

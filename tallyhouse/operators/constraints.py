@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tallyhouse.catalog import TableSpec
 from tallyhouse.operators.dedupe import repeated_keys
 
+Tables = Mapping[TableSpec, DataFrame]
+
 
 class ConstraintViolation(Exception):
     """A stored table breaks one of its declared constraints."""
@@ -21,29 +23,34 @@ def missing_parents(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
 
     Both sides are counted in one aggregation, so a hot value costs one row per input partition.
     """
-    both = child.select(key, F.lit(1).alias("is_child")).unionByName(parent.select(key, F.lit(0).alias("is_child")))
-    counts = both.dropna(subset=[key]).groupBy(key).agg(F.sum("is_child").alias("row_count"), F.count("*").alias("all"))
-    return counts.where("row_count = `all`").drop("all")
+    both = child.selectExpr(key, "true AS is_child").union(parent.selectExpr(key, "false AS is_child"))
+    counts = both.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("row_count"), F.min("is_child").alias("only"))
+    return counts.where("`only`").drop("only")
 
 
-def violations(spec: TableSpec, rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """The name of the broken `constraint`, once for every offending key, cell or missing parent."""
-    found = [repeated_keys(rows, spec.key).select(F.lit(f"unique {', '.join(spec.key)}").alias("constraint"))]
-    if spec.required:
-        any_null = " OR ".join(f"`{name}` IS NULL" for name in spec.required)
-        nulls = F.array(*(F.when(F.isnull(name), f"not null {name}") for name in spec.required))
-        found.append(rows.where(any_null).select(F.explode(F.array_compact(nulls))))
-    for column, parent in spec.parents.items():
-        found.append(missing_parents(rows, parents[column], column).select(F.lit(f"{column} in {parent.name}")))
-    return reduce(DataFrame.union, found)
+def validate(tables: Tables, parents: Tables | None = None) -> None:
+    """Raise `ConstraintViolation`, naming every broken constraint, unless the tables keep them all.
 
+    `parents` gives the rows of parent tables that are not among the tables to check.
+    """
+    everything = {**(parents or {}), **tables}
+    found = [rows for spec in tables for rows in _violations(spec, everything)]
+    if broken := reduce(DataFrame.union, found).groupBy("broken").count().collect():
+        raise ConstraintViolation("; ".join(f"{constraint} ({count} times)" for constraint, count in sorted(broken)))
 
-def validate(spec: TableSpec, rows: DataFrame, parents: Mapping[str, DataFrame]) -> None:
-    """Raise `ConstraintViolation`, naming every broken constraint, unless `rows` keeps them all.
 
-    `parents` maps each foreign-key column of the table to the rows that must hold its values.
-    """
-    broken = violations(spec, rows, parents).groupBy("constraint").count().collect()
-    if broken:
-        summary = "; ".join(f"{constraint}: {count}" for constraint, count in sorted(broken))
-        raise ConstraintViolation(f"{spec.name} violates {summary}")
+def _violations(spec: TableSpec, tables: Tables) -> Iterator[DataFrame]:
+    """The name of the `broken` constraint, once for every offending key, cell or missing parent."""
+
+    def named(offenders: DataFrame, constraint: str) -> DataFrame:
+        return offenders.select(F.lit(f"{spec.name}: {constraint}").alias("broken"))
+
+    rows = tables[spec]
+    yield named(repeated_keys(rows, spec.key), f"{', '.join(spec.key)} is not unique")
+    if spec.required:
+        # Parquet's null counts answer this filter without reading the columns.
+        with_nulls = rows.where(" OR ".join(f"`{name}` IS NULL" for name in spec.required))
+        names = (F.when(F.isnull(name), f"{spec.name}: {name} is null") for name in spec.required)
+        yield with_nulls.select(F.explode(F.array_compact(F.array(*names))))
+    for column, parent in spec.parents.items():
+        yield named(missing_parents(rows, tables[parent], column), f"{column} is not in {parent.name}")

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import first_midnight_from
 from tallyhouse.operators.joins import MAX_HOT_KEYS, lookup_join
+from tallyhouse.operators.sizing import is_small
+from tallyhouse.storage.scratch import materialize
 
 # A key with more spans than this is joined period by period.
 BUSY_SPANS = 64
@@ -25,30 +27,46 @@ def day_spans(versions: DataFrame, start: str, end: str) -> DataFrame:
     return spans.where("first_day IS NOT NULL AND (end_day IS NULL OR first_day < end_day)").drop(start, end)
 
 
-def join_covering_spans(
-    rows: DataFrame, spans: DataFrame, key: str, day: str, how: str, row_id: Sequence[str]
-) -> DataFrame:
-    """Pair each row with every span (see `day_spans`) of its key that covers its `day`.
+class SpanLookup:
+    """The spans of a history (see `day_spans`), prepared for any number of as-of joins.
 
     An ordinary key has a handful of spans, and each row is tested against all of them. For the
     busiest keys the period of the day becomes part of the join key, so that a row only meets the
     spans near its own date. Keys with many rows are salted on top of that.
     """
-    covers = F.expr(f"first_day <= `{day}` AND (end_day IS NULL OR `{day}` < end_day)")
-    keys = [key]
-    sizes = spans.groupBy(F.xxhash64(key).alias("hash")).agg(
-        F.count("*").alias("spans"), F.max(_period("first_day")).alias("last_period")
-    )
-    if busy := sizes.where(F.col("spans") > BUSY_SPANS).orderBy(F.desc("spans")).take(MAX_HOT_KEYS):
-        is_busy = F.xxhash64(key).isin([row.hash for row in busy])
-        # No span starts after this period, so it can stand for all later ones, open ends included.
-        last_period = F.lit(max(row.last_period for row in busy))
-        periods = F.sequence(_period("first_day"), F.least(_period("end_day"), last_period))
-        rows = rows.withColumn("_period", F.when(is_busy, F.least(_period(day), last_period)).otherwise(0))
-        spans = spans.withColumn("_period", F.explode(F.when(is_busy, periods).otherwise(F.array(F.lit(0)))))
-        keys.append("_period")
-    return lookup_join(rows, spans, keys, how, row_id, covers).drop("_period", "first_day", "end_day")
-
-
-def _period(day: str) -> Column:
-    return F.floor(F.unix_date(day) / PERIOD_DAYS)
+
+    def __init__(self, spans: DataFrame, key: str):
+        self.key = key
+        self.spans = spans
+        self._busy_hashes: list[int] = []
+        if not is_small(spans):
+            self.spans = materialize(spans, "spans")
+            self._split_busy_keys()
+
+    def join(self, rows: DataFrame, day: str, how: str, row_id: Sequence[str]) -> DataFrame:
+        """Pair each row with every span of its key that covers its `day`."""
+        covers = F.expr(f"first_day <= `{day}` AND (end_day IS NULL OR `{day}` < end_day)")
+        keys = [self.key]
+        if self._busy_hashes:
+            rows = rows.withColumn("_period", F.when(self._is_busy(), self._period(day)).otherwise(0))
+            keys.append("_period")
+        return lookup_join(rows, self.spans, keys, how, row_id, covers).drop("_period", "first_day", "end_day")
+
+    def _split_busy_keys(self) -> None:
+        sizes = self.spans.groupBy(F.xxhash64(self.key).alias("hash")).agg(
+            F.count("*").alias("spans"), F.max(F.unix_date("first_day")).alias("last_start")
+        )
+        if busy := sizes.where(F.col("spans") > BUSY_SPANS).orderBy(F.desc("spans")).take(MAX_HOT_KEYS):
+            self._busy_hashes = [key.hash for key in busy]
+            self._last_start = max(key.last_start for key in busy)
+            periods = F.sequence(self._period("first_day"), self._period("end_day"))
+            self.spans = self.spans.withColumn(
+                "_period", F.explode(F.when(self._is_busy(), periods).otherwise(F.lit([0])))
+            )
+
+    def _is_busy(self) -> Column:
+        return F.xxhash64(self.key).isin(self._busy_hashes)
+
+    def _period(self, day: str) -> Column:
+        """The period of the last start stands for all later ones, and for an open end."""
+        return F.floor(F.least(F.unix_date(day), F.lit(self._last_start)) / PERIOD_DAYS)

@@ -14,12 +14,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.sizing import fits_broadcast, max_pieces, min_split_rows
+from tallyhouse.operators.sizing import fits_broadcast, is_small, max_pieces, min_split_rows
 
-# A key beyond the 1,000 largest holds less than a thousandth of the rows.
+# A key beyond the 1,000 largest holds less than a thousandth of the rows, and is joined unsalted.
 MAX_HOT_KEYS = 1000
 # How often a key of the smallest size worth splitting is expected in the sample.
-_SIGHTINGS = 100
+_SIGHTINGS = 50
 
 
 @dataclass(frozen=True)
@@ -43,21 +43,18 @@ class HotKeys:
         """
         spark = rows.sparkSession
         smallest = min_split_rows(spark)
-        rate = min(1.0, _SIGHTINGS / smallest)
-        sample = rows.where(F.xxhash64(*row_id) <= int(rate * 2**64) - 2**63 - 1)
-        sizes = sample.groupBy(F.xxhash64(*keys).alias("hash")).agg((F.count("*") / rate).alias("size"))
+        one_in = max(1, smallest // _SIGHTINGS)
+        sample = rows.where(F.xxhash64(*row_id) % one_in == 0)
+        sizes = sample.groupBy(F.xxhash64(*keys).alias("hash")).agg((F.count("*") * one_in).alias("size"))
         hot = sizes.where(F.col("size") > smallest).orderBy(F.desc("size")).take(MAX_HOT_KEYS)
         salts = min(max_pieces(spark), math.ceil(4 * hot[0].size / smallest)) if hot else 1
         return cls(keys, row_id, [key.hash for key in hot], salts)
 
-    def is_hot(self) -> Column:
-        return F.xxhash64(*self.keys).isin(self.hashes)
-
     def salted(self, own: DataFrame, other: DataFrame, salt: str) -> tuple[DataFrame, DataFrame]:
         """Deal the hot rows of `own` over all salts, and copy their partners in `other` to each."""
-        is_hot = self.is_hot()
+        is_hot = F.xxhash64(*self.keys).isin(self.hashes)
         one_salt = F.when(is_hot, F.pmod(F.hash(*self.row_id), F.lit(self.salts))).otherwise(0)
-        every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, self.salts - 1).otherwise(0)))
+        every_salt = F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(self.salts - 1))).otherwise(F.lit([0])))
         return own.withColumn(salt, one_salt), other.withColumn(salt, every_salt)
 
 
@@ -76,10 +73,10 @@ def lookup_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of a salted lookup row")
-    if not fits_broadcast(lookup) and (hot := HotKeys.find(rows, keys, row_id)).hashes:
-        rows, lookup = hot.salted(rows, lookup, "_salt")
-        keys = [*keys, "_salt"]
-    return _equi_join(rows, lookup, keys, how, condition).drop("_salt")
+    if is_small(rows) or fits_broadcast(lookup) or not (hot := HotKeys.find(rows, keys, row_id)).hashes:
+        return _equi_join(rows, lookup, keys, how, condition)
+    rows, lookup = hot.salted(rows, lookup, "_salt")
+    return _equi_join(rows, lookup, [*keys, "_salt"], how, condition).drop("_salt")
 
 
 def many_to_many_join(
@@ -102,9 +99,11 @@ def many_to_many_join(
     return _equi_join(left, right, keys, "inner", condition).drop("_left_salt", "_right_salt")
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def null_safe_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, condition: Column | None = None
+) -> DataFrame:
     """Join on `keys` with null equal to null, keeping the key columns of the left side."""
-    return _equi_join(left, right, keys, how, None, operator="<=>")
+    return _equi_join(left, right, keys, how, condition, operator="<=>")
 
 
 def _equi_join(

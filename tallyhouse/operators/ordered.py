@@ -8,7 +8,7 @@ know about its neighbours is handed across the cuts. Results equal those of the
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.dedupe import top_per_key
 from tallyhouse.operators.joins import null_safe_join
-from tallyhouse.operators.sizing import max_pieces, min_split_rows
+from tallyhouse.operators.sizing import is_small, max_pieces, min_split_rows
 from tallyhouse.storage.scratch import materialize
 
 # These two bound the sample, the cut points and everything that is handed across cuts.
-MAX_CUTS = 4096
+MAX_CUTS = 8192
 SAMPLES_PER_SLICE = 32
 
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -41,33 +41,29 @@ class GroupOrder:
     order_by: Sequence[str]
     cuts: Column | None = None
     cut_count: int = 0
-    cut_key_hashes: Sequence[int] = field(default_factory=list)
+    cut_key_hashes: Sequence[int] = ()
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> GroupOrder:
-        """Choose cut points from a sample. `rows` is read several times, so it should be stored."""
-        spark = rows.sparkSession
+        """Choose cut points from a sample. `rows` is read again, so pass a table or `reusable` rows."""
         uncut = cls(keys, order_by)
-        row_count, smallest = rows.count(), min_split_rows(spark)
-        if row_count <= 2 * smallest:
+        if is_small(rows):
             return uncut
-        slice_rows = max(smallest, row_count // min(max_pieces(spark), MAX_CUTS))
+        spark = rows.sparkSession
+        slice_rows = max(min_split_rows(spark), rows.count() // min(max_pieces(spark), MAX_CUTS))
         step = min(SAMPLES_PER_SLICE, slice_rows)
-        sample = rows.select(uncut._position().alias("position")).sample(fraction=step / slice_rows, seed=1)
-        # Every `step`-th sampled row is a cut, if its group has filled the whole slice before it.
-        cuts = sample.agg(F.sort_array(F.collect_list("position")).alias("sample")).selectExpr(
-            f"filter(sample, (it, i) -> i > 0 AND i % {step} = 0 AND it.key <=> get(sample, i - {step}).key) AS cuts"
+        sample = rows.sample(fraction=step / slice_rows, seed=1)
+        # Every `step`-th sampled row of a group is a cut, so a group smaller than a slice has none.
+        cut_rows = sample.withColumn("_seen", F.row_number().over(uncut._window())).where(f"_seen % {step} = 0")
+        found = cut_rows.agg(
+            F.collect_list(uncut._position()).alias("cuts"), F.collect_set(F.xxhash64(*keys)).alias("hashes")
         )
-        key_hash = f"xxhash64({', '.join(f'it.key.`{key}`' for key in keys)})"
-        text, cut_count, key_hashes = cuts.select(
-            F.to_json("cuts", _MICROSECONDS),
-            F.size("cuts"),
-            F.expr(f"array_distinct(transform(cuts, it -> {key_hash}))"),
-        ).first()
+        # The cuts travel as JSON, which spares their values a conversion to Python and back.
+        text, cut_count, hashes = found.select(F.to_json("cuts", _MICROSECONDS), F.size("cuts"), "hashes").first()
         if cut_count == 0:
             return uncut
-        literal = F.sort_array(F.from_json(F.lit(text), cuts.schema["cuts"].dataType.simpleString(), _MICROSECONDS))
-        return cls(keys, order_by, literal, cut_count, key_hashes)
+        cuts = F.sort_array(F.from_json(F.lit(text), found.schema["cuts"].dataType.simpleString(), _MICROSECONDS))
+        return replace(uncut, cuts=cuts, cut_count=cut_count, cut_key_hashes=hashes)
 
     def look_back(self, rows: DataFrame, reach: int, columns: WindowColumns) -> DataFrame:
         """Add window columns that see each row and at most `reach` rows before it."""
@@ -77,11 +73,19 @@ class GroupOrder:
         """Add window columns that see each row and at most `reach` rows after it."""
         return self._with_neighbours(rows, reach, columns, backwards=False)
 
-    def running_sum(self, rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    def with_previous(self, rows: DataFrame, **values: Column | str) -> DataFrame:
+        """Add each value of the row before, under the name of its keyword."""
+        return self.look_back(rows, 1, lambda window: {name: F.lag(it).over(window) for name, it in values.items()})
+
+    def with_next(self, rows: DataFrame, **values: Column | str) -> DataFrame:
+        """Add each value of the row after, under the name of its keyword."""
+        return self.look_ahead(rows, 1, lambda window: {name: F.lead(it).over(window) for name, it in values.items()})
+
+    def running_sum(self, rows: DataFrame, **values: Column | str) -> DataFrame:
         """Add the sum of each value over the group's rows up to and including this one."""
         return self._running(rows, values, F.sum, lambda here, before: F.coalesce(here + before, here, before))
 
-    def running_max(self, rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    def running_max(self, rows: DataFrame, **values: Column | str) -> DataFrame:
         """Add the largest non-null value among the group's rows up to and including this one."""
         return self._running(rows, values, F.max, F.greatest)
 
@@ -90,7 +94,8 @@ class GroupOrder:
             return rows.withColumns(dict(columns(self._window())))
         # The rows at the edge of a slice are lent to every slice that has them within reach.
         edge_first = [F.expr(term).desc() if backwards else F.expr(term) for term in self.order_by]
-        edges = top_per_key(self._sliced(self._in_cut_groups(rows)), [*self.keys, "_slice"], edge_first, reach, "_rank")
+        in_cut_groups = self._sliced(rows.where(self._is_cut()))
+        edges = top_per_key(in_cut_groups, [*self.keys, "_slice"], edge_first, reach, "_rank")
         in_reach = self._window().rowsBetween(*((1, reach) if backwards else (-reach, -1)))
         borrowers = edges.withColumn("_borrowers", F.collect_set("_slice").over(in_reach))
         lent = borrowers.withColumn("_slice", F.explode(F.array_remove("_borrowers", F.col("_slice"))))
@@ -101,8 +106,8 @@ class GroupOrder:
     def _running(
         self,
         rows: DataFrame,
-        values: Mapping[str, Column],
-        aggregate: Callable[[Column], Column],
+        values: Mapping[str, Column | str],
+        aggregate: Callable[[Column | str], Column],
         combine: Callable[[Column, Column], Column],
     ) -> DataFrame:
         def so_far(window: WindowSpec) -> dict[str, Column]:
@@ -111,12 +116,12 @@ class GroupOrder:
 
         if self.cuts is None:
             return rows.withColumns(so_far(self._window()))
-        # One row per slice of a cut group, so at most twice MAX_CUTS rows are broadcast.
-        totals = self._sliced(self._in_cut_groups(rows)).groupBy(*self.keys, "_slice")
+        # One row per slice of a cut group, so about twice MAX_CUTS rows at most are broadcast.
+        totals = self._sliced(rows.where(self._is_cut())).groupBy(*self.keys, "_slice")
         totals = totals.agg(*(aggregate(value).alias(name) for name, value in values.items()))
         earlier = Window.partitionBy(*self.keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
         carried = totals.select(
-            *self.keys, "_slice", *(aggregate(F.col(name)).over(earlier).alias(f"_before_{name}") for name in values)
+            *self.keys, "_slice", *(aggregate(name).over(earlier).alias(f"_before_{name}") for name in values)
         )
         within = self._sliced(rows).withColumns(so_far(self._window("_slice")))
         joined = null_safe_join(within, F.broadcast(carried), [*self.keys, "_slice"], "left")
@@ -128,14 +133,11 @@ class GroupOrder:
 
     def _position(self) -> Column:
         """A row's place among all rows, as one comparable value."""
-        terms = ", ".join(f"{term} AS term_{index}" for index, term in enumerate(self.order_by))
-        return F.expr(f"struct(struct({', '.join(self.keys)}) AS key, {terms})")
+        terms = ", ".join(f"{term} AS term_{index}" for index, term in enumerate([*self.keys, *self.order_by]))
+        return F.expr(f"struct({terms})")
 
     def _is_cut(self) -> Column:
-        return F.xxhash64(*self.keys).isin(self.cut_key_hashes)
-
-    def _in_cut_groups(self, rows: DataFrame) -> DataFrame:
-        return rows.where(self._is_cut())
+        return F.xxhash64(*self.keys).isin(list(self.cut_key_hashes))
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Add `_slice`: in a cut group, the number of cuts up to the row, found by binary search."""

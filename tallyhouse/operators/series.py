@@ -15,12 +15,12 @@ def every_day(series: DataFrame, keys: Sequence[str], day: str, calendar: DataFr
     no calendar has to be joined. `calendar` is a frame with the same first and last `day` that is
     cheaper to read than `series`.
     """
-    span = (series if calendar is None else calendar).agg(F.struct(F.min(day), F.max(day)).cast("struct<a:date,b:date>"))
+    span = (series if calendar is None else calendar).agg(F.struct(F.min(day).alias("first"), F.max(day).alias("last")))
     in_order = Window.partitionBy(*keys).orderBy(day)
     spanned = series.withColumn("_span", span.scalar()).withColumns(
         {
-            "_from": F.when(F.lag(day).over(in_order).isNull(), F.col("_span.a")).otherwise(F.col(day)),
-            "_until": F.coalesce(F.date_sub(F.lead(day).over(in_order), 1), F.col("_span.b")),
+            "_from": F.when(F.lag(day).over(in_order).isNull(), F.col("_span.first")).otherwise(F.col(day)),
+            "_until": F.coalesce(F.date_sub(F.lead(day).over(in_order), 1), F.col("_span.last")),
         }
     )
     values = [name for name in series.columns if name != day and name not in keys]
@@ -44,6 +44,6 @@ def trailing_values(value: Column | str, window: WindowSpec, size: int) -> Colum
     return F.sort_array(F.collect_list(value).over(window.rowsBetween(1 - size, Window.currentRow)))
 
 
-def middle_sum(values: str) -> Column:
-    """Twice the median of a sorted array, which stays exact for decimals; null if it is empty."""
+def twice_median(values: str) -> Column:
+    """The sum of the middle two of a sorted array, which stays exact for decimals; null if empty."""
     return F.expr(f"get({values}, int((size({values}) - 1) DIV 2)) + get({values}, int(size({values}) DIV 2))")

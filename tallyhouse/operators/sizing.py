@@ -1,4 +1,7 @@
-"""The limits that decide when a key or group is too large for one task."""
+"""The limits that decide when a key or group is too large for one task.
+
+Sizes come from the statistics that Spark keeps for planning, so asking for one runs no job.
+"""
 
 from __future__ import annotations
 
@@ -20,5 +23,22 @@ def max_pieces(spark: SparkSession) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for `rows` is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return _estimated_bytes(rows._jdf.queryExecution().optimizedPlan()) <= _broadcast_threshold(rows)
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether every table that `rows` reads is within the broadcast threshold.
+
+    One task can then hold any group, and looking for hot keys would cost more than they do.
+    """
+    threshold = _broadcast_threshold(rows)
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return all(_estimated_bytes(tables.apply(index)) <= threshold for index in range(tables.size()))
+
+
+def _estimated_bytes(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))
+
+
+def _broadcast_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

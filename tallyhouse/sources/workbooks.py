@@ -1,0 +1,105 @@
+"""Reading xlsx workbooks, the form in which the payment sheet is kept.
+
+A workbook is a zip archive of XML parts. A small helper unpacks the three parts that matter, one
+workbook at a time; Spark parses the rows and joins the cells to their texts and column names.
+"""
+
+from __future__ import annotations
+
+import io
+import re
+import zipfile
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.storage.scratch import materialize
+
+# The ids of the built-in number formats that show a date.
+DATE_FORMAT_IDS = (14, 15, 16, 17, 22)
+# A date cell holds the days since this day.
+DAY_ZERO = "1899-12-30"
+
+_TEXT = "struct<_VALUE:string>"
+_RICH_TEXT = f"struct<t:{_TEXT},r:array<struct<t:{_TEXT}>>>"
+_ROW = f"c array<struct<_r:string,_t:string,_s:int,v:string,is:{_RICH_TEXT}>>"
+_STYLES = (
+    "numFmts struct<numFmt:array<struct<_numFmtId:int,_formatCode:string>>>, "
+    "cellXfs struct<xf:array<struct<_numFmtId:int>>>"
+)
+_KEEP_SPACES = {"ignoreSurroundingSpaces": "false"}
+
+
+def sheet_rows(spark: SparkSession, location: str, columns: Sequence[str]) -> DataFrame:
+    """The named columns as text, for each row below the first of each workbook's first sheet.
+
+    `_file` and `_row` give the row's place, and `_written_at` the time of its file. A date cell
+    reads as `yyyy-MM-dd`. The format itself limits a sheet to about a million rows.
+    """
+    elements = _elements(spark, location)
+    cells = _cells(elements)
+    first_rows = cells.groupBy("_file").agg(F.min("_row").alias("_row"))
+    header = cells.join(first_rows, ["_file", "_row"]).selectExpr(
+        "_file", "letters", "_row AS header_row", "trim(text) AS name"
+    )
+    named = cells.join(header, ["_file", "letters"]).where("_row > header_row")
+    return named.groupBy("_file", "_row", "_written_at").agg(
+        *(F.max(F.when(F.col("name") == name, F.col("text"))).alias(name) for name in columns)
+    )
+
+
+def _elements(spark: SparkSession, location: str) -> DataFrame:
+    """Each sheet row, shared text and style sheet as a piece of `xml`, numbered within its `tag`."""
+    parts = {"row": r"worksheets/sheet1", "si": "sharedStrings", "styleSheet": "styles"}
+
+    def unpack(content: bytes) -> dict[str, list[str]]:
+        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            found = {tag: f"xl/{part}.xml" for tag, part in parts.items() if f"xl/{part}.xml" in archive.namelist()}
+            return {
+                tag: re.findall(rf"(?s)<{tag}\b[^>]*/>|<{tag}\b.*?</{tag}>", archive.read(name).decode())
+                for tag, name in found.items()
+            }
+
+    unpacked = F.udf(unpack, "map<string,array<string>>", useArrow=True)
+    files = spark.read.format("binaryFile").load(location)
+    by_tag = files.select(
+        F.col("path").alias("_file"),
+        F.col("modificationTime").alias("_written_at"),
+        F.explode(unpacked("content")).alias("tag", "pieces"),
+    )
+    return materialize(by_tag.select("_file", "_written_at", "tag", F.posexplode("pieces").alias("no", "xml")), "xlsx")
+
+
+def _cells(elements: DataFrame) -> DataFrame:
+    """The `text` of every cell that has one, with its `_row` and its column's `letters`."""
+
+    def plain(rich: str) -> str:
+        return f"coalesce({rich}.t._VALUE, array_join({rich}.r.t._VALUE, ''))"
+
+    shared = elements.where("tag = 'si'").withColumn("si", F.from_xml("xml", _RICH_TEXT, _KEEP_SPACES))
+    shared = shared.selectExpr("_file", "no AS shared_no", f"{plain('si')} AS shared_text")
+    rows = elements.where("tag = 'row'").withColumn("cell", F.explode(F.from_xml("xml", _ROW, _KEEP_SPACES)["c"]))
+    cells = rows.selectExpr(
+        "_file",
+        "_written_at",
+        "no AS _row",
+        "regexp_extract(cell._r, '^[A-Z]+', 0) AS letters",
+        "if(cell._t = 's', int(cell.v), NULL) AS shared_no",
+        "if(coalesce(cell._t, 'n') = 'n', cell._s, NULL) AS style_no",
+        f"coalesce({plain('cell.is')}, cell.v) AS written",
+    )
+    resolved = cells.join(shared, ["_file", "shared_no"], "left").join(_date_styles(elements), ["_file", "style_no"], "left")
+    as_date = F.expr(f"string(date_add(DATE '{DAY_ZERO}', int(floor(try_cast(written AS double)))))")
+    text = F.when(F.isnotnull("shared_no"), F.col("shared_text")).when(F.col("is_date"), as_date)
+    return resolved.withColumn("text", text.otherwise(F.col("written"))).where("text != ''")
+
+
+def _date_styles(elements: DataFrame) -> DataFrame:
+    """For each cell style, whether its number format shows a date."""
+    styles = elements.where("tag = 'styleSheet'").select("_file", F.from_xml("xml", _STYLES).alias("sheet"))
+    formats = styles.selectExpr(
+        "_file", "sheet.numFmts.numFmt AS custom", "posexplode(sheet.cellXfs.xf._numFmtId) AS (style_no, format_id)"
+    )
+    is_custom_date = F.expr("exists(custom, it -> it._numFmtId = format_id AND lower(it._formatCode) LIKE '%yy%')")
+    return formats.select("_file", "style_no", (F.col("format_id").isin(*DATE_FORMAT_IDS) | is_custom_date).alias("is_date"))

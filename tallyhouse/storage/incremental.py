@@ -1,16 +1,21 @@
-"""Exactly-once upserts into plain Parquet, at a cost that follows the batch and not the table."""
+"""Exactly-once upserts into plain Parquet, writing what a batch changes and not the table."""
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import TableSpec
+from tallyhouse.operators.joins import null_safe_join
 from tallyhouse.storage import filesystem
-from tallyhouse.storage.tables import Lake, empty, write_parquet
+from tallyhouse.storage.tables import Lake, conform, empty, write_parquet
+
+# The batch that holds a table's starting rows. Streams number theirs from 0.
+STARTING_BATCH = -1
 
 
 class IncrementalTable:
@@ -30,9 +35,17 @@ class IncrementalTable:
         self.compact_every = compact_every
         self._key_spec = replace(spec, columns={name: spec.columns[name] for name in spec.key}, partition_by=())
 
-    def batches(self) -> list[int]:
+    def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the committed batches, ascending."""
-        return self._committed("rows")
+        return self._committed("rows", before)
+
+    def next_batch(self) -> int:
+        return max(self.batches(), default=STARTING_BATCH) + 1
+
+    def start_with(self, rows: Callable[[], DataFrame]) -> None:
+        """Compute and write the starting rows, unless the table already exists."""
+        if not self.batches():
+            self.commit(STARTING_BATCH, rows())
 
     def commit(self, batch_no: int, rows: DataFrame, replaces: DataFrame | None = None) -> bool:
         """Withdraw the earlier rows of the keys in `replaces`, then add `rows`.
@@ -48,36 +61,55 @@ class IncrementalTable:
         if earlier and replaces is not None:
             write_parquet(replaces, self._key_spec, self._folder("keys", batch_no))
         write_parquet(rows, self.spec, self._folder("rows", batch_no))
-        if (len(earlier) + 1) % self.compact_every == 0:
+        if len(self._since_snapshot()) >= self.compact_every:
             write_parquet(self.read(), self.spec, self._folder("snapshots", batch_no))
         return True
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood before the given batch."""
-        batches = [number for number in self.batches() if before is None or number < before]
-        if not batches:
+    def commit_difference(self, batch_no: int, wanted: DataFrame) -> bool:
+        """Make a small table with one row per key equal `wanted`, writing only the rows that differ."""
+        if not self.batches(before=batch_no):
+            return self.commit(batch_no, wanted)
+        stored, wanted = self.read(before=batch_no), conform(wanted, self.spec)
+        return self.commit(batch_no, wanted.subtract(stored), replaces=stored.subtract(wanted))
+
+    def added_by(self, batch_no: int) -> DataFrame:
+        """The rows that one committed batch added."""
+        return self._read("rows", [batch_no], self.spec).select(*self.spec.columns)
+
+    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The table as it stands, or as it stood before the given batch.
+
+        With `keys`, which must hold each key once, only their rows are read. The selection comes
+        first, so that a few keys are looked up without shuffling the table.
+        """
+
+        def selected(rows: DataFrame) -> DataFrame:
+            return rows if keys is None else null_safe_join(rows, keys.select(*self.spec.key), self.spec.key, "semi")
+
+        snapshot, later = self._committed("snapshots", before)[-1:], self._since_snapshot(before)
+        if not snapshot and not later:
             return empty(self.spark, self.spec)
-        snapshots = [number for number in self._committed("snapshots") if number <= batches[-1]]
-        first = snapshots[-1] if snapshots else batches[0]
-        later = [number for number in batches if number > first]
-
-        rows = self._read("snapshots" if snapshots else "rows", [first], self.spec)
-        if later:
-            rows = rows.unionByName(self._read("rows", later, self.spec))
-        if replacing := sorted(set(self._committed("keys")).intersection(later)):
-            withdrawn = self._read("keys", replacing, self._key_spec).groupBy(*self.spec.key)
-            withdrawn = withdrawn.agg(F.max("batch").alias("batch"))
-            same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"withdrawn.{name}")) for name in self.spec.key]
-            is_older = F.col("stored.batch") < F.col("withdrawn.batch")
-            rows = rows.alias("stored").join(withdrawn.alias("withdrawn"), [*same_key, is_older], "left_anti")
+        rows = self._read("rows", later, self.spec) if later else self._read("snapshots", snapshot, self.spec)
+        if later and snapshot:
+            rows = rows.unionByName(self._read("snapshots", snapshot, self.spec))
+        rows = selected(rows)
+        if withdrawing := sorted(set(self._committed("keys")).intersection(later)):
+            withdrawn = selected(self._read("keys", withdrawing, self._key_spec))
+            withdrawn = withdrawn.groupBy(*self.spec.key).agg(F.max("batch").alias("withdrawn_by"))
+            rows = null_safe_join(rows, withdrawn, self.spec.key, "anti", F.expr("batch < withdrawn_by"))
         return rows.select(*self.spec.columns)
 
+    def _since_snapshot(self, before: int | None = None) -> list[int]:
+        snapshots = self._committed("snapshots", before)
+        return [number for number in self.batches(before) if not snapshots or number > snapshots[-1]]
+
     def _folder(self, kind: str, batch_no: int) -> str:
         return f"{self.path}/{kind}/batch={batch_no}"
 
-    def _committed(self, kind: str) -> list[int]:
+    def _committed(self, kind: str, before: int | None = None) -> list[int]:
         markers = filesystem.matching(self.spark, f"{self.path}/{kind}", "batch=*/_SUCCESS")
-        return sorted(int(re.search(r"batch=(-?\d+)/_SUCCESS$", marker).group(1)) for marker in markers)
+        numbers = (int(re.search(r"batch=(-?\d+)/_SUCCESS$", marker).group(1)) for marker in markers)
+        return sorted(number for number in numbers if before is None or number < before)
 
     def _read(self, kind: str, batches: list[int], spec: TableSpec) -> DataFrame:
         reader = self.spark.read.schema(f"{spec.ddl}, batch bigint").option("basePath", f"{self.path}/{kind}")

@@ -14,6 +14,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.sizing import is_small
 from tallyhouse.storage import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -38,9 +39,9 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/tallyhouse/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str, reader: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once into the shared folder and return them read back, with lineage cut."""
-    spark = reader or rows.sparkSession
+    spark = rows.sparkSession
     folder = new_folder(spark, label)
     if (written := _written_in_scope.get()) is not None:
         written.append(folder)
@@ -48,6 +49,11 @@ def materialize(rows: DataFrame, label: str, reader: SparkSession | None = None)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def reusable(rows: DataFrame, label: str) -> DataFrame:
+    """`rows` in a form that is cheap to read repeatedly: stored, unless computing them is cheaper."""
+    return rows if is_small(rows) else materialize(rows, label)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """On leaving the block, remove the folders that `materialize` created inside it.

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import TableSpec
+from tallyhouse.session import in_parallel
 from tallyhouse.storage import filesystem
 from tallyhouse.storage.scratch import new_folder
 
 log = logging.getLogger(__name__)
 
+RowCounts = dict[TableSpec, int]
+
 
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Exactly the declared columns, in their declared order and types."""
@@ -72,6 +76,11 @@ class Lake:
         """Replace the whole table, also with no rows, and return how many were written."""
         return write_parquet(rows, spec, self.path(spec))
 
+    def replace_all(self, tables: Mapping[TableSpec, DataFrame]) -> RowCounts:
+        """Replace several independent tables side by side."""
+        row_counts = in_parallel(self.spark, *(partial(self.replace, spec, rows) for spec, rows in tables.items()))
+        return dict(zip(tables, row_counts))
+
     def store(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Replace the whole table and return it read back."""
         self.replace(spec, rows)
