@@ -4,10 +4,8 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,14 +13,14 @@ from tallyhouse.plans.books import Books
 from tallyhouse.rules import profiles, star
 from tallyhouse.storage.scratch import materialize
 
+# The status is free text, so it is hashed into a fixed number of slots.
+STATUS_SLOTS = 256
 # What the model sees of an order. A score outside 0 to 100 is a typing error, and counts as unknown.
 FEATURES = {
     "risk": "if(risk_score BETWEEN 0 AND 100, risk_score, 50) / 100",
     "risk_unknown": "double(NOT coalesce(risk_score BETWEEN 0 AND 100, false))",
-    "status_text": "coalesce(lower(trim(status)), '')",
+    "status_slot": f"pmod(hash(lower(trim(status))), {STATUS_SLOTS})",
 }
-# The status is free text, so it is hashed into a fixed number of slots.
-STATUS_SLOTS = 1024
 
 
 def labelled_orders(orders: DataFrame, payment_totals: DataFrame, versions: DataFrame) -> DataFrame:
@@ -35,24 +33,34 @@ def labelled_orders(orders: DataFrame, payment_totals: DataFrame, versions: Data
 
 
 def unpaid_probabilities(labelled: DataFrame, first_test_day: date) -> DataFrame:
-    """Learn from the orders before a day, and add `unpaid_probability` to the orders from then on.
+    """Learn from the orders before a day, and give the orders from then on an `unpaid_probability`."""
+    featured = materialize(labelled, "labelled").withColumns({name: F.expr(it) for name, it in FEATURES.items()})
+    is_test = F.col("order_date") >= F.lit(first_test_day)
+    intercept, (risk_weight, unknown_weight, *status_weights) = _fit(featured.where(~is_test))
+    log_odds = (
+        F.lit(intercept)
+        + F.col("risk") * risk_weight
+        + F.col("risk_unknown") * unknown_weight
+        + F.from_json(F.lit(str(status_weights)), "array<double>")[F.col("status_slot")]
+    )
+    probability = 1 / (1 + F.exp(-log_odds))
+    return featured.where(is_test).select("order_id", "unpaid", "risk_score", probability.alias("unpaid_probability"))
+
+
+def _fit(history: DataFrame) -> tuple[float, list[float]]:
+    """The intercept and the weights.
 
     Orders that look alike are counted first and enter the fit as one weighted row. That gives the
-    same model, and its many iterations no longer touch the orders.
+    same model, and its iterations run over no more rows than there are scores times slots.
     """
-    featured = materialize(labelled, "labelled").withColumns({name: F.expr(it) for name, it in FEATURES.items()})
-    is_test = F.col("order_date") >= F.lit(first_test_day)
-    cells = featured.where(~is_test).groupBy(*FEATURES, F.col("unpaid").cast("double").alias("label")).count()
+    cells = history.groupBy(*FEATURES, F.col("unpaid").cast("double").alias("label")).count()
     # One imagined order of either outcome keeps the fit defined when the history has only one, or none.
-    prior = labelled.sparkSession.range(2, numPartitions=1).selectExpr("0.5D", "1D", "''", "double(id)", "1L")
-    stages = [
-        FeatureHasher(inputCols=["status_text"], outputCol="status_slots", numFeatures=STATUS_SLOTS),
-        VectorAssembler(inputCols=["risk", "risk_unknown", "status_slots"], outputCol="features"),
-        LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-5),
-    ]
-    model = Pipeline(stages=stages).fit(materialize(cells.union(prior), "cells"))
-    scored = model.transform(featured.where(is_test))
-    return scored.select("order_id", "unpaid", "risk_score", vector_to_array("probability")[1].alias("unpaid_probability"))
+    prior = history.sparkSession.range(2, numPartitions=1).selectExpr("0.5D", "1D", "NULL", "double(id)", "1L")
+    one_hot = F.expr(f"transform(sequence(0, {STATUS_SLOTS - 1}), slot -> double(slot <=> status_slot))")
+    rows = materialize(cells.union(prior), "cells").coalesce(1)
+    rows = rows.withColumn("features", array_to_vector(F.concat(F.array("risk", "risk_unknown"), one_hot)))
+    model = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-5).fit(rows)
+    return model.intercept, model.coefficients.toArray().tolist()
 
 
 def predict_unpaid_orders(spark: SparkSession, source_dir: str, first_test_day: date = date(2025, 7, 1)) -> DataFrame:
