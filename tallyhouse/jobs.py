@@ -29,5 +29,9 @@ def all_jobs() -> dict[str, Job]:
     return jobs
 
 
+def purpose(job: Job) -> str:
+    return inspect.getdoc(job).splitlines()[0]
+
+
 def _is_job(function: Callable) -> bool:
     return list(inspect.signature(function).parameters)[:2] == ["spark", "source_dir"]

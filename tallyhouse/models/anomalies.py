@@ -6,76 +6,97 @@ aggregation, needs no labels, and can say which trait made a payment stand out.
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ordered import numbered
-from tallyhouse.plans.books import Books
+from tallyhouse.plans.books import open_books
 from tallyhouse.rules import payments, profiles, star
 from tallyhouse.storage.scratch import materialize
 
+# Free text is hashed into this many bins, so that no histogram grows with the data.
+TEXT_BINS = 1024
+# The bin of a value that is missing or unreadable.
+UNKNOWN_BIN = -999
+
 
 def _magnitude(value: str) -> str:
     """SQL for a signed bin that doubles in width, so that any range of values needs few bins."""
-    return f"int(signum({value}) * floor(log2(1 + abs({value}))))"
+    return f"signum({value}) * floor(log2(1 + abs({value})))"
+
+
+def _text_bin(text: str) -> str:
+    return f"pmod(hash(lower(trim({text}))), {TEXT_BINS})"
 
 
 # Each trait of a payment: the peers it is compared among, and the bin it falls into.
 TRAITS = {
-    "share_of_order": ("''", _magnitude("try_divide(double(paid_amount), double(amount)) * 4")),
-    "days_to_pay": ("least(risk_score, 100) DIV 25", _magnitude("datediff(payment_date, order_date) / 7")),
-    "days_to_land": ("''", _magnitude("datediff(date(ingested_at), payment_date) / 2")),
-    "instalments": ("''", _magnitude("payment_count")),
-    "method": ("currency", "lower(trim(payment_method))"),
+    "share_of_order": ("0", _magnitude("try_divide(double(paid_amount), double(amount)) * 4")),
+    "days_to_pay": ("least(greatest(risk_score, 0), 100) DIV 25", _magnitude("datediff(payment_date, order_date) / 7")),
+    "days_to_land": ("0", _magnitude("datediff(date(ingested_at), payment_date) / 2")),
+    "instalments": ("0", _magnitude("payment_count")),
+    "method": ("0", _text_bin("payment_method")),
 }
+PAYMENT_COLUMNS = ("arrival_no", "order_id", "payment_date", "paid_amount")
 
 
 def payments_in_context(orders: DataFrame, typed_payments: DataFrame, versions: DataFrame) -> DataFrame:
     """The payments of loaded orders with what is known of that order and its customer's risk."""
-    header = orders.select("order_id", "customer_id", "order_date", "amount", "currency")
-    counted = star.with_paid(header, payments.totals(typed_payments)).where("payment_count > 0")
-    scored = profiles.with_highest_risk(counted.drop("paid_amount", "unpaid_amount"), versions)
-    return payments.with_their_order(typed_payments, scored, "order_date", "amount", "currency", "payment_count", "risk_score")
+    counted = star.with_paid(orders, payments.totals(typed_payments)).where("payment_count > 0")
+    scored = profiles.with_highest_risk(counted, versions)
+    return payments.with_their_order(typed_payments, scored, "order_date", "amount", "payment_count", "risk_score")
 
 
-def ranked_anomalies(rows: DataFrame, quarantine_share: float = 0.01) -> DataFrame:
-    """Every payment with its `anomaly_score`, the trait that adds most to it, and its rank.
+def anomaly_scores(rows: DataFrame) -> DataFrame:
+    """Every payment with its `anomaly_score` and the `main_trait`, which adds most to it.
 
-    A trait adds the logarithm of how much rarer the payment's bin is than the commonest among its
-    peers; an unreadable value is a bin of its own. The top share is marked for `quarantine`.
+    A trait adds the logarithm of how much rarer the payment's bin is than the commonest among its peers.
     """
-    columns = ["arrival_no", "order_id", "payment_date", "paid_amount"]
-    bins = [
-        f"struct(coalesce(string({peers}), '') AS peers, coalesce(string({value}), '?') AS bin) AS {trait}"
-        for trait, (peers, value) in TRAITS.items()
+    cells = [
+        f"coalesce(int({value}), {UNKNOWN_BIN}) AS {trait}_{part}"
+        for trait, cell in TRAITS.items()
+        for part, value in zip(("peers", "bin"), cell)
     ]
-    binned = materialize(rows.selectExpr(*columns, *bins), "binned")
-
-    counts = binned.unpivot([], list(TRAITS), "trait", "cell").groupBy("trait", "cell").count()
-    counts = materialize(counts.withColumn("peers", F.col("cell.peers")), "histograms")
-    commonest = counts.groupBy("trait", "peers").agg(F.max("count").alias("commonest"))
-    learned = lookup_join(counts, commonest, ["trait", "peers"], "inner", row_id=["cell"])
-    learned = materialize(learned.selectExpr("trait", "cell", "ln(commonest / count) AS surprise"), "surprises")
-
-    scored = binned
+    scored = binned = materialize(rows.selectExpr(*PAYMENT_COLUMNS, *cells), "binned")
+    learned = materialize(_surprises(binned), "surprises")
     for trait in TRAITS:
-        surprises = learned.where(F.col("trait") == trait).selectExpr(f"cell AS {trait}", f"surprise AS {trait}_surprise")
-        scored = lookup_join(scored, surprises, [trait], "inner", row_id=["arrival_no"])
-    strongest = F.greatest(*(F.struct(F.col(f"{it}_surprise").alias("by"), F.lit(it).alias("trait")) for it in TRAITS))
-    scored = scored.select(
-        *columns,
-        F.expr(" + ".join(f"{trait}_surprise" for trait in TRAITS)).alias("anomaly_score"),
-        F.when(strongest["by"] > 0, strongest["trait"]).alias("main_trait"),
+        cell = [f"{trait}_peers", f"{trait}_bin"]
+        surprises = learned.where(F.col("trait") == trait).drop("trait").toDF(*cell, trait)
+        scored = lookup_join(scored, surprises, cell, "inner", row_id=["arrival_no"])
+    strongest = F.greatest(*TRAITS)
+    main_trait = F.coalesce(*(F.when(F.col(trait) == strongest, trait) for trait in TRAITS))
+    return scored.select(
+        *PAYMENT_COLUMNS,
+        F.expr(" + ".join(TRAITS)).alias("anomaly_score"),
+        F.when(strongest > 0, main_trait).alias("main_trait"),
     )
-    ranked = numbered(scored, [F.desc("anomaly_score"), "arrival_no"], "anomaly_rank")
-    is_top = F.col("anomaly_rank") <= math.ceil(binned.count() * quarantine_share)
-    return ranked.withColumn("quarantine", is_top & (F.col("anomaly_score") > 0))
+
+
+def _surprises(binned: DataFrame) -> DataFrame:
+    """The histograms of all traits, with each bin's count turned into its share of the score."""
+    alike = binned.groupBy(*(name for name in binned.columns if name not in PAYMENT_COLUMNS)).count()
+    cells = ", ".join(f"'{trait}', {trait}_peers, {trait}_bin" for trait in TRAITS)
+    per_trait = alike.selectExpr(f"stack({len(TRAITS)}, {cells}) AS (trait, peers, bin)", "count")
+    counts = per_trait.groupBy("trait", "peers", "bin").agg(F.sum("count").alias("count"))
+    commonest = F.max("count").over(Window.partitionBy("trait", "peers"))
+    return counts.select("trait", "peers", "bin", F.ln(commonest / F.col("count")).alias("surprise"))
+
+
+def ranked_for_quarantine(scored: DataFrame, share: float = 0.01) -> DataFrame:
+    """Mark for `quarantine` the payments that score above all but about `share` of them.
+
+    These get an `anomaly_rank` from 1, the most unusual first. The ordinary rest is never sorted.
+    """
+    ordinary = scored.agg(F.coalesce(F.percentile_approx("anomaly_score", 1 - share), F.lit(0.0))).first()[0]
+    marked = scored.withColumn("quarantine", F.col("anomaly_score") > ordinary)
+    unusual = materialize(marked.where("quarantine"), "unusual")
+    ranked = numbered(unusual, [F.desc("anomaly_score"), "arrival_no"], "anomaly_rank")
+    return ranked.unionByName(marked.where("NOT quarantine"), allowMissingColumns=True)
 
 
 def score_payment_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Learn what normal payments look like, and rank all loaded payments from the most unusual down."""
-    books = Books(spark, source_dir)
-    return ranked_anomalies(payments_in_context(books.orders, books.payments, books.versions))
+    """Learn what normal payments look like, score every loaded one, and rank the most unusual."""
+    books = open_books(spark, source_dir)
+    rows = payments_in_context(books.orders, payments.naming_an_order(books.payment_sheet), books.raw_versions)
+    return ranked_for_quarantine(anomaly_scores(rows))

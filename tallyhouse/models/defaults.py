@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.books import Books
+from tallyhouse.plans.books import open_books
 from tallyhouse.rules import profiles, star
 from tallyhouse.storage.scratch import materialize
 
@@ -65,5 +65,6 @@ def _fit(history: DataFrame) -> tuple[float, list[float]]:
 
 def predict_unpaid_orders(spark: SparkSession, source_dir: str, first_test_day: date = date(2025, 7, 1)) -> DataFrame:
     """Learn which orders never receive a payment, and score the later ones beside their true outcome."""
-    books = Books(spark, source_dir)
-    return unpaid_probabilities(labelled_orders(books.orders, books.payment_totals, books.versions), first_test_day)
+    books = open_books(spark, source_dir)
+    labelled = labelled_orders(books.orders, books.payment_totals, books.raw_versions)
+    return unpaid_probabilities(labelled, first_test_day)

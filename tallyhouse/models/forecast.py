@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import sum_dollars, to_dollars
-from tallyhouse.plans.books import Books
+from tallyhouse.plans.books import open_books
 from tallyhouse.rules import rates
 from tallyhouse.storage.scratch import materialize
 
@@ -55,5 +55,5 @@ def forecast(revenue: DataFrame, first_day: date, days: int) -> DataFrame:
 
 def forecast_daily_revenue(spark: SparkSession, source_dir: str, first_day: date = date(2025, 12, 4), days: int = 28) -> DataFrame:
     """Forecast four weeks of daily dollar revenue from its history, beside what really happened."""
-    books = Books(spark, source_dir)
+    books = open_books(spark, source_dir)
     return forecast(daily_revenue(books.orders, books.rates), first_day, days)

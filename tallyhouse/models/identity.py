@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.plans.books import Books
+from tallyhouse.plans.books import open_books
 from tallyhouse.rules import customers
 from tallyhouse.storage.scratch import materialize, reusable
 
@@ -44,4 +44,4 @@ def master_ids(customer_records: DataFrame) -> DataFrame:
 
 def resolve_duplicate_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group the ids of one person, through any chain of shared e-mails or shared name and signup day."""
-    return master_ids(Books(spark, source_dir).customers)
+    return master_ids(open_books(spark, source_dir).customers)

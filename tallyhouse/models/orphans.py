@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse import catalog
 from tallyhouse.catalog import MONEY_TOTAL
 from tallyhouse.functions.text import strip
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ordered import GroupOrder
-from tallyhouse.plans.books import Books
+from tallyhouse.plans.books import open_books
 from tallyhouse.rules import payments, star
 from tallyhouse.storage.scratch import materialize, reusable
 
@@ -88,5 +87,5 @@ def _by_open_amount(orphans: DataFrame, balances: DataFrame) -> DataFrame:
 
 def match_orphan_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Propose the order that each payment with a missing, mistyped or catch-all order id was meant for."""
-    books = Books(spark, source_dir)
-    return proposals(books.orders, payments.typed(books.extracts.read(catalog.RAW_PAYMENTS)))
+    books = open_books(spark, source_dir)
+    return proposals(books.orders, books.payment_sheet)

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.books import Books
+from tallyhouse.plans.books import open_books
 from tallyhouse.reports.customers import AS_OF, purchasing
 from tallyhouse.storage.scratch import materialize
 
@@ -31,4 +31,4 @@ def clustered(purchases: DataFrame, clusters: int = 5, seed: int = 1) -> DataFra
 
 def cluster_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Learn five customer groups from how recently, how often and for how much they order."""
-    return clustered(purchasing(Books(spark, source_dir).orders_in_dollars, AS_OF))
+    return clustered(purchasing(open_books(spark, source_dir).orders_in_dollars, AS_OF))

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import first_midnight_from
 from tallyhouse.operators.joins import MAX_HOT_KEYS, lookup_join
 from tallyhouse.operators.sizing import is_small
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import reusable
 
 # A key with more spans than this is joined period by period.
 BUSY_SPANS = 64
@@ -37,36 +38,29 @@ class SpanLookup:
 
     def __init__(self, spans: DataFrame, key: str):
         self.key = key
-        self.spans = spans
-        self._busy_hashes: list[int] = []
-        if not is_small(spans):
-            self.spans = materialize(spans, "spans")
-            self._split_busy_keys()
+        self.spans = reusable(spans, "spans")
 
     def join(self, rows: DataFrame, day: str, how: str, row_id: Sequence[str]) -> DataFrame:
         """Pair each row with every span of its key that covers its `day`."""
-        covers = F.expr(f"first_day <= `{day}` AND (end_day IS NULL OR `{day}` < end_day)")
-        keys = [self.key]
-        if self._busy_hashes:
-            rows = rows.withColumn("_period", F.when(self._is_busy(), self._period(day)).otherwise(0))
+        spans, keys = self.spans, [self.key]
+        if not is_small(rows) and self._busy_keys:
+            is_busy = F.xxhash64(self.key).isin([key.hash for key in self._busy_keys])
+            periods = F.sequence(self._period("first_day"), self._period("end_day"))
+            spans = spans.withColumn("_period", F.explode(F.when(is_busy, periods).otherwise(F.lit([0]))))
+            rows = rows.withColumn("_period", F.when(is_busy, self._period(day)).otherwise(0))
             keys.append("_period")
-        return lookup_join(rows, self.spans, keys, how, row_id, covers).drop("_period", "first_day", "end_day")
+        covers = F.expr(f"first_day <= `{day}` AND (end_day IS NULL OR `{day}` < end_day)")
+        return lookup_join(rows, spans, keys, how, row_id, covers).drop("_period", "first_day", "end_day")
 
-    def _split_busy_keys(self) -> None:
+    @cached_property
+    def _busy_keys(self) -> list[Row]:
+        """The `hash` and the `last_start` of the keys with the most spans."""
         sizes = self.spans.groupBy(F.xxhash64(self.key).alias("hash")).agg(
             F.count("*").alias("spans"), F.max(F.unix_date("first_day")).alias("last_start")
         )
-        if busy := sizes.where(F.col("spans") > BUSY_SPANS).orderBy(F.desc("spans")).take(MAX_HOT_KEYS):
-            self._busy_hashes = [key.hash for key in busy]
-            self._last_start = max(key.last_start for key in busy)
-            periods = F.sequence(self._period("first_day"), self._period("end_day"))
-            self.spans = self.spans.withColumn(
-                "_period", F.explode(F.when(self._is_busy(), periods).otherwise(F.lit([0])))
-            )
-
-    def _is_busy(self) -> Column:
-        return F.xxhash64(self.key).isin(self._busy_hashes)
+        return sizes.where(F.col("spans") > BUSY_SPANS).orderBy(F.desc("spans")).take(MAX_HOT_KEYS)
 
     def _period(self, day: str) -> Column:
         """The period of the last start stands for all later ones, and for an open end."""
-        return F.floor(F.least(F.unix_date(day), F.lit(self._last_start)) / PERIOD_DAYS)
+        last_start = max(key.last_start for key in self._busy_keys)
+        return F.floor(F.least(F.unix_date(day), F.lit(last_start)) / PERIOD_DAYS)

@@ -21,9 +21,14 @@ def max_pieces(spark: SparkSession) -> int:
     return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that `explain("cost")` shows for `rows`."""
+    return _plan_bytes(rows._jdf.queryExecution().optimizedPlan())
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for `rows` is within the session's broadcast threshold."""
-    return _estimated_bytes(rows._jdf.queryExecution().optimizedPlan()) <= _broadcast_threshold(rows)
+    return estimated_bytes(rows) <= _broadcast_threshold(rows)
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -33,10 +38,10 @@ def is_small(rows: DataFrame) -> bool:
     """
     threshold = _broadcast_threshold(rows)
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return all(_estimated_bytes(tables.apply(index)) <= threshold for index in range(tables.size()))
+    return all(_plan_bytes(tables.apply(index)) <= threshold for index in range(tables.size()))
 
 
-def _estimated_bytes(plan) -> int:
+def _plan_bytes(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))
 
 

@@ -1,4 +1,4 @@
-"""The loaded tables as lazy plans over the raw extracts, for jobs that run without a stored lake."""
+"""The loaded tables that jobs start from: derived from the extracts, or read from a stored lake."""
 
 from __future__ import annotations
 
@@ -7,15 +7,16 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import catalog
+from tallyhouse.catalog import TableSpec
 from tallyhouse.rules import customers, orders, payments, profiles, rates, star
 from tallyhouse.sources.extracts import Extracts
+from tallyhouse.storage.tables import Lake
 
 
 class Books:
     """What the daily run would load from a folder of extracts, without storing any of it.
 
-    Spark prunes each plan to the columns that a job uses. A job that already has a lake can pass
-    the stored tables to the same functions instead.
+    Each table is a lazy plan, which Spark prunes to the columns that a job uses.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str):
@@ -38,10 +39,15 @@ class Books:
     def orders(self) -> DataFrame:
         return orders.loadable(self.usable_orders, self.customer_ids)
 
+    @cached_property
+    def payment_sheet(self) -> DataFrame:
+        """Every row of the payment sheet, with its date and amount read."""
+        return payments.typed(self.extracts.read(catalog.RAW_PAYMENTS))
+
     @cached_property
     def payments(self) -> DataFrame:
-        """Typed payments that name an order. Those of unknown orders drop out in the join to `orders`."""
-        return payments.typed(payments.naming_an_order(self.extracts.read(catalog.RAW_PAYMENTS)))
+        """Typed payments, to be joined to `orders`. Those of unknown orders drop out in that join."""
+        return payments.naming_an_order(self.payment_sheet)
 
     @cached_property
     def payment_totals(self) -> DataFrame:
@@ -52,10 +58,14 @@ class Books:
     def rates(self) -> DataFrame:
         return rates.daily_rates(self.extracts.read(catalog.RAW_RATES))
 
+    @cached_property
+    def raw_versions(self) -> DataFrame:
+        return self.extracts.read(catalog.RAW_PROFILES)
+
     @cached_property
     def versions(self) -> DataFrame:
-        """Profile versions with their overlaps cut. Their countries are still the source's own."""
-        return profiles.cut_overlaps(profiles.with_next_start(self.extracts.read(catalog.RAW_PROFILES)))
+        """Profile versions with their overlaps cut, for jobs that have no use for the country."""
+        return profiles.cut_overlaps(profiles.with_next_start(self.raw_versions))
 
     @cached_property
     def clean_versions(self) -> DataFrame:
@@ -69,3 +79,31 @@ class Books:
     @cached_property
     def fact(self) -> DataFrame:
         return star.order_fact(self.orders, star.profile_lookup(self.versions), self.rates)
+
+
+def _stored(spec: TableSpec) -> cached_property[DataFrame]:
+    return cached_property(lambda books: books.lake.read(spec))
+
+
+class StoredBooks(Books):
+    """The same tables as a daily run left them, which spares a job all parsing and deduplication."""
+
+    customers = _stored(catalog.CUSTOMERS)
+    usable_orders = _stored(catalog.CLEANED_ORDERS)
+    orders = _stored(catalog.ORDERS)
+    payments = _stored(catalog.PAYMENTS)
+    payment_totals = _stored(catalog.PAYMENT_TOTALS)
+    versions = _stored(catalog.CLEANED_PROFILES)
+    clean_versions = _stored(catalog.CLEANED_PROFILES)
+    fact = _stored(catalog.ORDER_FACT)
+
+    def __init__(self, lake: Lake):
+        super().__init__(lake.spark, lake.root)
+        self.lake = lake
+
+
+def open_books(spark: SparkSession, location: str) -> Books:
+    """The books of a folder of extracts, or of the lake that a daily run has built from one."""
+    lake = Lake(spark, location)
+    is_lake = lake.has(catalog.RAW_ORDERS) and lake.has(catalog.DAILY_METRICS)
+    return StoredBooks(lake) if is_lake else Books(spark, location)

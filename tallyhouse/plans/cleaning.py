@@ -124,7 +124,7 @@ def clean_fx_rates(spark: SparkSession, source_dir: str, output_dir: str | None
 def clean_customer_profiles(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take each version's country from the customer record and cut overlaps; quarantine both kinds."""
     books, lake = Books(spark, source_dir), Lake(spark, output_dir)
-    _store_profiles(books.extracts.read(catalog.RAW_PROFILES), books.customers, lake)
+    _store_profiles(books.raw_versions, books.customers, lake)
     return lake.read(catalog.CLEANED_PROFILES)
 
 
@@ -149,13 +149,13 @@ def quarantine_unusable_quotes(spark: SparkSession, source_dir: str, output_dir:
 def quarantine_country_mismatches(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the profile versions whose country is not the one in the customer record."""
     books = Books(spark, source_dir)
-    compared = profiles.with_customer_country(books.extracts.read(catalog.RAW_PROFILES), books.customers)
+    compared = profiles.with_customer_country(books.raw_versions, books.customers)
     return Lake(spark, output_dir).store(catalog.COUNTRY_MISMATCHES, profiles.country_mismatches(compared))
 
 
 def quarantine_profile_overlaps(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the profile versions that end after the next one starts, with their original end."""
     books = Books(spark, source_dir)
-    overlapping = profiles.overlaps(profiles.with_next_start(books.extracts.read(catalog.RAW_PROFILES)))
+    overlapping = profiles.overlaps(profiles.with_next_start(books.raw_versions))
     reconciled = profiles.reconcile_country(profiles.with_customer_country(overlapping, books.customers))
     return Lake(spark, output_dir).store(catalog.PROFILE_OVERLAPS, reconciled)

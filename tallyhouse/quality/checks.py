@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tallyhouse import catalog
 from tallyhouse.catalog import MONEY_TOTAL, TableSpec
 from tallyhouse.operators.constraints import missing_parents
-from tallyhouse.plans.books import Books
-from tallyhouse.rules import orders, payments
+from tallyhouse.operators.parsing import computed_once
+from tallyhouse.rules import orders, payments, profiles
 from tallyhouse.sources.extracts import Extracts
 
 NATURAL_KEYS = {
@@ -55,10 +55,10 @@ def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customer and order ids that a row points to but no raw row has, as they are written."""
     extracts = Extracts(spark, source_dir)
     findings = (
-        _labelled(child, missing_parents(extracts.read(child), extracts.read(parent), key).toDF("missing_key", "row_count"))
+        _labelled(child, missing_parents(extracts.read(child), extracts.read(parent), key))
         for child, key, parent in FOREIGN_KEYS
     )
-    return reduce(DataFrame.union, findings)
+    return reduce(DataFrame.union, findings).toDF("table_name", "missing_key", "row_count")
 
 
 def offending_cells(rows: DataFrame, required: Sequence[str], readers: Mapping[str, Column]) -> DataFrame:
@@ -107,7 +107,8 @@ def unsound_histories(versions: DataFrame) -> DataFrame:
 
 def check_profile_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customers whose history would still double or miss orders after its overlaps are cut."""
-    return unsound_histories(Books(spark, source_dir).versions)
+    raw = Extracts(spark, source_dir).read(catalog.RAW_PROFILES)
+    return unsound_histories(profiles.cut_overlaps(profiles.with_next_start(raw)))
 
 
 def order_total_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -119,7 +120,8 @@ def order_total_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
     zero = f"CAST(0 AS {MONEY_TOTAL})"
     items_total = f"aggregate(items, {zero}, (total, item) -> try_cast(total + {line_total} AS {MONEY_TOTAL}))"
     rows = Extracts(spark, source_dir).read(catalog.RAW_ORDERS).where("size(items) > 0")
-    summed = rows.selectExpr("arrival_no", "order_id", "amount", "size(items) AS item_count", f"{items_total} AS items_total")
-    return summed.where("amount != items_total").withColumn(
-        "difference", (F.col("amount") - F.col("items_total")).cast(MONEY_TOTAL)
+    summed = rows.selectExpr(
+        "arrival_no", "order_id", "amount", "size(items) AS item_count", f"{items_total} AS items_total"
     )
+    differing = computed_once(summed, "items_total").where("amount != items_total")
+    return differing.withColumn("difference", (F.col("amount") - F.col("items_total")).cast(MONEY_TOTAL))

@@ -9,7 +9,7 @@ from tallyhouse import catalog
 from tallyhouse.functions.dates import month_key
 from tallyhouse.functions.money import sum_money
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.plans.books import Books
+from tallyhouse.plans.books import open_books
 from tallyhouse.rules import customers, orders, rates
 from tallyhouse.storage.scratch import reusable
 
@@ -40,7 +40,7 @@ def order_outcomes(raw_orders: DataFrame, customer_ids: DataFrame) -> DataFrame:
 
 def order_row_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Account for every raw order row: loaded, or dropped by which rule."""
-    books = Books(spark, source_dir)
+    books = open_books(spark, source_dir)
     return order_outcomes(books.extracts.read(catalog.RAW_ORDERS), books.customer_ids)
 
 
@@ -49,7 +49,7 @@ def payment_row_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
 
     The last is money received for an order that is in the extract but did not get loaded itself.
     """
-    books = Books(spark, source_dir)
+    books = open_books(spark, source_dir)
     extracted = books.extracts.read(catalog.RAW_ORDERS).selectExpr("order_id", "false AS is_loaded")
     both = extracted.union(books.orders.selectExpr("order_id", "true AS is_loaded"))
     states = both.groupBy("order_id").agg(F.max("is_loaded").alias("is_loaded"))
@@ -69,18 +69,14 @@ def rate_coverage(loaded_orders: DataFrame, daily_rates: DataFrame) -> DataFrame
     per_day = loaded_orders.groupBy("order_date", "currency").agg(
         F.count("*").alias("orders"), F.sum("amount").alias("amount")
     )
-    kinds = daily_rates.where("fx_rate IS NOT NULL").selectExpr(
-        "rate_date AS order_date", "quote_currency AS currency", "rate_kind"
-    )
-    kind = F.when(F.col("currency") == rates.BASE_CURRENCY, "BASE").otherwise(F.coalesce("rate_kind", F.lit("DEFAULTED")))
     return (
-        per_day.join(kinds, ["order_date", "currency"], "left")
-        .groupBy(month_key("order_date").alias("order_month"), "currency", kind.alias("rate_kind"))
+        rates.with_rate_kind(per_day, daily_rates)
+        .groupBy(month_key("order_date").alias("order_month"), "currency", "rate_kind")
         .agg(F.sum("orders").alias("order_count"), sum_money("amount").alias("amount_total"))
     )
 
 
 def fx_rate_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many orders were converted at a quoted rate, a filled rate or the silent default of 1."""
-    books = Books(spark, source_dir)
+    books = open_books(spark, source_dir)
     return rate_coverage(books.orders, books.rates)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse import catalog
 from tallyhouse.functions import variants
 from tallyhouse.functions.dates import month_key
+from tallyhouse.operators.parsing import computed_once
 from tallyhouse.operators.quantiles import cumulative_histogram, percentile
 from tallyhouse.rules import orders, payments
 from tallyhouse.session import session_settings
@@ -79,9 +80,9 @@ def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
     extracts = Extracts(spark, source_dir)
 
     def lags(source_name: str, rows: DataFrame, day: Column) -> DataFrame:
-        return rows.withColumn("day", day).select(
+        return computed_once(rows.withColumn("day", day), "day").select(
             F.lit(source_name).alias("source_name"),
-            month_key("day").alias("event_month"),
+            F.trunc("day", "month").alias("event_month"),
             F.datediff(F.col("ingested_at").cast("date"), "day").alias("lag"),
         )
 
@@ -100,4 +101,5 @@ def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
             percentile("lag", 99).alias("p99_lag"),
             F.max("lag").alias("max_lag"),
         )
+        .withColumn("event_month", month_key("event_month"))
     )

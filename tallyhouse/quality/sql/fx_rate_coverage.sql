@@ -1,11 +1,3 @@
-SELECT order_month, currency,
-       CASE WHEN currency = 'USD' THEN 'BASE'
-            WHEN own_rate IS NULL THEN 'DEFAULTED'
-            WHEN q.fx_rate IS NOT NULL AND NOT is_spike THEN 'QUOTED'
-            WHEN is_spike THEN 'SPIKE_REPLACED'
-            ELSE 'GAP_FILLED'
-       END AS rate_kind,
-       count(*) AS order_count, coalesce(sum(amount), 0) AS amount_total
-FROM loaded_orders_in_dollars o
-LEFT JOIN screened_quotes q ON o.order_date = q.rate_date AND o.currency = q.quote_currency
+SELECT order_month, currency, rate_kind, count(*) AS order_count, coalesce(sum(amount), 0) AS amount_total
+FROM rated_orders
 GROUP BY ALL

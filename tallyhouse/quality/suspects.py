@@ -10,7 +10,7 @@ from tallyhouse.operators.dedupe import top_per_key
 from tallyhouse.operators.joins import null_safe_join
 from tallyhouse.operators.ordered import GroupOrder
 from tallyhouse.operators.series import trailing_values, twice_median
-from tallyhouse.plans.books import Books
+from tallyhouse.plans.books import open_books
 from tallyhouse.rules import payments
 from tallyhouse.storage.scratch import reusable
 
@@ -29,7 +29,7 @@ def amount_spikes(orders: DataFrame, factor: int = 10, window_orders: int = 7) -
 
 def order_amount_spikes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The loaded orders over ten times their customer's trailing median: likely mistyped amounts."""
-    return amount_spikes(Books(spark, source_dir).orders)
+    return amount_spikes(open_books(spark, source_dir).orders)
 
 
 def second_bookings(typed_payments: DataFrame, within_days: int = 3) -> DataFrame:
@@ -47,7 +47,7 @@ def second_bookings(typed_payments: DataFrame, within_days: int = 3) -> DataFram
 
 def duplicate_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     """The payments, of known orders or not, that look like a second booking of the same money."""
-    return second_bookings(Books(spark, source_dir).payments)
+    return second_bookings(payments.naming_an_order(open_books(spark, source_dir).payment_sheet))
 
 
 def stratified_sample(orders: DataFrame, per_stratum: int = 20, seed: int = 0) -> DataFrame:
@@ -67,4 +67,4 @@ def stratified_sample(orders: DataFrame, per_stratum: int = 20, seed: int = 0) -
 
 def audit_sample_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Twenty loaded orders from every month and currency, drawn repeatably, for manual verification."""
-    return stratified_sample(Books(spark, source_dir).orders)
+    return stratified_sample(open_books(spark, source_dir).orders)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.catalog import MONEY, MONEY_TOTAL
 from tallyhouse.operators.ordered import GroupOrder
-from tallyhouse.plans.books import Books
+from tallyhouse.plans.books import open_books
 from tallyhouse.rules import payments
 from tallyhouse.storage.scratch import reusable
 
@@ -37,7 +37,7 @@ def statement(account_entries: DataFrame) -> DataFrame:
 
 def customer_statement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customer's orders and payments per currency, with a running balance."""
-    books = Books(spark, source_dir)
+    books = open_books(spark, source_dir)
     return statement(entries(books.orders, books.payments))
 
 
@@ -76,5 +76,5 @@ def allocations(account_entries: DataFrame) -> DataFrame:
 
 def allocate_payments_oldest_first(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply each customer's payments to their oldest open orders, whichever order a payment names."""
-    books = Books(spark, source_dir)
+    books = open_books(spark, source_dir)
     return allocations(entries(books.orders, books.payments))

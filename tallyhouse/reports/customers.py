@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_key, month_number, month_start
 from tallyhouse.functions.money import sum_dollars
-from tallyhouse.plans.books import Books
+from tallyhouse.operators.parsing import computed_once
+from tallyhouse.plans.books import open_books
 from tallyhouse.rules import customers, star
 
 # The day to which recency is counted unless another is given.
@@ -28,7 +29,9 @@ def purchasing(orders_in_dollars: DataFrame, as_of: date, **more: Column) -> Dat
     )
 
 
-def value_summary(customer_ids: DataFrame, orders_in_dollars: DataFrame, payment_totals: DataFrame, as_of: date) -> DataFrame:
+def value_summary(
+    customer_ids: DataFrame, orders_in_dollars: DataFrame, payment_totals: DataFrame, as_of: date
+) -> DataFrame:
     """Every customer, also without orders, with their purchasing and their orders not paid in full."""
     orders = star.with_paid(orders_in_dollars, payment_totals)
     summary = purchasing(orders, as_of, unpaid_orders=F.count_if(F.col("unpaid_amount") > 0))
@@ -37,14 +40,14 @@ def value_summary(customer_ids: DataFrame, orders_in_dollars: DataFrame, payment
 
 def customer_value_summary(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each customer's recency, frequency, dollar revenue and number of unpaid orders."""
-    books = Books(spark, source_dir)
+    books = open_books(spark, source_dir)
     return value_summary(books.customer_ids, books.orders_in_dollars, books.payment_totals, as_of)
 
 
 def cohort_retention(customer_records: DataFrame, orders: DataFrame) -> DataFrame:
     """For each signup month, the share of its customers who order a given number of months later."""
     cohorts = customers.tidied(customer_records).select("customer_id", month_number("signup_date").alias("cohort"))
-    cohorts = cohorts.where("cohort IS NOT NULL")
+    cohorts = computed_once(cohorts, "cohort").where("cohort IS NOT NULL")
     sizes = cohorts.groupBy("cohort").agg(F.count("*").alias("cohort_size"))
     # One row per customer and month, so a customer with many orders is no burden on the join.
     active_months = orders.select("customer_id", month_number("order_date").alias("month")).distinct()
@@ -60,5 +63,5 @@ def cohort_retention(customer_records: DataFrame, orders: DataFrame) -> DataFram
 
 def signup_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Follow each monthly signup cohort: how many of its customers order in each later month."""
-    books = Books(spark, source_dir)
+    books = open_books(spark, source_dir)
     return cohort_retention(books.customers, books.orders)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse import catalog
 from tallyhouse.catalog import MONEY
 from tallyhouse.functions.dates import month_key
-from tallyhouse.plans.books import Books
+from tallyhouse.plans.books import open_books
 from tallyhouse.sources.extracts import Extracts
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
@@ -36,7 +36,7 @@ def active_customers(orders: DataFrame, trailing_days: int = 30) -> DataFrame:
 
 def approx_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimate the different customers who order on each day and over the trailing 30 days."""
-    return active_customers(Books(spark, source_dir).usable_orders)
+    return active_customers(open_books(spark, source_dir).usable_orders)
 
 
 def amount_quantiles(orders: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def amount_quantiles(orders: DataFrame) -> DataFrame:
 
 def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimate the median and upper quantiles of the cleaned order amounts per currency and month."""
-    return amount_quantiles(Books(spark, source_dir).usable_orders)
+    return amount_quantiles(open_books(spark, source_dir).usable_orders)
 
 
 def heavy_values(rows: DataFrame, column: str, share: float = 0.005) -> DataFrame:

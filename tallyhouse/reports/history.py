@@ -11,7 +11,7 @@ from tallyhouse import catalog
 from tallyhouse.functions.dates import month_key, month_number, month_start
 from tallyhouse.operators.dedupe import keep_first
 from tallyhouse.operators.intervals import day_spans
-from tallyhouse.plans.books import Books
+from tallyhouse.plans.books import open_books
 from tallyhouse.rules import profiles
 from tallyhouse.sources.extracts import Extracts
 
@@ -49,7 +49,7 @@ def month_end_risk_snapshot(
     spark: SparkSession, source_dir: str, first_month: date = date(2024, 2, 1), last_month: date = date(2026, 1, 1)
 ) -> DataFrame:
     """Count customers by segment, KYC status and risk as the history stood at each turn of the month."""
-    books = Books(spark, source_dir)
+    books = open_books(spark, source_dir)
     return risk_snapshots(books.versions, books.customer_ids, first_month, last_month)
 
 

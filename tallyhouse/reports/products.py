@@ -9,7 +9,7 @@ from tallyhouse import catalog
 from tallyhouse.functions.dates import month_key
 from tallyhouse.functions.money import is_finite
 from tallyhouse.operators.itemsets import frequent_sets
-from tallyhouse.plans.books import Books
+from tallyhouse.plans.books import open_books
 from tallyhouse.storage.tables import Lake
 
 
@@ -23,7 +23,7 @@ def order_lines(orders: DataFrame) -> DataFrame:
 
 def order_items(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flatten the nested items of the loaded orders into a stored order-line table."""
-    return Lake(spark, output_dir).store(catalog.ORDER_LINES, order_lines(Books(spark, source_dir).orders))
+    return Lake(spark, output_dir).store(catalog.ORDER_LINES, order_lines(open_books(spark, source_dir).orders))
 
 
 def monthly_sales(orders_in_dollars: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def monthly_sales(orders_in_dollars: DataFrame) -> DataFrame:
 
 def sku_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Units, orders, buyers and dollar revenue per product and month."""
-    return monthly_sales(Books(spark, source_dir).orders_in_dollars)
+    return monthly_sales(open_books(spark, source_dir).orders_in_dollars)
 
 
 def ordered_together(orders: DataFrame, one_in: int = 1000, min_baskets: int = 5, max_size: int = 4) -> DataFrame:
@@ -65,4 +65,4 @@ def ordered_together(orders: DataFrame, one_in: int = 1000, min_baskets: int = 5
 
 def frequent_sku_sets(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sets of two to four products that at least 0.1% of all baskets contain, with exact counts."""
-    return ordered_together(Books(spark, source_dir).orders)
+    return ordered_together(open_books(spark, source_dir).orders)

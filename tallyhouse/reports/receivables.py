@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.catalog import MONEY_TOTAL
 from tallyhouse.functions.money import sum_money
 from tallyhouse.operators.series import every_day
-from tallyhouse.plans.books import Books
+from tallyhouse.plans.books import open_books
 from tallyhouse.rules import payments, profiles, star
 from tallyhouse.storage.scratch import materialize, reusable
 
@@ -33,8 +33,8 @@ def exposure(orders: DataFrame, payment_totals: DataFrame, versions: DataFrame)
 
 def order_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is paid, unpaid and unpaid at high risk for every loaded order."""
-    books = Books(spark, source_dir)
-    return exposure(books.orders, books.payment_totals, books.versions)
+    books = open_books(spark, source_dir)
+    return exposure(books.orders, books.payment_totals, books.raw_versions)
 
 
 def aging(orders: DataFrame, typed_payments: DataFrame, cut_off: date) -> DataFrame:
@@ -42,7 +42,7 @@ def aging(orders: DataFrame, typed_payments: DataFrame, cut_off: date) -> DataFr
 
     Undated payments do not count, and overpaying one order does not reduce another.
     """
-    paid = payments.totals(typed_payments.where(F.col("payment_date") <= F.lit(cut_off)))
+    paid = payments.totals(payments.complete(typed_payments).where(F.col("payment_date") <= F.lit(cut_off)))
     open_orders = star.with_paid(orders.where(F.col("order_date") <= F.lit(cut_off)), paid).where("unpaid_amount > 0")
     aged = open_orders.withColumn("age", F.datediff(F.lit(cut_off), "order_date"))
     return aged.groupBy("customer_id", "currency").agg(
@@ -54,7 +54,7 @@ def aging(orders: DataFrame, typed_payments: DataFrame, cut_off: date) -> DataFr
 
 def receivables_aging(spark: SparkSession, source_dir: str, cut_off: date = date(2025, 12, 31)) -> DataFrame:
     """Each customer's open order amounts at the cut-off, in bands of 30 days."""
-    books = Books(spark, source_dir)
+    books = open_books(spark, source_dir)
     return aging(books.orders, books.payments, cut_off)
 
 
@@ -78,7 +78,7 @@ def open_by_day(orders: DataFrame, typed_payments: DataFrame) -> DataFrame:
 
 def daily_open_receivables(spark: SparkSession, source_dir: str) -> DataFrame:
     """What was billed and received in each currency on each calendar day, and what stayed outstanding."""
-    books = Books(spark, source_dir)
+    books = open_books(spark, source_dir)
     return open_by_day(books.orders, books.payments)
 
 
@@ -99,7 +99,7 @@ def settlement(orders: DataFrame, typed_payments: DataFrame) -> DataFrame:
 
 def days_to_settle(spark: SparkSession, source_dir: str) -> DataFrame:
     """The day on which each loaded order was first paid in full, and how long that took."""
-    books = Books(spark, source_dir)
+    books = open_books(spark, source_dir)
     return settlement(books.orders, books.payments)
 
 

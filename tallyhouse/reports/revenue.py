@@ -9,7 +9,7 @@ from tallyhouse import catalog
 from tallyhouse.functions.dates import month_key
 from tallyhouse.functions.money import cents, sum_dollars, to_dollars
 from tallyhouse.operators.dedupe import top_per_key
-from tallyhouse.plans.books import Books
+from tallyhouse.plans.books import open_books
 from tallyhouse.rules import customers, payments, rates
 from tallyhouse.storage.scratch import reusable
 
@@ -24,7 +24,7 @@ def ranked_segments(fact: DataFrame) -> DataFrame:
 
 def daily_segment_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rank the segments by dollar revenue for each day, by the segment at the time of the order."""
-    return ranked_segments(Books(spark, source_dir).fact)
+    return ranked_segments(open_books(spark, source_dir).fact)
 
 
 def rollup(fact: DataFrame, standard_customers: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def rollup(fact: DataFrame, standard_customers: DataFrame) -> DataFrame:
 
 def revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dollar revenue and different customers by month, country and segment, with all subtotals."""
-    books = Books(spark, source_dir)
+    books = open_books(spark, source_dir)
     return rollup(books.fact, customers.standardized(books.customers, books.extracts.read(catalog.COUNTRY_ALIASES)))
 
 
@@ -70,7 +70,7 @@ def top_customers(orders_in_dollars: DataFrame, customer_records: DataFrame, how
 
 def top_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten customers with the most dollar revenue in each month, and their share of it."""
-    books = Books(spark, source_dir)
+    books = open_books(spark, source_dir)
     return top_customers(books.orders_in_dollars, books.customers)
 
 
@@ -96,5 +96,5 @@ def exchange_results(orders: DataFrame, typed_payments: DataFrame, daily_rates:
 
 def fx_gain_loss(spark: SparkSession, source_dir: str) -> DataFrame:
     """The dollars gained or lost because rates moved between an order and its payments."""
-    books = Books(spark, source_dir)
+    books = open_books(spark, source_dir)
     return exchange_results(books.orders, books.payments, books.rates)

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import ORDER_DATE_FORMATS, parse_date
 from tallyhouse.operators.dedupe import keep_first
-from tallyhouse.rules.customers import of_known_customers
+from tallyhouse.operators.parsing import computed_once
+from tallyhouse.operators.sizing import fits_broadcast
+from tallyhouse.rules.customers import flag_known_customers, of_known_customers
 
 # The columns that an order cannot do without, each with the issue code for its absence.
 REQUIRED = {"order_id": "NO_ORDER_ID", "customer_id": "NO_CUSTOMER_ID", "order_date": "BAD_DATE"}
@@ -21,7 +23,7 @@ def order_date() -> Column:
 
 def dated(raw: DataFrame) -> DataFrame:
     """All rows, with `order_date` read; null where it is unreadable."""
-    return raw.withColumn("order_date", order_date())
+    return computed_once(raw.withColumn("order_date", order_date()), "order_date")
 
 
 def defect() -> Column:
@@ -41,4 +43,8 @@ def first_arrivals(orders: DataFrame) -> DataFrame:
 
 def loadable(usable_orders: DataFrame, customer_ids: DataFrame) -> DataFrame:
     """Each order's first arrival, if its customer is known. A later copy never takes its place."""
-    return of_known_customers(first_arrivals(usable_orders), customer_ids, row_id=["order_id"])
+    if fits_broadcast(customer_ids.select("customer_id")):
+        return of_known_customers(first_arrivals(usable_orders), customer_ids, row_id=["order_id"])
+    # The shuffle by customer comes first, so that a later join to payments reuses the one by order.
+    flagged = flag_known_customers(usable_orders, customer_ids, row_id=["arrival_no"])
+    return first_arrivals(flagged).where("is_known").select(*usable_orders.columns)

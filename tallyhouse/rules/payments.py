@@ -9,6 +9,7 @@ from tallyhouse.catalog import MONEY_TOTAL
 from tallyhouse.functions.dates import PAYMENT_DATE_FORMATS, parse_date
 from tallyhouse.functions.money import parse_amount
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.parsing import computed_once
 
 
 def payment_date() -> Column:
@@ -33,7 +34,8 @@ def typed(payments: DataFrame) -> DataFrame:
 
 def complete(payments: DataFrame) -> DataFrame:
     """The typed payments that have both a date and an amount."""
-    return payments.where("payment_date IS NOT NULL AND paid_amount IS NOT NULL")
+    parsed = computed_once(payments, "payment_date", "paid_amount")
+    return parsed.where("payment_date IS NOT NULL AND paid_amount IS NOT NULL")
 
 
 def with_their_order(payments: DataFrame, orders: DataFrame, *order_columns: str) -> DataFrame:

@@ -65,8 +65,25 @@ def covering(versions: DataFrame, *columns: str) -> SpanLookup:
 
 def with_highest_risk(orders: DataFrame, versions: DataFrame) -> DataFrame:
     """Each order once, with the highest `risk_score` among the versions that cover it; else null."""
-    covered = covering(versions, "risk_score").join(orders, "order_date", "left", row_id=["order_id"])
-    return covered.groupBy(*orders.columns).agg(F.max("risk_score").alias("risk_score"))
+    return covering(_risk_timeline(versions), "risk_score").join(orders, "order_date", "left", row_id=["order_id"])
+
+
+def _risk_timeline(versions: DataFrame) -> DataFrame:
+    """The highest score in force over time, as periods that do not overlap, so an order meets one.
+
+    Once overlaps are cut, only an open version outlasts the next start. A version therefore competes
+    with the highest open score so far, and that score alone fills the gap until the next version.
+    """
+    dated = versions.where("effective_from IS NOT NULL")
+    order = version_order(dated)
+    swept = order.running_max(
+        order.with_next(dated, next_start="effective_from"),
+        open_score=F.when(F.isnull("effective_to"), F.col("risk_score")),
+    )
+    in_force = "effective_from, least(effective_to, next_start), greatest(risk_score, open_score)"
+    gap = "nvl2(effective_to, greatest(effective_from, effective_to), NULL), next_start, open_score"
+    periods = f"stack(2, {in_force}, {gap}) AS (effective_from, effective_to, risk_score)"
+    return swept.selectExpr("customer_id", periods).where("risk_score IS NOT NULL")
 
 
 def is_high_risk() -> Column:

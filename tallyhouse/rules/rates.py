@@ -99,6 +99,15 @@ def with_rate(rows: DataFrame, rates: DataFrame, day: str, name: str, row_id: Se
     return lookup_join(rows, lookup, [day, "currency"], "left", row_id)
 
 
+def with_rate_kind(order_days: DataFrame, rates: DataFrame) -> DataFrame:
+    """Add the `rate_kind` of each order day and currency: the day's own, or else BASE or DEFAULTED."""
+    kinds = rates.where("fx_rate IS NOT NULL").selectExpr(
+        "rate_date AS order_date", "quote_currency AS currency", "rate_kind"
+    )
+    kind = F.coalesce(F.when(F.col("currency") == BASE_CURRENCY, "BASE"), "rate_kind", F.lit("DEFAULTED"))
+    return order_days.join(kinds, ["order_date", "currency"], "left").withColumn("rate_kind", kind)
+
+
 def in_dollars(orders: DataFrame, rates: DataFrame) -> DataFrame:
     """Add each order's `fx_rate`, the default if there is none, and its `amount_usd`."""
     rated = with_rate(orders, rates, "order_date", "fx_rate", row_id=["order_id"])

@@ -22,15 +22,19 @@ def profile_lookup(versions: DataFrame) -> SpanLookup:
     return covering(versions, *PROFILE_COLUMNS)
 
 
-def order_fact(orders: DataFrame, profiles: SpanLookup, rates: DataFrame) -> DataFrame:
+def enriched(orders: DataFrame, profiles: SpanLookup, rates: DataFrame) -> DataFrame:
     """Each order with its dollar value and the profile version that covers its day.
 
     An order that no version covers has null profile values. One that several cover, because an
     earlier version was left open, appears once for each.
     """
-    converted = in_dollars(orders.select(*ORDER_HEADER), rates)
-    enriched = profiles.join(converted, "order_date", "left", row_id=["order_id"])
-    return enriched.withColumn("order_month", month_key("order_date")).select(*ORDER_FACT.columns)
+    return in_dollars(profiles.join(orders, "order_date", "left", row_id=["order_id"]), rates)
+
+
+def order_fact(orders: DataFrame, profiles: SpanLookup, rates: DataFrame) -> DataFrame:
+    """The `enriched` orders with the columns of the fact, which include their month."""
+    rows = enriched(orders.select(*ORDER_HEADER), profiles, rates)
+    return rows.withColumn("order_month", month_key("order_date")).select(*ORDER_FACT.columns)
 
 
 def with_paid(orders: DataFrame, payment_totals: DataFrame) -> DataFrame:
@@ -49,9 +53,12 @@ def with_high_risk_unpaid(orders: DataFrame) -> DataFrame:
     return orders.withColumn("high_risk_unpaid", at_risk.cast(MONEY_TOTAL))
 
 
-def segment_totals(fact: DataFrame, payment_totals: DataFrame) -> DataFrame:
-    """The mart's sums per day and segment. They are additive, so they can be kept up by difference."""
-    exposed = with_high_risk_unpaid(with_paid(fact, payment_totals))
+def segment_totals(paid_fact: DataFrame) -> DataFrame:
+    """The mart's sums per day and segment, from fact rows `with_paid`.
+
+    They are additive, so they can be kept up by difference.
+    """
+    exposed = with_high_risk_unpaid(paid_fact)
     return exposed.groupBy(F.col("order_date").alias("report_date"), "segment").agg(
         F.count("*").alias("row_count"),
         F.sum("payment_count").alias("payment_count"),

@@ -13,6 +13,7 @@ from tallyhouse.catalog import CUSTOMER_FIELDS, MONEY, RAW_ORDER_FIELDS
 from tallyhouse.functions import variants
 from tallyhouse.functions.money import parse_plain_number
 from tallyhouse.functions.text import WHITE_SPACE, strip
+from tallyhouse.operators.parsing import computed_once, on_all_cores
 from tallyhouse.session import session_settings
 from tallyhouse.storage.scratch import materialize
 
@@ -40,7 +41,7 @@ def customer_records(files: DataFrame) -> DataFrame:
     """
     lines = F.array_remove(F.split(F.ltrim("content", F.lit(BYTE_ORDER_MARK)), r"\r?\n"), "")
     numbered = files.select("file_no", F.posexplode(lines).alias("record_no", "line")).where("record_no > 0")
-    split = numbered.withColumn("fields", _csv_fields(F.col("line")))
+    split = computed_once(numbered.withColumn("fields", _csv_fields(F.col("line"))), "fields")
     issue = F.when(F.isnull("fields"), "BAD_QUOTING").when(F.size("fields") != len(CUSTOMER_FIELDS), "FIELD_COUNT")
     return split.select(
         "file_no",
@@ -85,9 +86,8 @@ def json_objects(files: DataFrame) -> DataFrame:
     entries = F.when(F.col("layout") == "LINES", F.transform(lines, lambda it: entry(variants.parse_whole(it), it)))
     entries = entries.when(F.col("layout") == "ARRAY", F.coalesce(elements, F.array(entry(F.lit(None), content, True))))
 
-    exploded = files.withColumn("layout", layout).select(
-        "file_no", "ingested_at", "layout", F.posexplode_outer(entries).alias("index", "entry")
-    )
+    files = on_all_cores(files, "file_no").withColumn("layout", layout)
+    exploded = files.select("file_no", "ingested_at", "layout", F.posexplode_outer(entries).alias("index", "entry"))
     is_rejected = F.isnotnull("index") & F.isnull("fields")
     return exploded.withColumn("fields", variants.as_object(F.col("entry.value"))).select(
         "file_no",

@@ -82,9 +82,12 @@ class Extracts:
 
 
 def _find_file(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame | None:
-    """Read the first file, or folder of files, that exists. A name without an extension is Parquet."""
+    """Read the first file, or folder of files, that exists. A name without an extension is Parquet.
+
+    The table's place in a lake comes last, so that a lake can stand in for the extracts it has landed.
+    """
     own_names = [f"{spec.name}.{extension}" for extension in READERS]
-    for name in (*own_names, spec.name, *EXPORT_NAMES.get(spec.name, ())):
+    for name in (*own_names, spec.name, *EXPORT_NAMES.get(spec.name, ()), f"{spec.zone}/{spec.name}"):
         if filesystem.exists(spark, f"{folder}/{name}"):
             return READERS.get(name.rpartition(".")[2], read_parquet)(spark, f"{folder}/{name}", spec)
     return None

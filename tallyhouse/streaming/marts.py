@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from tallyhouse import catalog
 from tallyhouse.functions.money import sum_dollars, sum_money
 from tallyhouse.plans.books import Books
-from tallyhouse.rules import payments, rates, star
+from tallyhouse.rules import orders, payments, rates, star
 from tallyhouse.session import in_parallel
 from tallyhouse.storage.scratch import materialize, reusable, scratch_scope
 from tallyhouse.storage.tables import Lake
 from tallyhouse.streaming import tables
 from tallyhouse.streaming.orders import FactBuilder, usable_order_stream
-from tallyhouse.streaming.payments import typed_payment_stream
 from tallyhouse.streaming.runner import CATCH_UP, Pace, run_stream, side, side_by_side
 from tallyhouse.streaming.state import adjust_sums, keep_best
 from tallyhouse.streaming.tables import stream_table
@@ -28,7 +27,9 @@ def _revenue(orders_in_dollars: DataFrame) -> DataFrame:
     )
 
 
-def stream_daily_revenue(spark: SparkSession, source_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_daily_revenue(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep revenue per day and currency current. Each order counts once, on its own day, however late."""
     books, lake, job = Books(spark, source_dir), Lake(spark, output_dir), "daily_revenue"
     # Arrivals are stored with their dollar value, so that exactly what was added is taken back.
@@ -63,8 +64,8 @@ class MartKeeper:
     def take(self, batch: DataFrame, batch_no: int) -> None:
         in_parallel(
             self.spark,
-            lambda: self.fact.take(side(batch, "orders"), batch_no),
-            lambda: self._add_payments(side(batch, "payments"), batch_no),
+            lambda: self.fact.take(orders.usable(side(batch, "orders")), batch_no),
+            lambda: self._add_payments(payments.typed(side(batch, "payments")), batch_no),
         )
         if self.per_segment.batches(before=batch_no):
             touched = self.fact.loader.first_arrivals.added_by(batch_no).select("order_id")
@@ -84,14 +85,21 @@ class MartKeeper:
         self.paid.commit(batch_no, payments.add_totals(stored, totals), replaces=stored)
 
     def _sums(self, order_ids: DataFrame | None, before: int) -> DataFrame:
-        return star.segment_totals(self.fact.table.read(before, order_ids), self.paid.read(before, order_ids))
+        fact, paid = self.fact.table.read(before, order_ids), self.paid.read(before, order_ids)
+        return star.segment_totals(star.with_paid(fact, paid))
 
 
-def stream_daily_metrics(spark: SparkSession, source_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_daily_metrics(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep the daily revenue and exposure mart current from the order and the payment stream."""
     books, lake, job = Books(spark, source_dir), Lake(spark, output_dir), "daily_metrics"
+    # A batch is read once for each side, so dates and amounts are parsed only after the two are parted.
+    raw_orders = books.extracts.stream(catalog.RAW_ORDERS, pace.max_files_per_batch)
+    raw_payments = books.extracts.stream(catalog.RAW_PAYMENTS, pace.max_files_per_batch)
     arriving = side_by_side(
-        orders=usable_order_stream(books.extracts, pace), payments=typed_payment_stream(books.extracts, pace)
+        orders=raw_orders.select(*tables.FIRST_ARRIVALS.columns),
+        payments=payments.naming_an_order(raw_payments).select("order_id", "payment_date", "paid_amount"),
     )
     with scratch_scope(spark):
         keeper = MartKeeper(books, lake, job)

@@ -30,12 +30,6 @@ STATE_ON_DISK = {
 }
 
 
-def typed_payment_stream(extracts: Extracts, pace: Pace) -> DataFrame:
-    """The arriving payments that name an order, with their date and amount read."""
-    arriving = extracts.stream(catalog.RAW_PAYMENTS, pace.max_files_per_batch)
-    return payments.typed(payments.naming_an_order(arriving)).select("order_id", "payment_date", "paid_amount")
-
-
 def stream_payment_totals(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -53,7 +47,8 @@ def stream_payment_totals(
             changed = materialize(changed, "changed")
         table.commit(batch_no, changed, replaces=changed)
 
-    totals = payments.totals(typed_payment_stream(Extracts(spark, source_dir), pace))
+    arriving = Extracts(spark, source_dir).stream(catalog.RAW_PAYMENTS, pace.max_files_per_batch)
+    totals = payments.totals(payments.typed(payments.naming_an_order(arriving)))
     with session_settings(spark, STATE_ON_DISK):
         run_stream(totals, lake, job, take_batch, pace, output_mode="update")
     return table.read()
