@@ -73,7 +73,8 @@ def _pair(text: str) -> tuple[str, str]:
 def _database(options: argparse.Namespace) -> Database | None:
     if options.database is None:
         return None
-    return Database(options.database, JDBC if options.database.startswith("jdbc:") else FILES, dict(options.jdbc_option))
+    kind = JDBC if options.database.startswith("jdbc:") else FILES
+    return Database(options.database, kind, dict(options.jdbc_option))
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
@@ -117,8 +118,10 @@ def _run_job(options: argparse.Namespace) -> None:
 
 def _job_parameters(job: Job, lake: str | None, texts: Mapping[str, str]) -> dict[str, object]:
     declared = inspect.signature(job).parameters
-    if ("output_dir" in declared) != (lake is not None):
-        raise SystemExit(f"{job.__name__} {'stores no table; use --save' if lake else 'stores tables and needs --lake'}")
+    if "output_dir" in declared and not lake:
+        raise SystemExit(f"{job.__name__} stores tables and needs --lake")
+    if "output_dir" not in declared and lake:
+        raise SystemExit(f"{job.__name__} stores no table; keep its result with --save")
     parameters: dict[str, object] = {"output_dir": lake} if lake else {}
     settable = [name for name, parameter in declared.items() if type(parameter.default) in PARAMETER_READERS]
     for name, text in texts.items():

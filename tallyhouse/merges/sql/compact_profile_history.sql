@@ -6,11 +6,12 @@ WITH flagged AS (
     WHERE effective_from IS NOT NULL
     WINDOW history AS (PARTITION BY customer_id ORDER BY effective_from, profile_id)
 ), runs AS (
-    SELECT *, count(*) FILTER (NOT continues) OVER (PARTITION BY customer_id ORDER BY effective_from, profile_id) AS run_no
+    SELECT *,
+           count(*) FILTER (NOT continues) OVER (PARTITION BY customer_id ORDER BY effective_from, profile_id) AS run_no
     FROM flagged
 )
-SELECT first(profile_id ORDER BY effective_from, profile_id) AS profile_id, customer_id, segment, kyc_status, risk_score,
-       country_iso2, min(effective_from) AS effective_from,
+SELECT first(profile_id ORDER BY effective_from, profile_id) AS profile_id, customer_id, segment, kyc_status,
+       risk_score, country_iso2, min(effective_from) AS effective_from,
        last(effective_to ORDER BY effective_from, profile_id) AS effective_to, count(*) AS version_count
 FROM runs
 GROUP BY customer_id, run_no, segment, kyc_status, risk_score, country_iso2

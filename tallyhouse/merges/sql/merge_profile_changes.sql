@@ -10,10 +10,12 @@ WITH changes AS (
     FROM changes
 ), closed AS (
     SELECT *, effective_from IS NOT NULL AND customer_id IN (SELECT customer_id FROM changes) AS is_touched,
-           least(effective_to, lead(effective_from) OVER (PARTITION BY customer_id ORDER BY effective_from NULLS LAST, origin_id))
+           least(effective_to,
+                 lead(effective_from) OVER (PARTITION BY customer_id ORDER BY effective_from NULLS LAST, origin_id))
                AS new_end
     FROM versions
 )
 SELECT * EXCLUDE (is_touched, new_end)
-         REPLACE (if(is_touched, new_end, effective_to) AS effective_to, if(is_touched, new_end IS NULL, is_current) AS is_current)
+         REPLACE (if(is_touched, new_end, effective_to) AS effective_to,
+                  if(is_touched, new_end IS NULL, is_current) AS is_current)
 FROM closed

@@ -1,5 +1,6 @@
 WITH landings AS (
-    SELECT order_id, bool_or(ingested_at < TIMESTAMP '2025-10-01') AS earlier, bool_or(ingested_at >= TIMESTAMP '2025-10-01') AS later
+    SELECT order_id, bool_or(ingested_at < TIMESTAMP '2025-10-01') AS earlier,
+           bool_or(ingested_at >= TIMESTAMP '2025-10-01') AS later
     FROM raw_payments GROUP BY order_id
 )
 SELECT totals.*, CASE WHEN NOT later THEN 'kept' WHEN NOT earlier THEN 'inserted' ELSE 'updated' END AS origin

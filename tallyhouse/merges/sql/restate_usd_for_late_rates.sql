@@ -3,7 +3,8 @@ WITH kept AS (
     FROM raw_fx_rates
     WHERE base_currency = 'USD' AND rate_date IS NOT NULL AND quote_currency IS NOT NULL
       AND ingested_at < TIMESTAMP '2025-10-01'
-    QUALIFY row_number() OVER (PARTITION BY rate_date, quote_currency ORDER BY source NULLS LAST, ingested_at, rate NULLS LAST) = 1
+    QUALIFY row_number() OVER (PARTITION BY rate_date, quote_currency ORDER BY source NULLS LAST, ingested_at,
+                               rate NULLS LAST) = 1
 ), good AS (
     SELECT *, median(rate) OVER (PARTITION BY quote_currency ORDER BY rate_date ROWS 6 PRECEDING) AS middle
     FROM kept

@@ -50,10 +50,13 @@ def forecast(revenue: DataFrame, first_day: date, days: int) -> DataFrame:
     level = recent_days.agg(F.median(F.try_divide("actual_usd", "usual_share"))).scalar()
     mean_of_both = (F.coalesce(level * F.col("usual_share"), "recent") + F.col("recent")) / 2
     ahead = series.where("week >= 0").join(weekdays, "weekday")
-    return ahead.select("report_date", "actual_usd", F.round(F.greatest(mean_of_both, F.lit(0.0)), 2).alias("forecast_usd"))
+    forecast_usd = F.round(F.greatest(mean_of_both, F.lit(0.0)), 2).alias("forecast_usd")
+    return ahead.select("report_date", "actual_usd", forecast_usd)
 
 
-def forecast_daily_revenue(spark: SparkSession, source_dir: str, first_day: date = date(2025, 12, 4), days: int = 28) -> DataFrame:
+def forecast_daily_revenue(
+    spark: SparkSession, source_dir: str, first_day: date = date(2025, 12, 4), days: int = 28
+) -> DataFrame:
     """Forecast four weeks of daily dollar revenue from its history, beside what really happened."""
     books = open_books(spark, source_dir)
     return forecast(daily_revenue(books.orders, books.rates), first_day, days)

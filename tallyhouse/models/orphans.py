@@ -34,14 +34,15 @@ def proposals(orders: DataFrame, typed_payments: DataFrame) -> DataFrame:
     balances = materialize(balances, "balances")
     real_orders = balances.where("NOT is_catch_all")
 
-    placed = lookup_join(typed_payments, balances.select("order_id", "is_catch_all"), ["order_id"], "left", ["arrival_no"])
-    reason = F.when(F.isnull("order_id"), "NO_ORDER_ID").when(F.col("is_catch_all"), "CATCH_ALL").otherwise("UNKNOWN_ORDER")
+    known = balances.select("order_id", "is_catch_all")
+    placed = lookup_join(typed_payments, known, ["order_id"], "left", ["arrival_no"])
+    reason = F.when(F.isnull("order_id"), "NO_ORDER_ID").when(F.col("is_catch_all"), "CATCH_ALL")
     orphans = placed.where("is_catch_all IS NOT false").select(
         "arrival_no",
         "order_id",
         "payment_date",
         "paid_amount",
-        reason.alias("reason"),
+        reason.otherwise("UNKNOWN_ORDER").alias("reason"),
         F.regexp_replace(F.upper(strip("order_id")), "^0", "O").alias("tidy_id"),
     )
     ids = real_orders.selectExpr("order_id AS tidy_id", "order_id AS repaired_id")
@@ -55,7 +56,7 @@ def proposals(orders: DataFrame, typed_payments: DataFrame) -> DataFrame:
         "paid_amount",
         "reason",
         "coalesce(repaired_id, latest_id) AS proposed_order_id",
-        "CASE WHEN repaired_id IS NOT NULL THEN 'REPAIRED_ID' WHEN latest_id IS NOT NULL THEN 'OPEN_AMOUNT' END AS method",
+        "nvl2(repaired_id, 'REPAIRED_ID', nvl2(latest_id, 'OPEN_AMOUNT', NULL)) AS method",
         "if(repaired_id IS NOT NULL, 1, coalesce(candidates, 0)) AS candidates",
     )
 
@@ -67,7 +68,9 @@ def _by_open_amount(orphans: DataFrame, balances: DataFrame) -> DataFrame:
     a popular price has very many of both. Each payment reads the count of orders so far at both
     ends of its period, and the difference is its number of candidates.
     """
-    open_orders = balances.where("unpaid_amount > 0").selectExpr("unpaid_amount AS amount", "order_date AS day", "order_id")
+    open_orders = balances.where("unpaid_amount > 0").selectExpr(
+        "unpaid_amount AS amount", "order_date AS day", "order_id"
+    )
     probes = orphans.selectExpr(
         f"CAST(paid_amount AS {MONEY_TOTAL}) AS amount",
         "arrival_no",

@@ -24,8 +24,9 @@ def missing_parents(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     Both sides are counted in one aggregation, so a hot value costs one row per input partition.
     """
     both = child.selectExpr(key, "true AS is_child").union(parent.selectExpr(key, "false AS is_child"))
-    counts = both.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("row_count"), F.min("is_child").alias("only"))
-    return counts.where("`only`").drop("only")
+    values = both.where(F.isnotnull(key)).groupBy(key)
+    counts = values.agg(F.count("*").alias("row_count"), F.bool_and("is_child").alias("lacks_parent"))
+    return counts.where("lacks_parent").drop("lacks_parent")
 
 
 def validate(tables: Tables, parents: Tables | None = None) -> None:

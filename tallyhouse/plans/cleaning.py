@@ -47,9 +47,10 @@ def run_cleaning(raw: Extracts | Lake, lake: Lake) -> int:
             }
         )
 
-    written = in_parallel(
-        lake.spark, customers_then_profiles, orders_and_payments, lambda: _store_rates(raw.read(catalog.RAW_RATES), lake)
-    )
+    def exchange_rates() -> RowCounts:
+        return _store_rates(raw.read(catalog.RAW_RATES), lake)
+
+    written = in_parallel(lake.spark, customers_then_profiles, orders_and_payments, exchange_rates)
     return sum(rows for counts in written for spec, rows in counts.items() if spec in DATASETS)
 
 

@@ -12,7 +12,8 @@ SELECT customer_id, nullif(name, '') AS name,
        country_iso2,
        CASE WHEN regexp_full_match(signup, '\d{4}[-/]\d\d[-/]\d\d') THEN try_strptime(signup, ['%Y-%m-%d', '%Y/%m/%d'])
             WHEN regexp_full_match(signup, '\d\d[-/]\d\d[-/]\d{4}')
-                THEN coalesce(try_strptime(signup, ['%m-%d-%Y', '%m/%d/%Y']), try_strptime(signup, ['%d-%m-%Y', '%d/%m/%Y']))
+                THEN coalesce(try_strptime(signup, ['%m-%d-%Y', '%m/%d/%Y']),
+                              try_strptime(signup, ['%d-%m-%Y', '%d/%m/%Y']))
             WHEN regexp_full_match(signup, '\d\d-[A-Z][a-z][a-z]-\d{4}') THEN try_strptime(signup, '%d-%b-%Y')
        END::DATE AS signup_date
 FROM trimmed LEFT JOIN country_aliases USING (spelling)

@@ -1,4 +1,5 @@
-SELECT 'raw_customers' AS table_name, arrival_no, 'customer_id' AS column_name, 'NULL' AS issue, customer_id AS raw_value
+SELECT 'raw_customers' AS table_name, arrival_no, 'customer_id' AS column_name, 'NULL' AS issue,
+       customer_id AS raw_value
 FROM raw_customers WHERE customer_id IS NULL
 UNION ALL SELECT 'raw_orders', arrival_no, 'order_id', 'NULL', NULL FROM raw_orders WHERE order_id IS NULL
 UNION ALL SELECT 'raw_orders', arrival_no, 'customer_id', 'NULL', NULL FROM raw_orders WHERE customer_id IS NULL

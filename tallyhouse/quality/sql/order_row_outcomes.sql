@@ -9,4 +9,5 @@ WITH outcomes AS (
            END AS outcome
     FROM dated_orders o LEFT JOIN first_order_arrivals f ON o.order_id = f.order_id
 )
-SELECT arrival_no, order_id, outcome, CASE WHEN outcome = 'DUPLICATE' THEN first_no END AS first_arrival_no FROM outcomes
+SELECT arrival_no, order_id, outcome, CASE WHEN outcome = 'DUPLICATE' THEN first_no END AS first_arrival_no
+FROM outcomes

@@ -1,14 +1,17 @@
 WITH columns AS (
-    SELECT 'raw_customers' AS table_name, unnest(['customer_id', 'name', 'email', 'country', 'signup_date']) AS column_name
+    SELECT 'raw_customers' AS table_name,
+           unnest(['customer_id', 'name', 'email', 'country', 'signup_date']) AS column_name
     UNION ALL SELECT 'raw_orders', unnest(['order_id', 'customer_id', 'order_date', 'currency', 'status'])
     UNION ALL SELECT 'raw_payments', unnest(['order_id', 'payment_date', 'payment_method', 'paid_amount'])
 ), cells AS (
     SELECT 'raw_customers' AS table_name, column_name, value
     FROM raw_customers UNPIVOT INCLUDE NULLS (value FOR column_name IN (customer_id, name, email, country, signup_date))
     UNION ALL SELECT 'raw_orders', column_name, value
-    FROM raw_orders UNPIVOT INCLUDE NULLS (value FOR column_name IN (order_id, customer_id, order_date, currency, status))
+    FROM raw_orders
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (order_id, customer_id, order_date, currency, status))
     UNION ALL SELECT 'raw_payments', column_name, value
-    FROM raw_payments UNPIVOT INCLUDE NULLS (value FOR column_name IN (order_id, payment_date, payment_method, paid_amount))
+    FROM raw_payments
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (order_id, payment_date, payment_method, paid_amount))
 ), frequencies AS (
     SELECT *, count(*) AS n FROM cells GROUP BY ALL
 )

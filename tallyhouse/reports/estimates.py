@@ -49,11 +49,13 @@ def amount_quantiles(orders: DataFrame) -> DataFrame:
         F.min("amount").alias("lowest"),
         F.max("amount").alias("highest"),
     )
-    # The sketch works in doubles, which cannot hold the cents of an absurdly large amount.
-    exact = "CASE found[{0}] WHEN double(highest) THEN highest WHEN double(lowest) THEN lowest ELSE {1} END"
-    values = (
-        F.expr(exact.format(index, f"CAST(found[{index}] AS {MONEY})")).alias(name) for index, name in enumerate(quantiles)
-    )
+
+    def as_money(found: Column) -> Column:
+        """The sketch works in doubles, which cannot hold the cents of an absurdly large amount."""
+        extreme = F.when(found == F.col("highest"), F.col("highest")).when(found == F.col("lowest"), F.col("lowest"))
+        return extreme.otherwise(found.cast(MONEY))
+
+    values = (as_money(F.col("found")[index]).alias(name) for index, name in enumerate(quantiles))
     return sketched.select("currency", "order_month", "row_count", *values)
 
 

@@ -36,7 +36,8 @@ def risk_snapshots(versions: DataFrame, customer_ids: DataFrame, first_month: da
     ).where("first <= last")
     latest_first = [F.desc("started"), F.desc("profile_id")]
     bounded = keep_first(spans, ["customer_id", "first", "last"], latest_first).repartition("customer_id")
-    monthly = bounded.join(customer_ids, "customer_id", "left_semi").withColumn("month", F.explode(F.sequence("first", "last")))
+    known = bounded.join(customer_ids, "customer_id", "left_semi")
+    monthly = known.withColumn("month", F.explode(F.sequence("first", "last")))
     in_force = keep_first(monthly, ["customer_id", "month"], latest_first)
     return in_force.groupBy(month_start("month").alias("snapshot_date"), "segment", "kyc_status").agg(
         F.count("*").alias("customer_count"),

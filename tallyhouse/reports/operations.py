@@ -26,19 +26,17 @@ def restart_points(job_logs: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == FAILED).alias("failed_entries"),
         F.max("log_time").alias("last_log_time"),
     )
-    unfinished = [
-        F.when(
-            ~F.col(task).eqNullSafe(SUCCESS),
-            F.struct(F.lit(task).alias("resume_task"), F.when(F.isnull(task), "NOT_LOGGED").otherwise(FAILED).alias("reason")),
-        )
-        for task in TASKS
-    ]
-    stopped = runs.withColumn("stop", F.coalesce(*unfinished)).where("stop IS NOT NULL")
+
+    def stop_at(task: str) -> Column:
+        reason = F.when(F.isnull(task), "NOT_LOGGED").otherwise(FAILED).alias("reason")
+        return F.when(~F.col(task).eqNullSafe(SUCCESS), F.struct(F.lit(task).alias("resume_task"), reason))
+
+    stopped = runs.withColumn("stop", F.coalesce(*map(stop_at, TASKS))).where("stop IS NOT NULL")
     return stopped.select("run_id", "stop.*", "failed_entries", "last_log_time")
 
 
 def run_restart_points(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Where each unfinished run has to resume, and why. `source_dir` may be a lake's audit zone."""
+    """Where each unfinished run has to resume, and why."""
     return restart_points(Extracts(spark, source_dir).read(catalog.JOB_LOGS))
 
 
@@ -60,7 +58,8 @@ def reliability(job_logs: DataFrame) -> DataFrame:
     )
     timed = GroupOrder.of(entries, ["run_id"], ["log_time", "log_id"]).with_previous(entries, started="log_time")
     successes = timed.where(F.col("status") == SUCCESS).withColumn("seconds", seconds_between("started", "log_time"))
-    medians = cumulative_histogram(successes, keys, "seconds").groupBy(*keys).agg(median("seconds").alias("median_seconds"))
+    durations = cumulative_histogram(successes, keys, "seconds")
+    medians = durations.groupBy(*keys).agg(median("seconds").alias("median_seconds"))
     return counts.join(medians, keys, "left")
 
 

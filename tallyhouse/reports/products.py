@@ -16,9 +16,8 @@ from tallyhouse.storage.tables import Lake
 def order_lines(orders: DataFrame) -> DataFrame:
     """One row per element of each order's items, numbered from 1, null elements included."""
     lines = orders.select("order_id", "order_date", "currency", F.posexplode("items").alias("index", "item"))
-    return lines.selectExpr(
-        "order_id", "index + 1 AS line_no", "order_date", "currency", "item.*", "item.qty * item.unit_price AS line_total"
-    )
+    numbered = lines.selectExpr("order_id", "index + 1 AS line_no", "order_date", "currency", "item.*")
+    return numbered.withColumn("line_total", F.col("qty") * F.col("unit_price"))
 
 
 def order_items(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -36,7 +35,9 @@ def monthly_sales(orders_in_dollars: DataFrame) -> DataFrame:
     orders = orders_in_dollars.select(
         month_key("order_date").alias("order_month"), "customer_id", "fx_rate", complete.alias("items")
     )
-    lines = orders.withColumn("skus", F.col("items.sku")).select("*", F.posexplode_outer("items").alias("index", "item"))
+    with_skus = orders.withColumn("skus", F.col("items.sku"))
+    lines = with_skus.select("*", F.posexplode_outer("items").alias("index", "item"))
+    dollars = F.expr("try_divide(item.qty * item.unit_price, fx_rate)")
     return (
         lines.where("index IS NOT NULL")
         .groupBy("order_month", F.col("item.sku").alias("sku"))
@@ -44,7 +45,7 @@ def monthly_sales(orders_in_dollars: DataFrame) -> DataFrame:
             F.sum("item.qty").alias("units"),
             F.count_if(F.expr("array_position(skus, item.sku) = index + 1")).alias("order_count"),
             F.count_distinct("customer_id").alias("customer_count"),
-            F.coalesce(F.sum(F.expr("try_divide(item.qty * item.unit_price, fx_rate)")), F.lit(0.0)).alias("revenue_usd"),
+            F.coalesce(F.sum(dollars), F.lit(0.0)).alias("revenue_usd"),
         )
     )
 

@@ -87,7 +87,8 @@ def settlement(orders: DataFrame, typed_payments: DataFrame) -> DataFrame:
 
     A later refund does not undo a settlement.
     """
-    per_day = payments.complete(typed_payments).groupBy("order_id", "payment_date").agg(F.sum("paid_amount").alias("paid"))
+    complete = payments.complete(typed_payments)
+    per_day = complete.groupBy("order_id", "payment_date").agg(F.sum("paid_amount").alias("paid"))
     progress = per_day.withColumn("paid_so_far", _running_total(F.col("paid"), "order_id", "payment_date"))
     joined = orders.where("amount > 0").select("order_id", "order_date", "amount").join(progress, "order_id", "left")
     dates = joined.groupBy("order_id", "order_date").agg(

@@ -46,7 +46,8 @@ def rollup(fact: DataFrame, standard_customers: DataFrame) -> DataFrame:
         F.count_distinct("customer_id").alias("customer_count"),
         sum_dollars("dollars").alias("revenue_usd"),
     )
-    return totals.where("level = 0 OR row_count > 0").select("level", *groups, "row_count", "customer_count", "revenue_usd")
+    real_groups = totals.where("level = 0 OR row_count > 0")
+    return real_groups.select("level", *groups, "row_count", "customer_count", "revenue_usd")
 
 
 def revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -89,7 +90,8 @@ def exchange_results(orders: DataFrame, typed_payments: DataFrame, daily_rates:
     def dollars_at(rate: str) -> Column:
         return sum_dollars(to_dollars("paid_amount", rate)).alias(f"usd_at_{rate}")
 
-    per_month = rows.where("payment_rate IS NOT NULL").groupBy("currency", month_key("payment_date").alias("payment_month"))
+    rated = rows.where("payment_rate IS NOT NULL")
+    per_month = rated.groupBy("currency", month_key("payment_date").alias("payment_month"))
     sums = per_month.agg(F.count("*").alias("payment_count"), dollars_at("order_rate"), dollars_at("payment_rate"))
     return sums.withColumn("gain_usd", (cents("usd_at_payment_rate") - cents("usd_at_order_rate")) / 100)
 

@@ -1,6 +1,7 @@
 WITH stretches AS (
     SELECT *, abs(amount) AS size,
-           sum(abs(amount)) OVER (PARTITION BY customer_id, currency, entry_type ORDER BY entry_date, arrival_no) AS stop
+           sum(abs(amount)) OVER (PARTITION BY customer_id, currency, entry_type ORDER BY entry_date,
+                                  arrival_no) AS stop
     FROM customer_statement
     WHERE if(entry_type = 'ORDER', amount > 0, amount < 0)
 )

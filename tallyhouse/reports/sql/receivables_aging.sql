@@ -1,5 +1,6 @@
 WITH paid AS (
-    SELECT order_id, sum(paid_amount) AS paid FROM load_payments WHERE payment_date <= DATE '2025-12-31' GROUP BY order_id
+    SELECT order_id, sum(paid_amount) AS paid
+    FROM load_payments WHERE payment_date <= DATE '2025-12-31' GROUP BY order_id
 ), aged AS (
     SELECT customer_id, currency, amount - coalesce(paid, 0) AS open, DATE '2025-12-31' - order_date AS age
     FROM load_orders LEFT JOIN paid USING (order_id)

@@ -2,7 +2,8 @@ WITH entries AS (
     SELECT run_id, task_name, status, execution_date, log_time, min(log_id) AS log_id
     FROM job_logs WHERE run_id != 'manual_run' GROUP BY ALL
 ), timed AS (
-    SELECT *, epoch_us(log_time) - lag(epoch_us(log_time)) OVER (PARTITION BY run_id ORDER BY log_time, log_id) AS micros
+    SELECT *,
+           epoch_us(log_time) - lag(epoch_us(log_time)) OVER (PARTITION BY run_id ORDER BY log_time, log_id) AS micros
     FROM entries
 )
 SELECT strftime(execution_date, '%Y_%m') AS run_month, task_name, count(*) AS entry_count,

@@ -89,7 +89,8 @@ def _cells(elements: DataFrame) -> DataFrame:
         "if(coalesce(cell._t, 'n') = 'n', cell._s, NULL) AS style_no",
         f"coalesce({plain('cell.is')}, cell.v) AS written",
     )
-    resolved = cells.join(shared, ["_file", "shared_no"], "left").join(_date_styles(elements), ["_file", "style_no"], "left")
+    with_text = cells.join(shared, ["_file", "shared_no"], "left")
+    resolved = with_text.join(_date_styles(elements), ["_file", "style_no"], "left")
     as_date = F.expr(f"string(date_add(DATE '{DAY_ZERO}', int(floor(try_cast(written AS double)))))")
     text = F.when(F.isnotnull("shared_no"), F.col("shared_text")).when(F.col("is_date"), as_date)
     return resolved.withColumn("text", text.otherwise(F.col("written"))).where("text != ''")
@@ -102,4 +103,5 @@ def _date_styles(elements: DataFrame) -> DataFrame:
         "_file", "sheet.numFmts.numFmt AS custom", "posexplode(sheet.cellXfs.xf._numFmtId) AS (style_no, format_id)"
     )
     is_custom_date = F.expr("exists(custom, it -> it._numFmtId = format_id AND lower(it._formatCode) LIKE '%yy%')")
-    return formats.select("_file", "style_no", (F.col("format_id").isin(*DATE_FORMAT_IDS) | is_custom_date).alias("is_date"))
+    is_date = F.col("format_id").isin(*DATE_FORMAT_IDS) | is_custom_date
+    return formats.select("_file", "style_no", is_date.alias("is_date"))

@@ -16,7 +16,9 @@ from tallyhouse.streaming.state import keep_best
 from tallyhouse.streaming.tables import stream_table
 
 
-def stream_fx_spikes(spark: SparkSession, source_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_fx_spikes(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep the list of rate spikes current as quotes arrive late, out of order or from a better source.
 
     A new quote moves the medians of those after it. There is only one preferred quote per currency
@@ -47,8 +49,8 @@ def stream_current_profiles(
     latest_start, is_dated = F.desc("effective_from"), F.isnotnull("effective_from")
 
     def latest_stored() -> DataFrame:
-        dated = extracts.read(catalog.RAW_PROFILES).where(is_dated)
-        return keep_first(dated, ["customer_id"], [latest_start, F.desc("profile_id")]).withColumn("change_id", F.lit(None))
+        dated = extracts.read(catalog.RAW_PROFILES).where(is_dated).withColumn("change_id", F.lit(None))
+        return keep_first(dated, ["customer_id"], [latest_start, F.desc("profile_id")])
 
     def take_batch(changes: DataFrame, batch_no: int) -> None:
         keep_best(current, batch_no, changes, [latest_start, F.desc_nulls_last("change_id")])

@@ -62,12 +62,14 @@ class FactBuilder:
         return loaded
 
 
-def stream_ingest_orders(spark: SparkSession, source_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_ingest_orders(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Land delivered order files as they come, each exactly once, and return the ledger of them."""
     lake, job = Lake(spark, output_dir), "ingest_orders"
-    landed, rejects, ledger = (
-        stream_table(lake, job, spec) for spec in (catalog.ORDER_RECORDS, catalog.REJECTED_ORDER_RECORDS, tables.FILE_LEDGER)
-    )
+    landed = stream_table(lake, job, catalog.ORDER_RECORDS)
+    rejects = stream_table(lake, job, catalog.REJECTED_ORDER_RECORDS)
+    ledger = stream_table(lake, job, tables.FILE_LEDGER)
 
     def take_batch(files: DataFrame, batch_no: int) -> None:
         records = deliveries.order_records(files)
@@ -83,11 +85,14 @@ def stream_ingest_orders(spark: SparkSession, source_dir: str, output_dir: str |
         )
         ledger.commit(batch_no, per_file)
 
-    run_stream(Extracts(spark, source_dir).stream(catalog.ORDER_FILES, pace.max_files_per_batch), lake, job, take_batch, pace)
+    arriving = Extracts(spark, source_dir).stream(catalog.ORDER_FILES, pace.max_files_per_batch)
+    run_stream(arriving, lake, job, take_batch, pace)
     return ledger.read()
 
 
-def stream_load_orders(spark: SparkSession, source_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_load_orders(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep the order table current: first arrivals of known customers, however late a repeat comes."""
     books, lake, job = Books(spark, source_dir), Lake(spark, output_dir), "load_orders"
     table = stream_table(lake, job, tables.ORDERS)
@@ -102,7 +107,9 @@ def stream_load_orders(spark: SparkSession, source_dir: str, output_dir: str | N
     return table.read()
 
 
-def stream_order_fact(spark: SparkSession, source_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_order_fact(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Add arriving orders to the monthly fact, with the profile and rate of their own day."""
     books, lake, job = Books(spark, source_dir), Lake(spark, output_dir), "order_fact"
     with scratch_scope(spark):

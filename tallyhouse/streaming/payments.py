@@ -17,8 +17,8 @@ from tallyhouse.streaming import tables
 from tallyhouse.streaming.runner import CATCH_UP, Pace, run_stream, side, side_by_side
 from tallyhouse.streaming.tables import stream_table
 
-# A payment matches an order row that landed up to so many days before it, or after it.
-DAYS_BEFORE, DAYS_AFTER = 90, 7
+# A payment matches an order row that landed up to this long before it, or after it.
+BEFORE, AFTER = "INTERVAL 90 DAYS", "INTERVAL 7 DAYS"
 
 # State for every order ever paid does not fit the heap; RocksDB keeps it on disk and uploads changes.
 STATE_ON_DISK = {
@@ -55,20 +55,20 @@ def stream_payment_totals(
 
 
 def _pairs(payment_rows: DataFrame, order_rows: DataFrame) -> DataFrame:
-    paid = payment_rows.selectExpr("arrival_no AS payment_arrival_no", "order_id", "ingested_at AS paid_at")
-    ordered = order_rows.selectExpr("arrival_no AS order_arrival_no", "order_id", "customer_id", "ingested_at AS ordered_at")
-    in_time = F.expr(f"ordered_at BETWEEN paid_at - INTERVAL {DAYS_BEFORE} DAYS AND paid_at + INTERVAL {DAYS_AFTER} DAYS")
+    paid = payment_rows.withColumnsRenamed({"arrival_no": "payment_arrival_no", "ingested_at": "paid_at"})
+    ordered = order_rows.withColumnsRenamed({"arrival_no": "order_arrival_no", "ingested_at": "ordered_at"})
+    in_time = F.expr(f"ordered_at BETWEEN paid_at - {BEFORE} AND paid_at + {AFTER}")
     pairs = many_to_many_join(paid, ordered, ["order_id"], ["payment_arrival_no"], ["order_arrival_no"], in_time)
     hours = seconds_between("ordered_at", "paid_at").cast("double") / 3600
     return pairs.withColumn("wait_hours", hours).select(*tables.PAYMENT_MATCHES.columns)
 
 
-def _within_reach(stored: DataFrame, arrived: DataFrame, days_before: int, days_after: int) -> DataFrame:
+def _within_reach(stored: DataFrame, arrived: DataFrame, before: str, after: str) -> DataFrame:
     """The stored rows that landed near enough to the arrived ones. Parquet statistics skip the rest."""
-    first, last = arrived.agg(
-        F.min("ingested_at") - F.expr(f"INTERVAL {days_before} DAYS"), F.max("ingested_at") + F.expr(f"INTERVAL {days_after} DAYS")
-    ).first()
-    return stored.limit(0) if first is None else stored.where(F.col("ingested_at").between(wall_clock(first), wall_clock(last)))
+    first, last = arrived.selectExpr(f"min(ingested_at) - {before}", f"max(ingested_at) + {after}").first()
+    if first is None:
+        return stored.limit(0)
+    return stored.where(F.col("ingested_at").between(wall_clock(first), wall_clock(last)))
 
 
 class PaymentMatcher:
@@ -93,8 +93,8 @@ class PaymentMatcher:
         )
         new_orders, new_payments = self.orders.added_by(batch_no), self.payments.added_by(batch_no)
         if self.matches.batches(before=batch_no):
-            all_orders = _within_reach(self.orders.read(), new_payments, DAYS_BEFORE, DAYS_AFTER)
-            earlier_payments = _within_reach(self.payments.read(before=batch_no), new_orders, DAYS_AFTER, DAYS_BEFORE)
+            all_orders = _within_reach(self.orders.read(), new_payments, BEFORE, AFTER)
+            earlier_payments = _within_reach(self.payments.read(before=batch_no), new_orders, AFTER, BEFORE)
             late_pairs = materialize(_pairs(earlier_payments, new_orders), "late-pairs")
             pairs = _pairs(new_payments, all_orders).union(late_pairs)
             withdrawn = late_pairs.withColumn("order_arrival_no", F.lit(None))
