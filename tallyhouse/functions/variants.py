@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Needed while the expressions run: a field that is named twice then counts with its last value.
+# Lets a field that is named twice count with its last value. Spark reads this while it analyses a plan.
 JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 _END_MARK = "end of the delivered text"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -58,9 +59,8 @@ def profile_raw_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     return reduce(DataFrame.union, profiles)
 
 
-def detect_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each top-level field and JSON type in the delivered order files: how often, and since when."""
-    records = json_objects(Extracts(spark, source_dir).read(catalog.ORDER_FILES))
+def field_census(records: DataFrame, declared: Collection[str]) -> DataFrame:
+    """Each top-level field of some `json_objects` with each of its types: how often, and since when."""
     fields = records.select("ingested_at", F.explode_outer("fields").alias("field_name", "value"))
     typed = fields.where("field_name IS NOT NULL").withColumn("json_type", variants.json_type(F.col("value")))
     seen = typed.groupBy("field_name", "json_type").agg(
@@ -68,8 +68,14 @@ def detect_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
         F.min("ingested_at").alias("first_seen"),
         F.max("ingested_at").alias("last_seen"),
     )
+    return seen.withColumn("declared", F.col("field_name").isin(*declared))
+
+
+def detect_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fields and JSON types that the delivered order files really contain, declared or not."""
+    files = Extracts(spark, source_dir).read(catalog.ORDER_FILES)
     with session_settings(spark, variants.JSON_SETTINGS):
-        return materialize(seen.withColumn("declared", F.col("field_name").isin(*catalog.RAW_ORDER_FIELDS)), "drift")
+        return materialize(field_census(json_objects(files), catalog.RAW_ORDER_FIELDS), "drift")
 
 
 def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:

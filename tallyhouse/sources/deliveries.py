@@ -70,7 +70,7 @@ def json_objects(files: DataFrame) -> DataFrame:
 
     A file is one array of records if it opens with a bracket, and otherwise has a record on each
     non-blank line. An invalid array is a single reject, and an empty file a single row without a
-    number. Must be run under `variants.JSON_SETTINGS`.
+    number. Must be called, and its result stored, under `variants.JSON_SETTINGS`.
     """
     content = F.col("content")
     opening = F.substring(F.ltrim(content, F.lit(WHITE_SPACE)), 1, 1)
@@ -111,9 +111,8 @@ def order_records(files: DataFrame) -> DataFrame:
     )
     items = F.transform(F.transform(variants.as_list(fields["items"]), variants.as_object), _order_item)
     columns = {name: fields[name].try_cast("string") for name in RAW_ORDER_FIELDS} | {"amount": amount, "items": items}
-    records = json_objects(files).withColumns(columns).drop("fields", "ingested_at")
     with session_settings(files.sparkSession, variants.JSON_SETTINGS):
-        return materialize(records, "order-records")
+        return materialize(json_objects(files).withColumns(columns).drop("fields", "ingested_at"), "order-records")
 
 
 def _order_item(item: Column) -> Column:
