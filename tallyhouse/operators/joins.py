@@ -10,11 +10,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.sizing import fits_broadcast, is_small, max_pieces, min_split_rows
+from tallyhouse.storage.scratch import materialize
 
 # A key beyond the 1,000 largest holds less than a thousandth of the rows, and is joined unsalted.
 MAX_HOT_KEYS = 1000
@@ -83,20 +85,22 @@ def many_to_many_join(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
+    how: Literal["inner", "left"],
     left_id: Sequence[str],
     right_id: Sequence[str],
     condition: Column | None = None,
 ) -> DataFrame:
-    """An inner join in which a key may be hot on either side. Each pair meets in exactly one task."""
-    if not fits_broadcast(left) and not fits_broadcast(right):
-        hot_left, hot_right = HotKeys.find(left, keys, left_id), HotKeys.find(right, keys, right_id)
-        if hot_left.hashes:
-            left, right = hot_left.salted(left, right, "_left_salt")
-            keys = [*keys, "_left_salt"]
-        if hot_right.hashes:
-            right, left = hot_right.salted(right, left, "_right_salt")
-            keys = [*keys, "_right_salt"]
-    return _equi_join(left, right, keys, "inner", condition).drop("_left_salt", "_right_salt")
+    """A join in which a key may be hot on either side. Each pair meets in exactly one task."""
+    if is_small(right) or not (hot := HotKeys.find(right, keys, right_id)).hashes:
+        return lookup_join(left, right, keys, how, left_id, condition)
+    dealt, copied = hot.salted(right, left, "_right_salt")
+    pairs = lookup_join(copied, dealt, [*keys, "_right_salt"], "inner", left_id, condition).drop("_right_salt")
+    if how == "inner":
+        return pairs
+    # No single task sees all copies of a left row, so none can tell that it has no partner.
+    pairs = materialize(pairs, "pairs")
+    unmatched = left.join(pairs.select(*left_id).distinct(), list(left_id), "left_anti")
+    return pairs.unionByName(unmatched, allowMissingColumns=True)
 
 
 def null_safe_join(

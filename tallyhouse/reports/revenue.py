@@ -30,20 +30,33 @@ def daily_segment_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 def rollup(fact: DataFrame, standard_customers: DataFrame) -> DataFrame:
     """Revenue by month, country and segment (level 3) and its subtotals up to the grand total (level 0).
 
-    The fact is summed per customer first. That takes the skew out of the join to the countries,
-    and leaves fewer rows to copy into the four levels.
+    The fact is summed per customer, month and segment first, which takes the skew out of it. Marking
+    a customer's first such row, in each month and overall, then makes the different customers add up
+    like any other figure, so only the few finest groups are copied into the four levels.
     """
     per_customer = fact.groupBy("customer_id", "order_month", "segment").agg(
         F.count("*").alias("fact_rows"), sum_dollars("amount_usd").alias("dollars")
     )
-    located = per_customer.join(standard_customers.select("customer_id", "country_iso2"), "customer_id", "left")
-    # A weightless row keeps the grand total in the report when there is no order at all.
-    weightless = fact.sparkSession.sql("SELECT 0L AS fact_rows")
+    month_before = F.lag("order_month").over(Window.partitionBy("customer_id").orderBy("order_month"))
+    countries = standard_customers.select("customer_id", "country_iso2")
+    located = per_customer.withColumn("month_before", month_before).join(countries, "customer_id", "left")
+
     groups = ["order_month", "country_iso2", "segment"]
-    totals = located.unionByName(weightless, allowMissingColumns=True).rollup(*groups).agg(
-        (len(groups) - F.bit_count(F.grouping_id())).alias("level"),
+    finest = located.groupBy(*groups).agg(
+        F.sum("fact_rows").alias("fact_rows"),
+        F.count("*").alias("in_segment"),
+        F.count_if(F.expr("month_before IS DISTINCT FROM order_month")).alias("first_in_month"),
+        F.count_if(F.isnull("month_before")).alias("first_of_all"),
+        sum_dollars("dollars").alias("dollars"),
+    )
+    # A weightless row keeps the grand total in the report when there is no order at all.
+    weightless = fact.sparkSession.sql("SELECT 0L AS fact_rows, 0L AS first_of_all")
+    level = len(groups) - F.bit_count(F.grouping_id())
+    different = F.when(level == 3, F.sum("in_segment")).when(level > 0, F.sum("first_in_month"))
+    totals = finest.unionByName(weightless, allowMissingColumns=True).rollup(*groups).agg(
+        level.alias("level"),
         F.sum("fact_rows").alias("row_count"),
-        F.count_distinct("customer_id").alias("customer_count"),
+        different.otherwise(F.sum("first_of_all")).alias("customer_count"),
         sum_dollars("dollars").alias("revenue_usd"),
     )
     real_groups = totals.where("level = 0 OR row_count > 0")

@@ -54,11 +54,11 @@ def stream_payment_totals(
     return table.read()
 
 
-def _pairs(payment_rows: DataFrame, order_rows: DataFrame) -> DataFrame:
+def _pairs(payment_rows: DataFrame, order_rows: DataFrame, how: str) -> DataFrame:
     paid = payment_rows.withColumnsRenamed({"arrival_no": "payment_arrival_no", "ingested_at": "paid_at"})
     ordered = order_rows.withColumnsRenamed({"arrival_no": "order_arrival_no", "ingested_at": "ordered_at"})
     in_time = F.expr(f"ordered_at BETWEEN paid_at - {BEFORE} AND paid_at + {AFTER}")
-    pairs = many_to_many_join(paid, ordered, ["order_id"], ["payment_arrival_no"], ["order_arrival_no"], in_time)
+    pairs = many_to_many_join(paid, ordered, ["order_id"], how, ["payment_arrival_no"], ["order_arrival_no"], in_time)
     hours = seconds_between("ordered_at", "paid_at").cast("double") / 3600
     return pairs.withColumn("wait_hours", hours).select(*tables.PAYMENT_MATCHES.columns)
 
@@ -95,15 +95,11 @@ class PaymentMatcher:
         if self.matches.batches(before=batch_no):
             all_orders = _within_reach(self.orders.read(), new_payments, BEFORE, AFTER)
             earlier_payments = _within_reach(self.payments.read(before=batch_no), new_orders, AFTER, BEFORE)
-            late_pairs = materialize(_pairs(earlier_payments, new_orders), "late-pairs")
-            pairs = _pairs(new_payments, all_orders).union(late_pairs)
-            withdrawn = late_pairs.withColumn("order_arrival_no", F.lit(None))
+            late_pairs = materialize(_pairs(earlier_payments, new_orders, "inner"), "late-pairs")
+            outcomes = _pairs(new_payments, all_orders, "left").union(late_pairs)
+            self.matches.commit(batch_no, outcomes, replaces=late_pairs.withColumn("order_arrival_no", F.lit(None)))
         else:
-            pairs, withdrawn = _pairs(new_payments, new_orders), None
-        pairs = materialize(pairs, "pairs")
-        waiting = new_payments.selectExpr("arrival_no AS payment_arrival_no", "order_id")
-        unmatched = waiting.join(pairs.select("payment_arrival_no").distinct(), "payment_arrival_no", "left_anti")
-        self.matches.commit(batch_no, pairs.unionByName(unmatched, allowMissingColumns=True), replaces=withdrawn)
+            self.matches.commit(batch_no, _pairs(new_payments, new_orders, "left"))
 
 
 def stream_match_payments(

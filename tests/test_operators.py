@@ -95,11 +95,13 @@ def test_a_lookup_refuses_joins_that_would_return_its_copies(skewed):
         lookup_join(skewed, skewed, ["key"], "full", ["id"])
 
 
-def test_each_pair_meets_once_when_a_key_is_hot_on_both_sides(skewed):
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_each_pair_meets_once_when_a_key_is_hot_on_both_sides(skewed, how):
     left = skewed.where("id < 150").select("key", "id")
     right = left.toDF("key", "other")
-    joined = many_to_many_join(left, right, ["key"], ["id"], ["other"], F.expr("id < other"))
-    assert_same_rows(joined, rows_of(left.join(right, "key").where("id < other")))
+    joined = many_to_many_join(left, right, ["key"], how, ["id"], ["other"], F.expr("id < other"))
+    plain = left.join(right.toDF("other_key", "other"), F.expr("key = other_key AND id < other"), how)
+    assert_same_rows(joined, rows_of(plain.drop("other_key")))
 
 
 def test_rows_meet_exactly_the_versions_in_force_at_their_midnight(spark):
