@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.ordered import numbered
+from tallyhouse.operators.ordered import GroupOrder
 from tallyhouse.plans.books import open_books
 from tallyhouse.rules import payments, profiles, star
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import materialize, reusable
 
 # Free text is hashed into this many bins, so that no histogram grows with the data.
 TEXT_BINS = 1024
 # The bin of a value that is missing or unreadable.
 UNKNOWN_BIN = -999
+RISK_BAND = "if(risk_score BETWEEN 0 AND 100, risk_score DIV 26, NULL)"
 
 
 def _magnitude(value: str) -> str:
@@ -33,11 +34,12 @@ def _text_bin(text: str) -> str:
 # Each trait of a payment: the peers it is compared among, and the bin it falls into.
 TRAITS = {
     "share_of_order": ("0", _magnitude("try_divide(double(paid_amount), double(amount)) * 4")),
-    "days_to_pay": ("least(greatest(risk_score, 0), 100) DIV 25", _magnitude("datediff(payment_date, order_date) / 7")),
+    "days_to_pay": (RISK_BAND, _magnitude("datediff(payment_date, order_date) / 7")),
     "days_to_land": ("0", _magnitude("datediff(date(ingested_at), payment_date) / 2")),
     "instalments": ("0", _magnitude("payment_count")),
     "method": ("0", _text_bin("payment_method")),
 }
+BINS = {f"{trait}_{part}": value for trait, cell in TRAITS.items() for part, value in zip(("peers", "bin"), cell)}
 PAYMENT_COLUMNS = ("arrival_no", "order_id", "payment_date", "paid_amount")
 
 
@@ -48,55 +50,46 @@ def payments_in_context(orders: DataFrame, typed_payments: DataFrame, versions:
     return payments.with_their_order(typed_payments, scored, "order_date", "amount", "payment_count", "risk_score")
 
 
-def anomaly_scores(rows: DataFrame) -> DataFrame:
-    """Every payment with its `anomaly_score` and the `main_trait`, which adds most to it.
+def ranked_anomalies(rows: DataFrame, quarantine_share: float = 0.01) -> DataFrame:
+    """Every payment with its `anomaly_score`, the `main_trait` that adds most to it, and its `anomaly_rank`.
 
-    A trait adds the logarithm of how much rarer the payment's bin is than the commonest among its peers.
+    Payments that fall into the same bins are of one kind. Only the kinds are scored and sorted, and
+    the payments of a kind share their rank. At most the given share is marked for `quarantine`.
     """
-    cells = [
-        f"coalesce(int({value}), {UNKNOWN_BIN}) AS {trait}_{part}"
-        for trait, cell in TRAITS.items()
-        for part, value in zip(("peers", "bin"), cell)
-    ]
-    scored = binned = materialize(rows.selectExpr(*PAYMENT_COLUMNS, *cells), "binned")
-    learned = materialize(_surprises(binned), "surprises")
-    for trait in TRAITS:
-        cell = [f"{trait}_peers", f"{trait}_bin"]
-        surprises = learned.where(F.col("trait") == trait).drop("trait").toDF(*cell, trait)
-        scored = lookup_join(scored, surprises, cell, "inner", row_id=["arrival_no"])
-    strongest = F.greatest(*TRAITS)
-    main_trait = F.coalesce(*(F.when(F.col(trait) == strongest, trait) for trait in TRAITS))
-    return scored.select(
-        *PAYMENT_COLUMNS,
-        F.expr(" + ".join(TRAITS)).alias("anomaly_score"),
-        F.when(strongest > 0, main_trait).alias("main_trait"),
+    bins = (f"coalesce(int({value}), {UNKNOWN_BIN}) AS {name}" for name, value in BINS.items())
+    binned = materialize(rows.selectExpr(*PAYMENT_COLUMNS, *bins), "binned")
+    kinds = materialize(binned.groupBy(*BINS).count(), "kinds")
+    scored = reusable(_scored(kinds).withColumn("everyone", F.lit(0)), "scores")
+    counted = GroupOrder.of(scored, ["everyone"], ["-anomaly_score", *BINS]).running_sum(scored, so_far="count")
+    verdicts = counted.selectExpr(
+        *BINS,
+        "anomaly_score",
+        "main_trait",
+        "so_far - count + 1 AS anomaly_rank",
+        f"so_far <= {int(binned.count() * quarantine_share)} AS quarantine",
     )
+    return lookup_join(binned, materialize(verdicts, "verdicts"), list(BINS), "inner", ["arrival_no"]).drop(*BINS)
 
 
-def _surprises(binned: DataFrame) -> DataFrame:
-    """The histograms of all traits, with each bin's count turned into its share of the score."""
-    alike = binned.groupBy(*(name for name in binned.columns if name not in PAYMENT_COLUMNS)).count()
+def _scored(kinds: DataFrame) -> DataFrame:
+    """A trait adds the logarithm of how much rarer the kind's bin is than the commonest among its peers."""
     cells = ", ".join(f"'{trait}', {trait}_peers, {trait}_bin" for trait in TRAITS)
-    per_trait = alike.selectExpr(f"stack({len(TRAITS)}, {cells}) AS (trait, peers, bin)", "count")
-    counts = per_trait.groupBy("trait", "peers", "bin").agg(F.sum("count").alias("count"))
-    commonest = F.max("count").over(Window.partitionBy("trait", "peers"))
-    return counts.select("trait", "peers", "bin", F.ln(commonest / F.col("count")).alias("surprise"))
-
-
-def ranked_for_quarantine(scored: DataFrame, share: float = 0.01) -> DataFrame:
-    """Mark for `quarantine` the payments that score above all but about `share` of them.
-
-    These get an `anomaly_rank` from 1, the most unusual first. The ordinary rest is never sorted.
-    """
-    ordinary = scored.agg(F.coalesce(F.percentile_approx("anomaly_score", 1 - share), F.lit(0.0))).first()[0]
-    marked = scored.withColumn("quarantine", F.col("anomaly_score") > ordinary)
-    unusual = materialize(marked.where("quarantine"), "unusual")
-    ranked = numbered(unusual, [F.desc("anomaly_score"), "arrival_no"], "anomaly_rank")
-    return ranked.unionByName(marked.where("NOT quarantine"), allowMissingColumns=True)
+    per_trait = kinds.selectExpr("*", f"stack({len(TRAITS)}, {cells}) AS (trait, peers, bin)")
+    cell = ["trait", "peers", "bin"]
+    histograms = per_trait.groupBy(*cell).agg(F.sum("count").alias("size"))
+    commonest = F.max("size").over(Window.partitionBy("trait", "peers"))
+    # As decimals the surprises add up to the same score in any order, which keeps the ranks repeatable.
+    surprises = histograms.select(*cell, F.ln(commonest / F.col("size")).cast("decimal(8,6)").alias("surprise"))
+    strongest = F.max(F.when(F.col("surprise") > 0, F.struct("surprise", "trait")))
+    return (
+        lookup_join(per_trait, surprises, cell, "inner", row_id=list(BINS))
+        .groupBy(*kinds.columns)
+        .agg(F.sum("surprise").cast("double").alias("anomaly_score"), strongest["trait"].alias("main_trait"))
+    )
 
 
 def score_payment_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Learn what normal payments look like, score every loaded one, and rank the most unusual."""
+    """Learn what normal payments look like, and rank all loaded payments from the most unusual down."""
     books = open_books(spark, source_dir)
-    rows = payments_in_context(books.orders, payments.naming_an_order(books.payment_sheet), books.raw_versions)
-    return ranked_for_quarantine(anomaly_scores(rows))
+    sheet = payments.naming_an_order(books.payment_sheet)
+    return ranked_anomalies(payments_in_context(books.orders, sheet, books.raw_versions))

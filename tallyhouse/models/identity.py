@@ -29,7 +29,8 @@ def master_ids(customer_records: DataFrame) -> DataFrame:
     few customers who are in a group of both kinds join groups together, and only those links
     need to be followed through their chains.
     """
-    people = reusable(customers.tidied(customer_records).withColumn("name", F.lower("name")).drop("spelling"), "people")
+    comparable = customers.tidied(customer_records).withColumn("name", F.lower("name"))
+    people = materialize(comparable.drop("spelling"), "people")
     grouped = _with_group(_with_group(people, ["email"], "by_email"), ["name", "signup_date"], "by_name")
     grouped = materialize(grouped.select("customer_id", "by_email", "by_name"), "grouped")
 

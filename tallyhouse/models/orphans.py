@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.catalog import MONEY_TOTAL
+from tallyhouse.catalog import MONEY
 from tallyhouse.functions.text import strip
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ordered import GroupOrder
@@ -15,8 +17,10 @@ from tallyhouse.storage.scratch import materialize, reusable
 
 # No real order is paid in more instalments; one that has more is used as a catch-all.
 MAX_INSTALMENTS = 24
-# How many days after its order a payment is still expected.
-MAX_DAYS_TO_PAY = 90
+# The edges, in days after an order, of the periods in which its payment is about equally likely to come.
+LAG_EDGES = (0, 4, 11, 31, 91)
+
+PAYMENT_COLUMNS = ("arrival_no", "order_id", "payment_date", "paid_amount")
 
 
 def proposals(orders: DataFrame, typed_payments: DataFrame) -> DataFrame:
@@ -25,67 +29,72 @@ def proposals(orders: DataFrame, typed_payments: DataFrame) -> DataFrame:
     `method` is REPAIRED_ID if the id names an order once its spaces, its case and a zero typed for
     the letter O are put right. Otherwise it is OPEN_AMOUNT if the payment settles exactly what is
     open on a recent order. `candidates` counts the orders that fit, of which the latest is
-    proposed; only a proposal with one candidate is safe to book unseen.
+    proposed, and `confidence` is its share of their likelihood.
     """
     totals = payments.totals(payments.naming_an_order(typed_payments))
-    balances = star.with_paid(orders.select("order_id", "order_date", "amount"), totals).select(
-        "order_id", "order_date", "unpaid_amount", (F.col("payment_count") > MAX_INSTALMENTS).alias("is_catch_all")
+    balances = star.with_paid(orders, totals).select(
+        "order_id",
+        "order_date",
+        F.col("unpaid_amount").try_cast(MONEY).alias("open_amount"),
+        (F.col("payment_count") > MAX_INSTALMENTS).alias("is_catch_all"),
     )
     balances = materialize(balances, "balances")
-    real_orders = balances.where("NOT is_catch_all")
+    orphans = materialize(_orphans(typed_payments, balances), "orphans")
+
+    open_orders = balances.where("open_amount > 0 AND NOT is_catch_all")
+    settled = _by_open_amount(payments.complete(orphans.where("repaired_id IS NULL")), open_orders)
+    return orphans.join(settled, "arrival_no", "left").selectExpr(
+        *PAYMENT_COLUMNS,
+        "reason",
+        "coalesce(repaired_id, latest_id) AS proposed_order_id",
+        "nvl2(repaired_id, 'REPAIRED_ID', nvl2(latest_id, 'OPEN_AMOUNT', NULL)) AS method",
+        "nvl2(repaired_id, 1, coalesce(candidates, 0)) AS candidates",
+        "nvl2(repaired_id, 1D, confidence) AS confidence",
+    )
+
 
+def _orphans(typed_payments: DataFrame, balances: DataFrame) -> DataFrame:
+    """The payments without a real order, each with the `reason`, and a `repaired_id` if there is one."""
     known = balances.select("order_id", "is_catch_all")
     placed = lookup_join(typed_payments, known, ["order_id"], "left", ["arrival_no"])
     reason = F.when(F.isnull("order_id"), "NO_ORDER_ID").when(F.col("is_catch_all"), "CATCH_ALL")
     orphans = placed.where("is_catch_all IS NOT false").select(
-        "arrival_no",
-        "order_id",
-        "payment_date",
-        "paid_amount",
+        *PAYMENT_COLUMNS,
         reason.otherwise("UNKNOWN_ORDER").alias("reason"),
         F.regexp_replace(F.upper(strip("order_id")), "^0", "O").alias("tidy_id"),
     )
-    ids = real_orders.selectExpr("order_id AS tidy_id", "order_id AS repaired_id")
-    orphans = materialize(lookup_join(orphans, ids, ["tidy_id"], "left", ["arrival_no"]), "orphans")
+    real_ids = balances.where("NOT is_catch_all").selectExpr("order_id AS tidy_id", "order_id AS repaired_id")
+    return lookup_join(reusable(orphans, "orphans"), real_ids, ["tidy_id"], "left", ["arrival_no"])
 
-    settled = _by_open_amount(payments.complete(orphans.where("repaired_id IS NULL")), real_orders)
-    return orphans.join(settled, "arrival_no", "left").selectExpr(
-        "arrival_no",
-        "order_id",
-        "payment_date",
-        "paid_amount",
-        "reason",
-        "coalesce(repaired_id, latest_id) AS proposed_order_id",
-        "nvl2(repaired_id, 'REPAIRED_ID', nvl2(latest_id, 'OPEN_AMOUNT', NULL)) AS method",
-        "if(repaired_id IS NOT NULL, 1, coalesce(candidates, 0)) AS candidates",
+
+def _by_open_amount(orphans: DataFrame, open_orders: DataFrame) -> DataFrame:
+    """For each payment, the recent orders on which just its amount is open: how many, and the latest."""
+    readings = _orders_before_each_edge(orphans, open_orders).groupBy("arrival_no").agg(
+        F.max("latest")["order_id"].alias("latest_id"),
+        *(F.max(F.when(F.col("lag") == lag, F.col("orders_so_far"))).alias(f"edge_{lag}") for lag in LAG_EDGES),
     )
+    periods = [(F.col(f"edge_{near}") - F.col(f"edge_{far}"), far - near) for near, far in pairwise(LAG_EDGES)]
+    latest_likelihood = F.coalesce(*(F.when(orders > 0, 1 / days) for orders, days in periods))
+    found = readings.withColumn("candidates", sum(orders for orders, _ in periods)).where("candidates > 0")
+    return found.withColumn("confidence", latest_likelihood / sum(orders / days for orders, days in periods))
 
 
-def _by_open_amount(orphans: DataFrame, balances: DataFrame) -> DataFrame:
-    """For each payment, the recent orders on which just its amount is open: how many, and the latest.
+def _orders_before_each_edge(orphans: DataFrame, open_orders: DataFrame) -> DataFrame:
+    """Per payment and `lag`, the `orders_so_far` with its amount that are at least so old, and the `latest`.
 
     Orders and payments of one amount are laid on a common timeline instead of being paired, since
-    a popular price has very many of both. Each payment reads the count of orders so far at both
-    ends of its period, and the difference is its number of candidates.
+    a popular price has very many of both.
     """
-    open_orders = balances.where("unpaid_amount > 0").selectExpr(
-        "unpaid_amount AS amount", "order_date AS day", "order_id"
+    probes = orphans.withColumn("lag", F.explode(F.lit(list(LAG_EDGES)))).selectExpr(
+        "paid_amount AS amount", "date_sub(payment_date, lag) AS day", "arrival_no", "lag"
     )
-    probes = orphans.selectExpr(
-        f"CAST(paid_amount AS {MONEY_TOTAL}) AS amount",
-        "arrival_no",
-        f"stack(2, payment_date, 1, date_sub(payment_date, {MAX_DAYS_TO_PAY + 1}), -1) AS (day, sign)",
-    )
-    timeline = reusable(open_orders.unionByName(probes, allowMissingColumns=True), "timeline")
+    orders = open_orders.selectExpr("open_amount AS amount", "order_date AS day", "order_id")
+    timeline = orders.unionByName(probes, allowMissingColumns=True)
     # Orders have no arrival number here, so they sort before the probes of their day.
     order = GroupOrder.of(timeline, ["amount"], ["day", "arrival_no", "order_id"])
     is_order = F.isnotnull("order_id")
     counted = order.running_sum(timeline, orders_so_far=is_order.cast("int"))
-    swept = order.running_max(counted, latest=F.when(is_order, F.struct("day", "order_id")))
-    found = swept.where(~is_order).groupBy("arrival_no").agg(
-        F.sum(F.expr("sign * orders_so_far")).alias("candidates"), F.max("latest")["order_id"].alias("latest_id")
-    )
-    return found.where("candidates > 0")
+    return order.running_max(counted, latest=F.when(is_order, F.struct("day", "order_id"))).where(~is_order)
 
 
 def match_orphan_payments(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -34,11 +34,15 @@ class SpanLookup:
     An ordinary key has a handful of spans, and each row is tested against all of them. For the
     busiest keys the period of the day becomes part of the join key, so that a row only meets the
     spans near its own date. Keys with many rows are salted on top of that.
+
+    The busiest keys are found from `starts`, if given: a frame that has about the same keys and
+    `first_day` values as the spans, and is cheaper to read. It has no bearing on the result.
     """
 
-    def __init__(self, spans: DataFrame, key: str):
+    def __init__(self, spans: DataFrame, key: str, starts: DataFrame | None = None):
         self.key = key
         self.spans = reusable(spans, "spans")
+        self._starts = self.spans if starts is None else starts
 
     def join(self, rows: DataFrame, day: str, how: str, row_id: Sequence[str]) -> DataFrame:
         """Pair each row with every span of its key that covers its `day`."""
@@ -55,7 +59,7 @@ class SpanLookup:
     @cached_property
     def _busy_keys(self) -> list[Row]:
         """The `hash` and the `last_start` of the keys with the most spans."""
-        sizes = self.spans.groupBy(F.xxhash64(self.key).alias("hash")).agg(
+        sizes = self._starts.where("first_day IS NOT NULL").groupBy(F.xxhash64(self.key).alias("hash")).agg(
             F.count("*").alias("spans"), F.max(F.unix_date("first_day")).alias("last_start")
         )
         return sizes.where(F.col("spans") > BUSY_SPANS).orderBy(F.desc("spans")).take(MAX_HOT_KEYS)

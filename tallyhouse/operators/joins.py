@@ -8,56 +8,60 @@ not enough, as it cannot split a partition when the other side comes straight fr
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.sizing import fits_broadcast, is_small, max_pieces, min_split_rows
+from tallyhouse.operators.sizing import fits_broadcast, is_small, min_split_rows, piece_rows
 from tallyhouse.storage.scratch import materialize
 
 # A key beyond the 1,000 largest holds less than a thousandth of the rows, and is joined unsalted.
 MAX_HOT_KEYS = 1000
 # How often a key of the smallest size worth splitting is expected in the sample.
 _SIGHTINGS = 50
+# Salts meet in a task by chance, which matters less when there are many small ones.
+_SALTS_PER_PIECE = 4
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys of one join side that hold many rows, as hashes, and how many ways to split them.
+    """The keys of one join side that hold many rows, and how many ways to split each.
 
     They only steer rows to tasks. A missed key or a hash collision never changes a result.
     """
 
     keys: Sequence[str]
     row_id: Sequence[str]
-    hashes: Sequence[int]
-    salts: int
+    salts_by_hash: Mapping[int, int]
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -> HotKeys:
+    def find(cls, rows: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -> HotKeys | None:
         """Estimate key sizes from a sample; `row_id` names columns that tell the rows apart.
 
         The sample is chosen by the hash of the row id, a filter that Spark can push below a
         deduplication on that id, so the estimate does not repeat the shuffles that made `rows`.
         """
         spark = rows.sparkSession
-        smallest = min_split_rows(spark)
-        one_in = max(1, smallest // _SIGHTINGS)
-        sample = rows.where(F.xxhash64(*row_id) % one_in == 0)
-        sizes = sample.groupBy(F.xxhash64(*keys).alias("hash")).agg((F.count("*") * one_in).alias("size"))
-        hot = sizes.where(F.col("size") > smallest).orderBy(F.desc("size")).take(MAX_HOT_KEYS)
-        salts = min(max_pieces(spark), math.ceil(4 * hot[0].size / smallest)) if hot else 1
-        return cls(keys, row_id, [key.hash for key in hot], salts)
+        one_in = max(1, min_split_rows(spark) // _SIGHTINGS)
+        sample = rows.where(F.xxhash64(*row_id) % one_in == 0).select(F.xxhash64(*keys).alias("hash"))
+        # The rollup adds the size of all keys together, which sorts first.
+        sizes = sample.rollup("hash").agg((F.count("*") * one_in).alias("size"))
+        largest = sizes.orderBy(F.desc("size"), "hash").take(1 + MAX_HOT_KEYS)
+        limit = piece_rows(spark, largest[0].size if largest else 0)
+        salts = {key.hash: math.ceil(_SALTS_PER_PIECE * key.size / limit) for key in largest[1:] if key.size > limit}
+        return cls(keys, row_id, salts) if salts else None
 
     def salted(self, own: DataFrame, other: DataFrame, salt: str) -> tuple[DataFrame, DataFrame]:
-        """Deal the hot rows of `own` over all salts, and copy their partners in `other` to each."""
-        is_hot = F.xxhash64(*self.keys).isin(self.hashes)
-        one_salt = F.when(is_hot, F.pmod(F.hash(*self.row_id), F.lit(self.salts))).otherwise(0)
-        every_salt = F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(self.salts - 1))).otherwise(F.lit([0])))
-        return own.withColumn(salt, one_salt), other.withColumn(salt, every_salt)
+        """Deal the hot rows of `own` over their key's salts, and copy their partners in `other` to each."""
+        key_hash = F.xxhash64(*self.keys)
+        by_hash = F.create_map(*map(F.lit, chain.from_iterable(self.salts_by_hash.items())))
+        salts = F.when(key_hash.isin(*self.salts_by_hash), by_hash.cast("map<bigint,int>")[key_hash]).otherwise(1)
+        dealt = own.withColumn(salt, F.pmod(F.hash(*self.row_id), salts))
+        return dealt, other.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
 
 
 def lookup_join(
@@ -75,7 +79,7 @@ def lookup_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of a salted lookup row")
-    if is_small(rows) or fits_broadcast(lookup) or not (hot := HotKeys.find(rows, keys, row_id)).hashes:
+    if is_small(rows) or fits_broadcast(lookup) or not (hot := HotKeys.find(rows, keys, row_id)):
         return _equi_join(rows, lookup, keys, how, condition)
     rows, lookup = hot.salted(rows, lookup, "_salt")
     return _equi_join(rows, lookup, [*keys, "_salt"], how, condition).drop("_salt")
@@ -91,7 +95,7 @@ def many_to_many_join(
     condition: Column | None = None,
 ) -> DataFrame:
     """A join in which a key may be hot on either side. Each pair meets in exactly one task."""
-    if is_small(right) or not (hot := HotKeys.find(right, keys, right_id)).hashes:
+    if is_small(right) or not (hot := HotKeys.find(right, keys, right_id)):
         return lookup_join(left, right, keys, how, left_id, condition)
     dealt, copied = hot.salted(right, left, "_right_salt")
     pairs = lookup_join(copied, dealt, [*keys, "_right_salt"], "inner", left_id, condition).drop("_right_salt")

@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.dedupe import top_per_key
 from tallyhouse.operators.joins import null_safe_join
-from tallyhouse.operators.sizing import is_small, max_pieces, min_split_rows
+from tallyhouse.operators.sizing import is_small, piece_rows
 from tallyhouse.storage.scratch import materialize
 
-# These two bound the sample, the cut points and everything that is handed across cuts.
-MAX_CUTS = 8192
+# With MAX_PIECES slices at most, this bounds the sample whatever the size of the table.
 SAMPLES_PER_SLICE = 32
 
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -49,8 +48,7 @@ class GroupOrder:
         uncut = cls(keys, order_by)
         if is_small(rows):
             return uncut
-        spark = rows.sparkSession
-        slice_rows = max(min_split_rows(spark), rows.count() // min(max_pieces(spark), MAX_CUTS))
+        slice_rows = piece_rows(rows.sparkSession, rows.count())
         step = min(SAMPLES_PER_SLICE, slice_rows)
         sample = rows.sample(fraction=step / slice_rows, seed=1)
         # Every `step`-th sampled row of a group is a cut, so a group smaller than a slice has none.
@@ -116,7 +114,7 @@ class GroupOrder:
 
         if self.cuts is None:
             return rows.withColumns(so_far(self._window()))
-        # One row per slice of a cut group, so about twice MAX_CUTS rows at most are broadcast.
+        # One row per slice of a cut group, so about twice MAX_PIECES rows at most are broadcast.
         totals = self._sliced(rows.where(self._is_cut())).groupBy(*self.keys, "_slice")
         totals = totals.agg(*(aggregate(value).alias(name) for name, value in values.items()))
         earlier = Window.partitionBy(*self.keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

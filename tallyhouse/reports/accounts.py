@@ -17,7 +17,10 @@ ENTRY_ORDER = ("entry_date", "entry_type", "arrival_no")
 
 
 def entries(orders: DataFrame, typed_payments: DataFrame) -> DataFrame:
-    """Orders and payments that have a date and an amount, as entries. A payment's amount is negated."""
+    """Orders and payments that have a date and an amount, as entries that are cheap to read repeatedly.
+
+    A payment's amount is negated.
+    """
     orders = reusable(orders.select("arrival_no", "order_id", *ACCOUNT, "order_date", "amount"), "orders")
     debits = orders.where("amount IS NOT NULL").selectExpr(
         "'ORDER' AS entry_type", "arrival_no", *ACCOUNT, "order_date AS entry_date", "order_id", "amount"
@@ -25,13 +28,12 @@ def entries(orders: DataFrame, typed_payments: DataFrame) -> DataFrame:
     credits = payments.with_their_order(payments.complete(typed_payments), orders, *ACCOUNT).selectExpr(
         "'PAYMENT'", "arrival_no", *ACCOUNT, "payment_date", "order_id", "-paid_amount"
     )
-    return debits.union(credits)
+    return debits.union(reusable(credits.toDF(*debits.columns), "credits"))
 
 
 def statement(account_entries: DataFrame) -> DataFrame:
     """Add each account's running `balance`."""
-    rows = reusable(account_entries, "entries")
-    balanced = GroupOrder.of(rows, ACCOUNT, ENTRY_ORDER).running_sum(rows, balance="amount")
+    balanced = GroupOrder.of(account_entries, ACCOUNT, ENTRY_ORDER).running_sum(account_entries, balance="amount")
     return balanced.withColumn("balance", F.col("balance").cast(MONEY_TOTAL))
 
 
@@ -50,15 +52,13 @@ def allocations(account_entries: DataFrame) -> DataFrame:
     """
     is_debt = F.col("entry_type") == "ORDER"
     sized = account_entries.withColumn("size", F.when(is_debt, F.col("amount")).otherwise(-F.col("amount")))
-    sized = reusable(sized.where("size > 0").drop("amount"), "entries")
+    sized = sized.where("size > 0")
     summed = GroupOrder.of(sized, ACCOUNT, ENTRY_ORDER).running_sum(
         sized, debts=F.when(is_debt, F.col("size")), credits=F.when(~is_debt, F.col("size"))
     )
     end = F.when(is_debt, F.col("debts")).otherwise(F.col("credits"))
-    stretches = summed.select(
-        *ACCOUNT, "entry_type", "arrival_no", "order_id", (end - F.col("size")).alias("start"), end.alias("end")
-    )
-    stretches = reusable(stretches, "stretches")
+    ends = summed.select(*ACCOUNT, "entry_type", "arrival_no", "order_id", "size", end.alias("end"))
+    stretches = reusable(ends, "stretches").withColumn("start", F.col("end") - F.col("size"))
 
     def latest(is_wanted: Column, name: str) -> Column:
         return F.when(is_wanted, F.struct("end", name))

@@ -57,15 +57,25 @@ def cut_overlaps(versions: DataFrame) -> DataFrame:
     return versions.withColumn("effective_to", end)
 
 
+def close_at_next_start(versions: DataFrame) -> DataFrame:
+    """End even an open version where the next one starts. Only a dated version that stays open is current."""
+    end = F.least("effective_to", "next_effective_from")
+    return versions.withColumns({"effective_to": end, "is_current": F.isnotnull("effective_from") & end.isNull()})
+
+
 def covering(versions: DataFrame, *columns: str) -> SpanLookup:
     """A lookup of the given columns from the versions in force at 00:00 of a day."""
-    needed = versions.select("customer_id", "effective_from", "effective_to", *columns)
-    return SpanLookup(day_spans(needed, "effective_from", "effective_to"), "customer_id")
+    return _lookup(versions.select("customer_id", "effective_from", "effective_to", *columns), versions)
 
 
 def with_highest_risk(orders: DataFrame, versions: DataFrame) -> DataFrame:
     """Each order once, with the highest `risk_score` among the versions that cover it; else null."""
-    return covering(_risk_timeline(versions), "risk_score").join(orders, "order_date", "left", row_id=["order_id"])
+    return _lookup(_risk_timeline(versions), versions).join(orders, "order_date", "left", row_id=["order_id"])
+
+
+def _lookup(periods: DataFrame, versions: DataFrame) -> SpanLookup:
+    starts = versions.selectExpr("customer_id", "date(effective_from) AS first_day")
+    return SpanLookup(day_spans(periods, "effective_from", "effective_to"), "customer_id", starts)
 
 
 def _risk_timeline(versions: DataFrame) -> DataFrame:

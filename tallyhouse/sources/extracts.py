@@ -43,11 +43,6 @@ class Database:
         if self.kind not in (FILES, JDBC):
             raise ValueError(f"the kind of a database is {FILES!r} or {JDBC!r}, not {self.kind!r}")
 
-    def find(self, spark: SparkSession, spec: TableSpec) -> DataFrame | None:
-        if self.kind == JDBC:
-            return read_jdbc(spark, {**self.options, "url": self.location}, DATABASE_TABLES[spec.name], spec)
-        return _find_file(spark, self.location, spec)
-
 
 class Extracts:
     """The extracts in one folder. Unless a database is named, its tables are looked for there too.
@@ -62,16 +57,30 @@ class Extracts:
         self.database = database or Database(self.folder)
 
     def read(self, spec: TableSpec) -> DataFrame:
-        """The extract from the first location that exists. A missing source counts as empty."""
-        in_database = spec.name in DATABASE_TABLES
-        rows = self.database.find(self.spark, spec) if in_database else _find_file(self.spark, self.folder, spec)
-        if rows is not None:
-            return rows
+        """The extract with its declared columns. A missing source counts as empty."""
+        if self._is_behind_jdbc(spec):
+            options = {**self.database.options, "url": self.database.location}
+            return read_jdbc(self.spark, options, DATABASE_TABLES[spec.name], spec)
+        if location := self.locate(spec):
+            return READERS.get(location.rpartition(".")[2], read_parquet)(self.spark, location, spec)
         if not filesystem.exists(self.spark, self.folder):
             raise FileNotFoundError(f"there is no folder of extracts at {self.folder}")
         log.warning("skipping %s, which is missing", spec.name)
         return empty(self.spark, spec)
 
+    def locate(self, spec: TableSpec) -> str | None:
+        """The first file, or folder of files, that exists. A name without an extension is Parquet.
+
+        The table's place in a lake comes last, so that a lake can stand in for the extracts it has landed.
+        """
+        if self._is_behind_jdbc(spec):
+            return None
+        folder = self.database.location if spec.name in DATABASE_TABLES else self.folder
+        own_names = [f"{spec.name}.{extension}" for extension in READERS]
+        names = (*own_names, spec.name, *EXPORT_NAMES.get(spec.name, ()), f"{spec.zone}/{spec.name}")
+        locations = (f"{folder}/{name}" for name in names)
+        return next((location for location in locations if filesystem.exists(self.spark, location)), None)
+
     def stream(self, spec: TableSpec, max_files_per_batch: int | None = None) -> DataFrame:
         """The Parquet files of an extract, now and as they are added, as a stream."""
         reader = self.spark.readStream.schema(spec.ddl)
@@ -80,14 +89,5 @@ class Extracts:
         # A pattern, because a plain path would have to be a folder and an extract may be one file.
         return reader.parquet(f"{filesystem.escape_glob(self.folder)}/{{{spec.name}.parquet,{spec.name}}}")
 
-
-def _find_file(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame | None:
-    """Read the first file, or folder of files, that exists. A name without an extension is Parquet.
-
-    The table's place in a lake comes last, so that a lake can stand in for the extracts it has landed.
-    """
-    own_names = [f"{spec.name}.{extension}" for extension in READERS]
-    for name in (*own_names, spec.name, *EXPORT_NAMES.get(spec.name, ()), f"{spec.zone}/{spec.name}"):
-        if filesystem.exists(spark, f"{folder}/{name}"):
-            return READERS.get(name.rpartition(".")[2], read_parquet)(spark, f"{folder}/{name}", spec)
-    return None
+    def _is_behind_jdbc(self, spec: TableSpec) -> bool:
+        return spec.name in DATABASE_TABLES and self.database.kind == JDBC

@@ -11,13 +11,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.catalog import ITEMS, TableSpec
+from tallyhouse.catalog import ITEMS, TIMESTAMP, TableSpec
 from tallyhouse.functions.text import strip
 from tallyhouse.operators.ordered import numbered
 from tallyhouse.sources.workbooks import sheet_rows
 
-# Quotes inside a quoted field are doubled, and a quoted field may span lines.
-CSV_DIALECT = {"header": "true", "escape": '"', "multiLine": "true"}
+# Quotes inside a quoted field are doubled.
+CSV_DIALECT = {"header": "true", "escape": '"'}
 
 
 def read_parquet(spark: SparkSession, location: str, spec: TableSpec) -> DataFrame:
@@ -25,8 +25,13 @@ def read_parquet(spark: SparkSession, location: str, spec: TableSpec) -> DataFra
 
 
 def read_csv(spark: SparkSession, location: str, spec: TableSpec) -> DataFrame:
-    """CSV with a header. Columns are matched by name; an empty field is null."""
-    rows = spark.read.options(**CSV_DIALECT, enforceSchema="false").csv(location)
+    """CSV with a header. Columns are matched by name; an empty field is null.
+
+    A file can only be split over tasks if no quoted field spans lines, so that is checked first.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    spans_lines = not spark.read.text(location).where(quotes % 2 == 1).isEmpty()
+    rows = spark.read.options(**CSV_DIALECT, multiLine=spans_lines, enforceSchema="false").csv(location)
     return _declared(_with_place(rows), spec, ["_file", "_block", "_row"])
 
 
@@ -87,7 +92,7 @@ def _names(rows: DataFrame) -> set[str]:
 
 
 def _declared(rows: DataFrame, spec: TableSpec, source_order: Sequence[str]) -> DataFrame:
-    """The declared columns. One that is absent is null, as is a value that does not fit its type."""
+    """The declared columns. One that is absent is null, as is a number or list that does not fit its type."""
     if spec.ordinal and spec.ordinal not in _names(rows):
         rows = numbered(rows, source_order, spec.ordinal)
     present = _names(rows)
@@ -106,4 +111,9 @@ def _read_as(value: Column, kind: str) -> Column:
     if kind == "int":
         # Exports write whole numbers as 39.0 once a column has a gap.
         return value.try_cast("double").try_cast("int")
+    if kind in ("date", TIMESTAMP):
+        # Null means something here: a version whose end is merely unreadable must not become an open one.
+        is_junk = value.isNotNull() & value.try_cast(kind).isNull()
+        complaint = F.format_string(f"cannot read '%s' as {kind}", value.cast("string"))
+        return F.when(is_junk, F.raise_error(complaint)).otherwise(value.try_cast(kind))
     return value.try_cast(kind)

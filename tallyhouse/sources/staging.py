@@ -11,6 +11,7 @@ from tallyhouse.sources.formats import CSV_DIALECT
 # Naming the line separator keeps the parser from guessing it and rewriting line breaks in values.
 _STAGING = {
     **CSV_DIALECT,
+    "multiLine": "true",
     "encoding": "UTF-8",
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",

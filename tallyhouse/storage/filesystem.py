@@ -18,6 +18,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location as an absolute URI, so that two spellings of it can be compared."""
+    file_system, path = resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below a folder that match a glob pattern."""
     file_system, path = resolve(spark, f"{escape_glob(folder)}/{pattern}")

@@ -25,7 +25,7 @@ class IncrementalTable:
     `rows/batch=N`, the rows it adds. The rows are written last and their `_SUCCESS` marker commits
     the batch, so readers see all of a batch or none of it, and offering it again does nothing.
     Every `compact_every` batches the whole table is written to `snapshots/batch=N`, and reading
-    starts from there. Folders older than the newest snapshot are left for a retention policy.
+    starts from there. Folders before the last two snapshots are left for a retention policy.
     """
 
     def __init__(self, lake: Lake, spec: TableSpec, compact_every: int = 64):

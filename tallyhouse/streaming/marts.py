@@ -56,7 +56,7 @@ class MartKeeper:
 
     def __init__(self, books: Books, lake: Lake, job: str):
         self.spark = lake.spark
-        self.fact = FactBuilder(books, lake, job)
+        self.fact = FactBuilder(books, lake, job, tables.MART_FACT)
         self.paid = stream_table(lake, job, catalog.PAYMENT_TOTALS)
         self.per_segment = stream_table(lake, job, tables.SEGMENT_TOTALS)
         self.mart = stream_table(lake, job, catalog.DAILY_METRICS)

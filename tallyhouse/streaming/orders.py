@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import catalog
+from tallyhouse.catalog import TableSpec
 from tallyhouse.functions.money import sum_money
 from tallyhouse.plans.books import Books
 from tallyhouse.rules import customers, orders, profiles, star
@@ -45,10 +46,10 @@ class OrderLoader:
 
 
 class FactBuilder:
-    """Keeps the order fact, partitioned by month, in step with the arriving orders."""
+    """Keeps a table of fact rows in step with the arriving orders."""
 
-    def __init__(self, books: Books, lake: Lake, job: str):
-        self.table = stream_table(lake, job, tables.ORDER_FACT)
+    def __init__(self, books: Books, lake: Lake, job: str, spec: TableSpec):
+        self.table = stream_table(lake, job, spec)
         self.loader, self.profiles, self.rates = in_parallel(
             lake.spark,
             lambda: OrderLoader(books, lake, job),
@@ -56,10 +57,9 @@ class FactBuilder:
             lambda: reusable(books.rates, "rates"),
         )
 
-    def take(self, batch: DataFrame, batch_no: int) -> Turnover:
+    def take(self, batch: DataFrame, batch_no: int) -> None:
         loaded = self.loader.take(batch, batch_no)
         self.table.commit(batch_no, star.order_fact(loaded.added, self.profiles, self.rates), replaces=loaded.displaced)
-        return loaded
 
 
 def stream_ingest_orders(
@@ -113,7 +113,7 @@ def stream_order_fact(
     """Add arriving orders to the monthly fact, with the profile and rate of their own day."""
     books, lake, job = Books(spark, source_dir), Lake(spark, output_dir), "order_fact"
     with scratch_scope(spark):
-        fact = FactBuilder(books, lake, job)
+        fact = FactBuilder(books, lake, job, tables.ORDER_FACT)
         run_stream(usable_order_stream(books.extracts, pace), lake, job, fact.take, pace)
     return fact.table.read()
 
@@ -128,9 +128,8 @@ def stream_high_risk_orders(
     extracts, lake, job = Extracts(spark, source_dir), Lake(spark, output_dir), "high_risk_orders"
     alerts = stream_table(lake, job, tables.RISK_ALERTS)
     with scratch_scope(spark):
-        versions = profiles.with_next_start(extracts.read(catalog.RAW_PROFILES))
+        versions = profiles.close_at_next_start(profiles.with_next_start(extracts.read(catalog.RAW_PROFILES)))
         risky = versions.where(profiles.is_high_risk() | (F.col("kyc_status") == FAILED_KYC))
-        risky = risky.withColumn("effective_to", F.least("effective_to", "next_effective_from"))
         lookup = profiles.covering(risky, "profile_id", "risk_score", "kyc_status")
 
         def take_batch(batch: DataFrame, batch_no: int) -> None:

@@ -27,6 +27,8 @@ FIRST_ARRIVALS = TableSpec(ZONE, "first_arrivals", {**ARRIVAL, **ORDER_HEADER},
 CONVERTED_ARRIVALS = replace(FIRST_ARRIVALS, columns={**FIRST_ARRIVALS.columns, "amount_usd": "double"})
 ORDERS = replace(FIRST_ARRIVALS, name="orders")
 ORDER_FACT = replace(catalog.ORDER_FACT, key=("order_id",))
+# The mart only looks its fact rows up by order, so they are not shuffled into months.
+MART_FACT = replace(ORDER_FACT, partition_by=())
 RISK_ALERTS = TableSpec(
     ZONE,
     "risk_alerts",

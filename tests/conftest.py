@@ -50,3 +50,8 @@ def medium_extracts() -> str:
 @pytest.fixture(scope="session")
 def messy_extracts(tmp_path_factory) -> str:
     return write_extracts(tmp_path_factory.mktemp("messy"), messy_shop())
+
+
+@pytest.fixture(scope="session")
+def empty_extracts(tmp_path_factory) -> str:
+    return write_extracts(tmp_path_factory.mktemp("empty"), dict.fromkeys(messy_shop(), ()))

@@ -62,5 +62,6 @@ def _tolerant(value):
 
 def _sort_key(row: Mapping) -> tuple:
     values = [row[name] for name in sorted(row)]
-    exact = [value.normalize() if isinstance(value, Decimal) else value for value in values]
-    return [str(value) for value in exact if not isinstance(value, float)], [it for it in exact if isinstance(it, float)]
+    doubles = [value for value in values if isinstance(value, float)]
+    exact = [value for value in values if not isinstance(value, float)]
+    return [repr(value.normalize() if isinstance(value, Decimal) else value) for value in exact], doubles

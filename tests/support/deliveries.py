@@ -32,9 +32,12 @@ def layout(content: str | None) -> str:
 def json_objects(content: str | None) -> list[dict | None]:
     """Each record of a JSON file; None for a rejected one, and a single None for an invalid array."""
 
+    def refuse(constant: str):
+        raise ValueError(f"{constant} is Python's own extension of JSON")
+
     def parsed(text: str, otherwise):
         try:
-            return json.loads(text, parse_float=Decimal)
+            return json.loads(text, parse_float=Decimal, parse_constant=refuse)
         except ValueError:
             return otherwise
 

@@ -24,6 +24,7 @@ JUNK_DATES = (None, "", "soon", "2025-02-30", "2025-1-5", "2025-01-05 10:00", "3
 AMOUNTS = ("0.02", "10.00", "10.00", "25.50", "40.00", "99.99", "1200.50", "250000.00", "0.00", "-19.90")
 PAID_AMOUNTS = ("10", "10.00", "5.5", "20", " 40.004 ", "1,200.5", "1200.50", "-10", "0", "$40", "", None)
 NAMES = ("Ada Moss", " ada  moss", "Bo\tLind", "Zoé Roux", "Zoe\u0301 Roux", 'Kim "K", Jr\\', "李明", "", None)
+STATUSES = ("paid", "paid", "open", ' two\r\nlines, "quoted" \\ ', '"', "\r", "#\0", "null", "", None)
 COUNTRIES = ("NA", "JP", "jp", " Japan ", "Atlantis", None)
 
 
@@ -59,7 +60,8 @@ class _Shop:
 
     def item(self) -> dict | None:
         sku, qty = self.mostly(self.pick(*"ABCDEFG"), None), self.mostly(self.pick(1, 2), None, -1)
-        return self.mostly({"sku": sku, "qty": qty, "unit_price": self.mostly(self.pick(5.0, 10.0, 12.755), None)}, None)
+        price = self.mostly(self.pick(5.0, 10.0, 12.755), None, float("inf"))
+        return self.mostly({"sku": sku, "qty": qty, "unit_price": price}, None)
 
     def order(self) -> dict:
         return {
@@ -68,7 +70,7 @@ class _Shop:
             "order_date": self.date_text(*DATE_FORMATS),
             "amount": self.mostly(Decimal(self.pick(*AMOUNTS)), None),
             "currency": self.mostly(self.pick("EUR", "EUR", "EUR", "USD", "INR"), None, "eur", "XTS", "ZZZ"),
-            "status": self.pick("paid", "open", ' two\r\nlines, "quoted" \\ ', "", None),
+            "status": self.pick(*STATUSES),
             "items": self.mostly([self.item() for _ in range(self.random.randrange(7))], None),
         }
 
@@ -94,7 +96,8 @@ class _Shop:
     def version(self) -> dict:
         state = self.profile_state()
         end = (state["effective_from"] or FIRST_DAY) + timedelta(days=self.pick(-2, 0, 3, 40, 400, 400))
-        return {**state, "effective_to": self.mostly(end, None), "is_current": self.mostly(False, True, True, None)}
+        end = self.mostly(end, None, None, datetime(9999, 12, 31, 23, 59))
+        return {**state, "effective_to": end, "is_current": self.mostly(False, True, True, None)}
 
     def quote(self) -> dict:
         currency, rate = self.pick(("EUR", 0.8), ("EUR", 0.92), ("INR", 83.0), ("XTS", None))
@@ -124,7 +127,8 @@ class _Shop:
             return self.mostly(written, "", ",,,,", "C2,too,few", f"{written},extra", 'C2,"never closed,a,b,c')
 
         lines = [",".join(catalog.CUSTOMER_FIELDS), *(line() for _ in range(self.random.randrange(8)))]
-        return self.mostly(self.pick("", "\ufeff") + self.pick("\n", "\r\n").join(lines) + self.pick("", "\n"), "", None)
+        content = self.pick("", "\ufeff") + self.pick("\n", "\r\n").join(lines) + self.pick("", "\n")
+        return self.mostly(content, "", None)
 
     def order_file(self) -> str | None:
         def record() -> str:

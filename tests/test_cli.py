@@ -1,6 +1,8 @@
 """The command line, from exported text files to a saved report. The shop is made up for the test."""
 
+import re
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -47,6 +49,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(purpose.endswith(".") for purpose in listed.values())
 
 
+def test_every_job_is_documented():
+    documented = re.findall(r"\[`(\w+)`\]", (Path(__file__).parents[1] / "docs" / "jobs.md").read_text())
+    assert sorted(documented) == sorted(all_jobs())
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [

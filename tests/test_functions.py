@@ -65,7 +65,7 @@ def test_first_midnight_is_the_same_day_only_at_midnight(spark):
 
 
 def test_amounts_are_read_to_the_cent_and_junk_is_null(spark):
-    readable = {" 2,005.9 ": "2005.90", "12": "12", "0.005": "0.01", "-0.005": "-0.01", "1,5,0": "150", "007.104": "7.1"}
+    readable = {" 2,005.9 ": "2005.9", "12": "12", "0.005": "0.01", "-0.005": "-0.01", "1,5,0": "150", "007.104": "7.1"}
     junk = ["$40", "1e3", "+5", ".5", "5.", "1 000", "12\n", "-", "NaN", "9" * 17, "", None]
     expected = {written: Decimal(amount) for written, amount in readable.items()} | dict.fromkeys(junk)
     assert applied(spark, money.parse_amount("value"), expected) == expected

@@ -117,6 +117,7 @@ def test_orphan_payments_are_placed_by_their_repaired_id_or_their_amount(spark):
         ("NO_ORDER_ID", None, None, 0),
         *[("CATCH_ALL", "O2", "OPEN_AMOUNT", 1)] * 25,
     ]
+    assert column(result.orderBy("arrival_no"), "confidence")[:5] == [1, 1, 1, 0.5, None]
 
 
 def test_payments_whose_order_id_is_hidden_mostly_find_their_order_again(spark, medium_extracts, tmp_path):
@@ -127,11 +128,12 @@ def test_payments_whose_order_id_is_hidden_mostly_find_their_order_again(spark,
     for payment in tables[catalog.RAW_PAYMENTS]:
         if payment["arrival_no"] in true_orders:
             payment["order_id"] = None
-    result = match_orphan_payments(spark, write_extracts(tmp_path, tables)).where("candidates = 1")
-    proposed = mapping(result, "arrival_no", "proposed_order_id")
-    hits = [proposed[no] == order_id for no, order_id in true_orders.items() if no in proposed]
-    assert len(hits) >= 0.6 * len(hidden)
-    assert sum(hits) >= 0.95 * len(hits)
+    result = match_orphan_payments(spark, write_extracts(tmp_path, tables))
+    for is_safe in ("confidence >= 0.7", "candidates = 1"):
+        proposed = mapping(result.where(is_safe), "arrival_no", "proposed_order_id")
+        hits = [proposed[no] == order_id for no, order_id in true_orders.items() if no in proposed]
+        assert len(hits) >= 0.6 * len(hidden)
+        assert sum(hits) >= 0.95 * len(hits)
 
 
 def test_planted_odd_payments_rank_first_and_name_their_trait(spark, tmp_path):
@@ -155,8 +157,34 @@ def test_planted_odd_payments_rank_first_and_name_their_trait(spark, tmp_path):
     assert sorted(column(quarantined, "anomaly_rank")) == [1, 2, 3]
 
 
-@pytest.mark.parametrize("job", [match_orphan_payments, score_payment_anomalies], ids=lambda job: job.__name__)
+def test_ranks_follow_the_scores_and_only_the_top_percent_is_quarantined(spark, medium_extracts):
+    rows = pd.DataFrame(rows_of(score_payment_anomalies(spark, medium_extracts))).sort_values("anomaly_rank")
+    assert set(rows.arrival_no) == {payment["arrival_no"] for payment in defined_rows("load_payments", medium_extracts)}
+    assert (rows.anomaly_rank == rows.anomaly_rank.rank(method="min")).all()
+    assert rows.anomaly_score.is_monotonic_decreasing and rows.quarantine.is_monotonic_decreasing
+    assert 0.008 <= rows.quarantine.mean() <= 0.01
+
+
+@pytest.mark.parametrize(
+    ("job", "expectation"),
+    [
+        (cluster_customers, "cluster BETWEEN 0 AND 4"),
+        (predict_unpaid_orders, "unpaid_probability BETWEEN 0 AND 1"),
+        (forecast_daily_revenue, "forecast_usd BETWEEN 0 AND 1e9"),
+        (score_payment_anomalies, "anomaly_score BETWEEN 0 AND 1e3"),
+    ],
+)
+def test_every_odd_row_gets_a_usable_value(spark, messy_extracts, job, expectation):
+    assert set(column(job(spark, messy_extracts).selectExpr(f"{expectation} AS holds"), "holds")) == {True}
+
+
+@pytest.mark.parametrize("job", [match_orphan_payments, score_payment_anomalies])
 def test_splitting_hot_keys_does_not_change_the_result(spark, request, messy_extracts, job):
     expected = rows_of(job(spark, messy_extracts))
     request.getfixturevalue("as_if_large")
     assert_same_rows(job(spark, messy_extracts), expected)
+
+
+@pytest.mark.parametrize("job", [cluster_customers, predict_unpaid_orders, score_payment_anomalies])
+def test_nothing_to_learn_from_is_no_error(spark, empty_extracts, job):
+    assert job(spark, empty_extracts).isEmpty()

@@ -64,7 +64,8 @@ def test_neighbours_are_seen_across_cuts(skewed, kept):
 
     order, rows = GroupOrder.of(skewed, ["key"], ["step", "id"]), skewed.where(kept)
     assert_same_rows(order.look_back(rows, 3, last_four), rows_of(rows.withColumns(last_four(plain_window()))))
-    assert_same_rows(order.with_next(rows, after="id"), rows_of(rows.withColumn("after", F.lead("id").over(plain_window()))))
+    next_id = F.lead("id").over(plain_window())
+    assert_same_rows(order.with_next(rows, after="id"), rows_of(rows.withColumn("after", next_id)))
 
 
 def test_rows_are_numbered_without_gaps_across_tasks(spark):
@@ -119,8 +120,8 @@ def test_rows_meet_exactly_the_versions_in_force_at_their_midnight(spark):
     def in_force(key, day):
         return [no for owner, no, start, end in versions if owner == key and start and start <= day < (end or day.max)]
 
-    expected = [{"key": key, "day": day.date(), "version": no} for key, day in days for no in in_force(key, day) or [None]]
-    assert_same_rows(joined, expected)
+    expected = [(key, day.date(), no) for key, day in days for no in in_force(key, day) or [None]]
+    assert Counter(joined.collect()) == Counter(expected)
 
 
 def test_gaps_are_filled_forwards_then_backwards_and_never_from_another_key(spark):

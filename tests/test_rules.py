@@ -39,14 +39,16 @@ def test_the_first_customer_row_wins_even_if_a_later_one_is_fuller(spark):
 
 
 def test_an_unusable_first_copy_gives_way_but_one_of_an_unknown_customer_does_not(spark):
-    rows = [(1, "O1", "C1", "junk"), (2, "O1", "C1", "03/04/2025"), (3, "O2", "C9", "2025-01-01"), (4, "O2", "C1", "2025-01-01")]
+    rows = [(1, "O1", "C1", "junk"), (2, "O1", "C1", "03/04/2025")]
+    rows += [(3, "O2", "C9", "2025-01-01"), (4, "O2", "C1", "2025-01-01")]
     usable = orders.usable(frame(spark, rows, **catalog.RAW_ORDERS.columns))
     loaded = orders.loadable(usable, frame(spark, [("C1",)], customer_id="string"))
     assert mapping(loaded, "arrival_no", "order_date") == {2: date(2025, 3, 4)}
 
 
 def test_payments_are_totalled_as_numbers_and_dates_not_as_text(spark):
-    rows = [(1, "O1", "23/11/2025", None, "1,500.75"), (2, "O1", "2025-12-01", None, "27.34"), (3, "O2", "?", None, "?")]
+    rows = [(1, "O1", "23/11/2025", None, "1,500.75"), (2, "O1", "2025-12-01", None, "27.34")]
+    rows += [(3, "O2", "?", None, "?")]
     totals = payments.totals(payments.typed(frame(spark, rows, **catalog.RAW_PAYMENTS.columns)))
     assert sorted(totals.collect()) == [("O1", Decimal("1528.09"), date(2025, 12, 1), 2), ("O2", None, None, 1)]
 
@@ -66,7 +68,8 @@ def test_daily_rates_prefer_the_primary_source_and_bridge_spikes_and_gaps(spark)
         (5, "EUR", 0.92, "MANUAL"),
         (1, "XTS", float("nan"), "MANUAL"),
     )
-    daily = rates.daily_rates(raw).orderBy("quote_currency", "rate_date").select("fx_rate", "source", "rate_kind").collect()
+    in_order = rates.daily_rates(raw).orderBy("quote_currency", "rate_date")
+    daily = in_order.select("fx_rate", "source", "rate_kind").collect()
     assert daily[:5] == [
         (0.9, "IMPUTED", "GAP_FILLED"),
         (0.9, "API_PRIMARY", "QUOTED"),
@@ -86,7 +89,8 @@ def test_only_an_end_after_the_next_start_is_cut(spark):
 
 def test_an_open_version_keeps_competing_for_the_highest_risk(spark):
     versions = history(spark, (2, None, 50), (3, 4, 90), (5, 9, 10), (6, 1, 99), (7, None, 60))
-    rows = frame(spark, [(no, "C1", day(no)) for no in range(1, 9)], order_id="int", customer_id="string", order_date="date")
+    one_a_day = [(no, "C1", day(no)) for no in range(1, 9)]
+    rows = frame(spark, one_a_day, order_id="int", customer_id="string", order_date="date")
     scores = mapping(profiles.with_highest_risk(rows, versions), "order_id", "risk_score")
     assert scores == {1: None, 2: 50, 3: 90, 4: 50, 5: 50, 6: 50, 7: 60, 8: 60}
 

@@ -6,10 +6,14 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrameReader
 
 from tallyhouse import catalog
+from tallyhouse.session import session_settings
 from tallyhouse.sources.extracts import Database, Extracts
 from tests.support.compare import mapping, rows_of
+from tests.support.tables import frame
 
 ORDERS = [
     {"order_id": "O2", "amount": 10.5, "items": [{"sku": "A", "qty": 2, "unit_price": 5.25}], "unknown": 1},
@@ -35,15 +39,29 @@ def read(spark, folder, spec, *columns):
     return Extracts(spark, folder).read(spec).orderBy(spec.ordinal).select(*columns).collect()
 
 
-def test_csv_columns_are_matched_by_name_and_rows_numbered_in_file_order(spark, tmp_path):
-    content = '\ufeffcountry,customer_id,name\r\nNA,C2,"Moss, ""A""\nsecond line"\r\n,C1, back\\slash \r\n'
+@pytest.mark.parametrize("gap", [" ", "\n"], ids=["one line", "two lines"])
+def test_csv_columns_are_matched_by_name_and_rows_numbered_in_file_order(spark, tmp_path, gap):
+    content = f'\ufeffcountry,customer_id,name\r\nNA,C2,"Moss, ""A""{gap}second line"\r\n,C1, back\\slash \r\n'
     (tmp_path / "customers.csv").write_bytes(content.encode())
     assert read(spark, tmp_path, catalog.RAW_CUSTOMERS, "*") == [
-        (1, "C2", 'Moss, "A"\nsecond line', None, "NA", None),
+        (1, "C2", f'Moss, "A"{gap}second line', None, "NA", None),
         (2, "C1", " back\\slash ", None, None, None),
     ]
 
 
+def test_a_large_csv_file_is_read_in_pieces_that_keep_their_order(spark, tmp_path):
+    ids = [f"C{number * 7919 % 1000}" for number in range(1000)]
+    (tmp_path / "customers.csv").write_text("\n".join(["customer_id", *ids]))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        assert read(spark, tmp_path, catalog.RAW_CUSTOMERS, "arrival_no", "customer_id") == list(enumerate(ids, 1))
+
+
+def test_an_unreadable_timestamp_is_an_error_and_not_an_open_end(spark, tmp_path):
+    (tmp_path / "customer_profile.csv").write_text("profile_id,customer_id,effective_to\n1,C1,last spring\n")
+    with pytest.raises(SparkRuntimeException, match="cannot read 'last spring'"):
+        read(spark, tmp_path, catalog.RAW_PROFILES, "effective_to")
+
+
 def test_exported_csv_values_take_their_declared_types(spark, tmp_path):
     (tmp_path / "customer_profile.csv").write_text(
         "customer_id,risk_score,effective_from,is_current\nC1,39.0,2025-03-09 02:30:00,1\nC1,high,2025-01-01,0\n"
@@ -91,6 +109,24 @@ def test_a_missing_source_is_empty_but_a_missing_folder_is_an_error(spark, tmp_p
         Extracts(spark, tmp_path / "mistyped").read(catalog.RAW_ORDERS)
 
 
+def test_a_database_table_is_asked_for_in_ranges_of_its_row_id(spark, monkeypatch):
+    requests = []
+
+    def load(_):
+        if "MIN(" in requests[-1]["dbtable"]:
+            return frame(spark, [(3, 90)], low="bigint", high="bigint")
+        return frame(spark, [(3, "C1"), (90, "C2")], PROFILE_ID="int", CUSTOMER_ID="string")
+
+    monkeypatch.setattr(DataFrameReader, "options", lambda reader, **options: requests.append(options) or reader)
+    monkeypatch.setattr(DataFrameReader, "load", load)
+    database = Database("jdbc:example:shop", "jdbc", {"numPartitions": "4"})
+    rows = Extracts(spark, "unused", database).read(catalog.RAW_PROFILES)
+    assert mapping(rows, "profile_id", "customer_id") == {3: "C1", 90: "C2"}
+    assert dict(rows.dtypes) == catalog.RAW_PROFILES.columns
+    ranges = {"partitionColumn": "profile_id", "lowerBound": 3, "upperBound": 90, "numPartitions": "4"}
+    assert requests[-1].items() >= {"url": database.location, "dbtable": "customer_profile", **ranges}.items()
+
+
 def test_a_database_has_a_known_kind_and_does_not_print_its_options():
     with pytest.raises(ValueError, match="kind"):
         Database("somewhere", "tape")

@@ -65,8 +65,9 @@ def test_a_batch_is_applied_once_and_in_order(spark, lake):
 def test_a_batch_that_fails_half_way_is_invisible_and_can_be_offered_again(spark, lake):
     table, change = IncrementalTable(lake, VALUES), pairs(spark, {"a": 2})
     table.commit(0, pairs(spark, {"a": 1}))
+    failing = spark.range(1).selectExpr("'a' AS key", "raise_error('lost executor') AS value")
     with pytest.raises(Exception, match="lost executor"):
-        table.commit(1, spark.range(1).selectExpr("'a' AS key", "raise_error('lost executor') AS value"), replaces=change)
+        table.commit(1, failing, replaces=change)
     assert contents(table.read()) == {"a": 1}
     table.commit(1, change, replaces=change)
     assert contents(table.read()) == {"a": 2}
