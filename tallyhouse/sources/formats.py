@@ -6,19 +6,24 @@ are numbered by their place in the source, which is what "the first arrival" lat
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import ITEMS, TIMESTAMP, TableSpec
 from tallyhouse.functions.text import strip
-from tallyhouse.operators.ordered import numbered
+from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.ordered import GroupOrder, numbered
 from tallyhouse.sources.workbooks import sheet_rows
+from tallyhouse.storage.scratch import materialize
 
 # Quotes inside a quoted field are doubled.
 CSV_DIALECT = {"header": "true", "escape": '"'}
 
+# Adds a column of the given name that numbers the rows in the order of their source.
+Numbering = Callable[[DataFrame, str], DataFrame]
+
 
 def read_parquet(spark: SparkSession, location: str, spec: TableSpec) -> DataFrame:
     return spark.read.schema(spec.ddl).parquet(location)
@@ -32,7 +37,7 @@ def read_csv(spark: SparkSession, location: str, spec: TableSpec) -> DataFrame:
     quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
     spans_lines = not spark.read.text(location).where(quotes % 2 == 1).isEmpty()
     rows = spark.read.options(**CSV_DIALECT, multiLine=spans_lines, enforceSchema="false").csv(location)
-    return _declared(_with_place(rows), spec, ["_file", "_block", "_row"])
+    return _declared(_with_place(rows), spec, _numbered_by_place)
 
 
 def read_json(spark: SparkSession, location: str, spec: TableSpec) -> DataFrame:
@@ -45,13 +50,13 @@ def read_json(spark: SparkSession, location: str, spec: TableSpec) -> DataFrame:
     reader = spark.read.option("multiLine", first is not None and first.opening == "[").option("mode", "FAILFAST")
     # Every field is read as text, so that one mistyped value does not spoil the rest of its record.
     rows = reader.schema(", ".join(f"{name} string" for name in spec.columns if name != spec.ordinal)).json(location)
-    return _declared(_with_place(rows), spec, ["_file", "_block", "_row"])
+    return _declared(_with_place(rows), spec, _numbered_by_place)
 
 
 def read_workbook(spark: SparkSession, location: str, spec: TableSpec) -> DataFrame:
     """The first sheet of each workbook, whose first row names the columns."""
     rows = sheet_rows(spark, location, [name for name in spec.columns if name != spec.ordinal])
-    return _declared(rows, spec, ["_file", "_row"])
+    return _declared(rows, spec, _numbered_by("_file", "_row"))
 
 
 def read_jdbc(spark: SparkSession, options: Mapping[str, str], table: str, spec: TableSpec) -> DataFrame:
@@ -70,7 +75,7 @@ def read_jdbc(spark: SparkSession, options: Mapping[str, str], table: str, spec:
                 dbtable=table, partitionColumn=spec.ordinal, lowerBound=low, upperBound=high, numPartitions=ranges
             )
     # A table has no order of its own, so rows without an id are numbered by their values.
-    return _declared(rows, spec, rows.columns)
+    return _declared(rows, spec, _numbered_by(*rows.columns))
 
 
 READERS = {"parquet": read_parquet, "csv": read_csv, "json": read_json, "xlsx": read_workbook}
@@ -87,14 +92,29 @@ def _with_place(rows: DataFrame) -> DataFrame:
     )
 
 
+def _numbered_by_place(rows: DataFrame, name: str) -> DataFrame:
+    """The rows of a block already count up, so only the blocks are sorted, and each shifts its rows."""
+    block = ["_file", "_block"]
+    placed = materialize(rows, "placed")
+    blocks = placed.groupBy(*block).agg(F.count("*").alias("size"), F.max("_row").alias("last_row"))
+    blocks = materialize(blocks.withColumn("extract", F.lit(0)), "blocks")
+    counted = GroupOrder.of(blocks, ["extract"], block).running_sum(blocks, last_number="size")
+    shifts = counted.selectExpr(*block, "last_number - last_row AS _shift")
+    return lookup_join(placed, shifts, block, "inner", row_id=["_row"]).withColumn(name, F.expr("_row + _shift"))
+
+
+def _numbered_by(*order_by: str) -> Numbering:
+    return lambda rows, name: numbered(rows, order_by, name)
+
+
 def _names(rows: DataFrame) -> set[str]:
     return {name.lower() for name in rows.columns}
 
 
-def _declared(rows: DataFrame, spec: TableSpec, source_order: Sequence[str]) -> DataFrame:
+def _declared(rows: DataFrame, spec: TableSpec, number: Numbering) -> DataFrame:
     """The declared columns. One that is absent is null, as is a number or list that does not fit its type."""
     if spec.ordinal and spec.ordinal not in _names(rows):
-        rows = numbered(rows, source_order, spec.ordinal)
+        rows = number(rows, spec.ordinal)
     present = _names(rows)
     columns = {
         name: _read_as(F.col(name) if name in present else F.lit(None), kind) for name, kind in spec.columns.items()
