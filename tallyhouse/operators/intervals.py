@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import first_midnight_from
-from tallyhouse.operators.joins import MAX_HOT_KEYS, lookup_join
+from tallyhouse.operators.joins import MAX_HOT_KEYS, lookup_join, many_to_many_join
 from tallyhouse.operators.sizing import is_small
 from tallyhouse.storage.scratch import reusable
 
-# A key with more spans than this is joined period by period.
-BUSY_SPANS = 64
-PERIOD_DAYS = 16
+# A key with more spans than this is busy, and also crowded if more than this share of them is open.
+BUSY_SPANS, CROWDED_SHARE = 64, 1 / 8
+# Period numbers repeat in a cycle, which bounds the copies of a span however long it is.
+PERIOD_DAYS, PERIOD_CYCLE = 16, 32
 
 
 def day_spans(versions: DataFrame, start: str, end: str) -> DataFrame:
@@ -31,40 +32,51 @@ def day_spans(versions: DataFrame, start: str, end: str) -> DataFrame:
 class SpanLookup:
     """The spans of a history (see `day_spans`), prepared for any number of as-of joins.
 
-    An ordinary key has a handful of spans, and each row is tested against all of them. For the
-    busiest keys the period of the day becomes part of the join key, so that a row only meets the
-    spans near its own date. Keys with many rows are salted on top of that.
+    An ordinary key has a handful of spans, and each row is tested against all of them. For a busy
+    key the period of the day becomes part of the join key, so that a row only meets the spans near
+    its own date. That is no help if the key is crowded with open spans, which cover every later row
+    anyway; its spans are dealt over several tasks instead. Keys with many rows are salted in any case.
 
-    The busiest keys are found from `starts`, if given: a frame that has about the same keys and
-    `first_day` values as the spans, and is cheaper to read. It has no bearing on the result.
+    Busy keys are found from the `outline`, if one is given: a frame that is cheaper to read than the
+    spans, with about one row for each, holding the key and `is_open`. It never changes a result.
     """
 
-    def __init__(self, spans: DataFrame, key: str, starts: DataFrame | None = None):
+    def __init__(self, spans: DataFrame, key: str, outline: DataFrame | None = None):
         self.key = key
-        self.spans = reusable(spans, "spans")
-        self._starts = self.spans if starts is None else starts
+        self.spans = spans if fits_broadcast(spans) else reusable(spans, "spans")
+        self._outline = self.spans.withColumn("is_open", F.isnull("end_day")) if outline is None else outline
 
     def join(self, rows: DataFrame, day: str, how: str, row_id: Sequence[str]) -> DataFrame:
-        """Pair each row with every span of its key that covers its `day`."""
+        """Pair each row with every span of its key that covers its `day`. `how` is `inner` or `left`."""
         spans, keys = self.spans, [self.key]
-        if not is_small(rows) and self._busy_keys:
-            is_busy = F.xxhash64(self.key).isin([key.hash for key in self._busy_keys])
-            periods = F.sequence(self._period("first_day"), self._period("end_day"))
-            spans = spans.withColumn("_period", F.explode(F.when(is_busy, periods).otherwise(F.lit([0]))))
-            rows = rows.withColumn("_period", F.when(is_busy, self._period(day)).otherwise(0))
-            keys.append("_period")
+        busy_keys = [] if is_small(rows) else self._busy_keys
+        if hashes := [key.hash for key in busy_keys if not key.is_crowded]:
+            by_period = F.xxhash64(self.key).isin(hashes)
+            rows = rows.withColumn("_period", F.when(by_period, F.pmod(_period(day), PERIOD_CYCLE)).otherwise(0))
+            spans, keys = _per_period(spans, by_period), [self.key, "_period"]
         covers = F.expr(f"first_day <= `{day}` AND (end_day IS NULL OR `{day}` < end_day)")
-        return lookup_join(rows, spans, keys, how, row_id, covers).drop("_period", "first_day", "end_day")
+        if any(key.is_crowded for key in busy_keys):
+            joined = many_to_many_join(rows, spans, keys, how, row_id, spans.columns, covers)
+        else:
+            joined = lookup_join(rows, spans, keys, how, row_id, covers)
+        return joined.drop("_period", "first_day", "end_day")
 
     @cached_property
     def _busy_keys(self) -> list[Row]:
-        """The `hash` and the `last_start` of the keys with the most spans."""
-        sizes = self._starts.where("first_day IS NOT NULL").groupBy(F.xxhash64(self.key).alias("hash")).agg(
-            F.count("*").alias("spans"), F.max(F.unix_date("first_day")).alias("last_start")
+        """The `hash` of each of the keys with the most spans, and whether it `is_crowded`."""
+        sizes = self._outline.groupBy(F.xxhash64(self.key).alias("hash")).agg(
+            F.count("*").alias("spans"), (F.count_if("is_open") > F.count("*") * CROWDED_SHARE).alias("is_crowded")
         )
         return sizes.where(F.col("spans") > BUSY_SPANS).orderBy(F.desc("spans")).take(MAX_HOT_KEYS)
 
-    def _period(self, day: str) -> Column:
-        """The period of the last start stands for all later ones, and for an open end."""
-        last_start = max(key.last_start for key in self._busy_keys)
-        return F.floor(F.least(F.unix_date(day), F.lit(last_start)) / PERIOD_DAYS)
+
+def _period(day: str) -> Column:
+    return F.floor(F.unix_date(day) / PERIOD_DAYS)
+
+
+def _per_period(spans: DataFrame, is_split: Column) -> DataFrame:
+    """Copy each span that is split into every period of the cycle that it touches."""
+    first = _period("first_day")
+    periods = F.sequence(first, F.least(_period("end_day"), first + PERIOD_CYCLE - 1))
+    copies = spans.withColumn("_period", F.explode(F.when(is_split, periods).otherwise(F.lit([0]))))
+    return copies.withColumn("_period", F.pmod("_period", PERIOD_CYCLE))

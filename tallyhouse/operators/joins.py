@@ -95,7 +95,7 @@ def many_to_many_join(
     condition: Column | None = None,
 ) -> DataFrame:
     """A join in which a key may be hot on either side. Each pair meets in exactly one task."""
-    if is_small(right) or not (hot := HotKeys.find(right, keys, right_id)):
+    if is_small(right) or fits_broadcast(right) or not (hot := HotKeys.find(right, keys, right_id)):
         return lookup_join(left, right, keys, how, left_id, condition)
     dealt, copied = hot.salted(right, left, "_right_salt")
     pairs = lookup_join(copied, dealt, [*keys, "_right_salt"], "inner", left_id, condition).drop("_right_salt")
@@ -103,7 +103,8 @@ def many_to_many_join(
         return pairs
     # No single task sees all copies of a left row, so none can tell that it has no partner.
     pairs = materialize(pairs, "pairs")
-    unmatched = left.join(pairs.select(*left_id).distinct(), list(left_id), "left_anti")
+    left_row = list(dict.fromkeys([*keys, *left_id]))
+    unmatched = left.join(pairs.select(*left_row).distinct(), left_row, "left_anti")
     return pairs.unionByName(unmatched, allowMissingColumns=True)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import catalog
 from tallyhouse.catalog import TableSpec
+from tallyhouse.operators.intervals import SpanLookup
 from tallyhouse.rules import customers, orders, payments, profiles, rates, star
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.storage.tables import Lake
@@ -72,13 +73,17 @@ class Books:
         """`versions` with the country of the customer record."""
         return profiles.reconcile_country(profiles.with_customer_country(self.versions, self.customers))
 
+    @cached_property
+    def profile_lookup(self) -> SpanLookup:
+        return star.profile_lookup(self.versions, uncut=self.raw_versions)
+
     @cached_property
     def orders_in_dollars(self) -> DataFrame:
         return rates.in_dollars(self.orders, self.rates)
 
     @cached_property
     def fact(self) -> DataFrame:
-        return star.order_fact(self.orders, star.profile_lookup(self.versions), self.rates)
+        return star.order_fact(self.orders, self.profile_lookup, self.rates)
 
 
 def _stored(spec: TableSpec) -> cached_property[DataFrame]:

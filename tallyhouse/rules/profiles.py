@@ -63,19 +63,23 @@ def close_at_next_start(versions: DataFrame) -> DataFrame:
     return versions.withColumns({"effective_to": end, "is_current": F.isnotnull("effective_from") & end.isNull()})
 
 
-def covering(versions: DataFrame, *columns: str) -> SpanLookup:
-    """A lookup of the given columns from the versions in force at 00:00 of a day."""
-    return _lookup(versions.select("customer_id", "effective_from", "effective_to", *columns), versions)
+def covering(versions: DataFrame, *columns: str, uncut: DataFrame | None = None) -> SpanLookup:
+    """A lookup of the given columns from the versions in force at 00:00 of a day.
+
+    If the versions are not stored, their `uncut` source spares cutting them just to count them.
+    """
+    outline = None if uncut is None else uncut.withColumn("is_open", F.isnull("effective_to"))
+    return _lookup(versions.select("customer_id", "effective_from", "effective_to", *columns), outline)
 
 
 def with_highest_risk(orders: DataFrame, versions: DataFrame) -> DataFrame:
     """Each order once, with the highest `risk_score` among the versions that cover it; else null."""
-    return _lookup(_risk_timeline(versions), versions).join(orders, "order_date", "left", row_id=["order_id"])
+    lookup = _lookup(_risk_timeline(versions), outline=versions.withColumn("is_open", F.lit(False)))
+    return lookup.join(orders, "order_date", "left", row_id=["order_id"])
 
 
-def _lookup(periods: DataFrame, versions: DataFrame) -> SpanLookup:
-    starts = versions.selectExpr("customer_id", "date(effective_from) AS first_day")
-    return SpanLookup(day_spans(periods, "effective_from", "effective_to"), "customer_id", starts)
+def _lookup(periods: DataFrame, outline: DataFrame | None) -> SpanLookup:
+    return SpanLookup(day_spans(periods, "effective_from", "effective_to"), "customer_id", outline)
 
 
 def _risk_timeline(versions: DataFrame) -> DataFrame:

@@ -17,9 +17,9 @@ PROFILE_COLUMNS = ("segment", "kyc_status", "risk_score")
 NO_SEGMENT = "N/A"
 
 
-def profile_lookup(versions: DataFrame) -> SpanLookup:
-    """The customer history in the form that `order_fact` joins to."""
-    return covering(versions, *PROFILE_COLUMNS)
+def profile_lookup(versions: DataFrame, uncut: DataFrame | None = None) -> SpanLookup:
+    """The customer history in the form that `order_fact` joins to; see `covering`."""
+    return covering(versions, *PROFILE_COLUMNS, uncut=uncut)
 
 
 def enriched(orders: DataFrame, profiles: SpanLookup, rates: DataFrame) -> DataFrame:

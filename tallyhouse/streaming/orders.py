@@ -53,7 +53,7 @@ class FactBuilder:
         self.loader, self.profiles, self.rates = in_parallel(
             lake.spark,
             lambda: OrderLoader(books, lake, job),
-            lambda: star.profile_lookup(books.versions),
+            lambda: books.profile_lookup,
             lambda: reusable(books.rates, "rates"),
         )
 

@@ -105,13 +105,15 @@ def test_each_pair_meets_once_when_a_key_is_hot_on_both_sides(skewed, how):
     assert_same_rows(joined, rows_of(plain.drop("other_key")))
 
 
-def test_rows_meet_exactly_the_versions_in_force_at_their_midnight(spark):
+@pytest.mark.parametrize("open_versions", [1, BUSY_SPANS], ids=["by period", "crowded"])
+def test_rows_meet_exactly_the_versions_in_force_at_their_midnight(spark, open_versions):
     draw, origin = random.Random(4), datetime(2025, 1, 1)
-    versions = [("busy", -1, None, None), ("busy", -2, origin + timedelta(days=100), None)]
+    versions = [("busy", -1, None, None), ("busy", -2, datetime(1, 1, 1), origin), ("busy", -3, datetime.max, None)]
+    versions += [("busy", 1000 + no, origin + timedelta(days=210 + no), None) for no in range(open_versions)]
     for no in range(4 * BUSY_SPANS):
         start = origin + timedelta(hours=12 * draw.randrange(400))
         versions.append((draw.choice(["busy"] * 9 + ["calm"]), no, start, start + timedelta(draw.randint(-2, 40) / 2)))
-    days = [(key, origin + timedelta(days=no)) for key in ("busy", "calm", "new") for no in range(-5, 260)]
+    days = [(key, origin + timedelta(days=no)) for key in ("busy", "calm", "new") for no in range(-5, 600)]
 
     history = frame(spark, versions, key="string", version="int", start=TIMESTAMP, end=TIMESTAMP)
     rows = frame(spark, [(key, day.date()) for key, day in days], key="string", day="date")
