@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import first_midnight_from
 from tallyhouse.operators.joins import MAX_HOT_KEYS, lookup_join, many_to_many_join
-from tallyhouse.operators.sizing import is_small
+from tallyhouse.operators.sizing import fits_broadcast, is_small
 from tallyhouse.storage.scratch import reusable
 
 # A key with more spans than this is busy, and also crowded if more than this share of them is open.

@@ -130,7 +130,7 @@ def stream_high_risk_orders(
     with scratch_scope(spark):
         versions = profiles.close_at_next_start(profiles.with_next_start(extracts.read(catalog.RAW_PROFILES)))
         risky = versions.where(profiles.is_high_risk() | (F.col("kyc_status") == FAILED_KYC))
-        lookup = profiles.covering(risky, "profile_id", "risk_score", "kyc_status")
+        lookup = profiles.covering(reusable(risky, "risky"), "profile_id", "risk_score", "kyc_status")
 
         def take_batch(batch: DataFrame, batch_no: int) -> None:
             alerts.commit(batch_no, lookup.join(batch, "order_date", "inner", row_id=["arrival_no"]))
