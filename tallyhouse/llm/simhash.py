@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,8 @@ from tallyhouse.storage.scratch import materialize
 # So many fingerprints are held against a tile at once, and so many hashes are spread into bits at once.
 _STRIP_ROWS = 32
 _VOTE_ROWS = 1 << 15
+_LINKS_PER_TASK = 500_000
+_LINK = "one long, other long"
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -101,9 +103,10 @@ def fingerprint_links(distinct: DataFrame, radius: int, room_rows: int = 16_384,
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             links = [_tile_links(one.values.to_numpy(), other.values.to_numpy(), radius) for one, other in zip(*batch)]
-            yield pa.record_batch(list(np.hstack(links)), names=["one", "other"])
+            yield pa.record_batch(list(_spanning_forest(np.hstack(links))), names=["one", "other"])
 
-    return pairs.select("tile", "other_tile").mapInArrow(compare, "one long, other long")
+    links = materialize(pairs.select("tile", "other_tile").mapInArrow(compare, _LINK), "fingerprint-links")
+    return links.coalesce(links.count() // _LINKS_PER_TASK + 1).mapInArrow(_merge_forests, _LINK)
 
 
 def _grouped_fingerprints(rows: DataFrame, radius: int) -> DataFrame:
@@ -147,7 +150,24 @@ def _tile_links(tile: np.ndarray, other: np.ndarray, radius: int) -> np.ndarray:
         for start in range(0, len(left), _STRIP_ROWS)
     ]
     rows, columns = np.divmod(np.concatenate(hits), len(right))
-    nodes, ends = np.unique(np.concatenate([tile[rows], other[columns]]), return_inverse=True)
+    return _spanning_forest(np.stack([tile[rows], other[columns]]))
+
+
+def _merge_forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Contract a bounded number of links at a time into stars, which saves the cluster passes over them."""
+    held, size = [], 0
+    for batch in chain(batches, [None]):
+        if held and (batch is None or size >= _LINKS_PER_TASK):
+            yield pa.record_batch(list(_spanning_forest(np.hstack(held))), names=["one", "other"])
+            held, size = [], 0
+        if batch is not None:
+            held.append([column.to_numpy() for column in batch])
+            size += len(batch)
+
+
+def _spanning_forest(links: np.ndarray) -> np.ndarray:
+    """A link from each node to the smallest one that it is connected to."""
+    nodes, ends = np.unique(links, return_inverse=True)
     ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
     while (ends := ends[:, ends[0] != ends[1]]).size:
         np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
