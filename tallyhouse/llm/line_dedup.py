@@ -34,7 +34,7 @@ def keep_bitmaps(docs: DataFrame, min_documents: int = 1, keep_first: bool = Tru
     dropped = _dropped_lines(lines.where("hash_high IS NOT NULL").drop("n_lines"), min_documents, keep_first)
     # The position after a document's last line ends its last run, and gives every document a row.
     ends = lines.where("line_no = 0").select("document", F.col("n_lines").alias("line_no"))
-    gaps = dropped.union(ends).groupBy("document").agg(F.sort_array(F.collect_list("line_no")).alias("gaps"))
+    gaps = dropped.union(ends).groupBy("document").agg(F.sort_array(F.collect_set("line_no")).alias("gaps"))
     return gaps.select(
         "document",
         F.element_at("gaps", -1).cast("long").alias("n_lines"),
@@ -87,12 +87,12 @@ def _dropped_lines(lines: DataFrame, min_documents: int, keep_first: bool) -> Da
     )
     ranged = sliced.repartitionByRange(*_HASH, "slice").sortWithinPartitions(*_HASH, "slice", "document", "line_no")
     run = Window.partitionBy(*_HASH, "slice").orderBy("document", "line_no")
-    streamed = ranged.withColumn("previous", F.lag("document").over(run))
+    streamed = ranged.withColumns({"previous": F.lag("document").over(run), "occurrence": F.rank().over(run)})
     opens_document = ~F.col("document").eqNullSafe(F.col("previous"))
     n_documents = F.count_if(opens_document).over(run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     frequent = streamed.withColumn("n_documents", n_documents).where(f"is_hot OR n_documents >= {min_documents}")
     if keep_first:
-        frequent = frequent.where("previous IS NOT NULL OR slice IS NOT NULL")
+        frequent = frequent.where("occurrence > 1 OR slice IS NOT NULL")
     return frequent.select("document", "line_no")
 
 
