@@ -90,6 +90,8 @@ CUSTOMER_FILES = TableSpec("raw", "customer_files", DELIVERED_FILE)
 ORDER_FILES = TableSpec("raw", "order_files", DELIVERED_FILE)
 CUSTOMER_RECORDS = TableSpec("raw", "customer_records", {**RECORD_POSITION, **CUSTOMER_FIELDS})
 ORDER_RECORDS = TableSpec("raw", "order_records", {**RECORD_POSITION, **RAW_ORDER_FIELDS})
+UNDECLARED_FIELDS = "array<struct<field_name:string,json_type:string,value_json:string,value_text:string>>"
+WHOLE_ORDER_RECORDS = TableSpec("raw", "order_records", {**ORDER_RECORDS.columns, "undeclared": UNDECLARED_FIELDS})
 PROFILE_CHANGES = TableSpec(
     "raw",
     "profile_changes",
@@ -132,6 +134,18 @@ REPEATED_DIMENSION_CUSTOMERS = TableSpec(
 UNUSABLE_ORDER_CHANGES = TableSpec("quarantine", "unusable_order_changes", {**ORDER_RECORDS.columns, **ISSUE})
 UNUSABLE_CUSTOMER_CHANGES = TableSpec("quarantine", "unusable_customer_changes", {**CUSTOMER_RECORDS.columns, **ISSUE})
 
+
+def rejects_of(source: TableSpec) -> TableSpec:
+    """The records of an extract that cannot be read."""
+    columns = {"source_file": "string", "row_no": "bigint", "text": "string", **ISSUE}
+    return TableSpec("quarantine", f"rejected_{source.name}", columns)
+
+
+def undeclared_of(source: TableSpec) -> TableSpec:
+    """The fields of an extract that its table does not declare. `row_no` is the ordinal of their row."""
+    return TableSpec("raw", f"undeclared_{source.name}", {"row_no": "bigint", "field_name": "string", "value": "string"})
+
+
 # Normalized zone: keys and foreign keys are validated on every load.
 
 CUSTOMERS = TableSpec("normalized", "customers", {**ARRIVAL, **CUSTOMER_FIELDS}, key=("customer_id",))
@@ -226,11 +240,20 @@ ORDER_LINES = TableSpec(
 # Tables that merge jobs keep up to date batch by batch.
 
 MERGED_ORDERS = TableSpec("merged", "orders", {**ORDER_FIELDS, **ORIGIN, **RECORD_POSITION}, key=("order_id",))
-MERGED_CUSTOMERS = TableSpec("merged", "customers", {**CUSTOMER_FIELDS, **ORIGIN}, key=("customer_id",))
+# Each detail of a customer remembers the delivered record that it came from.
+DETAIL_SOURCES = {f"{name}_from": "struct<file_no:bigint,record_no:int>" for name in list(CUSTOMER_FIELDS)[1:]}
+MERGED_CUSTOMERS = TableSpec(
+    "merged", "customers", {**CUSTOMER_FIELDS, **ORIGIN, **DETAIL_SOURCES}, key=("customer_id",)
+)
+FIRST_ORDER_ARRIVALS = TableSpec(
+    "merged", "first_order_arrivals", {"order_id": "string", **ARRIVAL, "order_date": "date"}, key=("order_id",)
+)
 MERGED_PROFILES = TableSpec(
     "merged", "customer_profile", {**ORIGIN, "origin_id": "bigint", **PROFILE_VERSION}, key=("origin", "origin_id")
 )
-MERGED_PAYMENT_TOTALS = TableSpec("merged", "payment_totals", {**PAYMENT_TOTALS.columns, **ORIGIN}, key=("order_id",))
+MERGED_PAYMENT_TOTALS = TableSpec(
+    "merged", "payment_totals", {**PAYMENT_TOTALS.columns, **ORIGIN, **LANDED, **ARRIVAL}, key=("order_id",)
+)
 
 # The audit log of daily runs.
 

@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 from tallyhouse.catalog import MONEY_TOTAL
 from tallyhouse.functions.dates import PAYMENT_DATE_FORMATS, parse_date
 from tallyhouse.functions.money import parse_amount
+from tallyhouse.operators.dedupe import keep_first
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.parsing import computed_once
 
+# What a payment's order id turns out to be.
+PLACED, CATCH_ALL, UNKNOWN_ORDER, NO_ORDER_ID = "PLACED", "CATCH_ALL", "UNKNOWN_ORDER", "NO_ORDER_ID"
+# An order is used as a catch-all if it was paid several times over, in more payments than a slip explains.
+CATCH_ALL_TIMES_PAID, CATCH_ALL_PAYMENTS = 3, 10
+
 
 def payment_date() -> Column:
     """The raw `payment_date` text as a date. Dates with slashes are always day-first."""
@@ -27,6 +33,12 @@ def naming_an_order(raw: DataFrame) -> DataFrame:
     return raw.where("order_id IS NOT NULL")
 
 
+def first_per_id(sheet: DataFrame) -> DataFrame:
+    """The first arrival of each `payment_id`. Rows without one are no copies of each other, and all stay."""
+    apart = sheet.withColumn("_own", F.when(F.isnull("payment_id"), F.col("arrival_no")))
+    return keep_first(apart, ["payment_id", "_own"], ["arrival_no"]).drop("_own")
+
+
 def typed(payments: DataFrame) -> DataFrame:
     """Read date and amount. An unreadable value becomes null and never drops its row."""
     return payments.withColumns({"payment_date": payment_date(), "paid_amount": paid_amount()})
@@ -44,12 +56,13 @@ def with_their_order(payments: DataFrame, orders: DataFrame, *order_columns: str
     return lookup_join(payments, orders.select("order_id", *order_columns), ["order_id"], how, row_id=["arrival_no"])
 
 
-def totals(payments: DataFrame) -> DataFrame:
-    """Per order: the sum paid (null if no amount is readable), the latest date and the count."""
+def totals(payments: DataFrame, *more: Column) -> DataFrame:
+    """Per order: the sum paid (null if no amount is readable), the latest date, the count and any `more`."""
     return payments.groupBy("order_id").agg(
         F.sum("paid_amount").alias("total_paid_amount"),
         F.max("payment_date").alias("last_payment_date"),
         F.count("*").alias("payment_count"),
+        *more,
     )
 
 
@@ -67,3 +80,19 @@ def add_totals(earlier: DataFrame, later: DataFrame) -> DataFrame:
         F.sum("payment_count").alias("payment_count"),
         F.count("*").alias("parts"),
     )
+
+
+def order_standing(raw_orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Each `order_id` of the extract, loaded or not, and whether its typed payments show that it `is_catch_all`."""
+    amounts = naming_an_order(raw_orders).groupBy("order_id").agg(F.max(F.abs("amount")).alias("amount"))
+    evidence = f"payment_count >= {CATCH_ALL_PAYMENTS} AND total_paid_amount > {CATCH_ALL_TIMES_PAID} * amount"
+    paid = amounts.join(totals(payments), "order_id", "left")
+    return paid.selectExpr("order_id", f"({evidence}) IS true AS is_catch_all")
+
+
+def with_placement(payments: DataFrame, standing: DataFrame) -> DataFrame:
+    """Add each payment's `placement`, by the `order_standing` of the order that it names."""
+    placement = F.when(F.isnull("order_id"), NO_ORDER_ID).when(F.isnull("is_catch_all"), UNKNOWN_ORDER)
+    placement = placement.when(F.col("is_catch_all"), CATCH_ALL).otherwise(PLACED)
+    joined = lookup_join(payments, standing, ["order_id"], "left", row_id=["arrival_no"])
+    return joined.withColumn("placement", placement).drop("is_catch_all")

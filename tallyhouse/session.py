@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextvars
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -21,6 +22,10 @@ TUNING = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_settings_lock = threading.Lock()
+# For each session and setting in use: the caller's own value, then that of each open block.
+_settings_in_use: dict[tuple[SparkSession, str], list[str | None]] = {}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session tuned for these jobs. Under spark-submit, leave `master` unset."""
@@ -30,18 +35,24 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside the block, then restore the caller's."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+    """Apply SQL settings inside the block. The caller's return when the last block, of any thread, has ended."""
+    with _settings_lock:
+        for key, value in settings.items():
+            _settings_in_use.setdefault((spark, key), [spark.conf.get(key, None)]).append(value)
+            spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _settings_lock:
+            for key, value in settings.items():
+                values = _settings_in_use[spark, key]
+                del values[-1 - values[::-1].index(value)]
+                if values[-1] is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, values[-1])
+                if len(values) == 1:
+                    del _settings_in_use[spark, key]
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:

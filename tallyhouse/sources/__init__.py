@@ -1 +1 @@
-"""Reading extracts and deliveries: Parquet, CSV, JSON, workbooks and database tables."""
+"""Reading extracts and deliveries: Parquet, CSV, JSON and database tables."""

@@ -19,7 +19,8 @@ from tallyhouse.storage.scratch import materialize
 
 BYTE_ORDER_MARK = "\ufeff"
 # A quoted or a bare CSV field. The quantifiers are possessive so that long fields need no stack.
-CSV_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+'
+QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
+CSV_FIELD = rf'{QUOTED_FIELD}|(?!")[^,]*+'
 
 
 def is_accepted() -> Column:
@@ -41,7 +42,7 @@ def customer_records(files: DataFrame) -> DataFrame:
     """
     lines = F.array_remove(F.split(F.ltrim("content", F.lit(BYTE_ORDER_MARK)), r"\r?\n"), "")
     numbered = files.select("file_no", F.posexplode(lines).alias("record_no", "line")).where("record_no > 0")
-    split = computed_once(numbered.withColumn("fields", _csv_fields(F.col("line"))), "fields")
+    split = computed_once(numbered.withColumn("fields", csv_fields(F.col("line"))), "fields")
     issue = F.when(F.isnull("fields"), "BAD_QUOTING").when(F.size("fields") != len(CUSTOMER_FIELDS), "FIELD_COUNT")
     return split.select(
         "file_no",
@@ -52,7 +53,7 @@ def customer_records(files: DataFrame) -> DataFrame:
     )
 
 
-def _csv_fields(line: Column) -> Column:
+def csv_fields(line: Column) -> Column:
     """The unquoted fields of a line; null if a quote is left open or is followed by more text."""
 
     def unquoted(field: Column) -> Column:
@@ -103,7 +104,7 @@ def json_objects(files: DataFrame) -> DataFrame:
 def order_records(files: DataFrame) -> DataFrame:
     """The records of JSON files as typed raw orders, parsed once and stored.
 
-    Unknown fields are ignored, and missing or mistyped ones are null.
+    Missing or mistyped fields are null, and those that no schema declares are listed in `undeclared`.
     """
     fields = F.col("fields")
     amount = F.coalesce(
@@ -111,10 +112,23 @@ def order_records(files: DataFrame) -> DataFrame:
     )
     items = F.transform(F.transform(variants.as_list(fields["items"]), variants.as_object), _order_item)
     columns = {name: fields[name].try_cast("string") for name in RAW_ORDER_FIELDS} | {"amount": amount, "items": items}
+    others = F.map_filter(fields, lambda name, _: ~name.isin(*RAW_ORDER_FIELDS))
+    columns["undeclared"] = F.transform(F.map_entries(others), _undeclared_field)
     with session_settings(files.sparkSession, variants.JSON_SETTINGS):
         return materialize(json_objects(files).withColumns(columns).drop("fields", "ingested_at"), "order-records")
 
 
+def _undeclared_field(entry: Column) -> Column:
+    value = entry["value"]
+    kind = F.coalesce(variants.json_type(value), F.lit("null"))
+    return F.struct(
+        entry["key"].alias("field_name"),
+        kind.alias("json_type"),
+        F.coalesce(F.to_json(value), F.lit("null")).alias("value_json"),
+        F.when(kind.isin("string", "boolean"), value.try_cast("string")).alias("value_text"),
+    )
+
+
 def _order_item(item: Column) -> Column:
     typed = F.struct(
         variants.as_string(item["sku"]).alias("sku"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import catalog
 from tallyhouse.catalog import TableSpec
-from tallyhouse.sources.formats import READERS, read_jdbc, read_parquet
+from tallyhouse.sources.formats import Extract, read_csv, read_jdbc, read_json, read_parquet, read_whole_parquet
 from tallyhouse.storage import filesystem
 from tallyhouse.storage.tables import empty
 
@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 EXPORT_NAMES = {
     catalog.RAW_CUSTOMERS.name: ("customers.csv",),
     catalog.RAW_ORDERS.name: ("orders.json.json", "orders.json"),
-    catalog.RAW_PAYMENTS.name: ("payments.xlsx", "payments.csv"),
+    catalog.RAW_PAYMENTS.name: ("payments.csv",),
     catalog.RAW_PROFILES.name: ("customer_profile.csv",),
     catalog.RAW_RATES.name: ("raw_fx_rates_daily.csv", "fx_rates_daily.csv"),
 }
@@ -48,25 +48,40 @@ class Extracts:
     """The extracts in one folder. Unless a database is named, its tables are looked for there too.
 
     Any one source may be missing. A missing folder is an error, so that a mistyped path cannot
-    empty the warehouse.
+    empty the warehouse. Quoted CSV fields may hold line breaks only with `multiline_csv`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, database: Database | None = None):
+    def __init__(self, spark: SparkSession, folder: str, database: Database | None = None, multiline_csv: bool = False):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.database = database or Database(self.folder)
+        self.multiline_csv = multiline_csv
 
     def read(self, spec: TableSpec) -> DataFrame:
-        """The extract with its declared columns. A missing source counts as empty."""
+        """The readable rows of the extract, with their declared columns. A missing source counts as empty."""
+        location = self.locate(spec)
+        if location and not location.endswith((".csv", ".json")):
+            return read_parquet(self.spark, location, spec)
+        extract = self.read_whole(spec)
+        if extract.rejects is not None and (rejected := extract.rejects.count()):
+            log.warning("%d records of %s cannot be read; landing it would quarantine them", rejected, location)
+        return extract.rows
+
+    def read_whole(self, spec: TableSpec) -> Extract:
+        """The rows of the extract, together with its rejected records and undeclared fields."""
         if self._is_behind_jdbc(spec):
             options = {**self.database.options, "url": self.database.location}
             return read_jdbc(self.spark, options, DATABASE_TABLES[spec.name], spec)
         if location := self.locate(spec):
-            return READERS.get(location.rpartition(".")[2], read_parquet)(self.spark, location, spec)
+            if location.endswith(".csv"):
+                return read_csv(self.spark, location, spec, self.multiline_csv)
+            return (read_json if location.endswith(".json") else read_whole_parquet)(self.spark, location, spec)
+        if spec is catalog.RAW_PAYMENTS and filesystem.exists(self.spark, f"{self.folder}/payments.xlsx"):
+            raise ValueError("workbooks are not read; export payments.xlsx as payments.csv")
         if not filesystem.exists(self.spark, self.folder):
             raise FileNotFoundError(f"there is no folder of extracts at {self.folder}")
         log.warning("skipping %s, which is missing", spec.name)
-        return empty(self.spark, spec)
+        return Extract(empty(self.spark, spec))
 
     def locate(self, spec: TableSpec) -> str | None:
         """The first file, or folder of files, that exists. A name without an extension is Parquet.
@@ -76,7 +91,7 @@ class Extracts:
         if self._is_behind_jdbc(spec):
             return None
         folder = self.database.location if spec.name in DATABASE_TABLES else self.folder
-        own_names = [f"{spec.name}.{extension}" for extension in READERS]
+        own_names = [f"{spec.name}.{extension}" for extension in ("parquet", "csv", "json")]
         names = (*own_names, spec.name, *EXPORT_NAMES.get(spec.name, ()), f"{spec.zone}/{spec.name}")
         locations = (f"{folder}/{name}" for name in names)
         return next((location for location in locations if filesystem.exists(self.spark, location)), None)

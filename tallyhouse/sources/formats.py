@@ -1,65 +1,115 @@
-"""One reader per source format. Each returns exactly the declared columns, and infers nothing.
+"""One reader per source format. Each gives the declared columns, infers nothing and loses nothing.
 
-Text formats and databases rarely number their rows. Where the declared ordinal is missing, rows
-are numbered by their place in the source, which is what "the first arrival" later refers to.
+A record that cannot be read is set aside with an issue code, and fields that no schema declares
+are kept as text. Text formats and databases rarely number their rows. Where the declared ordinal is
+missing, rows are numbered by their place in the source, which "the first arrival" later refers to.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.catalog import ITEMS, TIMESTAMP, TableSpec
+from tallyhouse.catalog import ITEMS, MONEY, TIMESTAMP, TableSpec
+from tallyhouse.functions import variants
 from tallyhouse.functions.text import strip
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ordered import GroupOrder, numbered
-from tallyhouse.sources.workbooks import sheet_rows
+from tallyhouse.session import session_settings
+from tallyhouse.sources.deliveries import BYTE_ORDER_MARK, QUOTED_FIELD, csv_fields
 from tallyhouse.storage.scratch import materialize
 
-# Quotes inside a quoted field are doubled.
-CSV_DIALECT = {"header": "true", "escape": '"'}
+_FIELD = rf'(?:{QUOTED_FIELD}|(?!")[^,\r\n]*+)'
+# A well-quoted record, which may span lines, or else a single line.
+_CSV_RECORD = rf"{_FIELD}(?:,{_FIELD})*+(?=[\r\n]|\z)|[^\r\n]++"
+_BLOCK = ["source_file", "block"]
 
-# Adds a column of the given name that numbers the rows in the order of their source.
-Numbering = Callable[[DataFrame, str], DataFrame]
+
+@dataclass(frozen=True)
+class Extract:
+    """What a source delivered. A part is None where the source cannot have any of it."""
+
+    rows: DataFrame
+    # The records that cannot be read, as in `catalog.rejects_of`.
+    rejects: DataFrame | None = None
+    # One row per record and undeclared field, as in `catalog.undeclared_of`.
+    undeclared: DataFrame | None = None
+    # Every record, accepted or not.
+    records: DataFrame | None = None
 
 
 def read_parquet(spark: SparkSession, location: str, spec: TableSpec) -> DataFrame:
+    """Only the declared columns, which needs no look at the files."""
     return spark.read.schema(spec.ddl).parquet(location)
 
 
-def read_csv(spark: SparkSession, location: str, spec: TableSpec) -> DataFrame:
-    """CSV with a header. Columns are matched by name; an empty field is null.
+def read_whole_parquet(spark: SparkSession, location: str, spec: TableSpec) -> Extract:
+    rows = read_parquet(spark, location, spec)
+    if not rows.inputFiles():
+        return Extract(rows)
+    return Extract(rows, undeclared=_undeclared_columns(spark.read.option("mergeSchema", True).parquet(location), spec))
 
-    A file can only be split over tasks if no quoted field spans lines, so that is checked first.
-    """
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
-    spans_lines = not spark.read.text(location).where(quotes % 2 == 1).isEmpty()
-    rows = spark.read.options(**CSV_DIALECT, multiLine=spans_lines, enforceSchema="false").csv(location)
-    return _declared(_with_place(rows), spec, _numbered_by_place)
 
+def read_csv(spark: SparkSession, location: str, spec: TableSpec, multiline: bool = False) -> Extract:
+    """CSV files, each with a header of its own. Columns are matched by name; an empty field is null.
 
-def read_json(spark: SparkSession, location: str, spec: TableSpec) -> DataFrame:
-    """One JSON array per file, or one object per line, as the first non-blank character tells.
-
-    Only files with an object per line can be split over tasks, so large extracts should use that.
+    Every line is a record, so files are split over tasks and a stray quote spoils one line. With
+    `multiline`, quoted fields may hold line breaks, and each file is read whole by one task.
     """
-    opening = spark.read.text(location).select(F.substring(strip("value"), 1, 1).alias("opening"))
-    first = opening.where("opening != ''").first()
-    reader = spark.read.option("multiLine", first is not None and first.opening == "[").option("mode", "FAILFAST")
-    # Every field is read as text, so that one mistyped value does not spoil the rest of its record.
-    rows = reader.schema(", ".join(f"{name} string" for name in spec.columns if name != spec.ordinal)).json(location)
-    return _declared(_with_place(rows), spec, _numbered_by_place)
-
+    if multiline:
+        files = _texts(spark.read.text(location, wholetext=True))
+        found = F.array_remove(F.regexp_extract_all("text", F.lit(_CSV_RECORD), 0), "")
+        lines = files.select(*_BLOCK, "written_at", F.posexplode(found).alias("row", "text"))
+    else:
+        lines = _texts(spark.read.text(location).where(~F.col("value").isin("", BYTE_ORDER_MARK)))
+    lines = _numbered_by_place(lines.withColumn("values", csv_fields(F.col("text"))))
+    names = F.transform(F.min_by("values", "place"), lambda name: F.lower(F.trim(name)))
+    headers = lines.groupBy("source_file").agg(F.min("place").alias("header_place"), names.alias("names"))
+    records = lookup_join(lines, materialize(headers, "headers"), ["source_file"], "inner", row_id=["place"])
+    issue = (
+        F.when(F.isnull("names"), "BAD_HEADER")
+        .when(F.isnull("values"), "BAD_QUOTING")
+        .when(F.size("values") != F.size("names"), "FIELD_COUNT")
+    )
+    values = F.transform("values", lambda value: F.when(value != "", value))
+    columns = {"issue": issue, "values": values, "place": F.col("place") - 1}
+    return _from_records(records.where("place > header_place").withColumns(columns), spec)
 
-def read_workbook(spark: SparkSession, location: str, spec: TableSpec) -> DataFrame:
-    """The first sheet of each workbook, whose first row names the columns."""
-    rows = sheet_rows(spark, location, [name for name in spec.columns if name != spec.ordinal])
-    return _declared(rows, spec, _numbered_by("_file", "_row"))
 
+def read_json(spark: SparkSession, location: str, spec: TableSpec) -> Extract:
+    """JSON files, each one array or one object per line, as its own first character tells.
 
-def read_jdbc(spark: SparkSession, options: Mapping[str, str], table: str, spec: TableSpec) -> DataFrame:
+    Only files with an object per line can be split over tasks, so large extracts should use that.
+    An array that is invalid, or too large for Spark's variant type, is a single reject.
+    """
+    lines = spark.read.text(location).where(strip("value") != "")
+    opening = F.min_by(F.substring(strip("text"), 1, 1), F.struct("block", "row")).alias("opening")
+    openings = _texts(lines.where("_metadata.file_block_start = 0")).groupBy("source_file").agg(opening)
+    # No longer than the list of files that Spark holds anyway.
+    is_array = F.col("_metadata.file_path").isin([name for name, _ in openings.where("opening = '['").collect()])
+
+    with session_settings(spark, variants.JSON_SETTINGS):
+        parsed = variants.parse_whole(F.col("text"))
+        elements = F.coalesce(variants.as_list(parsed), F.array(F.lit(None).cast("variant")))
+        arrays = _texts(spark.read.text(location, wholetext=True).where(is_array)).drop("row")
+        in_arrays = arrays.select("*", F.posexplode(elements).alias("row", "value"))
+        in_arrays = in_arrays.withColumn("text", F.coalesce(F.to_json("value"), "text"))
+        entries = _texts(lines.where(~is_array)).withColumn("value", parsed).unionByName(in_arrays)
+        records = entries.withColumn("fields", variants.as_object(F.col("value"))).withColumns(
+            {
+                "names": F.map_keys("fields"),
+                "values": F.transform(F.map_values("fields"), lambda value: value.try_cast("string")),
+                "issue": F.when(F.isnull("value"), "INVALID_JSON").when(F.isnull("fields"), "NOT_AN_OBJECT"),
+                "text": F.when(F.isnull("fields"), F.col("text")),
+            }
+        )
+        return _from_records(_numbered_by_place(records.drop("value", "fields")), spec)
+
+
+def read_jdbc(spark: SparkSession, options: Mapping[str, str], table: str, spec: TableSpec) -> Extract:
     """A whole database table, read in parallel ranges of its row id if it has one."""
 
     def load(**more: object) -> DataFrame:
@@ -74,60 +124,78 @@ def read_jdbc(spark: SparkSession, options: Mapping[str, str], table: str, spec:
             rows = load(
                 dbtable=table, partitionColumn=spec.ordinal, lowerBound=low, upperBound=high, numPartitions=ranges
             )
-    # A table has no order of its own, so rows without an id are numbered by their values.
-    return _declared(rows, spec, _numbered_by(*rows.columns))
-
-
-READERS = {"parquet": read_parquet, "csv": read_csv, "json": read_json, "xlsx": read_workbook}
-
-
-def _with_place(rows: DataFrame) -> DataFrame:
-    """Add where each row stands in its files, and when its file was written."""
-    return rows.selectExpr(
-        "*",
-        "_metadata.file_path AS _file",
-        "_metadata.file_block_start AS _block",
-        "monotonically_increasing_id() AS _row",
-        "_metadata.file_modification_time AS _written_at",
+    elif spec.ordinal:
+        # A table has no order of its own, so rows without an id are numbered by their values.
+        rows = numbered(rows, rows.columns, spec.ordinal)
+    values = {name: F.col(name) if name in _names(rows) else F.lit(None) for name in spec.columns}
+    return Extract(_declared(rows, values, spec), undeclared=_undeclared_columns(rows, spec))
+
+
+def _texts(scan: DataFrame) -> DataFrame:
+    """Each line or file as `text`, with where it stands and when its file was written."""
+    return scan.select(
+        F.ltrim("value", F.lit(BYTE_ORDER_MARK)).alias("text"),
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+        F.col("_metadata.file_modification_time").alias("written_at"),
     )
 
 
-def _numbered_by_place(rows: DataFrame, name: str) -> DataFrame:
-    """The rows of a block already count up, so only the blocks are sorted, and each shifts its rows."""
-    block = ["_file", "_block"]
+def _numbered_by_place(rows: DataFrame) -> DataFrame:
+    """Store the rows and add their `place`. Those of a block already count up, so only the blocks are sorted."""
     placed = materialize(rows, "placed")
-    blocks = placed.groupBy(*block).agg(F.count("*").alias("size"), F.max("_row").alias("last_row"))
+    blocks = placed.groupBy(*_BLOCK).agg(F.count("*").alias("size"), F.max("row").alias("last_row"))
     blocks = materialize(blocks.withColumn("extract", F.lit(0)), "blocks")
-    counted = GroupOrder.of(blocks, ["extract"], block).running_sum(blocks, last_number="size")
-    shifts = counted.selectExpr(*block, "last_number - last_row AS _shift")
-    return lookup_join(placed, shifts, block, "inner", row_id=["_row"]).withColumn(name, F.expr("_row + _shift"))
-
-
-def _numbered_by(*order_by: str) -> Numbering:
-    return lambda rows, name: numbered(rows, order_by, name)
+    counted = GroupOrder.of(blocks, ["extract"], _BLOCK).running_sum(blocks, last_number="size")
+    shifts = counted.selectExpr(*_BLOCK, "last_number - last_row AS shift")
+    shifted = lookup_join(placed, shifts, _BLOCK, "inner", row_id=["row"])
+    return shifted.withColumn("place", F.col("row") + F.col("shift"))
+
+
+def _from_records(records: DataFrame, spec: TableSpec) -> Extract:
+    """Sort out text records that have their field `names`, their `values`, a `place` and an `issue`."""
+    values = {name: F.get("values", F.array_position("names", name).cast("int") - 1) for name in spec.columns}
+    row_no = F.col("place")
+    if spec.ordinal:
+        row_no = values[spec.ordinal] = F.coalesce(values[spec.ordinal].try_cast("bigint"), "place")
+        if "ingested_at" in values:
+            in_utc = F.convert_timezone(None, F.lit("UTC"), F.col("written_at").cast(TIMESTAMP))
+            values["ingested_at"] = F.coalesce(values["ingested_at"], in_utc.cast("string"))
+    accepted = records.where("issue IS NULL")
+    others = F.filter(F.arrays_zip("names", "values"), lambda field: ~field["names"].isin(*spec.columns))
+    return Extract(
+        _declared(accepted, values, spec),
+        records.where("issue IS NOT NULL").withColumnRenamed("place", "row_no"),
+        accepted.select(row_no.alias("row_no"), F.inline(others).alias("field_name", "value")),
+        records,
+    )
 
 
 def _names(rows: DataFrame) -> set[str]:
     return {name.lower() for name in rows.columns}
 
 
-def _declared(rows: DataFrame, spec: TableSpec, number: Numbering) -> DataFrame:
-    """The declared columns. One that is absent is null, as is a number or list that does not fit its type."""
-    if spec.ordinal and spec.ordinal not in _names(rows):
-        rows = number(rows, spec.ordinal)
-    present = _names(rows)
-    columns = {
-        name: _read_as(F.col(name) if name in present else F.lit(None), kind) for name, kind in spec.columns.items()
-    }
-    if spec.ordinal and "ingested_at" in columns and "_written_at" in present:
-        in_utc = F.convert_timezone(None, F.lit("UTC"), F.col("_written_at").cast("timestamp_ntz"))
-        columns["ingested_at"] = F.coalesce(columns["ingested_at"], in_utc)
-    return rows.select(*(value.alias(name) for name, value in columns.items()))
+def _undeclared_columns(rows: DataFrame, spec: TableSpec) -> DataFrame | None:
+    fields = [
+        F.struct(F.lit(name.lower()).alias("field_name"), F.col(f"`{name}`").cast("string").alias("value"))
+        for name in rows.columns
+        if name.lower() not in spec.columns
+    ]
+    row_no = F.col(spec.ordinal) if spec.ordinal in _names(rows) else F.lit(None)
+    return rows.select(row_no.alias("row_no"), F.inline(F.array(*fields))) if fields else None
+
+
+def _declared(rows: DataFrame, values: Mapping[str, Column], spec: TableSpec) -> DataFrame:
+    """The declared columns. A number or list that does not fit its type is null."""
+    return rows.select(*(_read_as(values[name], kind).alias(name) for name, kind in spec.columns.items()))
 
 
 def _read_as(value: Column, kind: str) -> Column:
     if kind == ITEMS:
         return F.from_json(value.cast("string"), ITEMS)
+    if kind == MONEY:
+        return F.replace(value.cast("string"), F.lit(",")).try_cast(MONEY)
     if kind == "int":
         # Exports write whole numbers as 39.0 once a column has a gap.
         return value.try_cast("double").try_cast("int")

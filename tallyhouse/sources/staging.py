@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import TableSpec
-from tallyhouse.sources.formats import CSV_DIALECT
 
 # Naming the line separator keeps the parser from guessing it and rewriting line breaks in values.
 _STAGING = {
-    **CSV_DIALECT,
+    "header": "true",
+    "escape": '"',
     "multiLine": "true",
     "encoding": "UTF-8",
     "lineSep": "\n",
@@ -21,18 +21,23 @@ _STAGING = {
 
 
 def write_csv(rows: DataFrame, spec: TableSpec, folder: str) -> None:
-    """Overwrite the folder with CSV files that hold each list as JSON text in one field."""
+    """Overwrite the folder with CSV files that hold each list as JSON text, and booleans as 1 or 0."""
     as_text = {name: F.to_json(name, {"ignoreNullFields": "false"}) for name in _lists(spec)}
+    as_text |= {name: F.col(name).cast("int") for name in _flags(spec)}
     flat = rows.select(*spec.columns).withColumns(as_text)
     flat.write.mode("overwrite").options(**_STAGING, quoteAll="true").csv(folder)
 
 
 def read_csv(spark: SparkSession, spec: TableSpec, folder: str) -> DataFrame:
     """Read what `write_csv` wrote. Only empty text differs: it comes back as null."""
-    lists = _lists(spec)
-    schema = ", ".join(f"{name} {'string' if name in lists else kind}" for name, kind in spec.columns.items())
-    flat = spark.read.schema(schema).options(**_STAGING, mode="FAILFAST").csv(folder)
-    return flat.withColumns({name: F.from_json(name, spec.columns[name]) for name in lists})
+    typed = {name: F.from_json(name, spec.columns[name]) for name in _lists(spec)}
+    typed |= {name: F.col(name).cast("boolean") for name in _flags(spec)}
+    schema = ", ".join(f"{name} {'string' if name in typed else kind}" for name, kind in spec.columns.items())
+    return spark.read.schema(schema).options(**_STAGING, mode="FAILFAST").csv(folder).withColumns(typed)
+
+
+def _flags(spec: TableSpec) -> list[str]:
+    return [name for name, kind in spec.columns.items() if kind == "boolean"]
 
 
 def _lists(spec: TableSpec) -> list[str]:

@@ -1,7 +1,7 @@
 """Reading extracts in each format. All file contents, broken ones included, are made up for the tests."""
 
 import json
-import zipfile
+from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 
@@ -10,9 +10,11 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrameReader
 
 from tallyhouse import catalog
+from tallyhouse.plans.daily import daily_run
 from tallyhouse.session import session_settings
 from tallyhouse.sources.extracts import Database, Extracts
-from tests.support.compare import mapping, rows_of
+from tallyhouse.storage.tables import Lake
+from tests.support.compare import column, mapping, rows_of
 from tests.support.tables import frame
 
 ORDERS = [
@@ -20,30 +22,17 @@ ORDERS = [
     {"order_id": "O1", "amount": "free", "status": "open"},
 ]
 
-# The parts of a workbook with a header and two payments: shared, inline, date and number cells.
-WORKBOOK = {
-    "xl/sharedStrings.xml": "<sst><si><t>order_id</t></si><si><r><t>paid_</t></r><r><t>amount</t></r></si>"
-    '<si><t>payment_date</t></si><si><t xml:space="preserve"> O1 &amp; co</t></si></sst>',
-    "xl/styles.xml": '<styleSheet><cellXfs><xf numFmtId="0"/><xf numFmtId="14"/></cellXfs></styleSheet>',
-    "xl/worksheets/sheet1.xml": "<worksheet><sheetData>"
-    '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c><c r="C1" t="s"><v>2</v></c></row>'
-    '<row r="2"><c r="A2" t="s"><v>3</v></c><c r="B2" s="0"><v>84.6</v></c><c r="C2" s="1"><v>45658</v></c></row>'
-    '<row r="3"/>'
-    '<row r="4"><c r="B4" t="inlineStr"><is><t>1,500.75</t></is></c></row>'
-    "</sheetData></worksheet>",
-}
-
-
-def read(spark, folder, spec, *columns):
+
+def read(spark, folder, spec, *columns, **options):
     """The given columns of an extract, in its order of arrival."""
-    return Extracts(spark, folder).read(spec).orderBy(spec.ordinal).select(*columns).collect()
+    return Extracts(spark, folder, **options).read(spec).orderBy(spec.ordinal).select(*columns).collect()
 
 
 @pytest.mark.parametrize("gap", [" ", "\n"], ids=["one line", "two lines"])
 def test_csv_columns_are_matched_by_name_and_rows_numbered_in_file_order(spark, tmp_path, gap):
     content = f'\ufeffcountry,customer_id,name\r\nNA,C2,"Moss, ""A""{gap}second line"\r\n,C1, back\\slash \r\n'
     (tmp_path / "customers.csv").write_bytes(content.encode())
-    assert read(spark, tmp_path, catalog.RAW_CUSTOMERS, "*") == [
+    assert read(spark, tmp_path, catalog.RAW_CUSTOMERS, "*", multiline_csv=gap == "\n") == [
         (1, "C2", f'Moss, "A"{gap}second line', None, "NA", None),
         (2, "C1", " back\\slash ", None, None, None),
     ]
@@ -51,7 +40,7 @@ def test_csv_columns_are_matched_by_name_and_rows_numbered_in_file_order(spark,
 
 def test_a_large_csv_file_is_read_in_pieces_that_keep_their_order(spark, tmp_path):
     ids = [f"C{number * 7919 % 1000}" for number in range(1000)]
-    (tmp_path / "customers.csv").write_text("\n".join(["customer_id", *ids]))
+    (tmp_path / "customers.csv").write_text("\n".join(["customer_id", *ids, '"stray quote']))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         assert read(spark, tmp_path, catalog.RAW_CUSTOMERS, "arrival_no", "customer_id") == list(enumerate(ids, 1))
 
@@ -85,14 +74,45 @@ def test_json_is_read_in_either_layout(spark, tmp_path, content):
     ]
 
 
-def test_the_first_sheet_of_a_workbook_is_read_as_text(spark, tmp_path):
-    with zipfile.ZipFile(tmp_path / "payments.xlsx", "w") as workbook:
-        for name, xml in WORKBOOK.items():
-            workbook.writestr(name, xml)
-    assert read(spark, tmp_path, catalog.RAW_PAYMENTS, "arrival_no", *catalog.RAW_PAYMENT_FIELDS) == [
-        (1, " O1 & co", "2025-01-01", None, "84.6"),
-        (2, None, None, None, "1,500.75"),
-    ]
+def test_a_daily_run_lands_or_rejects_every_record_of_dirty_files(spark, tmp_path):
+    def order(no):
+        return {"order_id": f"O{no}", "customer_id": "C0", "order_date": "2025-01-02", "amount": "1,500.75", "via": no}
+
+    customers = [f'C{no},"Open quote,x' if no == 1 else f"C{no},Name,x" for no in range(10)]
+    files = {
+        "customers.csv": "\n".join(["customer_id,name,Shoe Size", *customers]),
+        "orders.json/a.json": json.dumps([*map(order, range(5)), 7], indent=1),
+        "orders.json/b c.json": "\n".join([*(json.dumps(order(no)) for no in range(5, 10)), "", '{"cut": ']),
+        "orders.json/d e.json": '[{"order_id": "cut off"},',
+        "payments.csv/a.csv": "order_id,paid_amount,payment_id\nO1,10,70\nO2,1,500.75,71\nunknown,1,72\n",
+        "payments.csv/b.csv": 'payment_id,order_id,paid_amount\n70,O1,99\n72,O3,1\n73,O3,"1,000"\n',
+    }
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(content)
+    lake = Lake(spark, tmp_path / "lake")
+    (day,) = daily_run(spark, tmp_path, lake.root).collect()
+    assert (day.total_revenue_raw, day.paid_exposure) == (Decimal("15007.50"), 1010)
+    assert mapping(lake.read(catalog.PAYMENTS), "payment_id", "paid_amount") == {70: 10, 73: 1000}
+
+    def outcome(spec):
+        undeclared = Counter(column(lake.read(catalog.undeclared_of(spec)), "field_name"))
+        return lake.read(spec).count(), sorted(column(lake.read(catalog.rejects_of(spec)), "issue")), undeclared
+
+    assert outcome(catalog.RAW_CUSTOMERS) == (9, ["BAD_QUOTING"], {"shoe size": 9})
+    assert outcome(catalog.RAW_ORDERS) == (10, ["INVALID_JSON", "INVALID_JSON", "NOT_AN_OBJECT"], {"via": 10})
+    assert outcome(catalog.RAW_PAYMENTS) == (5, ["FIELD_COUNT"], {"payment_id": 5})
+
+
+def test_undeclared_columns_of_a_table_are_kept_as_text(spark, tmp_path):
+    frame(spark, [(4, 0.5)], arrival_no="bigint", Rebate="double").write.parquet(f"{tmp_path}/raw_orders")
+    assert Extracts(spark, tmp_path).read_whole(catalog.RAW_ORDERS).undeclared.collect() == [(4, "rebate", "0.5")]
+
+
+def test_a_workbook_is_refused_and_not_taken_for_a_missing_sheet(spark, tmp_path):
+    (tmp_path / "payments.xlsx").touch()
+    with pytest.raises(ValueError, match="payments.csv"):
+        Extracts(spark, tmp_path).read(catalog.RAW_PAYMENTS)
 
 
 def test_the_first_location_that_exists_is_the_source(spark, tmp_path):
