@@ -12,12 +12,9 @@ from tallyhouse.catalog import MONEY, MONEY_TOTAL
 
 PLAIN_NUMBER = r"^-?[0-9]+(?:\.[0-9]+)?\z"
 
-# Division in binary floating point can land a hair below an exact half cent (0.02 / 0.8).
-# Stretching the quotient by two units in the last place lifts it just above, and is too little to
-# move any other quotient of ordinary size across a half.
-_HALF_CENT_GUARD = 1 + 2.0**-51
-# From this many cents on, the guard could itself change a result.
-_GUARDED_CENTS = 1e13
+# A quotient of doubles is off by far less than this share of itself.
+_DOUBLE_ERROR = 1e-14
+_EXACT_RATE = "decimal(26,16)"
 
 
 def parse_plain_number(text: Column) -> Column:
@@ -33,13 +30,16 @@ def parse_amount(column: str) -> Column:
 def to_dollars(amount: str, rate: str) -> Column:
     """Convert at a rate quoted per dollar, to the cent with halves away from zero.
 
-    Null if the amount is null or the rate is 0. Plain double arithmetic keeps this several
-    times cheaper than a decimal division.
+    Null if the amount is null or the rate is 0. Doubles are several times cheaper than decimals, so
+    only a quotient that they cannot tell from a half cent is settled in decimal.
     """
-    cents = f"try_divide(rint(double(`{amount}`) * 100), `{rate}`)"
-    stretched = f"{cents} * if(abs({cents}) < {_GUARDED_CENTS!r}D, {_HALF_CENT_GUARD!r}D, 1D)"
+    cents = f"try_divide(double(`{amount}`) * 100, `{rate}`)"
+    exact_rate = f"try_cast(abs(`{rate}`) AS {_EXACT_RATE})"
+    lifted, divisor = f"(abs(`{amount}`) * 200 + {exact_rate})", f"({exact_rate} * 2)"
+    settled = f"signum({cents}) * double(try_divide({lifted} - try_mod({lifted}, {divisor}), {divisor} * 100))"
+    is_near_half = f"0.5D - abs({cents} - rint({cents})) <= abs({cents}) * {_DOUBLE_ERROR!r}D"
     # Adding zero turns a negative zero into a plain one.
-    return F.expr(f"rint({stretched}) / 100 + 0D")
+    return F.expr(f"coalesce(if({is_near_half}, {settled}, NULL), rint({cents}) / 100) + 0D")
 
 
 def sum_money(amount: Column | str) -> Column:

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import among, lookup_join
 from tallyhouse.operators.ordered import GroupOrder
-from tallyhouse.plans.books import open_books
+from tallyhouse.plans.books import Books, open_books
 from tallyhouse.rules import payments, profiles, star
 from tallyhouse.storage.scratch import materialize, reusable
 
@@ -31,30 +31,42 @@ def _text_bin(text: str) -> str:
     return f"pmod(hash(lower(trim({text}))), {TEXT_BINS})"
 
 
+def _if_order_known(peers: str) -> str:
+    """Payments without a loaded order of their own are compared apart, so a trait that all lack adds nothing."""
+    return f"nvl2(order_date, {peers}, -1)"
+
+
 # Each trait of a payment: the peers it is compared among, and the bin it falls into.
 TRAITS = {
-    "share_of_order": ("0", _magnitude("try_divide(double(paid_amount), double(amount)) * 4")),
-    "days_to_pay": (RISK_BAND, _magnitude("datediff(payment_date, order_date) / 7")),
+    "share_of_order": (_if_order_known("0"), _magnitude("try_divide(double(paid_amount), double(amount)) * 4")),
+    "amount": (_if_order_known("0"), _magnitude("nvl2(order_date, NULL, double(paid_amount) / 100)")),
+    "days_to_pay": (_if_order_known(RISK_BAND), _magnitude("datediff(payment_date, order_date) / 7")),
     "days_to_land": ("0", _magnitude("datediff(date(ingested_at), payment_date) / 2")),
-    "instalments": ("0", _magnitude("payment_count")),
+    "instalments": (_if_order_known("0"), _magnitude("payment_count")),
     "method": ("0", _text_bin("payment_method")),
 }
 BINS = {f"{trait}_{part}": value for trait, cell in TRAITS.items() for part, value in zip(("peers", "bin"), cell)}
-PAYMENT_COLUMNS = ("arrival_no", "order_id", "payment_date", "paid_amount")
+PAYMENT_COLUMNS = ("arrival_no", "order_id", "payment_date", "paid_amount", "placement")
+# A payment with this score is about 8,000 times rarer than the most usual one.
+QUARANTINE_SCORE = 9.0
 
 
-def payments_in_context(orders: DataFrame, typed_payments: DataFrame, versions: DataFrame) -> DataFrame:
-    """The payments of loaded orders with what is known of that order and its customer's risk."""
-    counted = star.with_paid(orders, payments.totals(typed_payments)).where("payment_count > 0")
-    scored = profiles.with_highest_risk(counted, versions)
-    return payments.with_their_order(typed_payments, scored, "order_date", "amount", "payment_count", "risk_score")
+def payments_in_context(books: Books) -> DataFrame:
+    """Every payment with its `placement`, and what is known of its order unless that is a catch-all."""
+    sheet = books.payment_sheet
+    standing = materialize(payments.order_standing(books.order_amounts, sheet), "order-standing")
+    real_orders = among(books.orders, standing.where("NOT is_catch_all"), "order_id")
+    counted = star.with_paid(real_orders, payments.totals(sheet)).where("payment_count > 0")
+    context = profiles.with_highest_risk(counted, books.raw_versions)
+    context = context.select("order_id", "order_date", "amount", "payment_count", "risk_score")
+    return lookup_join(payments.with_placement(sheet, standing), context, ["order_id"], "left", ["arrival_no"])
 
 
-def ranked_anomalies(rows: DataFrame, quarantine_share: float = 0.01) -> DataFrame:
+def ranked_anomalies(rows: DataFrame, min_score: float = QUARANTINE_SCORE) -> DataFrame:
     """Every payment with its `anomaly_score`, the `main_trait` that adds most to it, and its `anomaly_rank`.
 
     Payments that fall into the same bins are of one kind. Only the kinds are scored and sorted, and
-    the payments of a kind share their rank. At most the given share is marked for `quarantine`.
+    the payments of a kind share their rank. All that reach `min_score` are marked for `quarantine`.
     """
     bins = (f"coalesce(int({value}), {UNKNOWN_BIN}) AS {name}" for name, value in BINS.items())
     binned = materialize(rows.selectExpr(*PAYMENT_COLUMNS, *bins), "binned")
@@ -66,7 +78,7 @@ def ranked_anomalies(rows: DataFrame, quarantine_share: float = 0.01) -> DataFra
         "anomaly_score",
         "main_trait",
         "so_far - count + 1 AS anomaly_rank",
-        f"so_far <= {int(binned.count() * quarantine_share)} AS quarantine",
+        f"anomaly_score >= {min_score} AS quarantine",
     )
     return lookup_join(binned, materialize(verdicts, "verdicts"), list(BINS), "inner", ["arrival_no"]).drop(*BINS)
 
@@ -88,8 +100,6 @@ def _scored(kinds: DataFrame) -> DataFrame:
     )
 
 
-def score_payment_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Learn what normal payments look like, and rank all loaded payments from the most unusual down."""
-    books = open_books(spark, source_dir)
-    sheet = payments.naming_an_order(books.payment_sheet)
-    return ranked_anomalies(payments_in_context(books.orders, sheet, books.raw_versions))
+def score_payment_anomalies(spark: SparkSession, source_dir: str, min_score: float = QUARANTINE_SCORE) -> DataFrame:
+    """Learn what normal payments look like, and rank all payments from the most unusual down."""
+    return ranked_anomalies(payments_in_context(open_books(spark, source_dir)), min_score)

@@ -1,103 +1,115 @@
-"""Proposing an order for the payments that the load cannot place."""
+"""Proposing an order for the payments that name none, an unknown one or a catch-all."""
 
 from __future__ import annotations
 
-from itertools import pairwise
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import MONEY
 from tallyhouse.functions.text import strip
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import among, lookup_join
 from tallyhouse.operators.ordered import GroupOrder
 from tallyhouse.plans.books import open_books
 from tallyhouse.rules import payments, star
-from tallyhouse.storage.scratch import materialize, reusable
+from tallyhouse.storage.scratch import materialize
 
-# No real order is paid in more instalments; one that has more is used as a catch-all.
-MAX_INSTALMENTS = 24
-# The edges, in days after an order, of the periods in which its payment is about equally likely to come.
-LAG_EDGES = (0, 4, 11, 31, 91)
+# From how many days after its order on a payment is how likely to come, per day. The last period is open.
+LIKELIHOOD_FROM_LAG = {-7: 1 / 200, 0: 1 / 4, 4: 1 / 7, 11: 1 / 20, 31: 1 / 60, 91: 1 / 2000}
+# How likely it is to come still earlier, and to be meant for none of the orders with its amount.
+EARLIER_LIKELIHOOD, NO_ORDER_LIKELIHOOD = 1 / 4000, 1 / 1000
 
 PAYMENT_COLUMNS = ("arrival_no", "order_id", "payment_date", "paid_amount")
 
 
-def proposals(orders: DataFrame, typed_payments: DataFrame) -> DataFrame:
+def proposals(orders: DataFrame, raw_orders: DataFrame, typed_payments: DataFrame) -> DataFrame:
     """Each payment with a missing, unknown or catch-all order id, and the order it was likely meant for.
 
+    A payment that names any other of the `raw_orders` stays with it, even if that order was not loaded.
     `method` is REPAIRED_ID if the id names an order once its spaces, its case and a zero typed for
     the letter O are put right. Otherwise it is OPEN_AMOUNT if the payment settles exactly what is
-    open on a recent order. `candidates` counts the orders that fit, of which the latest is
-    proposed, and `confidence` is its share of their likelihood.
+    open on one of the loaded `orders`, of any date. The likeliest is proposed, and `candidates`
+    counts those near enough in time to beat chance. `confidence` falls with the distance, with
+    rival orders, and with other payments that claim the same amount, which together get at most 1.
     """
-    totals = payments.totals(payments.naming_an_order(typed_payments))
-    balances = star.with_paid(orders, totals).select(
-        "order_id",
-        "order_date",
-        F.col("unpaid_amount").try_cast(MONEY).alias("open_amount"),
-        (F.col("payment_count") > MAX_INSTALMENTS).alias("is_catch_all"),
-    )
-    balances = materialize(balances, "balances")
-    orphans = materialize(_orphans(typed_payments, balances), "orphans")
-
-    open_orders = balances.where("open_amount > 0 AND NOT is_catch_all")
-    settled = _by_open_amount(payments.complete(orphans.where("repaired_id IS NULL")), open_orders)
-    return orphans.join(settled, "arrival_no", "left").selectExpr(
+    standing = materialize(payments.order_standing(raw_orders, typed_payments), "order-standing")
+    real_ids = standing.where("NOT is_catch_all")
+    placed = payments.with_placement(typed_payments, standing).select(*PAYMENT_COLUMNS, "placement")
+    orphans = materialize(_with_repaired_id(placed.where(F.col("placement") != payments.PLACED), real_ids), "orphans")
+
+    repaired = orphans.withColumn("order_id", F.col("repaired_id")).select(*PAYMENT_COLUMNS)
+    totals = payments.totals(payments.naming_an_order(typed_payments.select(*PAYMENT_COLUMNS).union(repaired)))
+    balances = star.with_paid(among(orders, real_ids, "order_id"), totals).where("unpaid_amount > 0")
+    open_orders = balances.select("order_id", "order_date", F.col("unpaid_amount").try_cast(MONEY).alias("amount"))
+    unplaced = payments.complete(orphans.where("repaired_id IS NULL"))
+    claims = materialize(_likeliest(unplaced, materialize(open_orders, "open-orders")), "claims")
+    return orphans.join(_shared(claims), "arrival_no", "left").selectExpr(
         *PAYMENT_COLUMNS,
-        "reason",
-        "coalesce(repaired_id, latest_id) AS proposed_order_id",
-        "nvl2(repaired_id, 'REPAIRED_ID', nvl2(latest_id, 'OPEN_AMOUNT', NULL)) AS method",
+        "placement AS reason",
+        "coalesce(repaired_id, claimed_id) AS proposed_order_id",
+        "nvl2(repaired_id, 'REPAIRED_ID', nvl2(claimed_id, 'OPEN_AMOUNT', NULL)) AS method",
         "nvl2(repaired_id, 1, coalesce(candidates, 0)) AS candidates",
         "nvl2(repaired_id, 1D, confidence) AS confidence",
     )
 
 
-def _orphans(typed_payments: DataFrame, balances: DataFrame) -> DataFrame:
-    """The payments without a real order, each with the `reason`, and a `repaired_id` if there is one."""
-    known = balances.select("order_id", "is_catch_all")
-    placed = lookup_join(typed_payments, known, ["order_id"], "left", ["arrival_no"])
-    reason = F.when(F.isnull("order_id"), "NO_ORDER_ID").when(F.col("is_catch_all"), "CATCH_ALL")
-    orphans = placed.where("is_catch_all IS NOT false").select(
-        *PAYMENT_COLUMNS,
-        reason.otherwise("UNKNOWN_ORDER").alias("reason"),
-        F.regexp_replace(F.upper(strip("order_id")), "^0", "O").alias("tidy_id"),
-    )
-    real_ids = balances.where("NOT is_catch_all").selectExpr("order_id AS tidy_id", "order_id AS repaired_id")
-    return lookup_join(reusable(orphans, "orphans"), real_ids, ["tidy_id"], "left", ["arrival_no"])
+def _with_repaired_id(orphans: DataFrame, real_ids: DataFrame) -> DataFrame:
+    tidied = orphans.withColumn("tidy_id", F.regexp_replace(F.upper(strip("order_id")), "^0", "O"))
+    known = real_ids.selectExpr("order_id AS tidy_id", "order_id AS repaired_id")
+    return lookup_join(tidied, known, ["tidy_id"], "left", ["arrival_no"])
+
 
+def _likeliest(orphans: DataFrame, open_orders: DataFrame) -> DataFrame:
+    """For each payment whose amount is open somewhere, the `claimed_id`, its `candidates` and its `confidence`."""
+    lags, likelihoods = list(LIKELIHOOD_FROM_LAG), [EARLIER_LIKELIHOOD, *LIKELIHOOD_FROM_LAG.values()]
 
-def _by_open_amount(orphans: DataFrame, open_orders: DataFrame) -> DataFrame:
-    """For each payment, the recent orders on which just its amount is open: how many, and the latest."""
-    readings = _orders_before_each_edge(orphans, open_orders).groupBy("arrival_no").agg(
-        F.max("latest")["order_id"].alias("latest_id"),
-        *(F.max(F.when(F.col("lag") == lag, F.col("orders_so_far"))).alias(f"edge_{lag}") for lag in LAG_EDGES),
+    def at(lag: int, reading: str) -> Column:
+        return F.max(F.when(F.col("lag") == lag, F.col(reading)))
+
+    # The orders that are at least so old, from all of them down to none.
+    at_least = [at(0, "older") + at(0, "newer"), *(at(lag, "older") for lag in lags), F.lit(0)]
+    periods = [(at_least[index] - at_least[index + 1], likelihood) for index, likelihood in enumerate(likelihoods)]
+    best = F.greatest(*(F.when(orders > 0, likelihood) for orders, likelihood in periods))
+    best_earlier = F.greatest(*(F.when(orders > 0, likelihood) for orders, likelihood in periods[lags.index(0) + 1 :]))
+    claims = _readings(orphans, open_orders).groupBy("arrival_no").agg(
+        F.when(best == best_earlier, at(0, "latest")).otherwise(at(0, "next"))["order_id"].alias("claimed_id"),
+        sum(orders for orders, likelihood in periods if likelihood > NO_ORDER_LIKELIHOOD).alias("candidates"),
+        (best / sum((orders * likelihood for orders, likelihood in periods), NO_ORDER_LIKELIHOOD)).alias("confidence"),
     )
-    periods = [(F.col(f"edge_{near}") - F.col(f"edge_{far}"), far - near) for near, far in pairwise(LAG_EDGES)]
-    latest_likelihood = F.coalesce(*(F.when(orders > 0, 1 / days) for orders, days in periods))
-    found = readings.withColumn("candidates", sum(orders for orders, _ in periods)).where("candidates > 0")
-    return found.withColumn("confidence", latest_likelihood / sum(orders / days for orders, days in periods))
+    return claims.where("claimed_id IS NOT NULL")
 
 
-def _orders_before_each_edge(orphans: DataFrame, open_orders: DataFrame) -> DataFrame:
-    """Per payment and `lag`, the `orders_so_far` with its amount that are at least so old, and the `latest`.
+def _readings(orphans: DataFrame, open_orders: DataFrame) -> DataFrame:
+    """Per payment and `lag`: the orders with its amount that are `older` and `newer`, and the `latest` and `next`.
 
     Orders and payments of one amount are laid on a common timeline instead of being paired, since
     a popular price has very many of both.
     """
-    probes = orphans.withColumn("lag", F.explode(F.lit(list(LAG_EDGES)))).selectExpr(
-        "paid_amount AS amount", "date_sub(payment_date, lag) AS day", "arrival_no", "lag"
+    probes = orphans.withColumn("lag", F.explode(F.lit(list(LIKELIHOOD_FROM_LAG)))).selectExpr(
+        "paid_amount AS amount", "unix_date(payment_date) - lag AS day", "arrival_no", "lag"
     )
-    orders = open_orders.selectExpr("open_amount AS amount", "order_date AS day", "order_id")
+    orders = open_orders.selectExpr("amount", "unix_date(order_date) AS day", "order_id")
     timeline = orders.unionByName(probes, allowMissingColumns=True)
-    # Orders have no arrival number here, so they sort before the probes of their day.
-    order = GroupOrder.of(timeline, ["amount"], ["day", "arrival_no", "order_id"])
     is_order = F.isnotnull("order_id")
-    counted = order.running_sum(timeline, orders_so_far=is_order.cast("int"))
-    return order.running_max(counted, latest=F.when(is_order, F.struct("day", "order_id"))).where(~is_order)
+
+    def nearest(sign: int) -> Column:
+        return F.when(is_order, F.struct((sign * F.col("day")).alias("day"), "order_id"))
+
+    # Nulls sort first, so in either direction the orders of a probe's own day count as older.
+    forwards = GroupOrder.of(timeline, ["amount"], ["day", "arrival_no", "order_id"])
+    backwards = GroupOrder.of(timeline, ["amount"], ["-day", "order_id", "arrival_no"])
+    before = forwards.running_max(forwards.running_sum(timeline, older=is_order.cast("int")), latest=nearest(1))
+    after = backwards.running_max(backwards.running_sum(timeline, newer=is_order.cast("int")), next=nearest(-1))
+    return before.unionByName(after, allowMissingColumns=True).where(~is_order)
+
+
+def _shared(claims: DataFrame) -> DataFrame:
+    """An open amount is paid once, so the claims on one order share its confidence."""
+    claimed = claims.groupBy("claimed_id").agg(F.sum("confidence").alias("claimed"))
+    joined = lookup_join(claims, claimed, ["claimed_id"], "inner", ["arrival_no"])
+    return joined.withColumn("confidence", F.expr("confidence / greatest(claimed, 1)"))
 
 
 def match_orphan_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Propose the order that each payment with a missing, mistyped or catch-all order id was meant for."""
     books = open_books(spark, source_dir)
-    return proposals(books.orders, books.payment_sheet)
+    return proposals(books.orders, books.order_amounts, books.payment_sheet)

@@ -13,28 +13,22 @@ from tallyhouse.storage.scratch import materialize
 
 # Counts and revenue have long tails, so distances are taken between their logarithms.
 FEATURES = ("ln(1 + order_count)", "ln(1 + greatest(revenue_usd, 0))", "double(recency_days)")
-# The centres are fitted to a grid with this many cells per standard deviation.
-GRID_STEPS = 20
 
 
 def clustered(purchases: DataFrame, clusters: int = 5, seed: int = 1) -> DataFrame:
     """Add a `cluster` to each customer's order count, revenue and recency, scaled to weigh the same.
 
-    The customers of a grid cell enter the fit as one weighted point at their mean, so its iterations
-    do not grow with the customers. Each customer then goes to the centre nearest to their own point.
+    The centres are fitted to all customers. With fewer different points than clusters, fewer are used.
     """
     columns = ["customer_id", "order_count", "revenue_usd", "recency_days"]
     customers = materialize(purchases.select(*columns), "purchases")
     moments = customers.agg(*(F.expr(f"struct(avg({it}), stddev_pop({it}))") for it in FEATURES)).first()
-    if any(mean is None for mean, _ in moments):
+    if customers.selectExpr(*FEATURES).distinct().limit(2).count() < 2:
         return customers.withColumn("cluster", F.lit(0))
     scaled = [(F.expr(it) - mean) / (spread or 1) for it, (mean, spread) in zip(FEATURES, moments)]
-    cells = customers.groupBy(*(F.floor(feature * GRID_STEPS) for feature in scaled)).agg(
-        array_to_vector(F.array(*map(F.avg, scaled))).alias("features"), F.count("*").alias("weight")
-    )
-    k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.005, weightCol="weight", predictionCol="cluster")
-    model = k_means.fit(materialize(cells.select("features", "weight"), "cells"))
-    return model.transform(customers.withColumn("features", array_to_vector(F.array(*scaled)))).drop("features")
+    points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
+    model = KMeans(k=clusters, seed=seed, initSteps=4, maxIter=100, tol=1e-4, predictionCol="cluster").fit(points)
+    return model.transform(points).drop("features")
 
 
 def cluster_customers(spark: SparkSession, source_dir: str) -> DataFrame:

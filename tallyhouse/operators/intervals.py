@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import first_midnight_from
-from tallyhouse.operators.joins import MAX_HOT_KEYS, lookup_join, many_to_many_join
-from tallyhouse.operators.sizing import fits_broadcast, is_small
+from tallyhouse.operators.joins import lookup_join, many_to_many_join
+from tallyhouse.operators.sizing import fits_broadcast, is_small, max_pieces
 from tallyhouse.storage.scratch import reusable
 
 # A key with more spans than this is busy, and also crowded if more than this share of them is open.
@@ -67,7 +67,8 @@ class SpanLookup:
         sizes = self._outline.groupBy(F.xxhash64(self.key).alias("hash")).agg(
             F.count("*").alias("spans"), (F.count_if("is_open") > F.count("*") * CROWDED_SHARE).alias("is_crowded")
         )
-        return sizes.where(F.col("spans") > BUSY_SPANS).orderBy(F.desc("spans")).take(MAX_HOT_KEYS)
+        busy = sizes.where(F.col("spans") > BUSY_SPANS)
+        return busy.orderBy(F.desc("spans")).take(max_pieces(busy.sparkSession))
 
 
 def _period(day: str) -> Column:

@@ -16,11 +16,9 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.sizing import fits_broadcast, is_small, min_split_rows, piece_rows
+from tallyhouse.operators.sizing import fits_broadcast, is_small, max_pieces, min_split_rows, piece_rows
 from tallyhouse.storage.scratch import materialize
 
-# A key beyond the 1,000 largest holds less than a thousandth of the rows, and is joined unsalted.
-MAX_HOT_KEYS = 1000
 # How often a key of the smallest size worth splitting is expected in the sample.
 _SIGHTINGS = 50
 # Salts meet in a task by chance, which matters less when there are many small ones.
@@ -50,7 +48,7 @@ class HotKeys:
         sample = rows.where(F.xxhash64(*row_id) % one_in == 0).select(F.xxhash64(*keys).alias("hash"))
         # The rollup adds the size of all keys together, which sorts first.
         sizes = sample.rollup("hash").agg((F.count("*") * one_in).alias("size"))
-        largest = sizes.orderBy(F.desc("size"), "hash").take(1 + MAX_HOT_KEYS)
+        largest = sizes.orderBy(F.desc("size"), "hash").take(1 + max_pieces(spark))
         limit = piece_rows(spark, largest[0].size if largest else 0)
         salts = {key.hash: math.ceil(_SALTS_PER_PIECE * key.size / limit) for key in largest[1:] if key.size > limit}
         return cls(keys, row_id, salts) if salts else None
@@ -85,6 +83,20 @@ def lookup_join(
     return _equi_join(rows, lookup, [*keys, "_salt"], how, condition).drop("_salt")
 
 
+def among(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key`, which may be hot, is in `listed`, which holds each key once."""
+    return lookup_join(rows, listed.select(key), [key], "left_semi", _plain_columns(rows))
+
+
+def outside(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """The rows that are not `among` the listed ones, those with a null key included."""
+    return lookup_join(rows, listed.select(key), [key], "left_anti", _plain_columns(rows))
+
+
+def _plain_columns(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if "<" not in kind]
+
+
 def many_to_many_join(
     left: DataFrame,
     right: DataFrame,

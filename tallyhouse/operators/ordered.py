@@ -19,7 +19,7 @@ from tallyhouse.operators.joins import null_safe_join
 from tallyhouse.operators.sizing import is_small, piece_rows
 from tallyhouse.storage.scratch import materialize
 
-# With MAX_PIECES slices at most, this bounds the sample whatever the size of the table.
+# With `max_pieces` slices at most, this bounds the sample whatever the size of the table.
 SAMPLES_PER_SLICE = 32
 
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -114,7 +114,7 @@ class GroupOrder:
 
         if self.cuts is None:
             return rows.withColumns(so_far(self._window()))
-        # One row per slice of a cut group, so about twice MAX_PIECES rows at most are broadcast.
+        # One row per slice of a cut group, so about twice `max_pieces` rows at most are broadcast.
         totals = self._sliced(rows.where(self._is_cut())).groupBy(*self.keys, "_slice")
         totals = totals.agg(*(aggregate(value).alias(name) for name, value in values.items()))
         earlier = Window.partitionBy(*self.keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

@@ -10,18 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 # A session setting: groups with fewer rows than this are never worth splitting.
 MIN_SPLIT_ROWS_SETTING = "spark.tallyhouse.minSplitRows"
 DEFAULT_MIN_SPLIT_ROWS = 10_000
-# A table is never split more finely than this, which bounds all lists of salts and cut points.
-MAX_PIECES = 8192
 
 
 def min_split_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_SPLIT_ROWS_SETTING, str(DEFAULT_MIN_SPLIT_ROWS)))
 
 
+def max_pieces(spark: SparkSession) -> int:
+    """A table is never split more finely than this, which bounds all lists of hot keys and cut points."""
+    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def piece_rows(spark: SparkSession, total_rows: int) -> int:
     """The most rows that a key may have before it is split: a quarter of an even shuffle partition."""
-    pieces = min(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_PIECES)
-    return max(min_split_rows(spark), total_rows // pieces)
+    return max(min_split_rows(spark), total_rows // max_pieces(spark))
 
 
 def estimated_bytes(rows: DataFrame) -> int:

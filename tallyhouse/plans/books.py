@@ -40,6 +40,11 @@ class Books:
     def orders(self) -> DataFrame:
         return orders.loadable(self.usable_orders, self.customer_ids)
 
+    @cached_property
+    def order_amounts(self) -> DataFrame:
+        """The id and amount of every order row that ever arrived, loaded or not."""
+        return self.extracts.read(catalog.RAW_ORDERS).select("order_id", "amount")
+
     @cached_property
     def payment_sheet(self) -> DataFrame:
         """Every row of the payment sheet, with its date and amount read."""
@@ -106,6 +111,11 @@ class StoredBooks(Books):
         super().__init__(lake.spark, lake.root)
         self.lake = lake
 
+    @cached_property
+    def order_amounts(self) -> DataFrame:
+        """Orders that came by a later delivery are not in the landed extract."""
+        return super().order_amounts.union(self.orders.select("order_id", "amount"))
+
 
 def open_books(spark: SparkSession, location: str) -> Books:
     """The books of a folder of extracts, or of the lake that a daily run has built from one."""

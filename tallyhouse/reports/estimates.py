@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import catalog
 from tallyhouse.catalog import MONEY
 from tallyhouse.functions.dates import month_key
+from tallyhouse.operators.joins import null_safe_join
 from tallyhouse.plans.books import open_books
 from tallyhouse.sources.extracts import Extracts
 
@@ -15,6 +16,7 @@ from tallyhouse.sources.extracts import Extracts
 HLL_REGISTER_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 500
+EXACT_IN_DOUBLE = 10**12
 # With this many counters, a frequency is off by less than 0.03% of all rows.
 FREQUENCY_COUNTERS = 10_000
 
@@ -42,21 +44,21 @@ def approx_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 def amount_quantiles(orders: DataFrame) -> DataFrame:
     """The median, 90th and 99th percentile of the amounts per currency and month."""
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    groups = orders.where("amount IS NOT NULL").groupBy("currency", month_key("order_date").alias("order_month"))
-    sketched = groups.agg(
+    group = ["currency", "order_month"]
+    amounts = orders.where("amount IS NOT NULL").withColumns(
+        {"order_month": month_key("order_date"), "found": F.col("amount").cast("double")}
+    )
+    sketched = amounts.groupBy(*group).agg(
         F.count("*").alias("row_count"),
-        F.percentile_approx(F.col("amount").cast("double"), list(quantiles.values()), QUANTILE_ACCURACY).alias("found"),
-        F.min("amount").alias("lowest"),
-        F.max("amount").alias("highest"),
+        F.percentile_approx("found", list(quantiles.values()), QUANTILE_ACCURACY).alias("estimates"),
     )
-
-    def as_money(found: Column) -> Column:
-        """The sketch works in doubles, which cannot hold the cents of an absurdly large amount."""
-        extreme = F.when(found == F.col("highest"), F.col("highest")).when(found == F.col("lowest"), F.col("lowest"))
-        return extreme.otherwise(found.cast(MONEY))
-
-    values = (as_money(F.col("found")[index]).alias(name) for index, name in enumerate(quantiles))
-    return sketched.select("currency", "order_month", "row_count", *values)
+    estimates = sketched.select(*group, "row_count", F.posexplode("estimates").alias("index", "found"))
+    # The sketch works in doubles. An amount too large for one to hold its cents is looked up again.
+    huge = amounts.where(~F.col("amount").between(-EXACT_IN_DOUBLE, EXACT_IN_DOUBLE))
+    originals = huge.groupBy(*group, "found").agg(F.min("amount").alias("original"))
+    as_money = F.coalesce("original", F.col("found").try_cast(MONEY))
+    values = (F.max(F.when(F.col("index") == index, as_money)).alias(name) for index, name in enumerate(quantiles))
+    return null_safe_join(estimates, originals, [*group, "found"], "left").groupBy(*group, "row_count").agg(*values)
 
 
 def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,16 +2,22 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
+from decimal import Decimal
 
 import pytest
 
 from tallyhouse import catalog
 from tallyhouse.plans.books import Books
 from tallyhouse.quality.suspects import audit_sample_orders, stratified_sample
-from tallyhouse.reports.estimates import approx_active_customers, approx_amount_quantiles, approx_heavy_keys
+from tallyhouse.reports.estimates import (
+    amount_quantiles,
+    approx_active_customers,
+    approx_amount_quantiles,
+    approx_heavy_keys,
+)
 from tests.support.compare import assert_same_rows, column, defined_rows, rows_of
-from tests.support.tables import read_extract
+from tests.support.tables import frame, read_extract
 
 
 @pytest.fixture(params=["medium_extracts", "messy_extracts"])
@@ -84,3 +90,10 @@ def test_the_audit_sample_favours_neither_early_nor_late_orders(spark, medium_ex
         if len(orders) > 20 and order["order_id"] in sampled
     ]
     assert sum(is_early) / len(is_early) == pytest.approx(0.5, abs=0.03)
+
+
+def test_a_quantile_of_huge_amounts_keeps_its_cents(spark):
+    amounts = [Decimal(text) for text in ("0.10", "1234567890123456.78", "9999999999999999.99")]
+    rows = [(None, date(2025, 1, 1), amount) for amount in amounts]
+    found = amount_quantiles(frame(spark, rows, currency="string", order_date="date", amount=catalog.MONEY))
+    assert found.collect() == [(None, "2025_01", 3, amounts[1], amounts[2], amounts[2])]

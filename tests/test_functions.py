@@ -74,7 +74,9 @@ def test_amounts_are_read_to_the_cent_and_junk_is_null(spark):
 def test_conversion_rounds_like_decimal_division_with_halves_away_from_zero(spark):
     draw = random.Random(1)
     rates = ("0.8", "0.4", "0.08", "0.92", "1", "2", "3.6725", "83.17", "15873.2")
-    cases = [(Decimal(draw.randint(-(10**size), 10**size)) / 100, rate) for rate in rates for size in [3, 6, 10] * 200]
+    sizes = [3, 6, 10, 14, 17] * 200
+    cases = [(Decimal(draw.randint(-(10**size), 10**size)) / 100, rate) for rate in rates for size in sizes]
+    cases.append((Decimal("200000000000.01"), "2"))
     rows = frame(spark, [(no, a, float(r)) for no, (a, r) in enumerate(cases)], no="int", amount=MONEY, rate="double")
     converted = mapping(rows.withColumn("usd", money.to_dollars("amount", "rate")), "no", "usd")
     assert converted == {no: float((a / Decimal(r)).quantize(CENT, ROUND_HALF_UP)) for no, (a, r) in enumerate(cases)}

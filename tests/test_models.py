@@ -10,11 +10,11 @@ import pytest
 
 from tallyhouse import catalog
 from tallyhouse.catalog import MONEY
-from tallyhouse.models.anomalies import score_payment_anomalies
+from tallyhouse.models.anomalies import QUARANTINE_SCORE, score_payment_anomalies
 from tallyhouse.models.defaults import predict_unpaid_orders, unpaid_probabilities
 from tallyhouse.models.forecast import forecast, forecast_daily_revenue
 from tallyhouse.models.orphans import match_orphan_payments, proposals
-from tallyhouse.models.segmentation import cluster_customers
+from tallyhouse.models.segmentation import cluster_customers, clustered
 from tests.support.compare import assert_same_rows, column, defined_rows, mapping, rows_of
 from tests.support.tables import frame, read_extract, write_extracts
 
@@ -97,27 +97,39 @@ def test_orphan_payments_are_placed_by_their_repaired_id_or_their_amount(spark):
     ordered, paid = date(2025, 3, 1), date(2025, 3, 10)
     orders = [
         ("O1", ordered, 5),
-        ("O2", ordered, 100),
+        ("O2", ordered, 102),
         ("O3", ordered, 33),
         ("O4", ordered + timedelta(1), 33),
         ("O5", ordered - timedelta(200), 77),
-        ("O6", paid + timedelta(1), 77),
+        ("O6", paid + timedelta(1), 78),
+        ("O7", ordered, 25 * 33),
     ]
-    named = [("O2", 40), (" o2", 1), ("02", 1), (None, 60), ("O999", 33), (None, 77), *[("O1", 60)] * 25]
+    named = [("O2", 40), (" o2", 1), ("02", 1), ("O999", 33), (None, 77), (None, 78), (None, 79), *[("O1", 60)] * 25]
+    named += [("O7", 33)] * 25 + [("not loaded", 33)]
     payments = [(no, order_id, paid, amount) for no, (order_id, amount) in enumerate(named)]
     result = proposals(
         frame(spark, orders, order_id="string", order_date="date", amount=MONEY),
+        frame(spark, [*orders, ("not loaded", None, 33)], order_id="string", order_date="date", amount=MONEY),
         frame(spark, payments, arrival_no="bigint", order_id="string", payment_date="date", paid_amount=MONEY),
     )
     assert result.orderBy("arrival_no").select("reason", "proposed_order_id", "method", "candidates").collect() == [
         ("UNKNOWN_ORDER", "O2", "REPAIRED_ID", 1),
         ("UNKNOWN_ORDER", "O2", "REPAIRED_ID", 1),
-        ("NO_ORDER_ID", "O2", "OPEN_AMOUNT", 1),
         ("UNKNOWN_ORDER", "O4", "OPEN_AMOUNT", 2),
+        ("NO_ORDER_ID", "O5", "OPEN_AMOUNT", 0),
+        ("NO_ORDER_ID", "O6", "OPEN_AMOUNT", 1),
         ("NO_ORDER_ID", None, None, 0),
         *[("CATCH_ALL", "O2", "OPEN_AMOUNT", 1)] * 25,
     ]
-    assert column(result.orderBy("arrival_no"), "confidence")[:5] == [1, 1, 1, 0.5, None]
+    confidence = column(result.orderBy("arrival_no"), "confidence")
+    assert confidence == pytest.approx([1, 1, 0.5, 1 / 3, 5 / 6, None, *[1 / 25] * 25], abs=0.002)
+
+
+@pytest.mark.parametrize(("different", "used"), [(200, 5), (2, 3), (0, 1)])
+def test_an_outlier_does_not_fold_the_other_customers_into_one_point(spark, different, used):
+    rows = [(f"C{no}", 1, 100 + no / 100, 7) for no in range(different)] + [("whale", 1, 1e9, 7)]
+    columns = {"customer_id": "string", "order_count": "bigint", "revenue_usd": "double", "recency_days": "int"}
+    assert len(set(column(clustered(frame(spark, rows, **columns)), "cluster"))) == used
 
 
 def test_payments_whose_order_id_is_hidden_mostly_find_their_order_again(spark, medium_extracts, tmp_path):
@@ -150,19 +162,24 @@ def test_planted_odd_payments_rank_first_and_name_their_trait(spark, tmp_path):
         catalog.RAW_ORDERS: [row | order for row in rows],
         catalog.RAW_PAYMENTS: [row | usual | planted.get(no, (None, {}))[1] for no, row in enumerate(rows)],
     }
-    scored = score_payment_anomalies(spark, write_extracts(tmp_path, tables))
+    booked_on_one = {"order_id": "O1", "paid_amount": "900", "ingested_at": datetime(2025, 3, 4)}
+    tables[catalog.RAW_PAYMENTS] += [usual | booked_on_one | {"arrival_no": no} for no in range(500, 530)]
+    # Among 500 payments, a trait that only one has is worth ln(499).
+    scored = score_payment_anomalies(spark, write_extracts(tmp_path, tables), min_score=6)
     quarantined = scored.where("quarantine")
-    assert scored.count() == len(rows)
+    assert dict(scored.groupBy("placement").count().collect()) == {"PLACED": 499, "CATCH_ALL": 31}
     assert mapping(quarantined, "arrival_no", "main_trait") == {no: trait for no, (trait, _) in planted.items()}
     assert sorted(column(quarantined, "anomaly_rank")) == [1, 2, 3]
 
 
-def test_ranks_follow_the_scores_and_only_the_top_percent_is_quarantined(spark, medium_extracts):
+def test_every_payment_is_ranked_by_its_score_and_quarantined_from_the_threshold_on(spark, medium_extracts):
     rows = pd.DataFrame(rows_of(score_payment_anomalies(spark, medium_extracts))).sort_values("anomaly_rank")
-    assert set(rows.arrival_no) == {payment["arrival_no"] for payment in defined_rows("load_payments", medium_extracts)}
+    sheet = read_extract(medium_extracts, catalog.RAW_PAYMENTS)
+    assert set(rows.arrival_no) == {payment["arrival_no"] for payment in sheet}
     assert (rows.anomaly_rank == rows.anomaly_rank.rank(method="min")).all()
     assert rows.anomaly_score.is_monotonic_decreasing and rows.quarantine.is_monotonic_decreasing
-    assert 0.008 <= rows.quarantine.mean() <= 0.01
+    assert (rows.quarantine == (rows.anomaly_score >= QUARANTINE_SCORE)).all() and 0 < rows.quarantine.mean() < 0.05
+    assert (rows.placement[:100] == "CATCH_ALL").mean() < 0.1
 
 
 @pytest.mark.parametrize(
