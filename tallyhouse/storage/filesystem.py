@@ -33,3 +33,9 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 def escape_glob(location: str) -> str:
     """Make a location stand for itself where a glob pattern is expected."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)
+
+
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes in all files below a location."""
+    file_system, path = resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()

@@ -5,17 +5,23 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from dataclasses import replace
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import TableSpec
 from tallyhouse.operators.joins import null_safe_join
+from tallyhouse.operators.sizing import is_small
 from tallyhouse.storage import filesystem
-from tallyhouse.storage.tables import Lake, conform, empty, write_parquet
+from tallyhouse.storage.tables import MARK_SUCCESS, Lake, conform, empty
 
 # The batch that holds a table's starting rows. Streams number theirs from 0.
 STARTING_BATCH = -1
+# Up to so many keys are looked up page by page. Testing each page for more costs more than scanning.
+MAX_PROBED_KEYS = 1000
+# The smallest unit that a lookup reads.
+PAGE_ROWS = 1000
 
 
 class IncrementalTable:
@@ -24,8 +30,13 @@ class IncrementalTable:
     A batch is two folders: `keys/batch=N`, the keys whose earlier rows it withdraws, and
     `rows/batch=N`, the rows it adds. The rows are written last and their `_SUCCESS` marker commits
     the batch, so readers see all of a batch or none of it, and offering it again does nothing.
-    Every `compact_every` batches the whole table is written to `snapshots/batch=N`, and reading
-    starts from there. Folders before the last two snapshots are left for a retention policy.
+
+    Files are sorted by a hash of the key, so Parquet's page index lets a lookup skip nearly all rows.
+
+    Once `compact_every` batches have withdrawn rows, and the batches since the last snapshot are half
+    its size, the table is written to `snapshots/batch=N`, and reading starts from there. A row is
+    thus copied a few times on average, and never in a table that only grows. What is older than the
+    last two snapshots is then removed, if this object wrote it; earlier runs' folders are left alone.
     """
 
     def __init__(self, lake: Lake, spec: TableSpec, compact_every: int = 64):
@@ -34,6 +45,7 @@ class IncrementalTable:
         self.path = lake.path(spec)
         self.compact_every = compact_every
         self._key_spec = replace(spec, columns={name: spec.columns[name] for name in spec.key}, partition_by=())
+        self._written: set[tuple[str, int]] = set()
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the committed batches, ascending."""
@@ -59,10 +71,10 @@ class IncrementalTable:
         if earlier and batch_no < earlier[-1]:
             raise ValueError(f"batch {batch_no} is older than batch {earlier[-1]} of {self.path}")
         if earlier and replaces is not None:
-            write_parquet(replaces, self._key_spec, self._folder("keys", batch_no))
-        write_parquet(rows, self.spec, self._folder("rows", batch_no))
-        if len(self._since_snapshot()) >= self.compact_every:
-            write_parquet(self.read(), self.spec, self._folder("snapshots", batch_no))
+            self._write(replaces, self._key_spec, "keys", batch_no)
+        self._write(rows, self.spec, "rows", batch_no)
+        if earlier and replaces is not None and self._is_due_for_snapshot():
+            self._take_snapshot(batch_no)
         return True
 
     def commit_difference(self, batch_no: int, wanted: DataFrame) -> bool:
@@ -80,11 +92,15 @@ class IncrementalTable:
         """The table as it stands, or as it stood before the given batch.
 
         With `keys`, which must hold each key once, only their rows are read. The selection comes
-        first, so that a few keys are looked up without shuffling the table.
+        first, so that a few keys are looked up without scanning or shuffling the table.
         """
+        has_their_hash = cache(lambda: self._hash_filter(keys))
 
         def selected(rows: DataFrame) -> DataFrame:
-            return rows if keys is None else null_safe_join(rows, keys.select(*self.spec.key), self.spec.key, "semi")
+            if keys is None:
+                return rows
+            pages = rows if is_small(rows) else rows.where(has_their_hash())
+            return null_safe_join(pages, keys.select(*self.spec.key), self.spec.key, "semi")
 
         snapshot, later = self._committed("snapshots", before)[-1:], self._since_snapshot(before)
         if not snapshot and not later:
@@ -99,6 +115,48 @@ class IncrementalTable:
             rows = null_safe_join(rows, withdrawn, self.spec.key, "anti", F.expr("batch < withdrawn_by"))
         return rows.select(*self.spec.columns)
 
+    def _key_hash(self) -> Column:
+        return F.hash(*self.spec.key) if self.spec.key else F.lit(0)
+
+    def _hash_filter(self, keys: DataFrame) -> str:
+        """SQL that holds for the hashes of `keys`. Parquet skips pages for an OR, but not for a long IN."""
+        hashes = keys.select(self._key_hash()).take(MAX_PROBED_KEYS + 1)
+        if len(hashes) > MAX_PROBED_KEYS:
+            return "true"
+        return " OR ".join(["key_hash IS NULL", *(f"key_hash = {value}" for (value,) in hashes)])
+
+    def _write(self, rows: DataFrame, spec: TableSpec, kind: str, batch_no: int) -> None:
+        hashed = conform(rows, spec).withColumn("key_hash", self._key_hash())
+        order = [*spec.partition_by, "key_hash"]
+        if kind == "snapshots":
+            hashed = hashed.repartitionByRange(*order)
+        elif spec.partition_by:
+            hashed = hashed.hint("rebalance", *spec.partition_by)
+        options = {"partitionOverwriteMode": "static", "parquet.page.row.count.limit": PAGE_ROWS, **MARK_SUCCESS}
+        writer = hashed.sortWithinPartitions(*order).write.mode("overwrite").options(**options)
+        writer.partitionBy(*spec.partition_by).parquet(self._folder(kind, batch_no))
+        self._written.add((kind, batch_no))
+
+    def _is_due_for_snapshot(self) -> bool:
+        def size(kind: str, batches: list[int]) -> int:
+            return sum(filesystem.size(self.spark, self._folder(kind, number)) for number in batches)
+
+        snapshot = self._committed("snapshots")[-1:]
+        withdrawing = sum(not snapshot or number > snapshot[0] for number in self._committed("keys"))
+        if withdrawing % self.compact_every:
+            return False
+        return 2 * size("rows", self._since_snapshot()) >= size("snapshots", snapshot)
+
+    def _take_snapshot(self, batch_no: int) -> None:
+        """The snapshot before this one stays, as a batch that is offered again reads the table before itself."""
+        previous = self._committed("snapshots")[-1:]
+        self._write(self.read(), self.spec, "snapshots", batch_no)
+        for kind, number in sorted(self._written):
+            if previous and number <= previous[0] and (kind, number) != ("snapshots", previous[0]):
+                file_system, path = filesystem.resolve(self.spark, self._folder(kind, number))
+                file_system.delete(path, True)
+                self._written.remove((kind, number))
+
     def _since_snapshot(self, before: int | None = None) -> list[int]:
         snapshots = self._committed("snapshots", before)
         return [number for number in self.batches(before) if not snapshots or number > snapshots[-1]]
@@ -112,5 +170,6 @@ class IncrementalTable:
         return sorted(number for number in numbers if before is None or number < before)
 
     def _read(self, kind: str, batches: list[int], spec: TableSpec) -> DataFrame:
-        reader = self.spark.read.schema(f"{spec.ddl}, batch bigint").option("basePath", f"{self.path}/{kind}")
+        reader = self.spark.read.schema(f"{spec.ddl}, key_hash int, batch bigint")
+        reader = reader.option("basePath", f"{self.path}/{kind}")
         return reader.parquet(*(self._folder(kind, number) for number in batches))

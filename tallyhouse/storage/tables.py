@@ -16,6 +16,8 @@ from tallyhouse.storage.scratch import new_folder
 
 log = logging.getLogger(__name__)
 
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 RowCounts = dict[TableSpec, int]
 
 
@@ -44,7 +46,7 @@ def write_parquet(rows: DataFrame, spec: TableSpec, path: str, overwrite: str =
         rows.observe(written, F.count("*").alias("rows"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", overwrite)
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        .options(**MARK_SUCCESS)
         .partitionBy(*spec.partition_by)
         .parquet(path)
     )
@@ -93,10 +95,15 @@ class Lake:
         """Replace the partitions that occur in `rows` and leave the files of all others alone.
 
         `rows` may be read from the table itself, as Spark swaps the partitions in only after the
-        last task has finished. The partitions named in `emptied` are overwritten with no rows.
+        last task has finished. The partitions named in `emptied` are overwritten with no rows,
+        after which they no longer exist.
         """
         (column,) = spec.partition_by
         write_parquet(rows, spec, self.path(spec), overwrite="dynamic")
+        # Only SQL can name a partition to overwrite. A session of its own keeps view and setting from the caller.
         for value in emptied:
-            nothing = empty(self.spark, spec).drop(column)
-            nothing.write.mode("overwrite").parquet(f"{self.path(spec)}/{column}={value}")
+            session = self.spark.newSession()
+            session.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+            Lake(session, self.root).read(spec).createTempView("stored")
+            empty(session, spec).drop(column).createTempView("nothing")
+            session.sql(f"INSERT OVERWRITE stored PARTITION ({column} = '{value}') TABLE nothing")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import catalog
@@ -19,6 +19,8 @@ from tallyhouse.streaming.tables import stream_table
 
 # A payment matches an order row that landed up to this long before it, or after it.
 BEFORE, AFTER = "INTERVAL 90 DAYS", "INTERVAL 7 DAYS"
+# Time is part of the join key in periods of so many days, so rows that are far apart never meet.
+PERIOD_DAYS = 49
 
 # State for every order ever paid does not fit the heap; RocksDB keeps it on disk and uploads changes.
 STATE_ON_DISK = {
@@ -54,11 +56,18 @@ def stream_payment_totals(
     return table.read()
 
 
+def _period(time: str) -> Column:
+    return F.expr(f"floor(unix_date(date({time})) / {PERIOD_DAYS})")
+
+
 def _pairs(payment_rows: DataFrame, order_rows: DataFrame, how: str) -> DataFrame:
     paid = payment_rows.withColumnsRenamed({"arrival_no": "payment_arrival_no", "ingested_at": "paid_at"})
     ordered = order_rows.withColumnsRenamed({"arrival_no": "order_arrival_no", "ingested_at": "ordered_at"})
     in_time = F.expr(f"ordered_at BETWEEN paid_at - {BEFORE} AND paid_at + {AFTER}")
-    pairs = many_to_many_join(paid, ordered, ["order_id"], how, ["payment_arrival_no"], ["order_arrival_no"], in_time)
+    periods = F.sequence(_period(f"ordered_at - {AFTER}"), _period(f"ordered_at + {BEFORE}"))
+    paid, ordered = paid.withColumn("period", _period("paid_at")), ordered.withColumn("period", F.explode(periods))
+    keys = ["order_id", "period"]
+    pairs = many_to_many_join(paid, ordered, keys, how, ["payment_arrival_no"], ["order_arrival_no"], in_time)
     hours = seconds_between("ordered_at", "paid_at").cast("double") / 3600
     return pairs.withColumn("wait_hours", hours).select(*tables.PAYMENT_MATCHES.columns)
 

@@ -7,10 +7,10 @@ from urllib.parse import urlparse
 import pytest
 
 from tallyhouse.catalog import TableSpec
-from tallyhouse.session import in_parallel
+from tallyhouse.session import in_parallel, session_settings
 from tallyhouse.storage import audit
 from tallyhouse.storage.audit import AuditLog
-from tallyhouse.storage.incremental import IncrementalTable
+from tallyhouse.storage.incremental import MAX_PROBED_KEYS, IncrementalTable
 from tallyhouse.storage.scratch import SHARED_FOLDER_SETTING, materialize, scratch_scope, shared_folder
 from tallyhouse.storage.tables import Lake
 from tests.support.compare import column, mapping
@@ -53,6 +53,43 @@ def test_batches_update_insert_and_delete_by_key_across_compactions(spark, lake)
     assert contents(table.read(keys=pairs(spark, {"b": 0, "c": 0, None: 0}))) == {"c": 4, None: 30}
 
 
+def test_a_lookup_reads_a_small_share_of_a_large_table(spark, lake, as_if_large):
+    table = IncrementalTable(lake, VALUES)
+    table.commit(0, spark.range(400_000, numPartitions=2).selectExpr("string(id) AS key", "id AS value"))
+    wanted = {str(number): number for number in range(7, 400_000, 35_000)}
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = table.read(keys=pairs(spark, wanted))
+        assert dict(found.collect()) == wanted
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert len(wanted) <= scan.metrics().apply("numOutputRows").value() <= 0.07 * 400_000
+    for count in (0, MAX_PROBED_KEYS, MAX_PROBED_KEYS + 1):
+        assert table.read(keys=spark.range(count).selectExpr("string(id) AS key")).count() == count
+
+
+def test_only_tables_with_withdrawals_are_compacted_and_old_copies_are_retired(spark, lake):
+    def folders(kind):
+        return sorted(path.name for path in Path(table.path).glob(f"{kind}/*"))
+
+    table = IncrementalTable(lake, VALUES, compact_every=1)
+    for batch_no in range(2):
+        table.commit(batch_no, pairs(spark, {str(batch_no): 0}))
+    assert folders("snapshots") == []
+    for batch_no in range(2, 5):
+        table.commit(batch_no, pairs(spark, {"0": batch_no}), replaces=pairs(spark, {"0": 0}))
+    assert (folders("snapshots"), folders("rows")) == (["batch=3", "batch=4"], ["batch=4"])
+    assert [contents(table.read(before)) for before in (4, None)] == [{"0": 3, "1": 0}, {"0": 4, "1": 0}]
+
+
+def test_overlapping_blocks_do_not_undo_each_others_settings(spark):
+    key = "spark.tallyhouse.example"
+    first, second = (session_settings(spark, {key: "on"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(key) == "on"
+    assert spark.conf.get(key, None) is None
+
+
 def test_a_batch_is_applied_once_and_in_order(spark, lake):
     table = IncrementalTable(lake, VALUES)
     assert table.commit(5, pairs(spark, {"a": 1}))
