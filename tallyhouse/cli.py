@@ -1,4 +1,4 @@
-"""The command line: the daily run, one stage of it, or any other job by name."""
+"""The command line: the daily run, one stage of it, SQL over a lake, or any other job by name."""
 
 from __future__ import annotations
 
@@ -8,8 +8,12 @@ import logging
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
+from pyspark.sql import DataFrame
+
 from tallyhouse.jobs import Job, all_jobs, purpose
+from tallyhouse.merges.erasure import erase_customers
 from tallyhouse.plans.daily import daily_run, daily_stages, run_stage
+from tallyhouse.plans.publishing import query_lake
 from tallyhouse.session import build_session
 from tallyhouse.sources.extracts import FILES, JDBC, Database, Extracts
 from tallyhouse.storage import audit
@@ -18,7 +22,15 @@ from tallyhouse.storage.tables import Lake
 from tallyhouse.streaming.runner import Pace
 
 # How to read a job's parameter from text, by the type of its default. A pace is given as its interval.
-PARAMETER_READERS = {str: str, int: int, date: date.fromisoformat, datetime: datetime.fromisoformat, Pace: Pace}
+PARAMETER_READERS = {
+    str: str,
+    int: int,
+    float: float,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    Pace: Pace,
+}
+SAVE_HELP = "write the result to this new Parquet folder instead of showing its first rows"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -43,11 +55,22 @@ def _parser() -> argparse.ArgumentParser:
     _add_run_arguments(stage)
     stage.set_defaults(command=_run_stage)
 
+    sql = commands.add_parser("sql", help="query the tables of a lake by their names")
+    sql.add_argument("lake")
+    sql.add_argument("query")
+    sql.add_argument("--save", help=SAVE_HELP)
+    sql.set_defaults(command=_run_sql)
+
+    erase = commands.add_parser("erase", help="erase customers' personal data from a lake")
+    erase.add_argument("lake")
+    erase.add_argument("requests", help="a Parquet table with the column customer_id")
+    erase.set_defaults(command=_erase)
+
     job = commands.add_parser("job", help="run any job by name")
     job.add_argument("name", choices=all_jobs(), metavar="name", help="one of the names that `list` prints")
     job.add_argument("source", help="a folder of extracts, or a lake")
     job.add_argument("--lake", help="where a job that stores tables keeps them")
-    job.add_argument("--save", help="write the result to this new Parquet folder instead of showing its first rows")
+    job.add_argument("--save", help=SAVE_HELP)
     job.add_argument("--set", type=_pair, action="append", default=[], metavar="NAME=VALUE", help="a job parameter")
     job.set_defaults(command=_run_job)
     return parser
@@ -60,6 +83,7 @@ def _add_run_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--execution-date", type=date.fromisoformat, help="the day the run is for; today by default")
     parser.add_argument("--retry-delay", type=float, default=300, help="seconds before a failed stage is retried")
     parser.add_argument("--database", help="a JDBC URL or a folder with profiles and rates; the source by default")
+    parser.add_argument("--multiline-csv", action="store_true", help="let quoted CSV fields hold line breaks")
     parser.add_argument("--jdbc-option", type=_pair, action="append", default=[], metavar="NAME=VALUE")
 
 
@@ -91,6 +115,7 @@ def _run(options: argparse.Namespace) -> None:
         _database(options),
         options.execution_date,
         options.retry_delay,
+        options.multiline_csv,
     )
 
 
@@ -100,7 +125,7 @@ def _run_stage(options: argparse.Namespace) -> None:
     if options.task == audit.CLOSING:
         audit_log.record(audit.CLOSING, audit.SUCCESS)
     else:
-        stages = daily_stages(Extracts(lake.spark, options.source, _database(options)), lake)
+        stages = daily_stages(Extracts(lake.spark, options.source, _database(options), options.multiline_csv), lake)
         run_stage(options.task, stages[options.task], audit_log, options.retry_delay)
 
 
@@ -109,11 +134,23 @@ def _run_job(options: argparse.Namespace) -> None:
     parameters = _job_parameters(job, options.lake, dict(options.set))
     spark = build_session()
     with scratch_scope(spark):
-        result = job(spark, options.source, **parameters)
-        if options.save:
-            result.write.parquet(options.save)
-        else:
-            result.show(truncate=40)
+        _deliver(job(spark, options.source, **parameters), options.save)
+
+
+def _run_sql(options: argparse.Namespace) -> None:
+    _deliver(query_lake(build_session(), options.lake, options.query), options.save)
+
+
+def _erase(options: argparse.Namespace) -> None:
+    spark = build_session()
+    _deliver(erase_customers(Lake(spark, options.lake), spark.read.parquet(options.requests)), None)
+
+
+def _deliver(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
+    else:
+        result.show(truncate=40)
 
 
 def _job_parameters(job: Job, lake: str | None, texts: Mapping[str, str]) -> dict[str, object]:

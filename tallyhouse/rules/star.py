@@ -71,12 +71,17 @@ def segment_totals(paid_fact: DataFrame) -> DataFrame:
 
 
 def daily_metrics(per_segment: DataFrame) -> DataFrame:
-    """The daily mart from stored `segment_totals`. Without any payment it has no rows.
+    """The daily mart from stored `segment_totals`. Without any payment it has no rows."""
+    return day_totals(per_segment).where(per_segment.where("payment_count > 0").exists())
+
+
+def day_totals(per_segment: DataFrame) -> DataFrame:
+    """The mart's row for each day of some `segment_totals`.
 
     Only `total_revenue_usd` is converted; the other sums add up amounts in whatever currency.
     """
     ranking = F.when(F.isnotnull("segment"), F.struct(-F.col("total_revenue_usd"), "segment"))
-    mart = per_segment.groupBy("report_date").agg(
+    return per_segment.groupBy("report_date").agg(
         sum_money("total_revenue_raw").alias("total_revenue_raw"),
         sum_dollars("total_revenue_usd").alias("total_revenue_usd"),
         sum_money("paid_exposure").alias("paid_exposure"),
@@ -84,7 +89,6 @@ def daily_metrics(per_segment: DataFrame) -> DataFrame:
         sum_money("high_risk_unpaid_amounts").alias("high_risk_unpaid_amounts"),
         F.coalesce(F.min(ranking)["segment"], F.lit(NO_SEGMENT)).alias("top_segment_by_revenue"),
     )
-    return mart.where(per_segment.where("payment_count > 0").exists())
 
 
 def customer_dimension(customers: DataFrame, versions: DataFrame) -> DataFrame:

@@ -38,11 +38,15 @@ def plan_of(result: DataFrame) -> str:
 
 def defined_rows(name: str, folder: str) -> list[dict]:
     """The rows of a SQL definition over the extracts in a folder."""
+    return sql_rows(definition(name), folder)
+
+
+def sql_rows(statement: str, folder: str) -> list[dict]:
     with duckdb.connect() as connection:
         for table in Path(folder).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{files}')")
-        result = connection.execute(definition(name))
+        result = connection.execute(statement)
         names = [description[0] for description in result.description]
         return [dict(zip(names, row)) for row in result.fetchall()]
 
