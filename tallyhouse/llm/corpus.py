@@ -48,7 +48,7 @@ def ticket(*keys: Column | str) -> Column:
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list:
     """All rows of a table that is meant to be a short list. A longer one is refused, never cut."""
-    found = rows.coalesce(1).take(limit + 1)
+    found = rows.take(limit + 1)
     if len(found) > limit:
         raise ValueError(f"there are more than {limit} {what}")
     return found
