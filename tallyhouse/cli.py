@@ -103,7 +103,7 @@ def _database(options: argparse.Namespace) -> Database | None:
 
 def _list_jobs(_: argparse.Namespace) -> None:
     for name, job in all_jobs().items():
-        print(f"{name:32}{purpose(job)}")
+        print(f"{name:35} {purpose(job)}")
 
 
 def _run(options: argparse.Namespace) -> None:
