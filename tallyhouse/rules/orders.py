@@ -48,3 +48,11 @@ def loadable(usable_orders: DataFrame, customer_ids: DataFrame) -> DataFrame:
     # The shuffle by customer comes first, so that a later join to payments reuses the one by order.
     flagged = flag_known_customers(usable_orders, customer_ids, row_id=["arrival_no"])
     return first_arrivals(flagged).where("is_known").select(*usable_orders.columns)
+
+
+def loadable_with_items(usable_orders: DataFrame, customer_ids: DataFrame) -> DataFrame:
+    """`loadable` for whole rows. Where that takes two shuffles, it is decided on three narrow columns."""
+    if fits_broadcast(customer_ids.select("customer_id")):
+        return loadable(usable_orders, customer_ids)
+    chosen = loadable(usable_orders.select("arrival_no", "order_id", "customer_id"), customer_ids)
+    return usable_orders.join(chosen.select("arrival_no").hint("shuffle_hash"), "arrival_no", "left_semi")
