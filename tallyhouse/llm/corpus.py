@@ -7,7 +7,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.dedupe import top_per_key
+from tallyhouse.operators.dedupe import keep_first
 
 # The characters that separate words. They are exactly those of `\s` in a Java regular expression.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -54,12 +54,13 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list:
     return found
 
 
-def sample_per_label(rows: DataFrame, label_sizes: dict, key: Column, limit: int) -> DataFrame:
-    """A repeatable random choice of at most `limit` rows per `label`, numbered from 1 in `draw`.
+def sample_per_label(rows: DataFrame, label_sizes: dict, key: Column, size: int) -> DataFrame:
+    """A repeatable random sample of about `size` rows per `label`, or all of a label that has no more.
 
-    Rows are first thinned to about twice the limit, so a label with many rows fills no task.
+    A row's hash gives it a `draw` between 0 and its label's size, and draws below `size` are taken.
+    So no task gathers a label, and the sample stays within a few square roots of `size` however
+    large the table is. Rows with an equal key and label count once.
     """
     sizes = F.create_map(*(F.lit(part) for entry in label_sizes.items() for part in entry))
-    drawn = rows.withColumn("ticket", ticket(key))
-    thinned = drawn.where(F.col("ticket") / 2**TICKET_BITS * sizes[F.col("label")] < 2 * limit + 20)
-    return top_per_key(thinned, ["label"], ["ticket"], limit, "draw").drop("ticket")
+    drawn = rows.withColumn("draw", ticket(key) / 2**TICKET_BITS * sizes[F.col("label")])
+    return keep_first(drawn.where(F.col("draw") < size), ["label", "draw"], [key])

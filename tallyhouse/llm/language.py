@@ -106,7 +106,7 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from `text` and `lang`. Rows without a label or a letter teach nothing.
 
-    Each machine sees a repeatable sample of at most `examples_per_class` whole texts from either
+    Each machine sees a repeatable sample of up to about `examples_per_class` whole texts from either
     side. A family shares that number evenly among its languages.
     """
     rows = labelled.select(F.col("lang").alias("label"), "text").where("label IS NOT NULL")
@@ -148,7 +148,7 @@ def _fit_machines(
     seats = rows.sparkSession.createDataFrame(pa.Table.from_pylist(seats))
     examples = sample_per_label(rows.where(F.col("text").rlike(_LETTER)), sizes, F.col("text"), limit)
     examples = examples.select("label", "draw", F.arrow_udf(_packed_features, "binary")("text").alias("features"))
-    seated = examples.join(F.broadcast(seats), "label").where("draw <= quota")
+    seated = examples.join(F.broadcast(seats), "label").where("draw < quota")
     fitted = dict(seated.groupBy("machine").applyInArrow(_fit_machine, "machine long, weights binary").collect())
     untaught = bytes(4 << _BITS)
     return {pair: np.frombuffer(fitted.get(machine, untaught), np.float32) for machine, pair in enumerate(pairs)}

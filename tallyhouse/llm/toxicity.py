@@ -57,7 +57,7 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the documents that `labels` marks, by `doc_id`, as `toxic` 1 or 0.
 
-    The fit sees a repeatable sample of at most `examples_per_class` whole texts of either class,
+    The fit sees a repeatable sample of up to about `examples_per_class` whole texts of either class,
     corrected for the classes' true shares, and uses the `max_ngrams` surest signs of toxicity.
 
     Null ids and labels teach nothing. An id is one example, and is toxic if any label says so. With
