@@ -7,7 +7,7 @@ are doubles that hold whole cents.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 
 @dataclass(frozen=True, eq=False)
@@ -255,6 +255,24 @@ MERGED_PAYMENT_TOTALS = TableSpec(
     "merged", "payment_totals", {**PAYMENT_TOTALS.columns, **ORIGIN, **LANDED, **ARRIVAL}, key=("order_id",)
 )
 
+# Everything that was delivered, usable or not, and has been applied to the normalized tables since their last load.
+
+
+def _delivered(spec: TableSpec, key: tuple[str, ...] = tuple(RECORD_POSITION)) -> TableSpec:
+    return replace(spec, zone="delivered", key=key)
+
+
+DELIVERED_CUSTOMERS, DELIVERED_CUSTOMER_REJECTS = _delivered(CUSTOMER_RECORDS), _delivered(REJECTED_CUSTOMER_LINES)
+DELIVERED_ORDERS, DELIVERED_ORDER_REJECTS = _delivered(ORDER_RECORDS), _delivered(REJECTED_ORDER_RECORDS)
+DELIVERED_CHANGES = _delivered(PROFILE_CHANGES, key=("change_id",))
+DELIVERED = (
+    DELIVERED_CUSTOMERS,
+    DELIVERED_CUSTOMER_REJECTS,
+    DELIVERED_ORDERS,
+    DELIVERED_ORDER_REJECTS,
+    DELIVERED_CHANGES,
+)
+
 # The audit log of daily runs.
 
 JOB_LOGS = TableSpec(

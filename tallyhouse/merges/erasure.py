@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse import catalog
 from tallyhouse.catalog import TableSpec
-from tallyhouse.merges import deliveries
 from tallyhouse.merges.fact import refresh_fact_and_mart
 from tallyhouse.operators.constraints import ConstraintViolation
 from tallyhouse.operators.joins import among, outside
@@ -29,7 +28,7 @@ PERSONAL_COLUMNS = ("name", "email", "segment", "kyc_status", "risk_score")
 CUSTOMER_TABLES = (
     catalog.RAW_CUSTOMERS,
     catalog.CUSTOMER_RECORDS,
-    deliveries.CUSTOMER_RECORDS,
+    catalog.DELIVERED_CUSTOMERS,
     catalog.CLEANED_CUSTOMERS,
     catalog.CUSTOMERS,
     catalog.CUSTOMER_DIMENSION,
@@ -37,7 +36,7 @@ CUSTOMER_TABLES = (
 # These lose them.
 HISTORY_TABLES = (
     catalog.RAW_PROFILES,
-    deliveries.PROFILE_CHANGES,
+    catalog.DELIVERED_CHANGES,
     catalog.CLEANED_PROFILES,
     catalog.COUNTRY_MISMATCHES,
     catalog.PROFILE_OVERLAPS,
@@ -49,7 +48,7 @@ REJECT_TABLES = (
     catalog.rejects_of(catalog.RAW_CUSTOMERS),
     catalog.rejects_of(catalog.RAW_PROFILES),
     catalog.REJECTED_CUSTOMER_LINES,
-    deliveries.REJECTED_CUSTOMER_LINES,
+    catalog.DELIVERED_CUSTOMER_REJECTS,
 )
 REPORTED_TABLES = (
     catalog.RAW_CUSTOMERS,

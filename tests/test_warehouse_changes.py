@@ -83,6 +83,9 @@ def test_orders_and_payments_wait_for_their_parent_and_a_bad_load_changes_nothin
     assert unpaid == {date(2025, 1, 5): 5, date(2025, 3, 1): 5, date(2025, 3, 2): 3}
     assert files("warehouse/fact_orders/order_month=2025_01") == january
     assert not (tmp_path / "lake/warehouse/fact_orders/order_month=2025_02").exists()
+    assert lake.read(catalog.DELIVERED_ORDERS).count() == 2
+    run_loading(lake)
+    assert lake.read(catalog.DELIVERED_ORDERS).isEmpty()
 
     for spec in (catalog.CUSTOMERS, catalog.CLEANED_CUSTOMERS):
         lake.append(spec, frame(spark, [(9, "C1")], **spec.columns))
