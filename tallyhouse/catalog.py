@@ -143,7 +143,8 @@ def rejects_of(source: TableSpec) -> TableSpec:
 
 def undeclared_of(source: TableSpec) -> TableSpec:
     """The fields of an extract that its table does not declare. `row_no` is the ordinal of their row."""
-    return TableSpec("raw", f"undeclared_{source.name}", {"row_no": "bigint", "field_name": "string", "value": "string"})
+    columns = {"row_no": "bigint", "field_name": "string", "value": "string"}
+    return TableSpec("raw", f"undeclared_{source.name}", columns)
 
 
 # Normalized zone: keys and foreign keys are validated on every load.
