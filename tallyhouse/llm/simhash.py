@@ -67,10 +67,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """One unchanged row of each group of `near_duplicate_groups`: that with the smallest id, nulls last."""
-    members = _grouped_fingerprints(materialize(fingerprints(docs, shingle_words), "fingerprints"), radius)
-    rows = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
+    leaders = _leaders(_grouped_fingerprints(materialize(fingerprints(docs, shingle_words), "fingerprints"), radius))
+    # With keys of exactly one type, the join reuses the shuffle that deduplicates the texts.
+    key = document_key().cast(leaders.schema["document"].dataType)
+    rows = docs.select(key.alias("document"), F.struct("*").alias("row"))
     once = keep_first(rows, ["document"], [F.col("row").dropFields("text").cast("string")])
-    return once.join(_leaders(members), "document", "left_semi").select("row.*")
+    return once.join(leaders, "document").select("row.*")
 
 
 def fingerprint_links(distinct: DataFrame, radius: int, room_rows: int = 16_384, tile_rows: int = 2048) -> DataFrame:

@@ -57,7 +57,8 @@ def test_sequences_hold_every_id_once_and_are_padded(spark):
     found, wanted = [], []
     for sequence in packed.collect():
         ids = np.frombuffer(sequence.token_ids, "<u4").tolist()
-        assert ids[sequence.n_tokens :] == ([] if sequence.n_tokens.bit_count() == 1 else [9] * (100 - sequence.n_tokens))
+        padding = 0 if sequence.n_tokens.bit_count() == 1 else 100 - sequence.n_tokens
+        assert ids[sequence.n_tokens :] == [9] * padding
         found += [(it.doc_id, it.start + n, ids[it.offset + n]) for it in sequence.pieces for n in range(it.length)]
     for (doc_id, _), ids in zip(rows, whole_ids(text for _, text in rows)):
         wanted += [(doc_id, *place) for place in enumerate([*ids, 0])]

@@ -11,7 +11,7 @@ ALPHABETS = {"en": "aeioutnrsldm", "fr": "éèàçuqbp"}
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     clean = {n: (prose(n, 80, ALPHABETS[lang]), lang) for n, lang in enumerate(["en", "fr"] * 20)}
-    rows = [(n, text + "\nAll rights reserved." * (n < 12), lang, f"s{n % 3}", None) for n, (text, lang) in clean.items()]
+    rows = [(n, text + "\nTerms and rules" * (n < 12), lang, f"s{n % 3}", None) for n, (text, lang) in clean.items()]
     # This is a copy of the first document only once that has lost its last line.
     rows += [(100, clean[0][0], None, None, 0), (101, "12345 !!!", "en", "s0", 9)]
     rows += [(*row, None, "s1", None) for row in odd_rows() if row[0] not in (-4, -8)]

@@ -1,12 +1,14 @@
 """SimHash fingerprints and groups against brute force."""
 
 import random
+import re
 
 import xxhash
 
 from tallyhouse.llm.queries import group_near_duplicates
 from tallyhouse.llm.simhash import drop_near_duplicates, fingerprint_links
 from tests.llm.corpus import bag, fold, odd_rows, prose, table, words_of
+from tests.support.compare import plan_of
 
 
 def fingerprint(text):
@@ -47,11 +49,12 @@ def test_the_job_gives_each_row_its_fingerprint_and_group(spark, tmp_path, as_if
     assert bag(group_near_duplicates(spark, str(tmp_path))) == bag(wanted)
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays_and_texts_are_shuffled_once(spark, as_if_large):
     rows = list(corpus())
     docs = table(spark, [row[:2] for row in rows])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
+    assert len(re.findall(r"\) Exchange\nInput .*\brow#", plan_of(kept))) == 1
     assert bag(kept.select("doc_id", "text")) == bag({row[:2] for row in rows if row[0] == row[3]})
 
 
