@@ -78,6 +78,8 @@ def pack_documents(
         sequences = (_sequence(held, capacity, padding) for held in harmonic_bins(pieces(batches), capacity))
         while rows := list(islice(sequences, _SEQUENCES_PER_BATCH)):
             yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+        # The worker outlives this task, and would keep its working memory from the next stage.
+        pa.default_memory_pool().release_unused()
 
     packed = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, schema)
     return packed.select(F.monotonically_increasing_id().alias("sequence_id"), "*")

@@ -24,6 +24,7 @@ from tallyhouse.llm.corpus import ascii_lower, document_key, whole_text, words
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.dedupe import keep_first
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.session import session_settings
 from tallyhouse.storage.scratch import materialize
 
 # So many fingerprints are held against a tile at once, and so many hashes are spread into bits at once.
@@ -31,6 +32,8 @@ _STRIP_ROWS = 32
 _VOTE_ROWS = 1 << 15
 _LINKS_PER_TASK = 500_000
 _LINK = "one long, other long"
+# On its way to numpy a batch of shingle hashes is buffered several times outside the heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -56,7 +59,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
     Fingerprints link at `radius` or fewer differing bits. Texts without words link like any other.
     A group in which every id is null has a null component id.
     """
-    rows = materialize(fingerprints(docs, shingle_words), "fingerprints")
+    rows = _stored_fingerprints(docs, shingle_words)
     members = materialize(_grouped_fingerprints(rows, radius), "fingerprint-groups")
     led = lookup_join(members, _leaders(members), ["root"], "inner", row_id=["fingerprint"])
     components = led.select("fingerprint", F.col("document.doc_id").alias("component_id"))
@@ -67,7 +70,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """One unchanged row of each group of `near_duplicate_groups`: that with the smallest id, nulls last."""
-    leaders = _leaders(_grouped_fingerprints(materialize(fingerprints(docs, shingle_words), "fingerprints"), radius))
+    leaders = _leaders(_grouped_fingerprints(_stored_fingerprints(docs, shingle_words), radius))
     # With keys of exactly one type, the join reuses the shuffle that deduplicates the texts.
     key = document_key().cast(leaders.schema["document"].dataType)
     rows = docs.select(key.alias("document"), F.struct("*").alias("row"))
@@ -111,6 +114,11 @@ def fingerprint_links(distinct: DataFrame, radius: int, room_rows: int = 16_384,
     return links.coalesce(links.count() // _LINKS_PER_TASK + 1).mapInArrow(_merge_forests, _LINK)
 
 
+def _stored_fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
+    with session_settings(docs.sparkSession, _SMALL_BATCHES):
+        return materialize(fingerprints(docs, shingle_words), "fingerprints")
+
+
 def _grouped_fingerprints(rows: DataFrame, radius: int) -> DataFrame:
     """Each distinct `fingerprint` with its `first` document and the `root` fingerprint of its group."""
     first = F.min(F.struct(F.isnull("document.doc_id").alias("lacks_id"), "document"))

@@ -20,7 +20,7 @@ from tallyhouse.llm.characters import chunks
 
 ID_TYPE = np.dtype("<u4")
 
-_CHUNK_BYTES = 6 << 20
+_CHUNK_BYTES = 4 << 20
 _FRAGMENT_BYTES_PER_CALL = 1 << 12
 _MEMORY_BYTES = 32 << 20
 
