@@ -23,6 +23,8 @@ MAX_PROBED_KEYS = 1000
 # The smallest unit that a lookup reads.
 PAGE_ROWS = 1000
 
+_KINDS = ("keys", "rows", "snapshots")
+
 
 class IncrementalTable:
     """A table that grows by numbered batches, each of which may replace earlier rows by key.
@@ -37,6 +39,9 @@ class IncrementalTable:
     its size, the table is written to `snapshots/batch=N`, and reading starts from there. A row is
     thus copied a few times on average, and never in a table that only grows. What is older than the
     last two snapshots is then removed, if this object wrote it; earlier runs' folders are left alone.
+
+    A table has one writer at a time. So from its first commit on, an object keeps the list of batches
+    itself, and a commit costs the same however many folders there are.
     """
 
     def __init__(self, lake: Lake, spec: TableSpec, compact_every: int = 64):
@@ -46,6 +51,7 @@ class IncrementalTable:
         self.compact_every = compact_every
         self._key_spec = replace(spec, columns={name: spec.columns[name] for name in spec.key}, partition_by=())
         self._written: set[tuple[str, int]] = set()
+        self._inherited: set[tuple[str, int]] | None = None
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the committed batches, ascending."""
@@ -65,6 +71,8 @@ class IncrementalTable:
         A key may have any number of rows, so a key without new rows is deleted. Returns False,
         having changed nothing, if this batch was committed before.
         """
+        if self._inherited is None:
+            self._inherited = {(kind, number) for kind in _KINDS for number in self._listed(kind)}
         earlier = self.batches()
         if batch_no in earlier:
             return False
@@ -165,10 +173,16 @@ class IncrementalTable:
         return f"{self.path}/{kind}/batch={batch_no}"
 
     def _committed(self, kind: str, before: int | None = None) -> list[int]:
-        markers = filesystem.matching(self.spark, f"{self.path}/{kind}", "batch=*/_SUCCESS")
-        numbers = (int(re.search(r"batch=(-?\d+)/_SUCCESS$", marker).group(1)) for marker in markers)
+        if self._inherited is None:
+            numbers = self._listed(kind)
+        else:
+            numbers = [number for of_kind, number in self._inherited | self._written if of_kind == kind]
         return sorted(number for number in numbers if before is None or number < before)
 
+    def _listed(self, kind: str) -> list[int]:
+        markers = filesystem.matching(self.spark, f"{self.path}/{kind}", "batch=*/_SUCCESS")
+        return [int(re.search(r"batch=(-?\d+)/_SUCCESS$", marker).group(1)) for marker in markers]
+
     def _read(self, kind: str, batches: list[int], spec: TableSpec) -> DataFrame:
         reader = self.spark.read.schema(f"{spec.ddl}, key_hash int, batch bigint")
         reader = reader.option("basePath", f"{self.path}/{kind}")

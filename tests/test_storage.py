@@ -8,7 +8,7 @@ import pytest
 
 from tallyhouse.catalog import TableSpec
 from tallyhouse.session import in_parallel, session_settings
-from tallyhouse.storage import audit
+from tallyhouse.storage import audit, filesystem
 from tallyhouse.storage.audit import AuditLog
 from tallyhouse.storage.incremental import MAX_PROBED_KEYS, IncrementalTable
 from tallyhouse.storage.scratch import SHARED_FOLDER_SETTING, materialize, scratch_scope, shared_folder
@@ -80,6 +80,18 @@ def test_only_tables_with_withdrawals_are_compacted_and_old_copies_are_retired(s
     assert [contents(table.read(before)) for before in (4, None)] == [{"0": 3, "1": 0}, {"0": 4, "1": 0}]
 
 
+def test_a_writer_lists_the_folders_once_and_a_reader_sees_each_new_batch(spark, lake, monkeypatch):
+    reader, writer = IncrementalTable(lake, VALUES), IncrementalTable(lake, VALUES, compact_every=1)
+    IncrementalTable(lake, VALUES).commit(0, pairs(spark, {"a": 0, "b": 0}))
+    writer.commit(1, pairs(spark, {"c": 1}))
+    assert reader.batches() == [0, 1]
+    with monkeypatch.context() as patched:
+        patched.setattr(filesystem, "matching", lambda *_: pytest.fail("the folders were listed again"))
+        writer.commit(2, pairs(spark, {"a": 2}), replaces=pairs(spark, {"a": 0}))
+        assert contents(writer.read()) == {"a": 2, "b": 0, "c": 1}
+    assert contents(reader.read()) == {"a": 2, "b": 0, "c": 1}
+
+
 def test_overlapping_blocks_do_not_undo_each_others_settings(spark):
     key = "spark.tallyhouse.example"
     first, second = (session_settings(spark, {key: "on"}) for _ in range(2))
