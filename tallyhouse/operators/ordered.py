@@ -11,13 +11,13 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.dedupe import top_per_key
 from tallyhouse.operators.joins import null_safe_join
-from tallyhouse.operators.sizing import is_small, piece_rows
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.operators.sizing import is_small, min_split_rows, piece_rows
+from tallyhouse.storage.scratch import materialize, scratch_scope
 
 # With `max_pieces` slices at most, this bounds the sample whatever the size of the table.
 SAMPLES_PER_SLICE = 32
@@ -48,16 +48,12 @@ class GroupOrder:
         uncut = cls(keys, order_by)
         if is_small(rows):
             return uncut
-        slice_rows = piece_rows(rows.sparkSession, rows.count())
-        step = min(SAMPLES_PER_SLICE, slice_rows)
-        sample = rows.sample(fraction=step / slice_rows, seed=1)
-        # Every `step`-th sampled row of a group is a cut, so a group smaller than a slice has none.
-        cut_rows = sample.withColumn("_seen", F.row_number().over(uncut._window())).where(f"_seen % {step} = 0")
-        found = cut_rows.agg(
-            F.collect_list(uncut._position()).alias("cuts"), F.collect_set(F.xxhash64(*keys)).alias("hashes")
-        )
-        # The cuts travel as JSON, which spares their values a conversion to Python and back.
-        text, cut_count, hashes = found.select(F.to_json("cuts", _MICROSECONDS), F.size("cuts"), "hashes").first()
+        with scratch_scope(rows.sparkSession):
+            found = uncut._cut_points(rows).agg(
+                F.collect_list("_position").alias("cuts"), F.collect_set(F.xxhash64(*keys)).alias("hashes")
+            )
+            # The cuts travel as JSON, which spares their values a conversion to Python and back.
+            text, cut_count, hashes = found.select(F.to_json("cuts", _MICROSECONDS), F.size("cuts"), "hashes").first()
         if cut_count == 0:
             return uncut
         cuts = F.sort_array(F.from_json(F.lit(text), found.schema["cuts"].dataType.simpleString(), _MICROSECONDS))
@@ -87,6 +83,22 @@ class GroupOrder:
         """Add the largest non-null value among the group's rows up to and including this one."""
         return self._running(rows, values, F.max, F.greatest)
 
+    def _cut_points(self, rows: DataFrame) -> DataFrame:
+        """The keys and `_position` of each cut, from one pass over `rows`.
+
+        That pass stores a sample that is dense enough for the smallest slices. Its size tells that of
+        the table, and with it how large the slices are to be and how far to thin the sample.
+        """
+        smallest = min_split_rows(rows.sparkSession)
+        step, written = min(SAMPLES_PER_SLICE, smallest), Observation()
+        dense = rows.sample(fraction=step / smallest, seed=1).select(*self.keys, self._position().alias("_position"))
+        dense = materialize(dense.observe(written, F.count("*").alias("rows")), "order-sample")
+        slice_rows = piece_rows(rows.sparkSession, written.get["rows"] * smallest // step)
+        sample = dense.sample(fraction=smallest / slice_rows, seed=2)
+        # Every `step`-th sampled row of a group is a cut, so a group smaller than a slice has none.
+        seen = F.row_number().over(Window.partitionBy(*self.keys).orderBy("_position"))
+        return sample.withColumn("_seen", seen).where(f"_seen % {step} = 0")
+
     def _with_neighbours(self, rows: DataFrame, reach: int, columns: WindowColumns, backwards: bool) -> DataFrame:
         if self.cuts is None:
             return rows.withColumns(dict(columns(self._window())))
