@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import first_midnight_from
-from tallyhouse.operators.joins import lookup_join, many_to_many_join
+from tallyhouse.operators.joins import HotKeys, lookup_join, many_to_many_join
 from tallyhouse.operators.sizing import fits_broadcast, is_small, max_pieces
 from tallyhouse.storage.scratch import reusable
 
@@ -46,7 +46,7 @@ class SpanLookup:
         self.spans = spans if fits_broadcast(spans) else reusable(spans, "spans")
         self._outline = self.spans.withColumn("is_open", F.isnull("end_day")) if outline is None else outline
 
-    def join(self, rows: DataFrame, day: str, how: str, row_id: Sequence[str]) -> DataFrame:
+    def join(self, rows: DataFrame, day: str, how: str, row_id: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
         """Pair each row with every span of its key that covers its `day`. `how` is `inner` or `left`."""
         spans, keys = self.spans, [self.key]
         busy_keys = [] if is_small(rows) else self._busy_keys
@@ -58,7 +58,7 @@ class SpanLookup:
         if any(key.is_crowded for key in busy_keys):
             joined = many_to_many_join(rows, spans, keys, how, row_id, spans.columns, covers)
         else:
-            joined = lookup_join(rows, spans, keys, how, row_id, covers)
+            joined = lookup_join(rows, spans, keys, how, row_id, covers, hot)
         return joined.drop("_period", "first_day", "end_day")
 
     @cached_property

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain
 from typing import Literal
 
@@ -25,40 +26,40 @@ _SIGHTINGS = 50
 _SALTS_PER_PIECE = 4
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class HotKeys:
-    """The keys of one join side that hold many rows, and how many ways to split each.
+    """The `keys` that hold many of the `rows` of a table. `row_id` names columns that tell its rows apart.
 
-    They only steer rows to tasks. A missed key or a hash collision never changes a result.
+    They are estimated once, by the first join that needs them, and serve every join of rows that come
+    from this table. They only steer rows to tasks: a missed key or a hash collision never changes a result.
     """
 
+    rows: DataFrame
     keys: Sequence[str]
     row_id: Sequence[str]
-    salts_by_hash: Mapping[int, int]
 
-    @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -> HotKeys | None:
-        """Estimate key sizes from a sample; `row_id` names columns that tell the rows apart.
+    @cached_property
+    def salts_by_hash(self) -> Mapping[int, int]:
+        """How many ways to split each hot key, judged by a sample.
 
         The sample is chosen by the hash of the row id, a filter that Spark can push below a
         deduplication on that id, so the estimate does not repeat the shuffles that made `rows`.
         """
-        spark = rows.sparkSession
+        spark = self.rows.sparkSession
         one_in = max(1, min_split_rows(spark) // _SIGHTINGS)
-        sample = rows.where(F.xxhash64(*row_id) % one_in == 0).select(F.xxhash64(*keys).alias("hash"))
+        sample = self.rows.where(F.xxhash64(*self.row_id) % one_in == 0).select(F.xxhash64(*self.keys).alias("hash"))
         # The rollup adds the size of all keys together, which sorts first.
         sizes = sample.rollup("hash").agg((F.count("*") * one_in).alias("size"))
         largest = sizes.orderBy(F.desc("size"), "hash").take(1 + max_pieces(spark))
         limit = piece_rows(spark, largest[0].size if largest else 0)
-        salts = {key.hash: math.ceil(_SALTS_PER_PIECE * key.size / limit) for key in largest[1:] if key.size > limit}
-        return cls(keys, row_id, salts) if salts else None
+        return {key.hash: math.ceil(_SALTS_PER_PIECE * key.size / limit) for key in largest[1:] if key.size > limit}
 
-    def salted(self, own: DataFrame, other: DataFrame, salt: str) -> tuple[DataFrame, DataFrame]:
+    def salted(self, own: DataFrame, other: DataFrame, own_id: Sequence[str], salt: str) -> tuple[DataFrame, DataFrame]:
         """Deal the hot rows of `own` over their key's salts, and copy their partners in `other` to each."""
         key_hash = F.xxhash64(*self.keys)
         by_hash = F.create_map(*map(F.lit, chain.from_iterable(self.salts_by_hash.items())))
         salts = F.when(key_hash.isin(*self.salts_by_hash), by_hash.cast("map<bigint,int>")[key_hash]).otherwise(1)
-        dealt = own.withColumn(salt, F.pmod(F.hash(*self.row_id), salts))
+        dealt = own.withColumn(salt, F.pmod(F.hash(*own_id), salts))
         return dealt, other.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
 
 
@@ -69,17 +70,22 @@ def lookup_join(
     how: str,
     row_id: Sequence[str],
     condition: Column | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join `rows`, in which a key may be hot, to a `lookup` that has few rows per key.
 
     `how` is `inner`, `left`, `left_semi` or `left_anti`. `row_id` names columns that tell the
-    rows of one key apart. `condition` is a further test on each pair.
+    rows of one key apart. `condition` is a further test on each pair. The `hot` keys of the table
+    that the rows come from, on all or some of `keys`, spare the join a pass over them.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of a salted lookup row")
-    if is_small(rows) or fits_broadcast(lookup) or not (hot := HotKeys.find(rows, keys, row_id)):
+    hot = hot or HotKeys(rows, keys, row_id)
+    if not set(hot.keys) <= set(keys):
+        raise ValueError(f"a join on {keys} cannot be salted by {hot.keys}")
+    if is_small(rows) or fits_broadcast(lookup) or not hot.salts_by_hash:
         return _equi_join(rows, lookup, keys, how, condition)
-    rows, lookup = hot.salted(rows, lookup, "_salt")
+    rows, lookup = hot.salted(rows, lookup, row_id, "_salt")
     return _equi_join(rows, lookup, [*keys, "_salt"], how, condition).drop("_salt")
 
 
@@ -107,9 +113,10 @@ def many_to_many_join(
     condition: Column | None = None,
 ) -> DataFrame:
     """A join in which a key may be hot on either side. Each pair meets in exactly one task."""
-    if is_small(right) or fits_broadcast(right) or not (hot := HotKeys.find(right, keys, right_id)):
+    hot = HotKeys(right, keys, right_id)
+    if is_small(right) or fits_broadcast(right) or not hot.salts_by_hash:
         return lookup_join(left, right, keys, how, left_id, condition)
-    dealt, copied = hot.salted(right, left, "_right_salt")
+    dealt, copied = hot.salted(right, left, right_id, "_right_salt")
     pairs = lookup_join(copied, dealt, [*keys, "_right_salt"], "inner", left_id, condition).drop("_right_salt")
     if how == "inner":
         return pairs

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse import catalog
 from tallyhouse.catalog import TableSpec
 from tallyhouse.operators.intervals import SpanLookup
+from tallyhouse.operators.joins import HotKeys
 from tallyhouse.rules import customers, orders, payments, profiles, rates, star
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.storage.tables import Lake
@@ -31,19 +32,28 @@ class Books:
     def customer_ids(self) -> DataFrame:
         return customers.distinct_ids(self.extracts.read(catalog.RAW_CUSTOMERS))
 
+    @cached_property
+    def raw_orders(self) -> DataFrame:
+        return self.extracts.read(catalog.RAW_ORDERS)
+
     @cached_property
     def usable_orders(self) -> DataFrame:
         """Order rows with both ids and a date, repeats and unknown customers included."""
-        return orders.usable(self.extracts.read(catalog.RAW_ORDERS))
+        return orders.usable(self.raw_orders)
+
+    @cached_property
+    def hot_customers(self) -> HotKeys:
+        """The customers with very many orders, from two columns of the extract, for all joins by customer."""
+        return HotKeys(self.raw_orders, ["customer_id"], ["arrival_no"])
 
     @cached_property
     def orders(self) -> DataFrame:
-        return orders.loadable(self.usable_orders, self.customer_ids)
+        return orders.loadable(self.usable_orders, self.customer_ids, self.hot_customers)
 
     @cached_property
     def order_amounts(self) -> DataFrame:
         """The id and amount of every order row that ever arrived, loaded or not."""
-        return self.extracts.read(catalog.RAW_ORDERS).select("order_id", "amount")
+        return self.raw_orders.select("order_id", "amount")
 
     @cached_property
     def payment_sheet(self) -> DataFrame:
@@ -88,7 +98,7 @@ class Books:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return star.order_fact(self.orders, self.profile_lookup, self.rates)
+        return star.order_fact(self.orders, self.profile_lookup, self.rates, self.hot_customers)
 
 
 def _stored(spec: TableSpec) -> cached_property[DataFrame]:
@@ -111,6 +121,10 @@ class StoredBooks(Books):
         super().__init__(lake.spark, lake.root)
         self.lake = lake
 
+    @cached_property
+    def hot_customers(self) -> HotKeys:
+        return HotKeys(self.orders, ["customer_id"], ["order_id"])
+
     @cached_property
     def order_amounts(self) -> DataFrame:
         """Orders that came by a later delivery are not in the landed extract."""

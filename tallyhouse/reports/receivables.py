@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.catalog import MONEY_TOTAL
 from tallyhouse.functions.money import sum_money
+from tallyhouse.operators.joins import HotKeys
 from tallyhouse.operators.series import every_day
 from tallyhouse.plans.books import open_books
 from tallyhouse.rules import payments, profiles, star
@@ -23,18 +24,20 @@ AGE_BANDS = {
 }
 
 
-def exposure(orders: DataFrame, payment_totals: DataFrame, versions: DataFrame) -> DataFrame:
+def exposure(
+    orders: DataFrame, payment_totals: DataFrame, versions: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
     """Each order once, with what is paid, unpaid and unpaid at the highest risk score that covers it."""
     header = ["order_id", "customer_id", "currency", "amount"]
     paid = star.with_paid(orders.select(*header, "order_date"), payment_totals)
-    scored = profiles.with_highest_risk(paid, versions)
+    scored = profiles.with_highest_risk(paid, versions, hot)
     return star.with_high_risk_unpaid(scored.select(*header, "paid_amount", "unpaid_amount", "risk_score"))
 
 
 def order_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is paid, unpaid and unpaid at high risk for every loaded order."""
     books = open_books(spark, source_dir)
-    return exposure(books.orders, books.payment_totals, books.raw_versions)
+    return exposure(books.orders, books.payment_totals, books.raw_versions, books.hot_customers)
 
 
 def aging(orders: DataFrame, typed_payments: DataFrame, cut_off: date) -> DataFrame:

@@ -11,7 +11,7 @@ from tallyhouse.catalog import CUSTOMER_FIELDS
 from tallyhouse.functions.dates import SIGNUP_DATE_FORMATS, parse_date
 from tallyhouse.functions.text import strip, tidy_email, tidy_name
 from tallyhouse.operators.dedupe import keep_first
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import HotKeys, lookup_join
 
 
 def first_records(raw: DataFrame) -> DataFrame:
@@ -30,10 +30,12 @@ def of_known_customers(rows: DataFrame, customer_ids: DataFrame, row_id: Sequenc
     return lookup_join(rows, customer_ids.select("customer_id"), ["customer_id"], "left_semi", row_id)
 
 
-def flag_known_customers(rows: DataFrame, customer_ids: DataFrame, row_id: Sequence[str]) -> DataFrame:
+def flag_known_customers(
+    rows: DataFrame, customer_ids: DataFrame, row_id: Sequence[str], hot: HotKeys | None = None
+) -> DataFrame:
     """Add `is_known`: whether the row's `customer_id` is among `customer_ids`."""
     known = customer_ids.selectExpr("customer_id", "true AS is_known")
-    flagged = lookup_join(rows, known, ["customer_id"], "left", row_id)
+    flagged = lookup_join(rows, known, ["customer_id"], "left", row_id, hot=hot)
     return flagged.withColumn("is_known", F.isnotnull("is_known"))
 
 

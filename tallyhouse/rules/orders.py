@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import ORDER_DATE_FORMATS, parse_date
 from tallyhouse.operators.dedupe import keep_first
+from tallyhouse.operators.joins import HotKeys
 from tallyhouse.operators.parsing import computed_once
 from tallyhouse.operators.sizing import fits_broadcast
 from tallyhouse.rules.customers import flag_known_customers, of_known_customers
@@ -41,12 +42,12 @@ def first_arrivals(orders: DataFrame) -> DataFrame:
     return keep_first(orders, ["order_id"], ["arrival_no"])
 
 
-def loadable(usable_orders: DataFrame, customer_ids: DataFrame) -> DataFrame:
+def loadable(usable_orders: DataFrame, customer_ids: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Each order's first arrival, if its customer is known. A later copy never takes its place."""
     if fits_broadcast(customer_ids.select("customer_id")):
         return of_known_customers(first_arrivals(usable_orders), customer_ids, row_id=["order_id"])
     # The shuffle by customer comes first, so that a later join to payments reuses the one by order.
-    flagged = flag_known_customers(usable_orders, customer_ids, row_id=["arrival_no"])
+    flagged = flag_known_customers(usable_orders, customer_ids, row_id=["arrival_no"], hot=hot)
     return first_arrivals(flagged).where("is_known").select(*usable_orders.columns)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.intervals import SpanLookup, day_spans
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import HotKeys, lookup_join
 from tallyhouse.operators.ordered import GroupOrder
 
 # A risk score above this is high.
@@ -72,10 +72,10 @@ def covering(versions: DataFrame, *columns: str, uncut: DataFrame | None = None)
     return _lookup(versions.select("customer_id", "effective_from", "effective_to", *columns), outline)
 
 
-def with_highest_risk(orders: DataFrame, versions: DataFrame) -> DataFrame:
+def with_highest_risk(orders: DataFrame, versions: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Each order once, with the highest `risk_score` among the versions that cover it; else null."""
     lookup = _lookup(_risk_timeline(versions), outline=versions.withColumn("is_open", F.lit(False)))
-    return lookup.join(orders, "order_date", "left", row_id=["order_id"])
+    return lookup.join(orders, "order_date", "left", row_id=["order_id"], hot=hot)
 
 
 def _lookup(periods: DataFrame, outline: DataFrame | None) -> SpanLookup:

@@ -9,7 +9,7 @@ from tallyhouse.catalog import CUSTOMER_FIELDS, MONEY_TOTAL, ORDER_FACT, ORDER_H
 from tallyhouse.functions.dates import month_key
 from tallyhouse.functions.money import sum_dollars, sum_money
 from tallyhouse.operators.intervals import SpanLookup
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import HotKeys, lookup_join
 from tallyhouse.rules.profiles import covering, is_high_risk
 from tallyhouse.rules.rates import in_dollars
 
@@ -22,18 +22,18 @@ def profile_lookup(versions: DataFrame, uncut: DataFrame | None = None) -> SpanL
     return covering(versions, *PROFILE_COLUMNS, uncut=uncut)
 
 
-def enriched(orders: DataFrame, profiles: SpanLookup, rates: DataFrame) -> DataFrame:
+def enriched(orders: DataFrame, profiles: SpanLookup, rates: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Each order with its dollar value and the profile version that covers its day.
 
     An order that no version covers has null profile values. One that several cover, because an
     earlier version was left open, appears once for each.
     """
-    return in_dollars(profiles.join(orders, "order_date", "left", row_id=["order_id"]), rates)
+    return in_dollars(profiles.join(orders, "order_date", "left", row_id=["order_id"], hot=hot), rates)
 
 
-def order_fact(orders: DataFrame, profiles: SpanLookup, rates: DataFrame) -> DataFrame:
+def order_fact(orders: DataFrame, profiles: SpanLookup, rates: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """The `enriched` orders with the columns of the fact, which include their month."""
-    rows = enriched(orders.select(*ORDER_HEADER), profiles, rates)
+    rows = enriched(orders.select(*ORDER_HEADER), profiles, rates, hot)
     return rows.withColumn("order_month", month_key("order_date")).select(*ORDER_FACT.columns)
 
 

@@ -18,7 +18,7 @@ from tallyhouse.operators.constraints import ConstraintViolation, validate
 from tallyhouse.operators.dedupe import keep_first
 from tallyhouse.operators.intervals import BUSY_SPANS, SpanLookup, day_spans
 from tallyhouse.operators.itemsets import frequent_sets
-from tallyhouse.operators.joins import lookup_join, many_to_many_join
+from tallyhouse.operators.joins import HotKeys, lookup_join, many_to_many_join
 from tallyhouse.operators.ordered import GroupOrder, numbered
 from tallyhouse.operators.series import every_day, filled
 from tallyhouse.session import session_settings
@@ -91,6 +91,19 @@ def test_a_salted_lookup_spreads_the_hot_key(skewed):
     assert largest_share(lookup_join(skewed, skewed.groupBy("key").count(), ["key"], "left", ["id"])) < 1 / 3
 
 
+def test_the_hot_keys_of_a_table_serve_later_joins_without_reading_their_rows(skewed):
+    hot, keys = HotKeys(skewed, ["key"], ["id"]), ["key", "kind"]
+    rows = skewed.withColumn("kind", F.length("key"))
+    lookup = rows.groupBy(*keys).count()
+    joined = lookup_join(rows, lookup, keys, "left", ["id"], hot=hot)
+    assert_same_rows(joined, rows_of(rows.join(lookup, keys, "left")))
+    assert largest_share(joined) < 1 / 3
+    unreadable = rows.withColumn("key", F.raise_error("read too early").cast("string"))
+    assert lookup_join(unreadable, lookup, keys, "left", ["id"], hot=hot).columns == joined.columns
+    with pytest.raises(ValueError, match="cannot be salted"):
+        lookup_join(rows, lookup, ["kind"], "left", ["id"], hot=hot)
+
+
 def test_a_lookup_refuses_joins_that_would_return_its_copies(skewed):
     with pytest.raises(ValueError, match="full join"):
         lookup_join(skewed, skewed, ["key"], "full", ["id"])
