@@ -14,16 +14,15 @@ import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import cycle
+from itertools import cycle, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import TICKET_BITS, collect_at_most, document_key, ticket, whole_text, word_count
 from tallyhouse.operators.joins import null_safe_join
-from tallyhouse.operators.ordered import GroupOrder
 from tallyhouse.storage.scratch import materialize
 
 # These two bound all that is collected or broadcast: a row per source and a row per block.
@@ -33,6 +32,8 @@ MAX_BLOCKS = 1 << 21
 _BLOCKS_PER_SHARD = 128
 # The length of one epoch in a source's stream.
 _EPOCH = 1 << TICKET_BITS
+# So many leading bits of a stream's last ticket are known after each step of the search for it.
+_PREFIX_BITS = (0, 10, 25, TICKET_BITS)
 
 Source = str | None
 
@@ -70,8 +71,7 @@ def mix_sources(
     spark = docs.sparkSession
     own_ticket = ticket(F.lit(seed), document_key() if key is None else key).alias("ticket")
     size = F.coalesce(word_count(whole_text()) if size is None else size, F.lit(0))
-    tickets = docs.select("source", own_ticket, size.alias("size")).groupBy("source", "ticket")
-    tickets = materialize(tickets.agg(F.sum("size").alias("size")), "mix-tickets")
+    tickets = materialize(docs.select("source", own_ticket, size.alias("size")), "mix-tickets")
     sizes = dict(collect_at_most(tickets.groupBy("source").sum("size"), MAX_SOURCES, "sources"))
     targets = source_targets(sizes, weights, budget, max_epochs)
 
@@ -142,12 +142,30 @@ def _in_order(names: Sequence[Source] | Mapping[Source, int]) -> list[Source]:
 def _streams(tickets: DataFrame, sources: DataFrame) -> DataFrame:
     """The sources with the `end` of their stream: whole epochs, then the rows whose middle is within the target."""
     wanted = sources.where("target > 0")
-    running = GroupOrder.of(tickets, ["source"], ["ticket"]).running_sum(tickets, so_far="size")
-    within = null_safe_join(running, F.broadcast(wanted), ["source"], "inner")
-    within = within.where("so_far - size / 2 < try_mod(target, source_size)")
-    last = within.groupBy("source_no").agg(F.max("ticket").alias("last"))
-    end = F.expr(f"floor(try_divide(target, source_size)) * {_EPOCH} + coalesce(last + 1, 0)")
-    return materialize(wanted.join(F.broadcast(last), "source_no", "left").withColumn("end", end), "mix-streams")
+    last = _tickets_reaching(tickets, wanted.selectExpr("source", "try_mod(target, source_size) AS lacking"))
+    rests = last.selectExpr("source", "ticket + int(size / 2 < lacking) AS rest")
+    end = F.expr(f"floor(try_divide(target, source_size)) * {_EPOCH} + coalesce(rest, 0)")
+    streams = null_safe_join(wanted, F.broadcast(rests), ["source"], "left").withColumn("end", end)
+    return materialize(streams, "mix-streams")
+
+
+def _tickets_reaching(tickets: DataFrame, goals: DataFrame) -> DataFrame:
+    """Per source, the `ticket` whose `size` brings the running total to the goal, and what is `lacking` before it.
+
+    The ticket is narrowed down by its leading bits, from sums per prefix that each task adds up before
+    the shuffle. No source is sorted, and a task meets at most 2 ** 15 sums of one, however large it is.
+    """
+
+    def prefix(bits: int) -> Column:
+        return F.shiftright("ticket", TICKET_BITS - bits).alias("prefix")
+
+    reached = goals.where("lacking > 0").withColumn("prefix", F.lit(0).cast("long"))
+    before = F.sum("held").over(Window.partitionBy("source").orderBy("prefix")) - F.col("held")
+    for known, sought in pairwise(_PREFIX_BITS):
+        within = null_safe_join(tickets.select("*", prefix(known)), F.broadcast(reached), ["source", "prefix"], "inner")
+        sums = within.groupBy("source", "lacking", prefix(sought)).agg(F.sum("size").alias("held"))
+        reached = sums.withColumn("lacking", F.col("lacking") - before).where("lacking > 0 AND lacking <= held")
+    return reached.selectExpr("source", "prefix AS ticket", "held AS size", "lacking")
 
 
 def _copies_in_blocks(rows: DataFrame, streams: DataFrame) -> DataFrame:

@@ -4,7 +4,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tallyhouse.llm.corpus import ticket
 from tallyhouse.llm.mixing import mix_sources, shard_quotas, source_targets
 from tallyhouse.llm.queries import mix_documents
 from tests.llm.corpus import bag, odd_rows, prose, table, words_of
@@ -56,3 +58,20 @@ def test_the_job_comes_within_half_a_document_of_each_target(spark, tmp_path, as
         own = [row for row in result if row.source == source]
         assert {(row.source_size, row.target) for row in own} == {(sizes[source], float(target))}
         assert sum(row.taken for row in own) == pytest.approx(float(target), abs=max(row.size for row in own) / 2)
+
+
+@pytest.mark.parametrize("budget", [0.00001, 0.37, 1.0, 1.62])
+def test_a_large_source_is_taken_in_hash_order_up_to_its_target(spark, budget):
+    docs = spark.range(20_000).selectExpr("id", "string(NULL) AS source", "id % 7 AS words")
+    in_order = docs.orderBy(ticket(F.lit(0), "id")).collect()
+    epochs, lacking = divmod(budget * sum(row.words for row in in_order), sum(row.words for row in in_order))
+    wanted = [(row.id, epoch) for row in in_order for epoch in range(int(epochs))]
+    ends = np.cumsum([row.words for row in in_order])
+    wanted += [(row.id, int(epochs)) for row, end in zip(in_order, ends) if end - row.words / 2 < lacking]
+    mix = mix_sources(docs, {None: 1}, budget, size=F.col("words"), key=F.col("id"))
+    assert bag(mix.rows.select("id", "epoch")) == bag(wanted)
+
+
+def test_an_empty_table_gives_an_empty_mix(spark):
+    mix = mix_sources(table(spark, [], SOURCED), {"big": 1})
+    assert mix.rows.collect() == [] and mix.sources.collect() == []
