@@ -4,16 +4,16 @@ Distinct fingerprints are cut into tiles of bounded size and equal population co
 whose counts differ by more than the radius cannot hold a link, and are skipped. All other pairs of
 tiles are compared in full with numpy, by exclusive-or and bit count.
 
-Tiling a whole corpus at once would be quadratic, so tiles are formed within rooms. Each of
-`radius + 1` bands of its bits sends a fingerprint to one room. Two that are within the radius agree
-on some band and meet in that room, so no link is lost.
+Tiling a whole corpus at once would be quadratic, so tiles are formed within rooms. Each of a few
+masks sends a fingerprint to one room, by its bits under that mask. Two that are within the radius
+agree under some mask and meet in that room, so no link is lost.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import chain, combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -86,7 +86,7 @@ def fingerprint_links(distinct: DataFrame, radius: int, room_rows: int = 16_384,
     if not 0 <= radius < 64:
         raise ValueError(f"the radius is from 0 to 63 bits, not {radius}")
     cell = ["room", "ones"]
-    rooms = _rooms(radius + 1, max(1, math.ceil(distinct.count() / room_rows)))
+    rooms = _rooms(distinct.count(), radius, room_rows)
     placed = distinct.select("fingerprint", F.bit_count("fingerprint").alias("ones"), F.explode(rooms).alias("room"))
     cells = materialize(placed.groupBy(*cell).agg(F.ceil(F.count("*") / tile_rows).alias("parts")), "tile-counts")
     dealt = lookup_join(placed, cells, cell, "inner", row_id=["fingerprint"])
@@ -114,6 +114,23 @@ def fingerprint_links(distinct: DataFrame, radius: int, room_rows: int = 16_384,
     return links.coalesce(links.count() // _LINKS_PER_TASK + 1).mapInArrow(_merge_forests, _LINK)
 
 
+def room_masks(count: int, radius: int, room_rows: int) -> list[int]:
+    """Unsigned masks, under at least one of which any two fingerprints within the radius are equal.
+
+    Of `radius + k` bands of bits, k are free of differences (Manku et al., 2007), so every choice of k
+    bands is a mask. A higher k takes more masks, but wider ones, which can fill more rooms. The k that
+    needs the fewest comparisons for `count` fingerprints is chosen; it never changes a result.
+    """
+
+    def comparisons(k: int) -> float:
+        narrowest_mask = 64 // (radius + k) * k
+        return math.comb(radius + k, k) * max(room_rows, count / 2**narrowest_mask)
+
+    k = min(range(1, 65 - radius), key=comparisons)
+    edges = [64 * band // (radius + k) for band in range(radius + k + 1)]
+    return [sum(bands) for bands in combinations([2**high - 2**low for low, high in pairwise(edges)], k)]
+
+
 def _stored_fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     with session_settings(docs.sparkSession, _SMALL_BATCHES):
         return materialize(fingerprints(docs, shingle_words), "fingerprints")
@@ -132,13 +149,11 @@ def _leaders(members: DataFrame) -> DataFrame:
     return members.groupBy("root").agg(F.min("first")["document"].alias("document"))
 
 
-def _rooms(bands: int, rooms_per_band: int) -> Column:
-    def room(band: int) -> Column:
-        low, high = 64 * band // bands, 64 * (band + 1) // bands
-        bits = F.shiftrightunsigned(F.shiftleft("fingerprint", 64 - high), 64 - high + low)
-        return band * rooms_per_band + F.pmod(F.xxhash64(bits), F.lit(rooms_per_band))
-
-    return F.array(*map(room, range(bands)))
+def _rooms(count: int, radius: int, room_rows: int) -> Column:
+    rooms_per_mask = max(1, math.ceil(count / room_rows))
+    signed_masks = np.array(room_masks(count, radius, room_rows), np.uint64).view(np.int64).tolist()
+    hashes = [F.xxhash64(F.col("fingerprint").bitwiseAND(mask)) for mask in signed_masks]
+    return F.array(*(no * rooms_per_mask + F.pmod(it, F.lit(rooms_per_mask)) for no, it in enumerate(hashes)))
 
 
 def _majority_bits(hashes: pa.Array) -> pa.Array:

@@ -2,11 +2,13 @@
 
 import random
 import re
+from itertools import combinations
 
+import pytest
 import xxhash
 
 from tallyhouse.llm.queries import group_near_duplicates
-from tallyhouse.llm.simhash import drop_near_duplicates, fingerprint_links
+from tallyhouse.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups, room_masks
 from tests.llm.corpus import bag, fold, odd_rows, prose, table, words_of
 from tests.support.compare import plan_of
 
@@ -58,7 +60,8 @@ def test_one_row_of_each_group_stays_and_texts_are_shuffled_once(spark, as_if_la
     assert bag(kept.select("doc_id", "text")) == bag({row[:2] for row in rows if row[0] == row[3]})
 
 
-def test_small_rooms_and_tiles_lose_no_link(spark):
+@pytest.mark.parametrize(("radius", "room_rows", "masks"), [(4, 200, 5), (9, 1, 55)], ids=["one band", "two bands"])
+def test_small_rooms_and_tiles_lose_no_link(spark, radius, room_rows, masks):
     pick, marks = random.Random(3), {0, 7, 15, 2**64 - 1}
     for _ in range(40):
         mark = pick.getrandbits(64)
@@ -66,5 +69,18 @@ def test_small_rooms_and_tiles_lose_no_link(spark):
             marks.add(mark := mark ^ sum(1 << bit for bit in pick.sample(range(64), pick.randint(1, 5))))
     marks = [mark - (mark >> 63 << 64) for mark in marks]
     distinct = table(spark, [(mark,) for mark in marks], "fingerprint long")
-    links = {frozenset(link) for link in fingerprint_links(distinct, 4, room_rows=200, tile_rows=8).collect()}
-    assert groups(marks, lambda *pair: frozenset(pair) in links) == groups(marks, within(4))
+    assert len(room_masks(len(marks), radius, room_rows)) == masks
+    links = {frozenset(link) for link in fingerprint_links(distinct, radius, room_rows, tile_rows=8).collect()}
+    assert groups(marks, lambda *pair: frozenset(pair) in links) == groups(marks, within(radius))
+
+
+@pytest.mark.parametrize(("count", "expected"), [(0, 4), (10**9, 4), (10**11, 10), (10**13, 20)])
+def test_rooms_stay_small_in_any_corpus_and_some_mask_misses_any_three_bits(count, expected):
+    masks = room_masks(count, 3, 16_384)
+    assert len(masks) == expected and all(count >> mask.bit_count() <= 16_384 for mask in masks)
+    differences = map(sum, combinations([1 << bit for bit in range(64)], 3))
+    assert all(any(mask & difference == 0 for mask in masks) for difference in differences)
+
+
+def test_an_empty_table_has_no_groups(spark):
+    assert near_duplicate_groups(table(spark, [])).collect() == []
