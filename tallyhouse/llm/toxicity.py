@@ -1,14 +1,15 @@
 """A toxicity classifier over character n-grams scaled by naive Bayes log-count ratios.
 
 The method is that of Wang and Manning, "Baselines and Bigrams" (2012), with logistic loss. A few
-words make a text toxic however long it is. So an n-gram counts once per text, nothing is divided
-by the length, and only n-grams that speak for toxicity are used, so harmless words cannot dilute them.
+words make a text toxic however long it is. So an n-gram counts for merely occurring, and only
+n-grams that speak for toxicity are used, so harmless words cannot dilute them. It counts as a second
+feature for recurring, which tells a stem that a text dwells on from one that a long text has by chance.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +25,11 @@ from tallyhouse.storage.scratch import materialize
 
 _ORDERS = (3, 4, 5, 6, 8)
 _BITS = 22
-# An n-gram is used if its G-statistic against the labels reaches this, which chance does once in a thousand.
+# A feature is an n-gram's hash bucket, plus this if it stands for recurring.
+_RECURRING = 1 << _BITS
+# An n-gram recurs if a text has it at least twice, and more than once in so many characters.
+_RECURRING_GAP = 2000
+# A feature is used if its G-statistic against the labels reaches this, which chance does once in a thousand.
 _MIN_EVIDENCE = 10.83
 _EXAMPLES_PER_TASK = 2000
 _SWEEPS, _L1_PENALTY, _L2_PENALTY = 10, 0.1, 1.0
@@ -32,9 +37,9 @@ _SWEEPS, _L1_PENALTY, _L2_PENALTY = 10, 0.1, 1.0
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hash `buckets` of the n-grams in use, their log-count `ratios`, and the linear model over those."""
+    """The n-gram `features` in use, their log-count `ratios`, and the linear model over those."""
 
-    buckets: np.ndarray
+    features: np.ndarray
     ratios: np.ndarray
     weights: np.ndarray
     intercept: float
@@ -44,9 +49,9 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            columns, effects = _columns_by_bucket(self.buckets), self.ratios * self.weights
+            presence, effects = _presence_test(self.features), self.ratios * self.weights
             for texts in batches:
-                sums = [(_presence(chunk, columns, len(effects)) * effects).sum(axis=1) for chunk in chunks(texts)]
+                sums = [(presence(chunk) * effects).sum(axis=1) for chunk in chunks(texts)]
                 yield pa.array(_sigmoid(np.concatenate(sums) + self.intercept))
 
         return toxicity(text)
@@ -75,67 +80,79 @@ def fit_toxicity_model(
     examples = materialize(keep_first(examples, ["doc_id"], [document_key()]), "toxicity-examples")
     sampled = dict(examples.groupBy("label").count().collect())
     examples = examples.coalesce(math.ceil(sum(sampled.values()) / _EXAMPLES_PER_TASK))
-    buckets, ratios = _telling_ngrams(examples, sampled[True], sampled[False], max_ngrams)
-    bits, is_toxic = _packed_examples(examples, buckets)
+    features, ratios = _telling_ngrams(examples, sampled[True], sampled[False], max_ngrams)
+    bits, is_toxic = _packed_examples(examples, features)
     weights, intercept = _logistic_regression(bits, ratios, is_toxic)
     sampling_bias = math.log(sampled[True] / sampled[False]) - math.log(sizes[True] / sizes[False])
-    return ToxicityModel(buckets, ratios, weights, intercept - sampling_bias)
+    return ToxicityModel(features, ratios, weights, intercept - sampling_bias)
 
 
 def _telling_ngrams(examples: DataFrame, n_toxic: int, n_clean: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that go most surely with the toxic label, and their smoothed log-count ratios."""
+    """The features that go most surely with the toxic label, and their smoothed log-count ratios."""
 
     def log_likelihood(toxic: Column, clean: Column) -> Column:
         return sum(F.when(part > 0, part * F.log(part / (toxic + clean))).otherwise(0) for part in (toxic, clean))
 
-    counts = examples.select("label", "text").mapInArrow(_count_texts, "bucket long, toxic int, clean int")
-    counts = counts.groupBy("bucket").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counts = examples.select("label", "text").mapInArrow(_count_texts, "feature long, toxic int, clean int")
+    counts = counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     toxic, clean = F.col("toxic"), F.col("clean")
     split = log_likelihood(toxic, clean) + log_likelihood(n_toxic - toxic, n_clean - clean)
     evidence = 2 * (split - log_likelihood(F.lit(n_toxic), F.lit(n_clean)))
     smoothing = 2 / (n_toxic + n_clean)
     ratio = F.log((toxic / n_toxic + smoothing) / (clean / n_clean + smoothing))
-    rated = counts.select("bucket", ratio.alias("ratio"), evidence.alias("evidence"))
-    best = rated.where(f"ratio > 0 AND evidence >= {_MIN_EVIDENCE}").orderBy(F.desc("evidence"), "bucket").take(limit)
-    return np.array([row.bucket for row in best], np.int64), np.array([row.ratio for row in best])
+    rated = counts.select("feature", ratio.alias("ratio"), evidence.alias("evidence"))
+    best = rated.where(f"ratio > 0 AND evidence >= {_MIN_EVIDENCE}").orderBy(F.desc("evidence"), "feature").take(limit)
+    return np.array([row.feature for row in best], np.int64), np.array([row.ratio for row in best])
 
 
 def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each bucket, how many of this task's toxic and clean texts have an n-gram in it."""
-    counts = np.zeros((2, 1 << _BITS), np.int32)
+    """For each feature, how many of this task's toxic and clean texts have it."""
+    counts = np.zeros((2, 2 * _RECURRING), np.int32)
     for batch in batches:
         for class_counts, rows in zip(counts, (batch["label"], pc.invert(batch["label"]))):
             for chunk in chunks(batch["text"].filter(rows)):
-                keys = [row << _BITS | bucket for row, bucket in hashed_ngrams(chunk, _ORDERS, _BITS)]
-                keys = np.sort(np.concatenate([np.empty(0, np.uint32), *keys]))
-                np.add.at(class_counts, keys[np.diff(keys, prepend=~keys[:1]) != 0] % (1 << _BITS), np.int32(1))
+                np.add.at(class_counts, _all_features(chunk), np.int32(1))
     seen = np.flatnonzero(counts.any(axis=0))
-    yield pa.record_batch([seen, *counts[:, seen]], names=["bucket", "toxic", "clean"])
+    yield pa.record_batch([seen, *counts[:, seen]], names=["feature", "toxic", "clean"])
 
 
-def _columns_by_bucket(buckets: np.ndarray) -> np.ndarray:
-    """Each bucket's place among the features, counted from 1; 0 if it is not used."""
+def _all_features(texts: pa.Array) -> np.ndarray:
+    """Every feature once for each text that has it."""
+    keys = [row << _BITS | bucket for row, bucket in hashed_ngrams(texts, _ORDERS, _BITS)]
+    keys, times = np.unique(np.concatenate([np.empty(0, np.uint32), *keys]), return_counts=True)
+    rows, buckets = keys >> _BITS, keys & (_RECURRING - 1)
+    return np.concatenate([buckets, buckets[times >= _times_to_recur(texts)[rows]] + _RECURRING])
+
+
+def _times_to_recur(texts: pa.Array) -> np.ndarray:
+    return np.maximum(pc.utf8_length(texts).to_numpy() // _RECURRING_GAP + 1, 2)
+
+
+def _presence_test(features: np.ndarray) -> Callable[[pa.Array], np.ndarray]:
+    """A function that tells, for each text and each of the `features`, whether the text has it."""
+    buckets, places = np.unique(features % _RECURRING, return_inverse=True)
+    # Columns count from 1, and 0 marks a bucket that no feature uses.
     columns = np.zeros(1 << _BITS, np.min_scalar_type(len(buckets)))
     columns[buckets] = np.arange(1, len(buckets) + 1)
-    return columns
 
+    def presence(texts: pa.Array) -> np.ndarray:
+        times = np.zeros((len(texts), len(buckets) + 1), np.int32)
+        for rows, hashes in hashed_ngrams(texts, _ORDERS, _BITS):
+            found = columns.take(hashes)
+            used = np.flatnonzero(found > 0)
+            np.add.at(times.reshape(-1), rows[used] * times.shape[1] + found[used], np.int32(1))
+        return times.take(places + 1, axis=1) >= np.where(features < _RECURRING, 1, _times_to_recur(texts)[:, None])
 
-def _presence(texts: pa.Array, columns: np.ndarray, width: int) -> np.ndarray:
-    present = np.zeros((len(texts), width), bool)
-    for rows, buckets in hashed_ngrams(texts, _ORDERS, _BITS):
-        found = columns.take(buckets)
-        used = np.flatnonzero(found > 0)
-        present[rows[used], found[used] - 1] = True
-    return present
+    return presence
 
 
-def _packed_examples(examples: DataFrame, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _packed_examples(examples: DataFrame, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sample as one bit per example and feature, and its labels. No text reaches the caller."""
 
     @F.arrow_udf("binary")
     def packed(texts: pa.Array) -> pa.Array:
-        columns = _columns_by_bucket(buckets)
-        blocks = (np.packbits(_presence(chunk, columns, len(buckets)), axis=1) for chunk in chunks(texts))
+        presence = _presence_test(features)
+        blocks = (np.packbits(presence(chunk), axis=1) for chunk in chunks(texts))
         return pa.array([row.tobytes() for block in blocks for row in block], pa.binary())
 
     rows = sorted(examples.select("draw", "label", packed("text").alias("bits")).collect())
