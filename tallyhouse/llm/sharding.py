@@ -30,16 +30,24 @@ RECORD_OVERHEAD = 8
 _NEEDS = ("size", "tokens", "rows")
 # The groups of a wave differ in size by this factor at most.
 _WAVE_RATIO = 64
+# So many parts of a group that is split make up a fair share.
+_PARTS_PER_SHARD = 256
 
 
 def assign_shards(
-    docs: DataFrame, shards: int, group: Column | None = None, tokens: Column | None = None, lane_groups: int = 20_000
+    docs: DataFrame,
+    shards: int,
+    group: Column | None = None,
+    tokens: Column | None = None,
+    split_oversized: bool = False,
+    lane_groups: int = 20_000,
 ) -> DataFrame:
     """Each row's `document`, `size`, `tokens` and `text_crc32`, its `shard` and its `slot` there, gapless from 0.
 
     Rows with an equal `group`, by default an equal text, share a shard; so do repeated rows, each
     in a slot of its own. A group that is larger than a fair share makes its shard that large, and
-    the other shards share the rest evenly. `tokens` defaults to the number of words; null counts 0.
+    the other shards share the rest evenly. With `split_oversized`, such a group is dealt over many
+    shards instead, so that all stay even. `tokens` defaults to the number of words; null counts 0.
     """
     if shards < 1:
         raise ValueError(f"there must be at least one shard, not {shards}")
@@ -52,6 +60,8 @@ def assign_shards(
         F.crc32(whole_text().cast("binary")).alias("text_crc32"),
     )
     rows = materialize(rows, "document-sizes")
+    if split_oversized:
+        rows = _in_parts(rows, shards)
     placement, loads = _place_groups(rows, shards, lane_groups)
     placed = lookup_join(rows, placement, ["group"], "inner", row_id=["document"]).drop("group", "rows")
     first_numbers = F.lit((np.cumsum(loads[:, -1]) - loads[:, -1] + 1).tolist())
@@ -82,12 +92,35 @@ def place_by_dot_product(needs: np.ndarray, capacity: np.ndarray) -> np.ndarray:
     return chosen
 
 
+def _in_parts(rows: DataFrame, shards: int) -> DataFrame:
+    """The rows, with each `group` that exceeds a fair share of any need hashed into small groups.
+
+    Fewer than `shards` groups can do so for each need, which bounds what is broadcast.
+    """
+    fair_shares = rows.groupBy("group").agg(*_sums()).select("group", (_share(_totals(rows)) * shards).alias("shares"))
+    oversized = materialize(fair_shares.where("shares > 1"), "oversized-groups")
+    part = F.pmod(F.xxhash64("document"), F.ceil(F.col("shares") * _PARTS_PER_SHARD))
+    group = F.when(F.isnull("shares"), F.col("group")).otherwise(F.xxhash64("group", part))
+    return rows.join(F.broadcast(oversized), "group", "left").withColumn("group", group).select(*rows.columns)
+
+
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _NEEDS]
+
+
+def _totals(rows: DataFrame) -> np.ndarray:
+    return np.array([total or 1 for total in rows.agg(*_sums()).first()])
+
+
+def _share(totals: np.ndarray) -> Column:
+    """The largest share that a group has of any of the totals."""
+    return F.greatest(*(F.col(name) / int(total) for name, total in zip(_NEEDS, totals)))
+
+
 def _place_groups(rows: DataFrame, shards: int, lane_groups: int) -> tuple[DataFrame, np.ndarray]:
     """Each `group` with its `shard`, and the shards' loads."""
-    sums = [F.sum(name).alias(name) for name in _NEEDS]
-    totals = np.array([total or 1 for total in rows.agg(*sums).first()])
-    share = F.greatest(*(F.col(name) / int(total) for name, total in zip(_NEEDS, totals)))
-    groups = rows.groupBy("group").agg(*sums).withColumn("wave", F.floor(-F.log(float(_WAVE_RATIO), share)))
+    sums, totals = _sums(), _totals(rows)
+    groups = rows.groupBy("group").agg(*sums).withColumn("wave", F.floor(-F.log(float(_WAVE_RATIO), _share(totals))))
     groups = materialize(groups, "group-sizes")
     # A lane must hold enough for its part of a shard to outweigh the largest group of the wave.
     lane_groups = max(lane_groups, len(_NEEDS) * _WAVE_RATIO * shards)

@@ -4,6 +4,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.queries import shard_documents
@@ -51,8 +52,21 @@ def test_a_hot_group_and_odd_rows_are_written_and_read_back(spark, tmp_path, as_
     assert stored.groupBy("text").agg(F.count_distinct("shard").alias("shards")).where("shards > 1").isEmpty()
 
 
-def test_no_documents_give_no_rows(spark):
-    assert assign_shards(table(spark, []), 3).count() == 0
+def test_only_a_group_beyond_a_fair_share_is_split_on_request(spark):
+    rows = [(n, prose(n // 2, 20 + n // 2 % 30)) for n in range(2000)] + [(n, prose(-1, 40)) for n in range(2000, 3000)]
+    placed = assign_shards(table(spark, rows + [(None, None)] * 2), 8, split_oversized=True).collect()
+    shards = by_shard(placed)
+    assert len(placed) == 3002 and len(shards) == 8
+    assert spread(shards, lambda row: row.size) < 1.02 and spread(shards, lambda row: 1) < 1.05
+    shards_of_text = defaultdict(set)
+    for row in placed:
+        shards_of_text[row.text_crc32].add(row.shard)
+    assert [crc for crc, held in shards_of_text.items() if len(held) > 1] == [zlib.crc32(prose(-1, 40).encode())]
+
+
+@pytest.mark.parametrize("split_oversized", [False, True])
+def test_no_documents_give_no_rows(spark, split_oversized):
+    assert assign_shards(table(spark, []), 3, split_oversized=split_oversized).count() == 0
 
 
 def test_the_job_fills_24_even_shards(spark, medium_extracts):
