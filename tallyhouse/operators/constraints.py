@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import TableSpec
-from tallyhouse.operators.dedupe import repeated_keys
 
 Tables = Mapping[TableSpec, DataFrame]
 
@@ -36,22 +35,32 @@ def validate(tables: Tables, parents: Tables | None = None) -> None:
     """
     everything = {**(parents or {}), **tables}
     found = [rows for spec in tables for rows in _violations(spec, everything)]
-    if broken := reduce(DataFrame.union, found).groupBy("broken").count().collect():
+    if broken := reduce(DataFrame.union, found).groupBy("broken").sum("times").collect():
         raise ConstraintViolation("; ".join(f"{constraint} ({count} times)" for constraint, count in sorted(broken)))
 
 
 def _violations(spec: TableSpec, tables: Tables) -> Iterator[DataFrame]:
-    """The name of the `broken` constraint, once for every offending key, cell or missing parent."""
+    """Each `broken` constraint, with `times` that add up to its offending keys, cells or missing parents."""
 
     def named(offenders: DataFrame, constraint: str) -> DataFrame:
-        return offenders.select(F.lit(f"{spec.name}: {constraint}").alias("broken"))
+        return offenders.select(F.lit(f"{spec.name}: {constraint}"), F.lit(1))
+
+    def null_in(name: str) -> Column:
+        return F.when(F.isnull(name), f"{spec.name}: {name} is null")
+
+    def each_of(*findings: Column) -> Column:
+        return F.explode(F.array_compact(F.array(*findings))).alias("broken")
 
     rows = tables[spec]
-    yield named(repeated_keys(rows, spec.key), f"{', '.join(spec.key)} is not unique")
-    if spec.required:
+    # One count per key finds both the repeated keys and the missing ones.
+    keys = rows.groupBy(*spec.key).agg(F.count("*").alias("_rows"))
+    is_whole = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in spec.key))
+    repeated = F.when(is_whole & (F.col("_rows") > 1), f"{spec.name}: {', '.join(spec.key)} is not unique")
+    in_key = each_of(repeated, *(null_in(name) for name in spec.required if name in spec.key))
+    yield keys.select(in_key, F.when(is_whole, 1).otherwise(F.col("_rows")).alias("times"))
+    if others := [name for name in spec.required if name not in spec.key]:
         # Parquet's null counts answer this filter without reading the columns.
-        with_nulls = rows.where(" OR ".join(f"`{name}` IS NULL" for name in spec.required))
-        names = (F.when(F.isnull(name), f"{spec.name}: {name} is null") for name in spec.required)
-        yield with_nulls.select(F.explode(F.array_compact(F.array(*names))))
+        with_nulls = rows.where(" OR ".join(f"`{name}` IS NULL" for name in others))
+        yield with_nulls.select(each_of(*map(null_in, others)), F.lit(1))
     for column, parent in spec.parents.items():
         yield named(missing_parents(rows, tables[parent], column), f"{column} is not in {parent.name}")

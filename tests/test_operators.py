@@ -190,3 +190,10 @@ def test_validation_names_every_broken_constraint(spark):
         "orders: customer_id is null (1 times)",
         "orders: order_id is not unique (1 times)",
     ]
+
+
+def test_every_missing_key_is_counted_and_none_is_a_repeat(spark):
+    rows = [(None, "C1", date(2025, 1, 1))] * 3
+    orders = frame(spark, rows, order_id="string", customer_id="string", order_date="date")
+    with pytest.raises(ConstraintViolation, match=r"^orders: order_id is null \(3 times\)$"):
+        validate({catalog.ORDERS: orders}, parents={catalog.CUSTOMERS: orders.select("customer_id")})
