@@ -5,7 +5,7 @@ where the source reaches its target. That stream is cut into an exact quota of b
 tree divides the quotas among the output shards, by a multivariate hypergeometric draw at each
 node. A shard then takes its own range of each source's permuted blocks, and shuffles them locally.
 
-A row's blocks follow from its hash and two small tables, so the texts are shuffled only once.
+A row's blocks follow from its hash and two small tables, so the texts are read twice and shuffled once.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import TICKET_BITS, collect_at_most, document_key, ticket, whole_text, word_count
 from tallyhouse.operators.joins import null_safe_join
+from tallyhouse.operators.sizing import estimated_bytes
 from tallyhouse.storage.scratch import materialize
 
 # These two bound all that is collected or broadcast: a row per source and a row per block.
@@ -30,6 +31,7 @@ MAX_SOURCES = 100_000
 MAX_BLOCKS = 1 << 21
 
 _BLOCKS_PER_SHARD = 128
+_MIN_TASK_BYTES = 4 << 20
 # The length of one epoch in a source's stream.
 _EPOCH = 1 << TICKET_BITS
 # So many leading bits of a stream's last ticket are known after each step of the search for it.
@@ -90,8 +92,8 @@ def mix_sources(
     rows = docs.select("source", own_ticket, F.struct("*").dropFields("shard", "epoch").alias("row"))
     copies = _copies_in_blocks(rows, _streams(tickets, sources))
     dealt = copies.join(F.broadcast(_deal_blocks(spark, quotas, shards, seed)), ["source_no", "block"])
-    order = ["shard", F.xxhash64("ticket", "epoch")]
-    shuffled = dealt.select("row", "shard", "ticket", "epoch").repartitionByRange(*order).sortWithinPartitions(*order)
+    tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), estimated_bytes(docs) // _MIN_TASK_BYTES + 1)
+    shuffled = _shuffled_within_shards(dealt, shards, tasks)
     return Mix(shuffled.select("row.*", "shard", "epoch"), sources.select("source", "source_size", "target"))
 
 
@@ -175,6 +177,18 @@ def _copies_in_blocks(rows: DataFrame, streams: DataFrame) -> DataFrame:
     return copies.withColumn("block", F.expr(f"(epoch * {_EPOCH} + ticket) div ceil(end / quota)"))
 
 
+def _shuffled_within_shards(dealt: DataFrame, shards: int, tasks: int) -> DataFrame:
+    """The rows by `shard`, and at random within it, with an equal stretch of that order for each task.
+
+    Shards are equally large and a hash is uniform, so the stretches are known beforehand. Range
+    partitioning would read all the texts once more to find them.
+    """
+    placed = dealt.select("row", "shard", "epoch", F.xxhash64("ticket", "epoch").alias("place"))
+    share_before = (F.col("shard") + (F.col("place") / 2.0**64 + 0.5)) / shards
+    task = F.least((share_before * tasks).cast("int"), F.lit(tasks - 1))
+    return placed.repartitionById(tasks, task).sortWithinPartitions("shard", "place")
+
+
 def _deal_blocks(spark: SparkSession, quotas: Sequence[int], shards: int, seed: int) -> DataFrame:
     """The `shard` of every `source_no` and `block`."""
     batch_columns = ["source_no", "block", "shard"]

@@ -6,10 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import mixing
 from tallyhouse.llm.corpus import ticket
 from tallyhouse.llm.mixing import mix_sources, shard_quotas, source_targets
 from tallyhouse.llm.queries import mix_documents
 from tests.llm.corpus import bag, odd_rows, prose, table, words_of
+from tests.support.compare import plan_of
 
 SOURCED = "doc_id long, text string, source string"
 
@@ -45,6 +47,16 @@ def test_shards_are_mixed_and_do_not_depend_on_partitioning(spark):
     assert {row.source for row in mixed[:30]} == {"big", "Z", None} and mixed[0].ticket == "extra"
 
 
+def test_tasks_get_equal_stretches_of_the_order_without_sampling(spark, monkeypatch):
+    docs = spark.range(8000).selectExpr("id AS doc_id", "'some words' AS text", "string(id % 2) AS source")
+    in_one_task = mix_sources(docs, {"0": 1, "1": 2}, shards=3).rows.collect()
+    monkeypatch.setattr(mixing, "_MIN_TASK_BYTES", 1)
+    spread = mix_sources(docs, {"0": 1, "1": 2}, shards=3).rows.withColumn("task", F.spark_partition_id())
+    rows = spread.collect()
+    assert [row[:-1] for row in rows] == list(map(tuple, in_one_task)) and "rangepartitioning" not in plan_of(spread)
+    assert [900 < count < 1100 for count in Counter(row.task for row in rows).values()] == [True] * 8
+
+
 def test_the_job_comes_within_half_a_document_of_each_target(spark, tmp_path, as_if_large):
     rows = sourced_rows() + [(*row, "odd") for row in odd_rows()]
     table(spark, rows, SOURCED).write.parquet(f"{tmp_path}/documents.parquet")
