@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import ascii_lower, document_key, whole_text, words
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.dedupe import keep_first
+from tallyhouse.operators.dedupe import keep_first, repeated_keys
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.session import session_settings
 from tallyhouse.storage.scratch import materialize
@@ -69,13 +69,18 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
-    """One unchanged row of each group of `near_duplicate_groups`: that with the smallest id, nulls last."""
-    leaders = _leaders(_grouped_fingerprints(_stored_fingerprints(docs, shingle_words), radius))
+    """One unchanged row of each group of `near_duplicate_groups`: that with the smallest id, nulls last.
+
+    Choosing among repeated rows takes two sorts of the texts, which a corpus without any is spared.
+    """
+    stored = _stored_fingerprints(docs, shingle_words)
+    leaders = _leaders(_grouped_fingerprints(stored, radius))
     # With keys of exactly one type, the join reuses the shuffle that deduplicates the texts.
     key = document_key().cast(leaders.schema["document"].dataType)
     rows = docs.select(key.alias("document"), F.struct("*").alias("row"))
-    once = keep_first(rows, ["document"], [F.col("row").dropFields("text").cast("string")])
-    return once.join(leaders, "document").select("row.*")
+    if not repeated_keys(stored, ["document"]).isEmpty():
+        rows = keep_first(rows, ["document"], [F.col("row").dropFields("text").cast("string")])
+    return rows.join(leaders.select("document").hint("shuffle_hash"), "document", "left_semi").select("row.*")
 
 
 def fingerprint_links(distinct: DataFrame, radius: int, room_rows: int = 16_384, tile_rows: int = 2048) -> DataFrame:

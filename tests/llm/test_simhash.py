@@ -60,6 +60,13 @@ def test_one_row_of_each_group_stays_and_texts_are_shuffled_once(spark, as_if_la
     assert bag(kept.select("doc_id", "text")) == bag({row[:2] for row in rows if row[0] == row[3]})
 
 
+def test_texts_are_not_sorted_where_no_row_is_repeated(spark, as_if_large):
+    rows = [(3, prose(1)), (2, prose(1)), (2, prose(2)), (None, prose(3)), (None, None), (5, "")]
+    kept = drop_near_duplicates(table(spark, rows))
+    assert not re.search(r"\) Sort.*\nInput .*\brow#", plan_of(kept))
+    assert bag(kept.select("doc_id", "text")) == bag([*rows[1:4], (5, "")])
+
+
 @pytest.mark.parametrize(("radius", "room_rows", "masks"), [(4, 200, 5), (9, 1, 55)], ids=["one band", "two bands"])
 def test_small_rooms_and_tiles_lose_no_link(spark, radius, room_rows, masks):
     pick, marks = random.Random(3), {0, 7, 15, 2**64 - 1}
