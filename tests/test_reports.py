@@ -92,6 +92,24 @@ EXPECTED = {
         (1, "2025_02", None, None, 2, 2, 30),
         (0, None, None, None, 4, 2, 217.5),
     ],
+    "order_exposure": [
+        ("O1", "C1", "EUR", 100, 80, 20, 81, 20),
+        ("O2", "C1", "EUR", 50, 50, 0, 81, 0),
+        ("O3", "C1", "EUR", None, 10, None, None, 0),
+        ("O4", "C2", None, 30, 30, 0, None, 0),
+    ],
+    "daily_segment_revenue": [(JAN_30, "Retail", 2, 187.5, 1), (FEB_1, "VIP", 1, 0, 1)],
+    "top_customers_by_month": [
+        ("2025_01", 1, "C1", "Ada", 2, 187.5, 1),
+        ("2025_02", 1, "C2", None, 1, 30, 1),
+        ("2025_02", 2, "C1", "Ada", 1, 0, 0),
+    ],
+    "customer_value_summary": [("C1", 3, JAN_30, FEB_1, 334, 187.5, 1), ("C2", 1, FEB_1, FEB_1, 334, 30, 0)],
+    "fx_rate_coverage": [
+        ("2025_01", "EUR", "QUOTED", 2, 150),
+        ("2025_02", "EUR", "QUOTED", 1, 0),
+        ("2025_02", None, "DEFAULTED", 1, 30),
+    ],
     "run_restart_points": [
         ("a", "load_oltp", "NOT_LOGGED", 2, TEN_LATER),
         ("b", "ingest_data", "FAILED", 1, THIRTY_LATER),
