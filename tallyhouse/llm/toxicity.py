@@ -15,11 +15,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import DenseMatrix, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyhouse.llm.characters import chunks, hashed_ngrams
-from tallyhouse.llm.corpus import document_key, sample_per_label
+from tallyhouse.llm.corpus import sample_per_label, whole_text
 from tallyhouse.operators.dedupe import keep_first
 from tallyhouse.storage.scratch import materialize
 
@@ -31,13 +36,15 @@ _RECURRING = 1 << _BITS
 _RECURRING_GAP = 2000
 # A feature is used if its G-statistic against the labels reaches this, which chance does once in a thousand.
 _MIN_EVIDENCE = 10.83
-_EXAMPLES_PER_TASK = 2000
-_SWEEPS, _L1_PENALTY, _L2_PENALTY = 10, 0.1, 1.0
+_EXAMPLES_PER_TASK, _VECTORS_PER_TASK = 2000, 4000
+_MAX_ITERATIONS, _L1_PENALTY, _L2_PENALTY = 1000, 0.1, 1.0
+# The value of every feature in the example that stands for the L1 penalty.
+_PENALTY_SCALE = 100.0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The n-gram `features` in use, their log-count `ratios`, and the linear model over those."""
+    """The n-gram `features` in use, ascending, their log-count `ratios`, and the linear model over those."""
 
     features: np.ndarray
     ratios: np.ndarray
@@ -49,46 +56,56 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            presence, effects = _presence_test(self.features), self.ratios * self.weights
+            weighted = self.weights > 0
+            presence, effects = _presence_test(self.features[weighted]), (self.ratios * self.weights)[weighted]
+
+            def log_odds(texts: pa.Array) -> np.ndarray:
+                rows, columns = presence(texts)
+                return np.bincount(rows, effects[columns], len(texts))
+
             for texts in batches:
-                sums = [(presence(chunk) * effects).sum(axis=1) for chunk in chunks(texts)]
+                sums = [log_odds(chunk) for chunk in chunks(texts)]
                 yield pa.array(_sigmoid(np.concatenate(sums) + self.intercept))
 
         return toxicity(text)
 
 
-def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, examples_per_class: int = 10_000, max_ngrams: int = 4096
-) -> ToxicityModel:
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, examples_per_class: int = 10_000) -> ToxicityModel:
     """Learn from the documents that `labels` marks, by `doc_id`, as `toxic` 1 or 0.
 
-    The fit sees a repeatable sample of up to about `examples_per_class` whole texts of either class,
-    corrected for the classes' true shares, and uses the `max_ngrams` surest signs of toxicity.
+    The fit sees a repeatable sample of up to about `examples_per_class` different whole texts of either
+    class, corrected for the classes' shares of all different texts, and uses every sure sign of toxicity.
 
-    Null ids and labels teach nothing. An id is one example, and is toxic if any label says so. With
-    one class or none, every text gets the same score, which is below one half unless all were toxic.
+    Null ids and labels teach nothing. An id is toxic if any label says so. Equal texts are one example,
+    which is toxic if at least half of its labelled rows are. With one class or none, every text gets the
+    same score, which is below one half unless all were toxic.
     """
+    docs = docs.select("doc_id", "text", F.xxhash64(whole_text()).alias("text_hash"))
     marks = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int") == 1).alias("label")).dropna()
-    marks = materialize(marks.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"), "toxicity-labels")
+    copies = docs.drop("text").join(marks, "doc_id").groupBy("text_hash")
+    mostly_toxic = F.avg(F.col("label").cast("int")) >= 0.5
+    marks = materialize(copies.agg(F.min("doc_id").alias("doc_id"), mostly_toxic.alias("label")), "toxicity-labels")
     sizes = dict(marks.groupBy("label").count().collect())
     if len(sizes) < 2:
         odds = (sizes.get(True, 0) + 0.5) / (sizes.get(False, 0) + 1)
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), np.empty(0), math.log(odds))
 
-    chosen = sample_per_label(marks, sizes, F.col("doc_id"), examples_per_class)
-    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    examples = materialize(keep_first(examples, ["doc_id"], [document_key()]), "toxicity-examples")
+    chosen = sample_per_label(marks, sizes, F.col("text_hash"), examples_per_class)
+    examples = docs.join(F.broadcast(chosen), ["doc_id", "text_hash"])
+    examples = materialize(keep_first(examples, ["text_hash"], ["doc_id"]), "toxicity-examples")
     sampled = dict(examples.groupBy("label").count().collect())
     examples = examples.coalesce(math.ceil(sum(sampled.values()) / _EXAMPLES_PER_TASK))
-    features, ratios = _telling_ngrams(examples, sampled[True], sampled[False], max_ngrams)
-    bits, is_toxic = _packed_examples(examples, features)
-    weights, intercept = _logistic_regression(bits, ratios, is_toxic)
+    features, ratios = _telling_ngrams(examples, sampled[True], sampled[False])
+    if not len(features):
+        return ToxicityModel(features, ratios, np.empty(0), math.log(sizes[True] / sizes[False]))
+
+    weights, intercept = _logistic_regression(_vectors(examples, features, ratios), sum(sampled.values()), len(ratios))
     sampling_bias = math.log(sampled[True] / sampled[False]) - math.log(sizes[True] / sizes[False])
     return ToxicityModel(features, ratios, weights, intercept - sampling_bias)
 
 
-def _telling_ngrams(examples: DataFrame, n_toxic: int, n_clean: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features that go most surely with the toxic label, and their smoothed log-count ratios."""
+def _telling_ngrams(examples: DataFrame, n_toxic: int, n_clean: int) -> tuple[np.ndarray, np.ndarray]:
+    """All features that surely go with the toxic label, ascending, and their smoothed log-count ratios."""
 
     def log_likelihood(toxic: Column, clean: Column) -> Column:
         return sum(F.when(part > 0, part * F.log(part / (toxic + clean))).otherwise(0) for part in (toxic, clean))
@@ -101,8 +118,9 @@ def _telling_ngrams(examples: DataFrame, n_toxic: int, n_clean: int, limit: int)
     smoothing = 2 / (n_toxic + n_clean)
     ratio = F.log((toxic / n_toxic + smoothing) / (clean / n_clean + smoothing))
     rated = counts.select("feature", ratio.alias("ratio"), evidence.alias("evidence"))
-    best = rated.where(f"ratio > 0 AND evidence >= {_MIN_EVIDENCE}").orderBy(F.desc("evidence"), "feature").take(limit)
-    return np.array([row.feature for row in best], np.int64), np.array([row.ratio for row in best])
+    # The hash space bounds these rows, however large the corpus is.
+    telling = rated.where(f"ratio > 0 AND evidence >= {_MIN_EVIDENCE}").drop("evidence").toArrow().sort_by("feature")
+    return telling["feature"].to_numpy(), telling["ratio"].to_numpy()
 
 
 def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,75 +129,81 @@ def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for class_counts, rows in zip(counts, (batch["label"], pc.invert(batch["label"]))):
             for chunk in chunks(batch["text"].filter(rows)):
-                np.add.at(class_counts, _all_features(chunk), np.int32(1))
+                np.add.at(class_counts, _features_of(chunk)[1], np.int32(1))
     seen = np.flatnonzero(counts.any(axis=0))
     yield pa.record_batch([seen, *counts[:, seen]], names=["feature", "toxic", "clean"])
 
 
-def _all_features(texts: pa.Array) -> np.ndarray:
-    """Every feature once for each text that has it."""
-    keys = [row << _BITS | bucket for row, bucket in hashed_ngrams(texts, _ORDERS, _BITS)]
-    keys, times = np.unique(np.concatenate([np.empty(0, np.uint32), *keys]), return_counts=True)
+def _features_of(texts: pa.Array, is_wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Every feature once for each text that has it, as rows and features. `is_wanted` selects by hash bucket."""
+    keys = [np.empty(0, np.uint32)]
+    for rows, buckets in hashed_ngrams(texts, _ORDERS, _BITS):
+        wanted = slice(None) if is_wanted is None else np.flatnonzero(is_wanted.take(buckets))
+        keys.append(rows[wanted] << _BITS | buckets[wanted])
+    keys, times = np.unique(np.concatenate(keys), return_counts=True)
     rows, buckets = keys >> _BITS, keys & (_RECURRING - 1)
-    return np.concatenate([buckets, buckets[times >= _times_to_recur(texts)[rows]] + _RECURRING])
+    recurs = times >= _times_to_recur(texts)[rows]
+    return np.concatenate([rows, rows[recurs]]), np.concatenate([buckets, buckets[recurs] + _RECURRING])
 
 
 def _times_to_recur(texts: pa.Array) -> np.ndarray:
     return np.maximum(pc.utf8_length(texts).to_numpy() // _RECURRING_GAP + 1, 2)
 
 
-def _presence_test(features: np.ndarray) -> Callable[[pa.Array], np.ndarray]:
-    """A function that tells, for each text and each of the `features`, whether the text has it."""
-    buckets, places = np.unique(features % _RECURRING, return_inverse=True)
-    # Columns count from 1, and 0 marks a bucket that no feature uses.
-    columns = np.zeros(1 << _BITS, np.min_scalar_type(len(buckets)))
-    columns[buckets] = np.arange(1, len(buckets) + 1)
+def _presence_test(features: np.ndarray) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """A function that lists which texts have which of the `features`, as rows and places in `features`."""
+    is_wanted = np.zeros(_RECURRING, bool)
+    is_wanted[features % _RECURRING] = True
+    # Columns count from 1, and 0 marks a feature that is not in use.
+    columns = np.zeros(2 * _RECURRING, np.min_scalar_type(len(features)))
+    columns[features] = np.arange(1, len(features) + 1)
 
-    def presence(texts: pa.Array) -> np.ndarray:
-        times = np.zeros((len(texts), len(buckets) + 1), np.int32)
-        for rows, hashes in hashed_ngrams(texts, _ORDERS, _BITS):
-            found = columns.take(hashes)
-            used = np.flatnonzero(found > 0)
-            np.add.at(times.reshape(-1), rows[used] * times.shape[1] + found[used], np.int32(1))
-        return times.take(places + 1, axis=1) >= np.where(features < _RECURRING, 1, _times_to_recur(texts)[:, None])
+    def presence(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        rows, present = _features_of(texts, is_wanted)
+        found = columns.take(present)
+        return rows[found > 0], found[found > 0] - 1
 
     return presence
 
 
-def _packed_examples(examples: DataFrame, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sample as one bit per example and feature, and its labels. No text reaches the caller."""
+def _vectors(examples: DataFrame, features: np.ndarray, ratios: np.ndarray) -> DataFrame:
+    """Each example's `label`, and as its `features` a sparse vector with the ratios of those that it has."""
 
-    @F.arrow_udf("binary")
-    def packed(texts: pa.Array) -> pa.Array:
+    def scaled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         presence = _presence_test(features)
-        blocks = (np.packbits(presence(chunk), axis=1) for chunk in chunks(texts))
-        return pa.array([row.tobytes() for block in blocks for row in block], pa.binary())
-
-    rows = sorted(examples.select("draw", "label", packed("text").alias("bits")).collect())
-    return np.array([np.frombuffer(row.bits, np.uint8) for row in rows]), np.array([row.label for row in rows])
-
-
-def _logistic_regression(bits: np.ndarray, ratios: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
-    """Non-negative weights for the scaled features, and an intercept, by damped Newton steps on one at a time."""
-    octets, weights = np.ascontiguousarray(bits.T), np.zeros(len(ratios))
-    intercept = math.log(labels.sum() / (~labels).sum())
-    log_odds = np.full(len(labels), intercept)
-
-    def newton_step(rows: np.ndarray | slice, scale: float, pull: float) -> float:
-        predicted = _sigmoid(log_odds[rows])
-        gradient = scale * (predicted - labels[rows]).sum() + pull
-        curvature = scale**2 * (predicted @ (1 - predicted)) + _L2_PENALTY
-        return min(max(-gradient / curvature, -1 / scale), 1 / scale)
-
-    for _ in range(_SWEEPS):
-        for column, ratio in enumerate(ratios):
-            rows = np.flatnonzero(octets[column // 8] & (128 >> column % 8) > 0)
-            step = max(-weights[column], newton_step(rows, ratio, _L1_PENALTY + _L2_PENALTY * weights[column]))
-            weights[column] += step
-            log_odds[rows] += step * ratio
-        step = newton_step(slice(None), 1, 0)
-        intercept, log_odds = intercept + step, log_odds + step
-    return weights, float(intercept)
+        for batch in batches:
+            labels = iter(batch["label"].to_pylist())
+            for chunk in chunks(batch["text"]):
+                rows, columns = presence(chunk)
+                places = (columns[rows == row].astype(np.int32) for row in range(len(chunk)))
+                vectors = [{"type": 0, "size": len(ratios), "indices": at, "values": ratios[at]} for at in places]
+                yield pa.record_batch([[float(next(labels)) for _ in vectors], vectors], schema=arrow_schema)
+
+    schema = StructType().add("label", "double").add("features", VectorUDT())
+    arrow_schema = to_arrow_schema(schema)
+    return examples.select("label", "text").mapInArrow(scaled, schema)
+
+
+def _logistic_regression(vectors: DataFrame, n_examples: int, n_features: int) -> tuple[np.ndarray, float]:
+    """Non-negative weights for the scaled features, and an intercept. The examples stay on the executors.
+
+    Spark has no L1 penalty for bounded weights. A very light clean example with all features large
+    supplies it, as its loss is proportional to the sum of the weights.
+    """
+    penalty = vectors.sparkSession.range(1, numPartitions=1).select(
+        F.lit(0.0).alias("label"),
+        array_to_vector(F.array_repeat(F.lit(_PENALTY_SCALE), n_features)).alias("features"),
+        F.lit(_L1_PENALTY / _PENALTY_SCALE).alias("weight"),
+    )
+    weighted = vectors.withColumn("weight", F.lit(1.0)).unionByName(penalty)
+    model = LogisticRegression(
+        maxIter=_MAX_ITERATIONS,
+        regParam=_L2_PENALTY / n_examples,
+        standardization=False,
+        weightCol="weight",
+        lowerBoundsOnCoefficients=DenseMatrix(1, n_features, np.zeros(n_features)),
+    ).fit(weighted.coalesce(math.ceil(n_examples / _VECTORS_PER_TASK)))
+    return model.coefficients.toArray(), model.intercept
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
