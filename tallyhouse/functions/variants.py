@@ -27,6 +27,21 @@ def parse_whole(text: Column) -> Column:
     return F.transform(F.array(pair), first_if_marked)[0]
 
 
+def parse_elements(text: Column) -> Column:
+    """The elements of the one JSON array that makes up all of the text; null for any other text.
+
+    Each element is a variant of its own, so the size limit of a variant does not apply to the array.
+    The end of the text is marked as in `parse_whole`.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(f',["{_END_MARK}"]]')), "array<array<variant>>", strict)
+
+    def first_if_marked(parsed: Column) -> Column:
+        return F.when(F.get(F.get(parsed, 1), 0).try_cast("string") == _END_MARK, F.get(parsed, 0))
+
+    return F.transform(F.array(pair), first_if_marked)[0]
+
+
 def as_object(value: Column) -> Column:
     """The fields of a JSON object by exact name; null for any other value."""
     return value.try_cast("map<string,variant>")

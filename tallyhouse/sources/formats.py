@@ -83,7 +83,7 @@ def read_json(spark: SparkSession, location: str, spec: TableSpec) -> Extract:
     """JSON files, each one array or one object per line, as its own first character tells.
 
     Only files with an object per line can be split over tasks, so large extracts should use that.
-    An array that is invalid, or too large for Spark's variant type, is a single reject.
+    An array is held by one task and parsed element by element. An invalid one is a single reject.
     """
     lines = spark.read.text(location).where(strip("value") != "")
     opening = F.min_by(F.substring(strip("text"), 1, 1), F.struct("block", "row")).alias("opening")
@@ -92,12 +92,15 @@ def read_json(spark: SparkSession, location: str, spec: TableSpec) -> Extract:
     is_array = F.col("_metadata.file_path").isin([name for name, _ in openings.where("opening = '['").collect()])
 
     with session_settings(spark, variants.JSON_SETTINGS):
-        parsed = variants.parse_whole(F.col("text"))
-        elements = F.coalesce(variants.as_list(parsed), F.array(F.lit(None).cast("variant")))
         arrays = _texts(spark.read.text(location, wholetext=True).where(is_array)).drop("row")
-        in_arrays = arrays.select("*", F.posexplode(elements).alias("row", "value"))
+        arrays = arrays.withColumn("elements", variants.parse_elements(F.col("text")))
+        # Only an invalid file keeps its text, which would otherwise be copied for every element.
+        arrays = arrays.withColumn("text", F.when(F.isnull("elements"), F.col("text")))
+        elements = F.coalesce("elements", F.array(F.lit(None).cast("variant")))
+        in_arrays = arrays.select("*", F.posexplode(elements).alias("row", "value")).drop("elements")
         in_arrays = in_arrays.withColumn("text", F.coalesce(F.to_json("value"), "text"))
-        entries = _texts(lines.where(~is_array)).withColumn("value", parsed).unionByName(in_arrays)
+        in_lines = _texts(lines.where(~is_array)).withColumn("value", variants.parse_whole(F.col("text")))
+        entries = in_lines.unionByName(in_arrays)
         records = entries.withColumn("fields", variants.as_object(F.col("value"))).withColumns(
             {
                 "names": F.map_keys("fields"),

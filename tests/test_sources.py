@@ -74,6 +74,29 @@ def test_json_is_read_in_either_layout(spark, tmp_path, content):
     ]
 
 
+def test_an_array_beyond_the_size_of_a_variant_is_read_whole(spark, tmp_path):
+    # A variant holds 128 MiB.
+    count, note = 2100, "x" * (1 << 16)
+    with open(tmp_path / "orders.json", "w") as file:
+        json.dump([*({"order_id": f"O{no}", "note": note} for no in range(count)), 7], file, indent=0)
+    extract = Extracts(spark, tmp_path).read_whole(catalog.RAW_ORDERS)
+    assert mapping(extract.rejects.select("row_no", "issue"), "row_no", "issue") == {count + 1: "NOT_AN_OBJECT"}
+    assert mapping(extract.rows, "arrival_no", "order_id") == {no + 1: f"O{no}" for no in range(count)}
+    assert extract.undeclared.where(f"field_name = 'note' AND length(value) = {len(note)}").count() == count
+
+
+def test_an_array_must_be_strict_json_to_its_end(spark, tmp_path):
+    invalid = ["[{}] x", "[{}] [{}]", "[{}],[{}]", "[{}]]", "[{},]", "[{}", "[{'order_id': 'O1'}]", '[{"amount": NaN}]']
+    valid = ["[]", '[null, "{}", [1], {"order_id": "O1", "order_id": "O2"}]']
+    (tmp_path / "orders.json").mkdir()
+    for no, content in enumerate(invalid + valid):
+        (tmp_path / f"orders.json/{no}.json").write_text(content)
+    extract = Extracts(spark, tmp_path).read_whole(catalog.RAW_ORDERS)
+    issues = dict.fromkeys(invalid, "INVALID_JSON") | dict.fromkeys(["null", '"{}"', "[1]"], "NOT_AN_OBJECT")
+    assert mapping(extract.rejects, "text", "issue") == issues
+    assert column(extract.rows, "order_id") == ["O2"]
+
+
 def test_a_daily_run_lands_or_rejects_every_record_of_dirty_files(spark, tmp_path):
     def order(no):
         return {"order_id": f"O{no}", "customer_id": "C0", "order_date": "2025-01-02", "amount": "1,500.75", "via": no}
