@@ -106,11 +106,13 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from `text` and `lang`. Rows without a label or a letter teach nothing.
 
-    Each machine sees a repeatable sample of up to about `examples_per_class` whole texts from either
-    side. A family shares that number evenly among its languages.
+    Each machine sees a repeatable sample of up to about `examples_per_class` different whole texts from
+    either side, however often each is repeated. A family shares that number evenly among its languages.
     """
     rows = labelled.select(F.col("lang").alias("label"), "text").where("label IS NOT NULL")
-    sizes = dict(collect_at_most(rows.groupBy("label").count(), MAX_LANGUAGES, "languages"))
+    rows = rows.where(F.col("text").rlike(_LETTER))
+    different_texts = rows.groupBy("label").agg(F.count_distinct(F.xxhash64("text")))
+    sizes = dict(collect_at_most(different_texts, MAX_LANGUAGES, "languages"))
     family_of = {language: family for family, members in families.items() for language in members}
     members: dict[str | None, list[str]] = {}
     for language in sorted(sizes):
@@ -146,7 +148,7 @@ def _fit_machines(
         for language in side
     ]
     seats = rows.sparkSession.createDataFrame(pa.Table.from_pylist(seats))
-    examples = sample_per_label(rows.where(F.col("text").rlike(_LETTER)), sizes, F.col("text"), limit)
+    examples = sample_per_label(rows, sizes, F.col("text"), limit)
     examples = examples.select("label", "draw", F.arrow_udf(_packed_features, "binary")("text").alias("features"))
     seated = examples.join(F.broadcast(seats), "label").where("draw < quota")
     fitted = dict(seated.groupBy("machine").applyInArrow(_fit_machine, "machine long, weights binary").collect())

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pyarrow as pa
+import pytest
 
 from tallyhouse.llm.characters import CHUNK_BYTES, chunks, hashed_ngrams
 from tallyhouse.llm.corpus import read_table
@@ -38,6 +39,20 @@ def test_relatives_are_told_apart_and_odd_texts_are_undetermined(spark):
     assert kept.columns == docs.columns and kept.count() == len(wanted) - 3
 
 
+@pytest.mark.parametrize("filler", ["copies", "numbers"])
+def test_copies_and_letterless_rows_do_not_thin_the_sample_of_their_language(spark, filler):
+    def predictions(labelled):
+        model = fit_language_model(table(spark, labelled, "text string, lang string"), examples_per_class=30)
+        return dict(docs.select("text", model.predict("text")).collect())
+
+    wanted = {prose(seed, 30, letters): lang for lang, letters in ALPHABETS.items() for seed in range(100, 110)}
+    docs = table(spark, [(None, text) for text in wanted])
+    labelled = [(prose(seed, 30, letters), lang) for lang, letters in ALPHABETS.items() for seed in range(40)]
+    found = predictions(labelled + [labelled[0] if filler == "copies" else (str(n), "da") for n in range(4000)])
+    assert {text: it.lang for text, it in found.items()} == wanted
+    assert found == predictions(labelled)
+
+
 def test_with_one_language_or_none_nothing_has_to_be_told_apart(spark):
     docs = table(spark, odd_rows())
     for labelled, languages in (([], {"und": 12}), ([("word", "en")], {"und": 4, "en": 8})):
