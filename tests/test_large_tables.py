@@ -1,6 +1,8 @@
 """Large tables are shuffled and written no more than their jobs need, and give the same rows."""
 
+from tallyhouse import catalog
 from tallyhouse.operators import joins
+from tallyhouse.rules import orders
 from tallyhouse.storage.tables import conform
 from tests.support.compare import column
 from tests.support.shuffles import shuffled_rows
@@ -29,3 +31,11 @@ def test_an_overfull_filter_loses_and_doubles_no_row(spark, as_if_large, monkeyp
     assert sorted(column(joins.among(rows, listed, "key"), "key")) == sorted([*range(100)] * 2)
     others = column(joins.outside(rows, listed, "key"), "key")
     assert sorted(others, key=str) == sorted([None, *range(100, 300)] * 2, key=str)
+
+
+def test_only_repeated_orders_and_those_of_unknown_customers_are_shuffled(spark, as_if_large):
+    values = {"arrival_no": "id", "order_id": "id % 4990", "customer_id": "id % 100", "order_date": "'2025-01-05'"}
+    usable = generated(spark, catalog.CLEANED_ORDERS, 5000, **values)
+    loaded = orders.loadable_with_items(usable, generated(spark, catalog.CUSTOMERS, 99, customer_id="id + 1"))
+    assert sorted(column(loaded, "arrival_no")) == [number for number in range(4990) if number % 100]
+    assert shuffled_rows(loaded) < 500
