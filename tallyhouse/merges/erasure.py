@@ -105,7 +105,7 @@ def _erase_table(lake: Lake, spec: TableSpec, listed: DataFrame) -> None:
     kept = outside(rows, listed, "customer_id")
     if spec in CUSTOMER_TABLES:
         kept = kept.unionByName(_anonymous(among(rows, listed, "customer_id"), spec))
-    lake.replace(spec, materialize(kept, spec.name))
+    lake.replace(spec, materialize(kept, spec.name, compact=True))
 
 
 def _erase_fact(lake: Lake, listed: DataFrame) -> None:

@@ -2,10 +2,10 @@
 
 from tallyhouse import catalog
 from tallyhouse.operators import joins
-from tallyhouse.rules import orders
+from tallyhouse.rules import orders, star
 from tallyhouse.storage.tables import conform
-from tests.support.compare import column
-from tests.support.shuffles import shuffled_rows
+from tests.support.compare import assert_same_rows, column, plan_of, rows_of
+from tests.support.shuffles import shuffled_columns, shuffled_rows
 from tests.support.tables import frame
 
 
@@ -39,3 +39,13 @@ def test_only_repeated_orders_and_those_of_unknown_customers_are_shuffled(spark,
     loaded = orders.loadable_with_items(usable, generated(spark, catalog.CUSTOMERS, 99, customer_id="id + 1"))
     assert sorted(column(loaded, "arrival_no")) == [number for number in range(4990) if number % 100]
     assert shuffled_rows(loaded) < 500
+
+
+def test_the_mart_is_the_same_with_revenue_summed_apart(spark):
+    values = {"order_id": "id % 90", "order_date": "date_from_unix_date(int(id % 3))", "amount": "nullif(id, 4)"}
+    values |= {"segment": "nullif(id % 4, 3)", "risk_score": "nullif(id, 95)", "amount_usd": "nullif(id, 4) / 4"}
+    fact = generated(spark, catalog.ORDER_FACT, 100, **values)
+    totals = generated(spark, catalog.PAYMENT_TOTALS, 50, order_id="id * 2", total_paid_amount="30", payment_count="1")
+    sums = star.mart_sums(fact, totals)
+    assert_same_rows(star.day_totals(sums), rows_of(star.day_totals(star.segment_totals(star.with_paid(fact, totals)))))
+    assert not any({"order_id", "amount_usd"} <= columns for columns in shuffled_columns(plan_of(sums)))
