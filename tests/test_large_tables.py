@@ -1,9 +1,13 @@
 """Large tables are shuffled and written no more than their jobs need, and give the same rows."""
 
+import pytest
+from pyspark.sql import DataFrameWriter
+
 from tallyhouse import catalog
 from tallyhouse.operators import joins
+from tallyhouse.plans import warehouse
 from tallyhouse.rules import orders, star
-from tallyhouse.storage.tables import conform
+from tallyhouse.storage.tables import Lake, conform
 from tests.support.compare import assert_same_rows, column, plan_of, rows_of
 from tests.support.shuffles import shuffled_columns, shuffled_rows
 from tests.support.tables import frame
@@ -49,3 +53,27 @@ def test_the_mart_is_the_same_with_revenue_summed_apart(spark):
     sums = star.mart_sums(fact, totals)
     assert_same_rows(star.day_totals(sums), rows_of(star.day_totals(star.segment_totals(star.with_paid(fact, totals)))))
     assert not any({"order_id", "amount_usd"} <= columns for columns in shuffled_columns(plan_of(sums)))
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The plan of each Parquet write, by its folder."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def recording(writer, path):
+        plans[path] = spark._jvm.PythonSQLUtils.explainString(writer._df._jdf.queryExecution(), "formatted")
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
+def test_a_rebuild_takes_no_segment_through_the_join_to_payments(spark, tmp_path, as_if_large, written_plans):
+    lake = Lake(spark, tmp_path)
+    for spec in (catalog.ORDERS, catalog.PAYMENTS):
+        lake.replace(spec, generated(spark, spec, 5, order_id="id", order_date="'2025-01-05'", amount="2"))
+    warehouse.run_warehouse(lake)
+    assert column(lake.read(catalog.DAILY_METRICS), "unpaid_exposure") == [10]
+    (plan,) = (plan for path, plan in written_plans.items() if "segment-totals" in path)
+    by_order = [columns for columns in shuffled_columns(plan) if "order_id" in columns]
+    assert by_order and not any("segment" in columns for columns in by_order)
