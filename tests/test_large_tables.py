@@ -7,6 +7,7 @@ from tallyhouse import catalog
 from tallyhouse.operators import joins
 from tallyhouse.plans import warehouse
 from tallyhouse.rules import orders, star
+from tallyhouse.storage import filesystem
 from tallyhouse.storage.tables import Lake, conform
 from tests.support.compare import assert_same_rows, column, plan_of, rows_of
 from tests.support.shuffles import shuffled_columns, shuffled_rows
@@ -77,3 +78,11 @@ def test_a_rebuild_takes_no_segment_through_the_join_to_payments(spark, tmp_path
     (plan,) = (plan for path, plan in written_plans.items() if "segment-totals" in path)
     by_order = [columns for columns in shuffled_columns(plan) if "order_id" in columns]
     assert by_order and not any("segment" in columns for columns in by_order)
+
+
+def test_a_table_takes_under_half_the_room_of_default_parquet(spark, tmp_path):
+    rows = generated(spark, catalog.PAYMENTS, 50_000, payment_id="id", order_id="concat('O', 1000000 + id)")
+    lake, plain = Lake(spark, tmp_path / "lake"), str(tmp_path / "plain")
+    rows.write.parquet(plain)
+    assert sorted(lake.store(catalog.PAYMENTS, rows).collect()) == sorted(rows.collect())
+    assert filesystem.size(spark, lake.root) < filesystem.size(spark, plain) / 2
