@@ -22,6 +22,8 @@ class TableSpec:
     # Column name to the table whose column of that name must hold the value.
     parents: Mapping[str, TableSpec] = field(default_factory=dict)
     partition_by: tuple[str, ...] = ()
+    # The order of the rows within a file, which only serves to compress them.
+    sort_by: tuple[str, ...] = ()
     # The column that numbers source rows in arrival order.
     ordinal: str | None = None
 
@@ -197,6 +199,7 @@ ORDER_FACT = TableSpec(
         "order_month": "string",
     },
     partition_by=("order_month",),
+    sort_by=("order_id",),
 )
 ORDER_FACT_VIEW = "curated_orders_enriched"
 PAYMENT_TOTALS = TableSpec(

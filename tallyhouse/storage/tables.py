@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import TableSpec
+from tallyhouse.operators.sizing import is_small
 from tallyhouse.session import in_parallel
 from tallyhouse.storage import filesystem
 from tallyhouse.storage.scratch import COMPACT, new_folder
@@ -35,16 +36,18 @@ def empty(spark: SparkSession, spec: TableSpec) -> DataFrame:
 def write_parquet(rows: DataFrame, spec: TableSpec, path: str, overwrite: str = "static") -> int:
     """Overwrite a folder with `rows` and return their number, counted during the write.
 
-    For a partitioned table, rebalancing gathers small partitions into few files and spreads a
-    large partition over many tasks, which repartitioning by the partition column would not.
+    A small partitioned table is rebalanced, which gathers each partition into few files. A large one
+    is not shuffled for that: every task writes a file to each partition that it has rows for.
     """
     rows = conform(rows, spec)
-    if spec.partition_by:
+    if spec.partition_by and is_small(rows):
         rows = rows.hint("rebalance", *spec.partition_by)
     written = Observation()
+    rows = rows.observe(written, F.count("*").alias("rows"))
+    if spec.sort_by:
+        rows = rows.sortWithinPartitions(*spec.partition_by, *spec.sort_by)
     (
-        rows.observe(written, F.count("*").alias("rows"))
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", overwrite)
         .options(**MARK_SUCCESS, **COMPACT)
         .partitionBy(*spec.partition_by)

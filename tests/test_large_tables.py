@@ -86,3 +86,13 @@ def test_a_table_takes_under_half_the_room_of_default_parquet(spark, tmp_path):
     rows.write.parquet(plain)
     assert sorted(lake.store(catalog.PAYMENTS, rows).collect()) == sorted(rows.collect())
     assert filesystem.size(spark, lake.root) < filesystem.size(spark, plain) / 2
+
+
+def test_a_large_fact_is_stored_by_month_without_a_shuffle(spark, tmp_path, as_if_large, written_plans):
+    lake, spec = Lake(spark, tmp_path), catalog.ORDER_FACT
+    fact = generated(spark, spec, 90, order_id="id", order_month="concat('2025_0', 1 + id % 3)")
+    assert lake.replace(spec, fact) == 90
+    assert_same_rows(lake.read(spec), rows_of(fact))
+    assert shuffled_columns(written_plans[lake.path(spec)]) == []
+    assert lake.replace(spec, fact.where("order_id = 'none'")) == 0
+    assert lake.read(spec).isEmpty()
