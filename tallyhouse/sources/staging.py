@@ -18,6 +18,8 @@ _STAGING = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+# Values may hold line breaks, so a file cannot be split and one task reads all of it.
+ROWS_PER_FILE = 100_000
 
 
 def write_csv(rows: DataFrame, spec: TableSpec, folder: str) -> None:
@@ -25,7 +27,7 @@ def write_csv(rows: DataFrame, spec: TableSpec, folder: str) -> None:
     as_text = {name: F.to_json(name, {"ignoreNullFields": "false"}) for name in _lists(spec)}
     as_text |= {name: F.col(name).cast("int") for name in _flags(spec)}
     flat = rows.select(*spec.columns).withColumns(as_text)
-    flat.write.mode("overwrite").options(**_STAGING, quoteAll="true").csv(folder)
+    flat.write.mode("overwrite").options(**_STAGING, quoteAll="true", maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
 
 
 def read_csv(spark: SparkSession, spec: TableSpec, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrameWriter
 
 from tallyhouse import catalog
 from tallyhouse.operators import joins
-from tallyhouse.plans import warehouse
+from tallyhouse.plans import ingestion, warehouse
 from tallyhouse.rules import orders, star
 from tallyhouse.storage import filesystem
 from tallyhouse.storage.tables import Lake, conform
@@ -96,3 +96,13 @@ def test_a_large_fact_is_stored_by_month_without_a_shuffle(spark, tmp_path, as_i
     assert shuffled_columns(written_plans[lake.path(spec)]) == []
     assert lake.replace(spec, fact.where("order_id = 'none'")) == 0
     assert lake.read(spec).isEmpty()
+
+
+def rows_per_file(rows):
+    return column(rows.selectExpr("input_file_name() AS file").groupBy("file").count(), "count")
+
+
+def test_staged_orders_are_cut_into_files_that_tasks_can_share(spark, tmp_path):
+    raw = generated(spark, catalog.RAW_ORDERS, 120_000, arrival_no="id", status="concat('two', char(10), 'lines')")
+    raw.coalesce(1).write.parquet(str(tmp_path / "raw_orders.parquet"))
+    assert sorted(rows_per_file(ingestion.stage_orders_as_csv(spark, tmp_path))) == [20_000, 100_000]
