@@ -6,7 +6,7 @@ from pyspark.sql import DataFrameWriter
 from tallyhouse import catalog
 from tallyhouse.operators import joins
 from tallyhouse.plans import ingestion, warehouse
-from tallyhouse.rules import orders, star
+from tallyhouse.rules import orders, payments, star
 from tallyhouse.storage import filesystem
 from tallyhouse.storage.tables import Lake, conform
 from tests.support.compare import assert_same_rows, column, plan_of, rows_of
@@ -106,3 +106,10 @@ def test_staged_orders_are_cut_into_files_that_tasks_can_share(spark, tmp_path):
     raw = generated(spark, catalog.RAW_ORDERS, 120_000, arrival_no="id", status="concat('two', char(10), 'lines')")
     raw.coalesce(1).write.parquet(str(tmp_path / "raw_orders.parquet"))
     assert sorted(rows_per_file(ingestion.stage_orders_as_csv(spark, tmp_path))) == [20_000, 100_000]
+
+
+def test_only_the_payments_of_unknown_orders_are_shuffled_whole(spark, as_if_large):
+    sheet = generated(spark, catalog.CLEANED_PAYMENTS, 5000, arrival_no="id", order_id="nullif(id DIV 2, 0)")
+    kept = payments.of_stored_orders(sheet, generated(spark, catalog.ORDERS, 2480, order_id="id"))
+    assert sorted(column(kept, "arrival_no")) == list(range(2, 4960))
+    assert shuffled_rows(kept) < 500
