@@ -5,8 +5,9 @@ from pyspark.sql import DataFrameWriter
 
 from tallyhouse import catalog
 from tallyhouse.operators import joins
-from tallyhouse.plans import ingestion, warehouse
+from tallyhouse.plans import ingestion, publishing, warehouse
 from tallyhouse.rules import orders, payments, star
+from tallyhouse.sources import staging
 from tallyhouse.storage import filesystem
 from tallyhouse.storage.tables import Lake, conform
 from tests.support.compare import assert_same_rows, column, plan_of, rows_of
@@ -113,3 +114,11 @@ def test_only_the_payments_of_unknown_orders_are_shuffled_whole(spark, as_if_lar
     kept = payments.of_stored_orders(sheet, generated(spark, catalog.ORDERS, 2480, order_id="id"))
     assert sorted(column(kept, "arrival_no")) == list(range(2, 4960))
     assert shuffled_rows(kept) < 500
+
+
+def test_review_copies_are_cut_into_files_that_tasks_can_share(spark, tmp_path):
+    lake, spec = Lake(spark, tmp_path), catalog.CLEANED_ORDERS
+    lake.replace(spec, generated(spark, spec, 120_000, arrival_no="id").coalesce(1))
+    publishing.export_for_review(lake)
+    read_back = staging.read_csv(spark, spec, f"{lake.root}/{publishing.REVIEW_FOLDERS[spec]}")
+    assert sorted(rows_per_file(read_back)) == [20_000, 100_000]
