@@ -5,12 +5,12 @@ from pyspark.sql import DataFrameWriter
 
 from tallyhouse import catalog
 from tallyhouse.operators import joins
-from tallyhouse.plans import ingestion, publishing, warehouse
+from tallyhouse.plans import ingestion, loading, publishing, warehouse
 from tallyhouse.rules import orders, payments, star
 from tallyhouse.sources import staging
 from tallyhouse.storage import filesystem
 from tallyhouse.storage.tables import Lake, conform
-from tests.support.compare import assert_same_rows, column, plan_of, rows_of
+from tests.support.compare import assert_same_rows, column, mapping, plan_of, rows_of
 from tests.support.shuffles import shuffled_columns, shuffled_rows
 from tests.support.tables import frame
 
@@ -122,3 +122,10 @@ def test_review_copies_are_cut_into_files_that_tasks_can_share(spark, tmp_path):
     publishing.export_for_review(lake)
     read_back = staging.read_csv(spark, spec, f"{lake.root}/{publishing.REVIEW_FOLDERS[spec]}")
     assert sorted(rows_per_file(read_back)) == [20_000, 100_000]
+
+
+def test_only_the_versions_of_unknown_customers_are_joined(spark, as_if_large):
+    cleaned = generated(spark, catalog.CLEANED_PROFILES, 5000, profile_id="id", customer_id="nullif(id % 100, 0)")
+    flagged = loading._flagged_versions(cleaned, generated(spark, catalog.CUSTOMERS, 99, customer_id="id"))
+    assert mapping(flagged, "profile_id", "is_known") == {number: 0 < number % 100 < 99 for number in range(5000)}
+    assert shuffled_rows(flagged) < 500
