@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import among, lookup_join
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ordered import GroupOrder
 from tallyhouse.plans.books import Books, open_books
 from tallyhouse.rules import payments, profiles, star
@@ -55,11 +55,12 @@ def payments_in_context(books: Books) -> DataFrame:
     """Every payment with its `placement`, and what is known of its order unless that is a catch-all."""
     sheet = books.payment_sheet
     standing = materialize(payments.order_standing(books.order_amounts, sheet), "order-standing")
-    real_orders = among(books.orders, standing.where("NOT is_catch_all"), "order_id")
+    real_orders = payments.real_orders(books.orders, standing)
     counted = star.with_paid(real_orders, payments.totals(sheet)).where("payment_count > 0")
     context = profiles.with_highest_risk(counted, books.raw_versions)
     context = context.select("order_id", "order_date", "amount", "payment_count", "risk_score")
-    return lookup_join(payments.with_placement(sheet, standing), context, ["order_id"], "left", ["arrival_no"])
+    # Both have one row per order. Joining them first leaves one shuffle for the payments.
+    return payments.with_placement(sheet, standing.join(context, "order_id", "left"))
 
 
 def ranked_anomalies(rows: DataFrame, min_score: float = QUARANTINE_SCORE) -> DataFrame:
@@ -69,7 +70,7 @@ def ranked_anomalies(rows: DataFrame, min_score: float = QUARANTINE_SCORE) -> Da
     the payments of a kind share their rank. All that reach `min_score` are marked for `quarantine`.
     """
     bins = (f"coalesce(int({value}), {UNKNOWN_BIN}) AS {name}" for name, value in BINS.items())
-    binned = materialize(rows.selectExpr(*PAYMENT_COLUMNS, *bins), "binned")
+    binned = materialize(rows.selectExpr(*PAYMENT_COLUMNS, *bins), "binned", compact=True)
     kinds = materialize(binned.groupBy(*BINS).count(), "kinds")
     scored = reusable(_scored(kinds).withColumn("everyone", F.lit(0)), "scores")
     counted = GroupOrder.of(scored, ["everyone"], ["-anomaly_score", *BINS]).running_sum(scored, so_far="count")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.catalog import MONEY
 from tallyhouse.functions.text import strip
-from tallyhouse.operators.joins import among, lookup_join
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ordered import GroupOrder
 from tallyhouse.plans.books import open_books
 from tallyhouse.rules import payments, star
@@ -38,7 +38,7 @@ def proposals(orders: DataFrame, raw_orders: DataFrame, typed_payments: DataFram
 
     repaired = orphans.withColumn("order_id", F.col("repaired_id")).select(*PAYMENT_COLUMNS)
     totals = payments.totals(payments.naming_an_order(typed_payments.select(*PAYMENT_COLUMNS).union(repaired)))
-    balances = star.with_paid(among(orders, real_ids, "order_id"), totals).where("unpaid_amount > 0")
+    balances = star.with_paid(payments.real_orders(orders, standing), totals).where("unpaid_amount > 0")
     open_orders = balances.select("order_id", "order_date", F.col("unpaid_amount").try_cast(MONEY).alias("amount"))
     unplaced = payments.complete(orphans.where("repaired_id IS NULL"))
     claims = materialize(_likeliest(unplaced, materialize(open_orders, "open-orders")), "claims")

@@ -101,6 +101,15 @@ def order_standing(raw_orders: DataFrame, payments: DataFrame) -> DataFrame:
     return paid.selectExpr("order_id", f"({evidence}) IS true AS is_catch_all")
 
 
+def real_orders(orders: DataFrame, standing: DataFrame) -> DataFrame:
+    """The loaded orders that are no catch-alls by their `order_standing`.
+
+    Their id alone tells them apart, so sampling them for hot keys does not repeat their deduplication.
+    """
+    real_ids = standing.where("NOT is_catch_all").select("order_id")
+    return lookup_join(orders, real_ids, ["order_id"], "left_semi", row_id=["order_id"])
+
+
 def with_placement(payments: DataFrame, standing: DataFrame) -> DataFrame:
     """Add each payment's `placement`, by the `order_standing` of the order that it names."""
     placement = F.when(F.isnull("order_id"), NO_ORDER_ID).when(F.isnull("is_catch_all"), UNKNOWN_ORDER)

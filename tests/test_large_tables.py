@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tallyhouse import catalog
+from tallyhouse.models import anomalies
 from tallyhouse.operators import joins
 from tallyhouse.plans import ingestion, loading, publishing, warehouse
+from tallyhouse.plans.books import Books
 from tallyhouse.rules import orders, payments, star
 from tallyhouse.sources import staging
 from tallyhouse.storage import filesystem
@@ -129,3 +131,17 @@ def test_only_the_versions_of_unknown_customers_are_joined(spark, as_if_large):
     flagged = loading._flagged_versions(cleaned, generated(spark, catalog.CUSTOMERS, 99, customer_id="id"))
     assert mapping(flagged, "profile_id", "is_known") == {number: 0 < number % 100 < 99 for number in range(5000)}
     assert shuffled_rows(flagged) < 500
+
+
+def test_scoring_payments_does_not_load_whole_orders_to_sample_them(spark, messy_extracts, as_if_large, monkeypatch):
+    books, samples = Books(spark, messy_extracts), []
+    take = type(books.raw_orders).take
+
+    def recording(rows, count):
+        samples.append(plan_of(rows))
+        return take(rows, count)
+
+    monkeypatch.setattr(type(books.raw_orders), "take", recording)
+    in_context = anomalies.payments_in_context(books)
+    assert sorted(column(in_context, "arrival_no")) == sorted(column(books.payment_sheet, "arrival_no"))
+    assert samples and not any("status" in columns for plan in samples for columns in shuffled_columns(plan))
