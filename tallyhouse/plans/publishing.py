@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import catalog
@@ -12,9 +12,10 @@ from tallyhouse.catalog import TableSpec
 from tallyhouse.plans.cleaning import run_cleaning
 from tallyhouse.plans.loading import LOADED_FROM, run_loading
 from tallyhouse.plans.warehouse import run_warehouse
-from tallyhouse.session import in_parallel
+from tallyhouse.session import in_parallel, session_settings
 from tallyhouse.sources import staging
 from tallyhouse.sources.extracts import Extracts
+from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.tables import Lake
 
 SQL_NAMES = {
@@ -94,18 +95,32 @@ def export_review_files(spark: SparkSession, source_dir: str, output_dir: str |
     run_cleaning(Extracts(spark, source_dir), lake)
     export_for_review(lake)
     read_back = {spec: staging.read_csv(spark, spec, f"{lake.root}/{name}") for spec, name in REVIEW_FOLDERS.items()}
-    return reduce(DataFrame.union, (_column_profile(rows, spec) for spec, rows in read_back.items()))
+    profiles = reduce(DataFrame.union, (_column_profile(rows, spec) for spec, rows in read_back.items()))
+    # Nearly every value may differ, so as many tasks count them as read them. A task's share then stays level.
+    readers = max(rows.rdd.getNumPartitions() for rows in read_back.values())
+    partitions = max(readers, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        return materialize(profiles, "review-profile")
 
 
 def _column_profile(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Exact statistics for each column, from one scan and one count per different value."""
+    # A row holds one value of one column, and null in all others.
+    frequencies = rows.groupingSets([[name] for name in spec.columns], *spec.columns).count()
+
+    def total(per_value: str) -> Column:
+        return F.expr(f"coalesce(sum(count * {per_value}), 0)")
+
+    row_count = F.expr(f"coalesce(sum(count), 0) DIV {len(spec.columns)}")
     columns = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull(name)).alias("null_count"),
-            F.count_distinct(name).alias("distinct_count"),
-            F.expr(f"coalesce(sum(length({name})), 0)" if kind == "string" else "bigint(NULL)").alias("text_length"),
+            row_count.alias("row_count"),
+            (row_count - total(f"int({name} IS NOT NULL)")).alias("null_count"),
+            F.count(name).alias("distinct_count"),
+            (total(f"length({name})") if kind == "string" else F.expr("bigint(NULL)")).alias("text_length"),
         )
         for name, kind in spec.columns.items()
     ]
-    return rows.agg(F.array(*columns).alias("columns")).select(F.lit(spec.name).alias("dataset"), F.inline("columns"))
+    profile = frequencies.agg(F.array(*columns).alias("columns"))
+    return profile.select(F.lit(spec.name).alias("dataset"), F.inline("columns"))

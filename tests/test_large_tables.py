@@ -1,5 +1,7 @@
 """Large tables are shuffled and written no more than their jobs need, and give the same rows."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -9,6 +11,7 @@ from tallyhouse.operators import joins
 from tallyhouse.plans import ingestion, loading, publishing, warehouse
 from tallyhouse.plans.books import Books
 from tallyhouse.rules import orders, payments, star
+from tallyhouse.session import session_settings
 from tallyhouse.sources import staging
 from tallyhouse.storage import filesystem
 from tallyhouse.storage.tables import Lake, conform
@@ -126,6 +129,23 @@ def test_review_copies_are_cut_into_files_that_tasks_can_share(spark, tmp_path):
     assert sorted(rows_per_file(read_back)) == [20_000, 100_000]
 
 
+@pytest.mark.parametrize("files, partitions", [(2, 8), (30, 30)])
+def test_the_values_of_more_review_files_are_counted_by_more_tasks(
+    spark, tmp_path, written_plans, monkeypatch, files, partitions
+):
+    monkeypatch.setattr(staging, "ROWS_PER_FILE", 10)
+    values = {"arrival_no": "id", "order_id": "id", "customer_id": "id % 7", "order_date": "'2025-01-05'"}
+    raw = generated(spark, catalog.RAW_ORDERS, 10 * files, **values)
+    raw.coalesce(1).write.parquet(str(tmp_path / "raw_orders.parquet"))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "8", "spark.sql.files.maxPartitionBytes": "1m"}):
+        report = publishing.export_review_files(spark, tmp_path)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+        (counting,) = (plan for plan in (*written_plans.values(), plan_of(report)) if "Scan csv" in plan)
+    assert set(re.findall(r"hashpartitioning\(.*, (\d+)\), ENSURE", counting)) == {str(partitions)}
+    different = mapping(report.where("dataset = 'clean_orders'"), "column_name", "distinct_count")
+    assert (different["order_id"], different["customer_id"], different["items"]) == (10 * files, 7, 0)
+
+
 def test_only_the_versions_of_unknown_customers_are_joined(spark, as_if_large):
     cleaned = generated(spark, catalog.CLEANED_PROFILES, 5000, profile_id="id", customer_id="nullif(id % 100, 0)")
     flagged = loading._flagged_versions(cleaned, generated(spark, catalog.CUSTOMERS, 99, customer_id="id"))
