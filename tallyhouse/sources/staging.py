@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import TableSpec
+from tallyhouse.storage import filesystem
 
 # Naming the line separator keeps the parser from guessing it and rewriting line breaks in values.
 _STAGING = {
@@ -20,14 +23,26 @@ _STAGING = {
 }
 # Values may hold line breaks, so a file cannot be split and one task reads all of it.
 ROWS_PER_FILE = 100_000
+BYTES_PER_FILE = 128 * 2**20
 
 
 def write_csv(rows: DataFrame, spec: TableSpec, folder: str) -> None:
-    """Overwrite the folder with CSV files that hold each list as JSON text, and booleans as 1 or 0."""
+    """Overwrite the folder with CSV files that hold each list as JSON text, and booleans as 1 or 0.
+
+    Spark can end a file only by its number of rows. If long rows take one beyond `BYTES_PER_FILE`,
+    the table is written once more, with its rows dealt evenly over files of about half that size.
+    """
+
+    def write(table: DataFrame) -> None:
+        table.write.mode("overwrite").options(**_STAGING, quoteAll="true", maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
+
+    spark = rows.sparkSession
     as_text = {name: F.to_json(name, {"ignoreNullFields": "false"}) for name in _lists(spec)}
     as_text |= {name: F.col(name).cast("int") for name in _flags(spec)}
     flat = rows.select(*spec.columns).withColumns(as_text)
-    flat.write.mode("overwrite").options(**_STAGING, quoteAll="true", maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
+    write(flat)
+    if filesystem.largest_file_size(spark, folder) > BYTES_PER_FILE:
+        write(flat.repartition(math.ceil(2 * filesystem.size(spark, folder) / BYTES_PER_FILE)))
 
 
 def read_csv(spark: SparkSession, spec: TableSpec, folder: str) -> DataFrame:

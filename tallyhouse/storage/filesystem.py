@@ -39,3 +39,9 @@ def size(spark: SparkSession, location: str) -> int:
     """The bytes in all files below a location."""
     file_system, path = resolve(spark, location)
     return file_system.getContentSummary(path).getLength()
+
+
+def largest_file_size(spark: SparkSession, folder: str) -> int:
+    """The bytes in the largest file of a folder, without those of its subfolders."""
+    file_system, path = resolve(spark, folder)
+    return max((status.getLen() for status in file_system.listStatus(path) if status.isFile()), default=0)

@@ -129,6 +129,30 @@ def test_review_copies_are_cut_into_files_that_tasks_can_share(spark, tmp_path):
     assert sorted(rows_per_file(read_back)) == [20_000, 100_000]
 
 
+def test_a_run_of_long_rows_is_spread_over_files_that_tasks_can_share(spark, tmp_path):
+    lake, spec = Lake(spark, tmp_path), catalog.CLEANED_ORDERS
+    status = "repeat(concat('two', char(10), 'lines,'), if(id < 3000, 5000, 1))"
+    lake.replace(spec, generated(spark, spec, 20_000, arrival_no="id", status=status).coalesce(1))
+    publishing.export_for_review(lake)
+    folder = tmp_path / publishing.REVIEW_FOLDERS[spec]
+    sizes = [file.stat().st_size for file in folder.glob("*.csv")]
+    assert max(sizes) <= 128 * 2**20 < sum(sizes)
+    assert len(sizes) == 3
+    digest = ("arrival_no", "md5(status) AS status")
+    read_back = staging.read_csv(spark, spec, str(folder))
+    assert sorted(read_back.selectExpr(*digest).collect()) == sorted(lake.read(spec).selectExpr(*digest).collect())
+
+
+def test_a_row_longer_than_a_file_is_staged_whole_and_repeats_stay(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(staging, "BYTES_PER_FILE", 10_000)
+    values = {"arrival_no": "id DIV 2", "status": "repeat('x', if(id = 0, 30000, 1))"}
+    raw = generated(spark, catalog.RAW_ORDERS, 500, **values)
+    raw.write.parquet(str(tmp_path / "raw_orders.parquet"))
+    staged = ingestion.stage_orders_as_csv(spark, tmp_path)
+    assert sorted(staged.collect(), key=str) == sorted(raw.collect(), key=str)
+    assert 2 < len(staged.inputFiles()) < 20
+
+
 @pytest.mark.parametrize("files, partitions", [(2, 8), (30, 30)])
 def test_the_values_of_more_review_files_are_counted_by_more_tasks(
     spark, tmp_path, written_plans, monkeypatch, files, partitions
